@@ -37,21 +37,25 @@ def to_double(text: str) -> str:
     END"""
 
 
-def number_to_money(number: str) -> str:
-    """A number rounded half away from zero to nine places; NaN, infinities and sizes from 10^18 are null."""
-    return f"try_cast({number} AS {MONEY.simpleString()})"
+def _as_money(value: str) -> str:
+    return f"try_cast({value} AS {MONEY.simpleString()})"
+
+
+def double_to_money(number: str) -> str:
+    """The shortest decimal form of a double, rounded like :func:`to_money`; NaN and the infinities are null."""
+    return _as_money(number)
 
 
 def to_money(text: str) -> str:
-    """A decimal number with optional exponent, rounded like :func:`number_to_money`.
+    """A decimal number with optional exponent, rounded half away from zero to nine places; null from 10^18 on.
 
     Vanishing values are settled as doubles, because rescaling a decimal such as ``1e-400000000`` takes minutes.
     """
     bare = trim(text)
     zero_or_bare = f"if(abs(try_cast({bare} AS DOUBLE)) < 1e-10, '0', {bare})"
     return f"""CASE
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN {number_to_money(text)}
-        WHEN {matches(bare, _NUMBER)} THEN {number_to_money(zero_or_bare)}
+        WHEN {matches(text, _PLAIN_NUMBER)} THEN {_as_money(text)}
+        WHEN {matches(bare, _NUMBER)} THEN {_as_money(zero_or_bare)}
     END"""
 
 

@@ -27,7 +27,7 @@ def customer_segments(trades: DataFrame, k: int = 4, restarts: int = 3, seed: in
     """The profiles with a ``segment`` from 0 to ``k - 1``: the best of several k-means fits on standardized features."""
     profiles = materialize(customer_profiles(trades))
     moments = profiles.selectExpr([f"struct(avg({feature}), stddev_pop({feature}))" for feature in FEATURES]).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0).cast("long"))
 
     scaled = [(F.expr(feature) - mean) / (spread or 1) for feature, (mean, spread) in zip(FEATURES, moments)]

@@ -54,7 +54,10 @@ def decode_typed(messages: DataFrame, repairs: Mapping[str, tuple[str, str]] | N
 
 
 def decode_all_string(messages: DataFrame) -> DataFrame:
-    """Like :func:`decode_typed` with ten string columns, so that only a payload that is no JSON object fails."""
+    """Like :func:`decode_typed` with ten string columns, so that only a payload that is no JSON object fails.
+
+    Objects and arrays land as strict JSON text, which has no bare NaN or Infinity and so quotes those inside them.
+    """
     columns = {name: json_fields.text(key) for name, key in WIRE_KEYS.items()}
     parsed = with_json_fields(messages, "payload", [name for name in columns if name not in ("price", "amount")])
     return _with_verdict(parsed, messages.columns, columns, "NULL")

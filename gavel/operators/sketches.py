@@ -50,7 +50,8 @@ def heavy_customers(raw: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) FILTER (WHERE customer_id IS NOT NULL) AS sketch"),
         F.expr("count(customer_id) AS n_rows"),
     )
-    merged = partial.agg(
+    # A constant key, because a global aggregate would also try to combine the sketches of an empty partition.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_rows) AS total_rows")
     ).where("total_rows > 0")
     top = merged.selectExpr(

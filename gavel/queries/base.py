@@ -11,14 +11,18 @@ from gavel.operators import cleaning, enrichment
 from gavel.sources import dataset
 
 
+def as_doubles(result: DataFrame) -> DataFrame:
+    """``result`` with its decimals as doubles."""
+    decimals = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
+    return result.selectExpr(select_list(result.columns, {name: f"double({name})" for name in decimals}))
+
+
 def query(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark a named query. Money is exact up to its result, in which it is handed out as doubles."""
 
     @functools.wraps(build)
     def run(*arguments, **options) -> DataFrame:
-        result = build(*arguments, **options)
-        doubles = {field.name: f"double({field.name})" for field in result.schema if isinstance(field.dataType, DecimalType)}
-        return result.selectExpr(select_list(result.columns, doubles)) if doubles else result
+        return as_doubles(build(*arguments, **options))
 
     run.is_query = True
     return run

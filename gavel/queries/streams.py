@@ -43,8 +43,10 @@ def stream_minute_flow_watermarked(spark: SparkSession, data_dir: str, lateness_
     return minute_flow.final_minutes_table(store).read_or_empty()
 
 
+# The watermark starts at the epoch and ends ten minutes before the newest trade.
 STREAM_MINUTE_FLOW_WATERMARKED_SQL = f"""{MART_MINUTE_FLOW_SQL}
-    HAVING minute + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM clean) - INTERVAL 10 MINUTE"""
+    HAVING minute >= TIMESTAMP '1970-01-01'
+        AND minute + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM clean) - INTERVAL 10 MINUTE"""
 
 
 @query

@@ -24,3 +24,14 @@ def start_periodic_refresh(
         audited_refresh(landing.raw, instruments, store)
 
     return runner.start(trades, landing.checkpoint("periodic_refresh"), land_and_refresh, every)
+
+
+def start_refresh_on_arrival(instruments: DataFrame, store: Store, every: str | None = REFRESH_PERIOD) -> StreamingQuery:
+    """Rebuild and log whenever a loader, a backfill or a replay has appended to the raw table since the last period."""
+    landing = store.landing()
+    landing.raw.create()
+
+    def refresh(_arrivals: DataFrame, _batch_id: int) -> None:
+        audited_refresh(landing.raw, instruments, store)
+
+    return runner.start(landing.raw.stream(), landing.checkpoint("refresh_on_arrival"), refresh, every)
