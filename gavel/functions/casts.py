@@ -37,13 +37,9 @@ def to_double(text: str) -> str:
     END"""
 
 
-def _as_money(value: str) -> str:
-    return f"try_cast({value} AS {MONEY.simpleString()})"
-
-
-def double_to_money(number: str) -> str:
-    """The shortest decimal form of a double, rounded like :func:`to_money`; NaN and the infinities are null."""
-    return _as_money(number)
+def as_money(number: str) -> str:
+    """A number rounded like :func:`to_money`. A double counts as its shortest decimal form, and NaN is null."""
+    return f"try_cast({number} AS {MONEY.simpleString()})"
 
 
 def to_money(text: str) -> str:
@@ -54,8 +50,8 @@ def to_money(text: str) -> str:
     bare = trim(text)
     zero_or_bare = f"if(abs(try_cast({bare} AS DOUBLE)) < 1e-10, '0', {bare})"
     return f"""CASE
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN {_as_money(text)}
-        WHEN {matches(bare, _NUMBER)} THEN {_as_money(zero_or_bare)}
+        WHEN {matches(text, _PLAIN_NUMBER)} THEN {as_money(text)}
+        WHEN {matches(bare, _NUMBER)} THEN {as_money(zero_or_bare)}
     END"""
 
 

@@ -57,7 +57,7 @@ def type_rules(raw_schema: StructType) -> dict[str, str]:
         if raw_schema[name].dataType == STRING:
             rules[name] = convert(name)
         elif raw_schema[name].dataType == DOUBLE:
-            rules[name] = casts.double_to_money(name)
+            rules[name] = casts.as_money(name)
     return rules
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions import money
+from gavel.functions import clock, money
 from gavel.operators.enrichment import derived
 
 
@@ -20,22 +20,31 @@ def summed_totals() -> list:
     return [F.expr("sum(n_events) AS n_events"), F.expr(f"{money.as_total('sum(total_amount)')} AS total_amount")]
 
 
-def price_statistics(trades: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Volume, revenue and price volatility for each group of ``by``.
-
-    The mean price is not weighted by quantity. ``price_cv`` is the sample standard deviation over the unrounded
-    mean, and null for a single trade. ``units`` is null, rather than fatal, beyond 64 bits.
-    """
-    grouped = totals(
+def price_sums(trades: DataFrame, *by) -> DataFrame:
+    """:func:`totals` with all that price statistics are derived from."""
+    return totals(
         trades,
         *by,
         units=F.try_sum("quantity"),
         price_sum=F.sum("price"),
         min_price=F.min("price"),
         max_price=F.max("price"),
-        price_stddev=F.stddev_samp("price"),
+        price_variance=F.var_pop("price"),
     )
-    return grouped.selectExpr(
+
+
+def price_statistics(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Volume, revenue and price volatility for each group of ``by``.
+
+    The mean price is not weighted by quantity. ``price_cv`` is the sample standard deviation over the unrounded
+    mean, and null for a single trade. ``units`` is null, rather than fatal, beyond 64 bits.
+    """
+    return _statistics_of(price_sums(trades, *by), by)
+
+
+def _statistics_of(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    deviation = "sqrt(try_divide(price_variance * n_events, n_events - 1))"
+    return sums.selectExpr(
         *by,
         "n_events",
         "units",
@@ -44,7 +53,7 @@ def price_statistics(trades: DataFrame, by: Sequence[str]) -> DataFrame:
         "min_price",
         "max_price",
         f"{money.to_cents('max_price - min_price')} AS price_range",
-        f"round(price_stddev / {money.ratio('price_sum', 'n_events')}, 4) AS price_cv",
+        f"round({deviation} / {money.ratio('price_sum', 'n_events')}, 4) AS price_cv",
     )
 
 
@@ -71,3 +80,28 @@ def minute_mart(trades: DataFrame) -> DataFrame:
 def with_avg_price(grouped: DataFrame) -> DataFrame:
     """Turn the ``price_sum`` of :func:`totals` into the mean price, in cents."""
     return grouped.withColumn("avg_price", F.expr(money.mean("price_sum", "n_events"))).drop("price_sum")
+
+
+def daily_sums(trades: DataFrame) -> DataFrame:
+    """:func:`price_sums` per day, product and payment method: all that two of the marts need to know of a day."""
+    return price_sums(trades, F.expr(clock.floor_to("event_time", clock.DAY)).alias("day"), "product", "payment_method")
+
+
+def product_mart_of_days(sums: DataFrame) -> DataFrame:
+    """:func:`product_mart` from :func:`daily_sums` that carry their sector, by the law of total variance."""
+    overall = money.ratio(*(f"sum({name}) OVER (PARTITION BY product)" for name in ("price_sum", "n_events")))
+    parts = sums.withColumn("offset", F.expr(f"{money.ratio('price_sum', 'n_events')} - {overall}"))
+    products = parts.groupBy("product", "sector").agg(
+        *summed_totals(),
+        F.expr("if(count(units) = count(*), try_sum(units), NULL) AS units"),
+        F.expr(f"{money.as_total('sum(price_sum)')} AS price_sum"),
+        F.expr("min(min_price) AS min_price"),
+        F.expr("max(max_price) AS max_price"),
+        F.expr("sum(n_events * (price_variance + offset * offset)) / sum(n_events) AS price_variance"),
+    )
+    return _statistics_of(products, ["product", "sector"])
+
+
+def payment_mart_of_days(sums: DataFrame) -> DataFrame:
+    """:func:`payment_mart` from :func:`daily_sums`."""
+    return with_avg_ticket(sums.groupBy("payment_method").agg(*summed_totals()))

@@ -6,12 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions import clock, money
+from gavel.functions import casts, clock, money
 from gavel.operators import ordering
 from gavel.operators.activity import with_trailing_blocks
 from gavel.operators.enrichment import derived
 from gavel.operators.reports import MIN_EVENTS_FOR_VOLATILITY
-from gavel.operators.skew import salted_join
 from gavel.schemas import BUSINESS_KEY
 from gavel.session import materialize
 
@@ -111,61 +110,57 @@ def _fold_swings(parts: DataFrame, length: int) -> DataFrame:
     return periods.withColumnRenamed("period", "start")
 
 
-def robust_price_bands(trades: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFrame:
+def robust_price_bands(trades: DataFrame, sigmas: float = 3.0, max_removals: int = 20) -> DataFrame:
     """Each asset's price statistics after removing, again and again, the prices over ``sigmas`` from the mean.
 
     What remains of an asset is always an interval of prices. So the distinct prices are stored once, and a pass
     only narrows one interval per unsettled asset and aggregates the prices inside it. ``rounds`` counts the passes
     that removed something.
     """
-    counted = materialize(trades.groupBy("product_id", "price").agg(F.count("*").alias("copies")))
-    assets = counted.groupBy("product_id").agg(
-        F.count("*").alias("n_prices"),
-        F.sum("copies").alias("n_events"),
-        F.percentile_approx("price", 0.5, 100).alias("centre"),
-    )
-    prices = materialize(
-        salted_join(counted, assets, ["product_id"], "n_prices").withColumn("offset", F.expr("double(price - centre)"))
-    )
-
+    prices = materialize(trades.groupBy("product_id", "price").agg(F.count("*").alias("copies")))
+    inside = prices.selectExpr("*", "bigint(NULL) AS n_events", "0L AS rounds", f"{casts.as_money('0')} AS centre")
     settled = []
-    inside = prices
-    for removals in range(max_passes + 1):
-        bands = materialize(_describe_band(inside, sigmas)).withColumn("rounds", F.lit(removals).cast("long"))
-        narrowing = F.col("has_outliers") & F.lit(removals < max_passes)
-        settled.append(bands.where(~narrowing))
-        unsettled = bands.where(narrowing).select("product_id", "floor", "ceiling")
+    while True:
+        bands = materialize(_describe_band(inside, sigmas, max_removals))
+        settled.append(bands.where("is_settled"))
+        unsettled = bands.where("NOT is_settled").selectExpr(
+            "product_id", "n_events", "rounds + int(narrows) AS rounds", "next_centre AS centre", "floor", "ceiling"
+        )
         if unsettled.isEmpty():
             break
-        inside = prices.join(unsettled, "product_id").where("offset BETWEEN floor AND ceiling")
+        inside = prices.join(unsettled, "product_id").where("price BETWEEN floor AND ceiling")
 
     return reduce(DataFrame.union, settled).select(
         "product_id", "n_events", "n_kept", "rounds", "mean_price", "stddev_price", "min_price", "max_price"
     )
 
 
-def _describe_band(prices: DataFrame, sigmas: float) -> DataFrame:
-    """The statistics of ``prices``, and the interval of offsets that stays for the next pass.
+def _describe_band(prices: DataFrame, sigmas: float, max_removals: int) -> DataFrame:
+    """The statistics of each asset's ``prices``, and the interval from ``floor`` to ``ceiling`` that stays.
 
-    Offsets from a central price keep the sum of squares accurate. The reach is widened by a rounding error, so that
+    Squares are summed around ``centre``, the mean of the pass before. If that is so far off that the variance has
+    lost digits, the interval stays as it is and is measured again. The reach is widened by a rounding error, so that
     a price exactly ``sigmas`` away stays.
     """
-    sums = prices.groupBy("product_id", "n_events", "centre").agg(
+    offsets = prices.withColumn("offset", F.expr("double(price - centre)"))
+    sums = offsets.groupBy("product_id", "rounds", "centre").agg(
+        F.expr("coalesce(max(n_events), sum(copies)) AS n_events"),
         F.expr("sum(copies) AS n_kept"),
-        F.expr("sum(copies * offset) / sum(copies) AS mean"),
+        F.expr("sum(copies * offset) / sum(copies) AS drift"),
         F.expr("sum(copies * offset * offset) AS squares"),
-        F.expr("min(offset) AS lowest"),
-        F.expr("max(offset) AS highest"),
         F.expr("min(price) AS min_price"),
         F.expr("max(price) AS max_price"),
     )
-    scatter = "if(lowest = highest, 0D, greatest(squares - n_kept * mean * mean, 0D))"
     return sums.selectExpr(
         "*",
-        "centre + mean AS mean_price",
-        f"sqrt(try_divide({scatter}, n_kept - 1)) AS stddev_price",
-        f"{sigmas} * stddev_price * (1 + 1e-12) AS reach",
-        "greatest(lowest, mean - reach) AS floor",
-        "least(highest, mean + reach) AS ceiling",
-        "lowest < highest AND (lowest < floor OR highest > ceiling) AS has_outliers",
+        "centre + drift AS mean_price",
+        casts.as_money("least(max_price, centre + CAST(drift AS DECIMAL(37, 17)))") + " AS next_centre",
+        "if(min_price = max_price, 0D, greatest(squares - n_kept * drift * drift, 0D)) AS scatter",
+        "min_price = max_price OR scatter > 1e-4 * squares AS is_accurate",
+        "sqrt(try_divide(scatter, n_kept - 1)) AS stddev_price",
+        f"if(is_accurate AND scatter > 0 AND rounds < {max_removals}, {sigmas} * stddev_price * (1 + 1e-11), NULL) AS reach",
+        "greatest(min_price, centre + CAST(drift - reach AS DECIMAL(37, 17))) AS floor",
+        "least(max_price, centre + CAST(drift + reach AS DECIMAL(37, 17))) AS ceiling",
+        "min_price < floor OR max_price > ceiling AS narrows",
+        "is_accurate AND NOT narrows AS is_settled",
     )

@@ -7,22 +7,21 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.functions.sql import literal
-from gavel.operators import cleaning, enrichment, integration
-from gavel.plans.refresh import rebuild_marts
-from gavel.session import materialize
+from gavel.operators import cleaning, enrichment, integration, marts
+from gavel.session import materialize, side_by_side
 from gavel.sources import files
 from gavel.sources.store import Store
 from gavel.sources.tables import AppendOnlyTable, DailyTable, spread
 
 
 def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
-    """Rebuild the curated days on which a valid raw row has landed since the last call, then the marts.
+    """Rebuild the days on which a valid raw row has landed since the last call, and return those days.
 
-    Returns those days; the files of all others are left alone. The first call on a landing rebuilds everything.
+    The other days of the curated table are neither written nor read: the marts that span all days are rolled up
+    from stored daily sums. The first call on a landing rebuilds everything.
     """
     landing = store.landing()
     progress = landing.checkpoint("curated")
@@ -31,19 +30,35 @@ def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
     if not arrived:
         return []
 
-    days = enrichment.days_of(cleaning.valid_keys(spread(landing.raw.read_loads(arrived))))
     trades = cleaning.clean_trades(spread(landing.raw.read()))
     if not done:
-        store.curated.replace(enrichment.curate(trades, instruments))
-    elif days:
-        store.curated.replace_days(enrichment.curate(enrichment.on_days(trades, days), instruments))
-    if days or not done:
-        rebuild_marts(store)
+        _rebuild(store, trades, instruments, days=None)
+        days = store.curated.days()
+    elif days := enrichment.days_of(cleaning.valid_keys(landing.raw.read_loads(arrived))):
+        _rebuild(store, enrichment.on_days(trades, days), instruments, days)
     for load in arrived:
         files.make_folder(store.spark, f"{progress}/{load}")
     return days
 
 
+def _rebuild(store: Store, trades: DataFrame, instruments: DataFrame, days: list[date] | None) -> None:
+    """Replace ``days``, or else everything, in the curated table and the marts."""
+    write = DailyTable.replace_days if days else DailyTable.replace
+    write(store.curated, enrichment.curate(trades, instruments))
+    rebuilt = store.curated.read_days(days) if days else store.curated.read()
+    side_by_side(
+        store.spark,
+        lambda: write(store.minute_mart, marts.minute_mart(rebuilt)),
+        lambda: write(store.daily_sums, marts.daily_sums(rebuilt)),
+    )
+    sums = store.daily_sums.read()
+    side_by_side(
+        store.spark,
+        lambda: store.product_mart.replace(marts.product_mart_of_days(enrichment.with_sector(sums, instruments))),
+        lambda: store.payment_mart.replace(marts.payment_mart_of_days(sums)),
+    )
+
+
 class CleanTable:
     """A stored table of clean trades that takes upserts by business key.
 
@@ -53,7 +68,7 @@ class CleanTable:
 
     def __init__(self, store: Store):
         self._spark = store.spark
-        self._days = DailyTable(store.spark, store.path("clean"), schemas.MERGED, ("event_time", "customer_id"))
+        self._days = DailyTable(store.spark, store.path("clean"), schemas.MERGED)
         self._journal = AppendOnlyTable(store.spark, store.path("clean_journal"), schemas.MERGED)
         self._applied = store.checkpoint("clean")
 
@@ -69,17 +84,16 @@ class CleanTable:
     def replace(self, trades: DataFrame) -> None:
         """Start over from the clean ``trades``."""
         self._apply_journal()
-        rows = trades.selectExpr("*", "'inserted' AS change", "string(NULL) AS merge_id")
-        self._days.replace(enrichment.with_derived(rows, "event_date"))
+        self._days.replace(trades.selectExpr("*", "'inserted' AS change", "string(NULL) AS merge_id"))
 
     def merge(self, trades: DataFrame) -> str:
         """Insert the clean ``trades`` that are new, let those that outrank a stored one replace it, and return an id."""
         self._apply_journal()
         merge_id = uuid.uuid4().hex
         incoming = materialize(trades)
-        stored = self._days.read_or_empty().where(F.col("event_date").isin(enrichment.days_of(incoming)))
-        merged = integration.merge_trades(stored, incoming).withColumn("merge_id", F.lit(merge_id))
-        self._journal.append(enrichment.with_derived(merged, "event_date"), merge_id)
+        stored = self._days.read_days(enrichment.days_of(incoming))
+        merged = integration.merge_trades(stored, incoming)
+        self._journal.append(merged.selectExpr("*", f"{literal(merge_id)} AS merge_id"), merge_id)
         self._apply_journal()
         return merge_id
 

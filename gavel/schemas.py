@@ -67,7 +67,7 @@ ENRICHED = schema(
 )
 CURATED = schema(ENRICHED, amount_consistent=BOOLEAN, origin=STRING, loaded_at=TIMESTAMP)
 LIVE = schema(ENRICHED, minute=TIMESTAMP)
-MERGED = schema(CLEAN, change=STRING, merge_id=STRING, event_date=DATE)
+MERGED = schema(CLEAN, change=STRING, merge_id=STRING)
 
 PAYLOADS = schema(payload_id=LONG, received_at=TIMESTAMP, body=STRING)
 MESSAGES = schema(
@@ -106,3 +106,15 @@ PRODUCT_MART = schema(
 )
 PAYMENT_MART = schema(payment_method=STRING, n_events=LONG, total_amount=MONEY_TOTAL, avg_ticket=CENTS)
 MINUTE_MART = schema(minute=TIMESTAMP, product=STRING, n_events=LONG, total_amount=MONEY_TOTAL, avg_price=CENTS)
+DAILY_SUMS = schema(
+    day=TIMESTAMP,
+    product=STRING,
+    payment_method=STRING,
+    n_events=LONG,
+    total_amount=MONEY_TOTAL,
+    units=LONG,
+    price_sum=MONEY_TOTAL,
+    min_price=MONEY,
+    max_price=MONEY,
+    price_variance=DOUBLE,
+)

@@ -11,6 +11,8 @@ from gavel.sources import files
 from gavel.sources.tables import AppendOnlyTable, DailyTable, Table
 
 _LANDING_NAME = re.compile(r"(\d{4})-(typed|text)")
+# Readers filter on the first two columns; the others let a day that one product dominates be cut anywhere.
+_CURATED_ORDER = ("product", "payment_method", "event_time", "customer_id")
 
 
 @dataclass(frozen=True)
@@ -63,12 +65,11 @@ class Store:
         self.requests = AppendOnlyTable(spark, self.path("requests"), schemas.REQUESTS)
         self.instruments = Table(spark, self.path("instruments"), schemas.INSTRUMENTS)
         self.customers = Table(spark, self.path("customers"), schemas.CUSTOMERS)
-        self.curated = DailyTable(
-            spark, self.path("curated"), schemas.CURATED, ("product", "payment_method", "event_time", "customer_id")
-        )
+        self.curated = DailyTable(spark, self.path("curated"), schemas.CURATED, cluster_by=_CURATED_ORDER)
         self.product_mart = Table(spark, self.path("mart_product"), schemas.PRODUCT_MART)
         self.payment_mart = Table(spark, self.path("mart_payment_method"), schemas.PAYMENT_MART)
-        self.minute_mart = Table(spark, self.path("mart_minute_flow"), schemas.MINUTE_MART)
+        self.minute_mart = DailyTable(spark, self.path("mart_minute_flow"), schemas.MINUTE_MART, dated_by="minute")
+        self.daily_sums = DailyTable(spark, self.path("daily_sums"), schemas.DAILY_SUMS, dated_by="day")
         self.run_log = AppendOnlyTable(spark, self.path("run_log"), schemas.RUN_LOG)
 
     @classmethod

@@ -3,15 +3,17 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gavel.functions import clock
 from gavel.sources import files
 
 _NULL_DAY_FOLDER = "event_date=__HIVE_DEFAULT_PARTITION__"
-_BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_WORTH_A_TASK = 112 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -116,18 +118,34 @@ class AppendOnlyTable(Table):
 
 @dataclass(frozen=True)
 class DailyTable(Table):
-    """A table partitioned by ``event_date``, with each day's rows ordered by ``cluster_by`` across its files.
+    """A table partitioned by ``event_date``, the UTC date of the column ``dated_by``.
 
-    Tasks take even ranges of that order, so a quiet day gets one file and a busy day as many as it needs.
+    A quiet day gets one file, and a busy day as many as it needs. With ``cluster_by``, a day's rows are ordered
+    across its files, so that a reader who filters on those columns can skip most of them.
     """
 
+    dated_by: str = "event_time"
     cluster_by: tuple[str, ...] = ()
 
+    def days(self) -> list[date]:
+        """The days that the table holds, in order."""
+        folders = [name for name in files.names_in(self.spark, self.path) if name.startswith("event_date=")]
+        return [date.fromisoformat(name.removeprefix("event_date=")) for name in folders if name != _NULL_DAY_FOLDER]
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows of the given days; the folders of the others are not even listed."""
+        folders = [f"{self.path}/event_date={day}" for day in sorted(set(days).intersection(self.days()))]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(self.schema.names)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Without rows, an empty file keeps the schema readable for SQL views."""
         self._write(rows, "static")
-        if not any(name.startswith("event_date=") for name in files.names_in(self.spark, self.path)):
-            no_rows(self.spark, self.schema).drop("event_date").write.parquet(f"{self.path}/{_NULL_DAY_FOLDER}")
+        if not self.days():
+            nothing = no_rows(self.spark, self.schema).drop("event_date")
+            nothing.write.parquet(f"{self.path}/{_NULL_DAY_FOLDER}", mode="ignore")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, leaving the files of all other days alone."""
@@ -135,6 +153,7 @@ class DailyTable(Table):
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         order = ["event_date", *self.cluster_by]
-        clustered = self._conform(rows).repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = clustered.write.option("partitionOverwriteMode", overwrite_mode)
+        dated = self._conform(rows).withColumn("event_date", F.expr(clock.utc_date(self.dated_by)))
+        balanced = dated.repartitionByRange(*order) if self.cluster_by else dated.hint("rebalance", "event_date")
+        writer = balanced.sortWithinPartitions(*order).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy="event_date")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
-from gavel.session import cached
 from gavel.sources.tables import AppendOnlyTable
-from gavel.streaming.runner import batch_load
+from gavel.streaming.runner import append_to, batch_load
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -50,10 +49,14 @@ class KeyedTable:
     def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of each key in ``updates`` by what ``combine`` makes of its stored and new rows together.
 
-        A batch that has been applied already changes nothing.
+        A batch that has been applied already changes nothing. The updates are written down first: they are read
+        twice, and their size tells Spark whether it can broadcast their keys to the stored rows.
         """
+        journal = AppendOnlyTable(self._revisions.spark, f"{self._revisions.path}_updates", updates.schema)
+        append_to(journal)(updates, batch_id)
+        new = journal.load(batch_load(batch_id)).read()
+
         is_snapshot = batch_id % self._batches_per_snapshot == 0
-        with cached(updates):
-            stored = self.read(keys_of=None if is_snapshot else updates)
-            revised = combine(stored.select(updates.columns).union(updates)).withColumn("revision", F.lit(batch_id))
-            self._revisions.append(revised, f"{batch_load(batch_id)}-{'all' if is_snapshot else 'changes'}")
+        stored = self.read(keys_of=None if is_snapshot else new)
+        revised = combine(stored.select(new.columns).union(new)).withColumn("revision", F.lit(batch_id))
+        self._revisions.append(revised, f"{batch_load(batch_id)}-{'all' if is_snapshot else 'changes'}")

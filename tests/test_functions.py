@@ -59,7 +59,7 @@ def test_a_double_counts_as_its_shortest_decimal_form(spark, either_mode):
     rng = random.Random(2)
     doubles = [0.1 + 0.2, 1.0000000005, 123456789.005, 5e-10, 4.9e-10, -0.0, 1e15, 1e17, 1e18, 1e30, NAN, INF, -INF]
     doubles += [round(rng.uniform(-1, 1) * 10 ** rng.randint(0, 14), rng.randint(0, 11)) for _ in range(5000)]
-    found = evaluate(spark, casts.double_to_money("value"), zip(doubles), value=DOUBLE)
+    found = evaluate(spark, casts.as_money("value"), zip(doubles), value=DOUBLE)
     assert_same_rows(found, [(value, plain.to_money(repr(value))) for value in doubles])
 
 
