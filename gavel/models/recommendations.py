@@ -33,7 +33,7 @@ def recommend(trades: DataFrame, k: int = 5) -> DataFrame:
     )
     charts = materialize(_charts(entries))
     held = salted_join(entries.drop("attention"), charts, [*_CHART, "product_id"], "buyers")
-    offers = _first_free_places(held, k).join(charts, [*_CHART, "place"])
+    offers = salted_join(_first_free_places(held, k), charts, [*_CHART, "place"], "buyers")
 
     scored = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import casts, clock, money
-from gavel.operators import ordering
+from gavel.operators import ordering, skew
 from gavel.operators.activity import with_trailing_blocks
 from gavel.operators.enrichment import derived
 from gavel.operators.reports import MIN_EVENTS_FOR_VOLATILITY
@@ -124,11 +124,18 @@ def robust_price_bands(trades: DataFrame, sigmas: float = 3.0, max_removals: int
         bands = materialize(_describe_band(inside, sigmas, max_removals))
         settled.append(bands.where("is_settled"))
         unsettled = bands.where("NOT is_settled").selectExpr(
-            "product_id", "n_events", "rounds + int(narrows) AS rounds", "next_centre AS centre", "floor", "ceiling"
+            *("product_id", "n_events", "n_prices", "floor", "ceiling"),
+            "rounds + int(narrows) AS rounds",
+            "next_centre AS centre",
         )
-        if unsettled.isEmpty():
+        n_unsettled = unsettled.count()
+        if n_unsettled == 0:
             break
-        inside = prices.join(unsettled, "product_id").where("price BETWEEN floor AND ceiling")
+        if n_unsettled <= skew.MAX_BROADCAST_ROWS:
+            candidates = prices.join(F.broadcast(unsettled), "product_id")
+        else:
+            candidates = skew.salted_join(prices, unsettled, ["product_id"], "n_prices")
+        inside = candidates.where("price BETWEEN floor AND ceiling")
 
     return reduce(DataFrame.union, settled).select(
         "product_id", "n_events", "n_kept", "rounds", "mean_price", "stddev_price", "min_price", "max_price"
@@ -145,6 +152,7 @@ def _describe_band(prices: DataFrame, sigmas: float, max_removals: int) -> DataF
     offsets = prices.withColumn("offset", F.expr("double(price - centre)"))
     sums = offsets.groupBy("product_id", "rounds", "centre").agg(
         F.expr("coalesce(max(n_events), sum(copies)) AS n_events"),
+        F.expr("count(*) AS n_prices"),
         F.expr("sum(copies) AS n_kept"),
         F.expr("sum(copies * offset) / sum(copies) AS drift"),
         F.expr("sum(copies * offset * offset) AS squares"),

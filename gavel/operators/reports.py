@@ -38,12 +38,17 @@ def payment_share(payment_mart: DataFrame) -> DataFrame:
     return shares.orderBy(F.desc("total_amount"), F.asc_nulls_last("payment_method"))
 
 
-def pulse_start(as_of: datetime | None, minutes: int = PULSE_MINUTES) -> str:
+def pulse_start(as_of: datetime | Column | None, minutes: int = PULSE_MINUTES) -> Column:
     """The instant at which the pulse begins. It is not floored, so a minute that starts before it is left out."""
-    return clock.shifted(clock.instant(as_of), -minutes * clock.MINUTE)
+    end = as_of if isinstance(as_of, Column) else F.expr(clock.instant(as_of))
+    return F.timestamp_micros(F.unix_micros(end) - minutes * clock.MINUTE)
+
+
+def revenue_since(minute_mart: DataFrame, start: Column) -> DataFrame:
+    """Trades and revenue for each minute from ``start`` on that has any, oldest first."""
+    return minute_mart.where(F.col("minute") >= start).groupBy("minute").agg(*summed_totals()).orderBy("minute")
 
 
 def revenue_pulse(minute_mart: DataFrame, as_of: datetime | None = None, minutes: int = PULSE_MINUTES) -> DataFrame:
-    """Trades and revenue for each minute since ``minutes`` before ``as_of``, by default now; oldest first."""
-    recent = minute_mart.where(f"minute >= {pulse_start(as_of, minutes)}")
-    return recent.groupBy("minute").agg(*summed_totals()).orderBy("minute")
+    """Trades and revenue for each minute since ``minutes`` before ``as_of``, by default now."""
+    return revenue_since(minute_mart, pulse_start(as_of, minutes))

@@ -1,4 +1,4 @@
-"""A join that no hot key can slow down."""
+"""Joins that no hot key can slow down."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
+# Rows of fixed width, such as ids and numbers, are broadcast up to this count.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def salted_join(

@@ -1,16 +1,16 @@
 """Rewriting the many small files of a streamed raw table into few files per day."""
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.functions import clock
 from gavel.operators import cleaning
+from gavel.operators.skew import MAX_BROADCAST_ROWS
 from gavel.session import materialize, scratch_path
 from gavel.sources import files
-from gavel.sources.tables import Table, stored_bytes
+from gavel.sources.scans import stored_bytes
+from gavel.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -23,31 +23,35 @@ def compact_raw_table(source: Table, target_path: str, target_file_bytes: int =
     Rows without a time get a partition of their own. A busy day is dealt out to as many tasks as it needs files.
     The table appears at ``target_path`` only after its row count has been checked; ``source`` is left as it is.
     """
-    spark = source.spark
-    if files.exists(spark, target_path):
+    target = Table(source.spark, target_path, schemas.schema(source.schema, event_date=schemas.DATE))
+    if target.exists():
         raise FileExistsError(f"{target_path} exists already.")
     rows = source.read()
-    day = clock.utc_date(cleaning.type_rules(source.schema).get("event_time", "event_time"))
+    unchecked = Table(source.spark, target.path_aside("incoming"), target.schema)
+    _one_task_per_file(rows, target_file_bytes).write.parquet(unchecked.path, partitionBy="event_date")
+
+    written, expected = unchecked.read().count(), rows.count()
+    if written != expected:
+        raise RuntimeError(f"Compaction wrote {written} of {expected} rows to {unchecked.path}.")
+    files.rename(source.spark, unchecked.path, target.path)
+    return target
+
+
+def _one_task_per_file(rows: DataFrame, target_file_bytes: int) -> DataFrame:
+    """``rows`` with their ``event_date``. A row's position picks among its day's files, so copies spread evenly."""
+    day = clock.utc_date(cleaning.type_rules(rows.schema).get("event_time", "event_time"))
     dated = rows.selectExpr("*", f"{day} AS event_date", "xxhash64(_metadata.file_path, _metadata.row_index) AS draw")
 
-    files_per_row = _bytes_per_row(rows, target_file_bytes) / target_file_bytes
-    days = dated.groupBy(F.col("event_date").alias("day")).agg(
-        F.count("*").alias("n_rows"), (F.floor(F.count("*") * files_per_row) + 1).alias("n_files")
-    )
+    n_files = F.floor(F.count("*") * _bytes_per_row(rows, target_file_bytes) / target_file_bytes) + 1
+    days = dated.groupBy(F.col("event_date").alias("day")).agg(n_files.alias("n_files"))
     layout = materialize(days.withColumn("files_so_far", F.sum("n_files").over(Window.orderBy("day"))))
-    n_rows, n_files = layout.selectExpr("zeroifnull(sum(n_rows))", "coalesce(sum(n_files), 1)").first()
+    n_days, all_files = layout.selectExpr("count(*)", "coalesce(sum(n_files), 1)").first()
+    if n_days <= MAX_BROADCAST_ROWS:
+        layout = F.broadcast(layout)
 
     file_number = F.expr("int(files_so_far - 1 - pmod(draw, n_files))")
-    dealt = dated.join(layout, F.expr("event_date <=> day")).repartitionById(n_files, file_number)
-    schema = schemas.schema(source.schema, event_date=schemas.DATE)
-    unchecked = Table(spark, f"{target_path.rstrip('/')}.unchecked-{uuid.uuid4().hex}", schema)
-    dealt.select(schema.names).write.parquet(unchecked.path, partitionBy="event_date")
-
-    written = unchecked.read().count()
-    if written != n_rows:
-        raise RuntimeError(f"Compaction wrote {written} of {n_rows} rows to {unchecked.path}.")
-    files.rename(spark, unchecked.path, target_path)
-    return Table(spark, target_path, schema)
+    dealt = dated.join(layout, F.expr("event_date <=> day")).repartitionById(all_files, file_number)
+    return dealt.select(*rows.columns, "event_date")
 
 
 def _bytes_per_row(rows: DataFrame, target_file_bytes: int) -> float:

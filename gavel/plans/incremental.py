@@ -8,13 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gavel import schemas
 from gavel.functions.sql import literal
 from gavel.operators import cleaning, enrichment, integration, marts
+from gavel.schemas import TRADE_COLUMNS
 from gavel.session import materialize, side_by_side
 from gavel.sources import files
+from gavel.sources.scans import spread
 from gavel.sources.store import Store
-from gavel.sources.tables import AppendOnlyTable, DailyTable, spread
+from gavel.sources.tables import DailyTable
 
 
 def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
@@ -31,10 +32,10 @@ def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
         return []
 
     trades = cleaning.clean_trades(spread(landing.raw.read()))
-    if not done:
+    if not (done and store.curated.exists() and store.minute_mart.exists()):
         _rebuild(store, trades, instruments, days=None)
         days = store.curated.days()
-    elif days := enrichment.days_of(cleaning.valid_keys(landing.raw.read_loads(arrived))):
+    elif days := enrichment.days_of(cleaning.valid_keys(landing.raw.read_loads(*arrived))):
         _rebuild(store, enrichment.on_days(trades, days), instruments, days)
     for load in arrived:
         files.make_folder(store.spark, f"{progress}/{load}")
@@ -59,47 +60,18 @@ def _rebuild(store: Store, trades: DataFrame, instruments: DataFrame, days: list
     )
 
 
-class CleanTable:
-    """A stored table of clean trades that takes upserts by business key.
+def merge_into_clean(store: Store, trades: DataFrame) -> DataFrame:
+    """Upsert clean ``trades`` into the store's clean table, and return that table with what this did to each row.
 
-    A merge first writes the new content of the days that it touches to a journal, and only then replaces those
-    days. Whatever interrupts it, the next merge finishes it from the journal, so no stored trade is ever lost.
+    A new key is inserted, and a stored row is updated if the incoming one outranks it. Only the days of ``trades``
+    are rewritten. A merge that was interrupted is either finished first or has left no trace, so it can be repeated.
     """
-
-    def __init__(self, store: Store):
-        self._spark = store.spark
-        self._days = DailyTable(store.spark, store.path("clean"), schemas.MERGED)
-        self._journal = AppendOnlyTable(store.spark, store.path("clean_journal"), schemas.MERGED)
-        self._applied = store.checkpoint("clean")
-
-    def read(self) -> DataFrame:
-        """The stored trades."""
-        return self._days.read_or_empty().selectExpr(*schemas.TRADE_COLUMNS)
-
-    def read_with_changes(self, merge_id: str) -> DataFrame:
-        """The stored trades, each with what the latest merge, ``merge_id``, did to it."""
-        change = f"if(merge_id = {literal(merge_id)}, change, 'unchanged') AS change"
-        return self._days.read_or_empty().selectExpr(*schemas.TRADE_COLUMNS, change)
-
-    def replace(self, trades: DataFrame) -> None:
-        """Start over from the clean ``trades``."""
-        self._apply_journal()
-        self._days.replace(trades.selectExpr("*", "'inserted' AS change", "string(NULL) AS merge_id"))
-
-    def merge(self, trades: DataFrame) -> str:
-        """Insert the clean ``trades`` that are new, let those that outrank a stored one replace it, and return an id."""
-        self._apply_journal()
-        merge_id = uuid.uuid4().hex
+    table, merge_id = store.clean, literal(uuid.uuid4().hex)
+    table.finish_replacing_days()
+    if table.exists():
         incoming = materialize(trades)
-        stored = self._days.read_days(enrichment.days_of(incoming))
-        merged = integration.merge_trades(stored, incoming)
-        self._journal.append(merged.selectExpr("*", f"{literal(merge_id)} AS merge_id"), merge_id)
-        self._apply_journal()
-        return merge_id
-
-    def _apply_journal(self) -> None:
-        applied = set(files.names_in(self._spark, self._applied))
-        for merge_id in self._journal.loads():
-            if merge_id not in applied:
-                self._days.replace_days(self._journal.load(merge_id).read())
-                files.make_folder(self._spark, f"{self._applied}/{merge_id}")
+        merged = integration.merge_trades(table.read_days(enrichment.days_of(incoming)), incoming)
+        table.replace_days(merged.selectExpr("*", f"{merge_id} AS merge_id"))
+    else:
+        table.replace(trades.selectExpr("*", "'inserted' AS change", f"{merge_id} AS merge_id"))
+    return table.read().selectExpr(*TRADE_COLUMNS, f"if(merge_id = {merge_id}, change, 'unchanged') AS change")

@@ -40,7 +40,7 @@ def replay_dead_letters(letters: DataFrame, landing: Landing) -> DataFrame:
     finished = set(landing.quarantine.loads())
     for replay in landing.replayed.loads():
         if replay not in finished:
-            outcome = landing.replayed.load(replay).read()
+            outcome = landing.replayed.read_loads(replay)
             landing.raw.append(decoding.landed_rows(outcome), f"replay-{replay}")
             landing.quarantine.append(decoding.dead_letters(outcome), replay)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from gavel.operators import enrichment, marts, quality
 from gavel.plans import run_log, views
 from gavel.plans.run_log import Run
-from gavel.session import materialize, side_by_side
+from gavel.session import side_by_side
+from gavel.sources.scans import spread
 from gavel.sources.store import Store
-from gavel.sources.tables import Table, spread
+from gavel.sources.tables import Table
 
 # What the run log says after a rebuild, and when there was nothing to rebuild from.
 REFRESHED_MESSAGE = "Refresco de capa limpia completado."
@@ -62,7 +63,7 @@ def run_transform(raw: Table, instruments: DataFrame, store: Store) -> DataFrame
     landed = raw.read_or_empty()
     if landed.isEmpty():
         return quality.quality_summary(landed, landed).limit(0)
-    store.instruments.replace(materialize(instruments))
+    store.instruments.replace(instruments)
     run = audited_refresh(raw, store.instruments.read(), store)
     if run.status == run_log.ERROR:
         raise RuntimeError(f"Refresh {run.job_id} failed: {run.message}")

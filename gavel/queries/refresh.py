@@ -90,9 +90,9 @@ MART_MINUTE_FLOW_SQL = f"""{sql.WITH_TRADES}
 @query
 def merge_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trades, upsert the queue's trades by business key, and return the table with each change."""
-    table = incremental.CleanTable(Store.scratch(spark))
-    table.replace(trades(spark, data_dir))
-    return table.read_with_changes(table.merge(cleaning.clean_trades(_arrivals(spark, data_dir))))
+    store = Store.scratch(spark)
+    incremental.merge_into_clean(store, trades(spark, data_dir))
+    return incremental.merge_into_clean(store, cleaning.clean_trades(_arrivals(spark, data_dir)))
 
 
 _WITH_BEFORE_AND_AFTER = f"""{sql.WITH_DELIVERIES},

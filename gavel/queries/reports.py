@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gavel.functions import clock
 from gavel.operators import activity, cleaning, dashboards, enrichment, marts, reports
 from gavel.operators.dashboards import MarketFilters, OperationsFilters
 from gavel.queries import shared_sql as sql
@@ -68,10 +68,11 @@ PAYMENT_SHARE_SQL = f"""{sql.WITH_TRADES}
 def revenue_pulse(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Trades and revenue per minute over the hour before ``as_of``, by default the time of the latest trade."""
     if as_of is None:
-        latest = cleaning.valid_keys(raw(spark, data_dir)).selectExpr("unix_micros(max(event_time))").first()[0]
-        as_of = None if latest is None else clock.moment(latest)
-    recent = dataset.read(spark, data_dir, "raw_trades").where(f"event_time >= {reports.pulse_start(as_of)}")
-    return reports.revenue_pulse(marts.minute_mart(cleaning.clean_trades(recent)), as_of)
+        start = cleaning.valid_keys(raw(spark, data_dir)).agg(reports.pulse_start(F.max("event_time"))).scalar()
+    else:
+        start = reports.pulse_start(as_of)
+    recent = dataset.read(spark, data_dir, "raw_trades").where(F.col("event_time") >= start)
+    return reports.revenue_since(marts.minute_mart(cleaning.clean_trades(recent)), start)
 
 
 REVENUE_PULSE_SQL = f"""{sql.WITH_TRADES}

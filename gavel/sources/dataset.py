@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
-from gavel.sources.tables import Table, spread, stored_bytes
+from gavel.sources.scans import spread, stored_bytes
+from gavel.sources.tables import Table
 
 SCHEMAS = {
     "raw_trades": schemas.RAW,

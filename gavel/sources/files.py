@@ -14,24 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether there is a single file at ``path``."""
-    system, location = _locate(spark, path)
-    return system.isFile(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The one absolute spelling of ``path``, with its scheme."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the entries of ``folder``; none if it is missing."""
+def names_in(spark: SparkSession, folder: str, after: str = "") -> list[str]:
+    """What follows ``after`` in the names in ``folder`` that start with it, sorted; nothing for a missing folder."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name.removeprefix(after) for name in names if name.startswith(after))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -45,13 +38,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` the unused name ``target``, in one step where the file system can."""
     system, location = _locate(spark, source)
     destination = _locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Could not rename {source} to {target}")
 
 
 def as_stream_source(spark: SparkSession, path: str) -> str:
     """``path`` in a form that file streams accept: they take a folder or a pattern, but no single file."""
-    if not is_file(spark, path):
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
         return path
     folder, _, name = qualified(spark, path).rpartition("/")
     return f"{folder}/{{{name}}}"

@@ -65,6 +65,7 @@ class Store:
         self.requests = AppendOnlyTable(spark, self.path("requests"), schemas.REQUESTS)
         self.instruments = Table(spark, self.path("instruments"), schemas.INSTRUMENTS)
         self.customers = Table(spark, self.path("customers"), schemas.CUSTOMERS)
+        self.clean = DailyTable(spark, self.path("clean"), schemas.MERGED)
         self.curated = DailyTable(spark, self.path("curated"), schemas.CURATED, cluster_by=_CURATED_ORDER)
         self.product_mart = Table(spark, self.path("mart_product"), schemas.PRODUCT_MART)
         self.payment_mart = Table(spark, self.path("mart_payment_method"), schemas.PAYMENT_MART)

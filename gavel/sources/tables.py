@@ -1,5 +1,10 @@
-"""Parquet tables with a declared schema, and the ways in which the jobs write them."""
+"""Parquet tables with a declared schema, and the ways in which the jobs write them.
 
+Rows are always written out of sight and then renamed into place, so a job that fails leaves the last good data
+readable. Nothing is deleted: what a write supersedes moves to a ``_retired`` folder beside the table.
+"""
+
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,34 +16,11 @@ from pyspark.sql.types import StructType
 
 from gavel.functions import clock
 from gavel.sources import files
+from gavel.sources.scans import no_rows
 
-_NULL_DAY_FOLDER = "event_date=__HIVE_DEFAULT_PARTITION__"
-_BYTES_WORTH_A_TASK = 112 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(columns).limit(0)
-
-
-def stored_bytes(scan: DataFrame) -> int:
-    """The size of the files behind ``scan``, from the listing that Spark has already made."""
-    return int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
-
-
-def spread(scan: DataFrame, size: int | None = None) -> DataFrame:
-    """Deal a Parquet scan out to all cores if it has too few splits to keep half of them busy; a stream needs ``size``.
-
-    Parsing a row costs far more than moving it. A larger scan is returned as it is.
-    """
-    size = stored_bytes(scan) if size is None else size
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return scan
-    return scan.repartition(tasks, F.expr("_metadata.row_index div 16"))
+_LOAD_FOLDER = "load="
+_DAY_FOLDER = "event_date="
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -54,7 +36,7 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The rows stored by now; later appends need another call. A missing table is an error."""
+        """The rows stored by now; later writes need another call. A missing table is an error."""
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
@@ -69,15 +51,32 @@ class Table:
         return reader.parquet(files.as_stream_source(self.spark, self.path))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._conform(rows).write.parquet(self.path, mode="overwrite")
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self._swap_in(self._write_aside(rows), self.path)
+
+    def path_aside(self, purpose: str) -> str:
+        """An unused path beside the table, in a folder named after ``purpose`` that Spark's readers skip."""
+        parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        return f"{parent}/_{purpose}/{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table if it is missing."""
-        self._conform(rows).write.parquet(self.path, mode="append")
+    def _write_aside(self, rows: DataFrame) -> str:
+        staged = self.path_aside("incoming")
+        self._write(rows.selectExpr(self.schema.names).to(self.schema), staged)
+        return staged
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(self.schema.names).to(self.schema)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _swap_in(self, staged: str, target: str) -> None:
+        if files.exists(self.spark, target):
+            files.rename(self.spark, target, self.path_aside("retired"))
+        files.rename(self.spark, staged, target)
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).selectExpr(self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -90,30 +89,26 @@ class AppendOnlyTable(Table):
 
     def create(self) -> None:
         """Give a missing table its schema and no rows."""
-        self.append(no_rows(self.spark, self.schema), load="created")
+        if not self.loads():
+            self.append(no_rows(self.spark, self.schema), load="created")
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows`` unless ``load`` is there already. They are written out of sight and then renamed into view."""
-        target = self.load(load or uuid.uuid4().hex)
-        if not target.exists():
-            hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-            self._conform(rows).write.parquet(hidden)
-            files.rename(self.spark, hidden, target.path)
+        """Add ``rows``, unless a load named ``load`` is there already."""
+        load = load or uuid.uuid4().hex
+        if not self.has_load(load):
+            files.rename(self.spark, self._write_aside(rows), f"{self.path}/{_LOAD_FOLDER}{load}")
 
-    def load(self, name: str) -> Table:
-        """The rows of one load."""
-        return Table(self.spark, f"{self.path}/load={name}", self.schema)
+    def has_load(self, load: str) -> bool:
+        """Whether ``load`` has landed."""
+        return files.exists(self.spark, f"{self.path}/{_LOAD_FOLDER}{load}")
 
     def loads(self) -> list[str]:
-        """The names of the loads that have landed."""
-        names = files.names_in(self.spark, self.path)
-        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
+        """The sorted names of the loads that have landed."""
+        return files.names_in(self.spark, self.path, after=_LOAD_FOLDER)
 
-    def read_loads(self, names: Sequence[str]) -> DataFrame:
+    def read_loads(self, *loads: str) -> DataFrame:
         """The rows of the named loads."""
-        if not names:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self.load(name).path for name in names))
+        return self._read_folders([f"{_LOAD_FOLDER}{load}" for load in loads])
 
 
 @dataclass(frozen=True)
@@ -129,31 +124,43 @@ class DailyTable(Table):
 
     def days(self) -> list[date]:
         """The days that the table holds, in order."""
-        folders = [name for name in files.names_in(self.spark, self.path) if name.startswith("event_date=")]
-        return [date.fromisoformat(name.removeprefix("event_date=")) for name in folders if name != _NULL_DAY_FOLDER]
+        return self._days_in(self.path)
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The rows of the given days; the folders of the others are not even listed."""
-        folders = [f"{self.path}/event_date={day}" for day in sorted(set(days).intersection(self.days()))]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(self.schema.names)
+        """The rows of the given days; the files of the others are not even listed."""
+        return self._read_folders([f"{_DAY_FOLDER}{day}" for day in sorted(set(days).intersection(self.days()))])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Without rows, an empty file keeps the schema readable for SQL views."""
-        self._write(rows, "static")
-        if not self.days():
-            nothing = no_rows(self.spark, self.schema).drop("event_date")
-            nothing.write.parquet(f"{self.path}/{_NULL_DAY_FOLDER}", mode="ignore")
+        """Make ``rows`` the whole table."""
+        self.finish_replacing_days()
+        super().replace(rows)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, leaving the files of all other days alone."""
-        self._write(rows, "dynamic")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self.finish_replacing_days()
+        files.rename(self.spark, self._write_aside(rows), self._pending)
+        self.finish_replacing_days()
+
+    def finish_replacing_days(self) -> None:
+        """Swap in the days that are written in full but, after an interruption, are not all in place yet."""
+        if files.exists(self.spark, self._pending):
+            for day in self._days_in(self._pending):
+                self._swap_in(f"{self._pending}/{_DAY_FOLDER}{day}", f"{self.path}/{_DAY_FOLDER}{day}")
+            files.rename(self.spark, self._pending, self.path_aside("retired"))
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_pending"
+
+    def _days_in(self, folder: str) -> list[date]:
+        names = files.names_in(self.spark, folder, after=_DAY_FOLDER)
+        return [date.fromisoformat(name) for name in names if name != _NO_DAY]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         order = ["event_date", *self.cluster_by]
-        dated = self._conform(rows).withColumn("event_date", F.expr(clock.utc_date(self.dated_by)))
+        dated = rows.withColumn("event_date", F.expr(clock.utc_date(self.dated_by)))
         balanced = dated.repartitionByRange(*order) if self.cluster_by else dated.hint("rebalance", "event_date")
-        writer = balanced.sortWithinPartitions(*order).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy="event_date")
+        balanced.sortWithinPartitions(*order).write.parquet(path, partitionBy="event_date")
+        if not self._days_in(path):
+            # SQL views take their schema from a file, and a partitioned write of no rows leaves none.
+            no_rows(self.spark, self.schema).drop("event_date").write.parquet(f"{path}/{_DAY_FOLDER}{_NO_DAY}")

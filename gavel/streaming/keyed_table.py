@@ -38,7 +38,7 @@ class KeyedTable:
         loads = self._revisions.loads()
         last_snapshot = max((load for load in loads if load.endswith("-all")), default="")
         loads = [load for load in loads if load >= last_snapshot]
-        rows = self._revisions.read_loads(loads)
+        rows = self._revisions.read_loads(*loads)
         if keys_of is not None:
             rows = rows.join(keys_of, [rows[name].eqNullSafe(keys_of[name]) for name in self._key], "left_semi")
         if len(loads) > 1:
@@ -54,7 +54,7 @@ class KeyedTable:
         """
         journal = AppendOnlyTable(self._revisions.spark, f"{self._revisions.path}_updates", updates.schema)
         append_to(journal)(updates, batch_id)
-        new = journal.load(batch_load(batch_id)).read()
+        new = journal.read_loads(batch_load(batch_id))
 
         is_snapshot = batch_id % self._batches_per_snapshot == 0
         stored = self.read(keys_of=None if is_snapshot else new)

@@ -55,7 +55,7 @@ def start_minute_flow(raw: DataFrame, store: Store, every: str | None = None) ->
             changed = with_derived(merged.where("change != 'unchanged'"), "event_date")
             former = "replaced.product AS former_product", "replaced.price AS former_price"
             survivors.append(changed.selectExpr("*", *former), load)
-        _minute_sums(store).upsert(_corrections(survivors.load(load).read()), batch_id, _add_up)
+        _minute_sums(store).upsert(_corrections(survivors.read_loads(load)), batch_id, _add_up)
 
     return runner.start(cleaning.valid_trades(raw), store.checkpoint("minute_flow"), revise, every)
 

@@ -53,7 +53,7 @@ def append_to(table: AppendOnlyTable) -> BatchHandler:
     """A handler that appends each batch to ``table`` once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if table.load(batch_load(batch_id)).exists():
+        if table.has_load(batch_load(batch_id)):
             # The rows are there already, but upstream state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

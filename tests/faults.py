@@ -1,10 +1,12 @@
 """Interruptions at chosen points, to show that a job can be run again."""
 
+import itertools
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
 
+from gavel.sources import files
 from gavel.sources.tables import AppendOnlyTable
 
 INTERRUPTION = "made-up interruption"
@@ -23,3 +25,17 @@ def failing_append(path: str, after_writing: bool = False):
 
     with mock.patch.object(AppendOnlyTable, "append", interrupted), pytest.raises(Exception, match=INTERRUPTION):
         yield
+
+
+@contextmanager
+def failing_rename(after: int):
+    """Expect the block to fail, because every rename but the first ``after`` does."""
+    rename, calls = files.rename, itertools.count()
+
+    def interrupted(*arguments):
+        if next(calls) >= after:
+            raise OSError(INTERRUPTION)
+        rename(*arguments)
+
+    with mock.patch.object(files, "rename", interrupted), pytest.raises(OSError, match=INTERRUPTION):
+        yield

@@ -4,10 +4,10 @@ import json
 import random
 from datetime import date
 from pathlib import Path
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.operators import cleaning, enrichment, integration, quality
@@ -16,10 +16,10 @@ from gavel.plans.feed import feed_to_marts
 from gavel.sources import dataset
 from gavel.sources.instruments import default_instruments
 from gavel.sources.store import Store
-from gavel.sources.tables import DailyTable, Table
+from gavel.sources.tables import Table
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import at, clean_trade, deliver, frame, record, requests, trade
-from tests.faults import INTERRUPTION, failing_append
+from tests.faults import failing_append, failing_rename
 
 
 @pytest.fixture
@@ -72,6 +72,14 @@ def test_the_audit_logs_all_three_outcomes_and_keeps_the_tables(spark, store, in
     assert data_files(store.curated) == built
 
 
+def test_a_rebuild_that_fails_halfway_leaves_the_last_good_table(spark, store, instruments):
+    refresh.refresh_curated(frame(spark, [trade()]), instruments, store)
+    poisoned = frame(spark, [trade()] * 2).repartition(2).withColumn("product", F.expr("string(raise_error(product))"))
+    with pytest.raises(Exception, match="Nvidia"):
+        refresh.refresh_curated(poisoned, instruments, store)
+    assert store.curated.read().count() == 1
+
+
 def test_transform_writes_nothing_while_raw_is_empty(store, instruments):
     assert refresh.run_transform(store.landing().raw, instruments, store).collect() == []
     assert not Path(store.root).exists()
@@ -135,7 +143,7 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as
 
     land(trade(event_time=at("2024-01-01 23:59:59.999999"), product="Apple"), trade(event_time=at("2024-01-02"), gender="X"))
     land(trade(event_time=at("2024-01-03"), payment_method="vale"), trade(event_time=at("2024-01-05")))
-    with mock.patch.object(Table, "replace", side_effect=OSError(INTERRUPTION)), pytest.raises(OSError):
+    with failing_rename(after=2):
         incremental.rebuild_touched_days(store, instruments)
     assert incremental.rebuild_touched_days(store, instruments) == [date(2024, 1, day) for day in (1, 3, 5)]
     assert incremental.rebuild_touched_days(store, instruments) == []
@@ -147,35 +155,30 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as
 
 
 @pytest.fixture
-def merge_case(spark, store):
-    """A clean table of four trades, and incoming ones that improve, trail, repeat and add to them."""
-    table = incremental.CleanTable(store)
-    stored = [*(clean_trade(customer_id=number) for number in (1, 2, 3)), clean_trade(customer_id=4, event_time=at("2024-02-01"))]
-    table.replace(frame(spark, stored, schemas.CLEAN))
+def incoming(spark, store):
+    """Trades that improve, trail, repeat and add to the four that the store's clean table is given."""
+    stored = [clean_trade(customer_id=buyer) for buyer in (1, 2, 3)]
+    stored.append(clean_trade(customer_id=4, event_time=at("2024-02-01")))
+    incremental.merge_into_clean(store, frame(spark, stored, schemas.CLEAN))
     names = {1: "Abel", 2: "Zoe", 3: "Ana Pérez", 5: "Eva"}
-    return table, frame(spark, [clean_trade(customer_id=key, customer_name=name) for key, name in names.items()], schemas.CLEAN)
+    rows = [clean_trade(customer_id=buyer, customer_name=name) for buyer, name in names.items()]
+    return frame(spark, rows, schemas.CLEAN)
 
 
-def test_merging_twice_changes_nothing(merge_case):
-    table, incoming = merge_case
-    changes = table.read_with_changes(table.merge(incoming)).where("change != 'unchanged'")
+def test_merging_twice_changes_nothing(store, incoming):
+    untouched = data_files(store.clean, "event_date=2024-02-01")
+    changes = incremental.merge_into_clean(store, incoming).where("change != 'unchanged'")
     assert_same_rows(changes.select("customer_name", "change"), [("Abel", "updated"), ("Eva", "inserted")])
-    assert_same_rows(table.read_with_changes(table.merge(incoming)).select("change"), [("unchanged",)] * 5)
-
-
-def test_a_merge_that_dies_while_replacing_a_day_loses_nothing(merge_case):
-    table, incoming = merge_case
-    expected = cleaning.dedup_business_key(table.read().union(incoming)).toArrow()
-    replace_days = DailyTable.replace_days
+    assert_same_rows(incremental.merge_into_clean(store, incoming).select("change"), [("unchanged",)] * 5)
+    assert data_files(store.clean, "event_date=2024-02-01") == untouched
 
-    def die_halfway(days, rows):
-        replace_days(days, rows.where("customer_id = 5"))
-        raise OSError(INTERRUPTION)
 
-    with mock.patch.object(DailyTable, "replace_days", die_halfway), pytest.raises(OSError):
-        table.merge(incoming)
-    table.merge(incoming)
-    assert_same_rows(table.read(), expected)
+@pytest.mark.parametrize("step", range(4))
+def test_a_merge_that_dies_at_any_step_loses_nothing(store, incoming, step):
+    expected = cleaning.dedup_business_key(store.clean.read().select(incoming.columns).union(incoming)).toArrow()
+    with failing_rename(after=step):
+        incremental.merge_into_clean(store, incoming)
+    assert_same_rows(incremental.merge_into_clean(store, incoming).drop("change"), expected)
 
 
 @pytest.mark.parametrize("name", ["raw_trades", "raw_trades_text"])
