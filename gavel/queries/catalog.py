@@ -2,19 +2,24 @@
 
 import sys
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from gavel.queries import cleaning, customers, ingest, landing, models, prices, quality, refresh, reports, streams
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (ingest, landing, cleaning, refresh, reports, quality, prices, customers, models, streams)
-    for name, member in vars(module).items()
-    if getattr(member, "is_query", False)
-}
+NamedQuery = Callable[..., DataFrame]
 
 
-def sql_of(named_query: Callable[..., DataFrame]) -> str | None:
+def queries_in(*modules: ModuleType) -> dict[str, NamedQuery]:
+    """The named queries that ``modules`` define, in their order."""
+    members = (item for module in modules for item in vars(module).items())
+    return {name: member for name, member in members if getattr(member, "is_query", False)}
+
+
+def sql_of(named_query: NamedQuery) -> str | None:
     """The DuckDB statement that stands beside ``named_query``, if SQL can state its result."""
     return getattr(sys.modules[named_query.__module__], f"{named_query.__name__.upper()}_SQL", None)
+
+
+QUERIES = queries_in(ingest, landing, cleaning, refresh, reports, quality, prices, customers, models, streams)
