@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
-from gavel.operators import quality, reports
+from gavel.operators import cleaning, quality, reports
+from gavel.operators import landing as decoding
 from gavel.operators.ingest import DEFAULT_SOURCE
-from gavel.plans import compaction, incremental, recovery
+from gavel.plans import compaction, incremental, recovery, views
 from gavel.plans.feed import feed_to_marts
 from gavel.plans.refresh import run_transform
 from gavel.queries.catalog import QUERIES
-from gavel.session import build_session, materialize
-from gavel.sources.instruments import default_instruments
+from gavel.session import build_session
+from gavel.sources.instruments import instruments_of
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
 from gavel.streaming import loader
+from gavel.streaming.catalog import LIVE_TABLES
 from gavel.streaming.ingest import start_ingest
 from gavel.streaming.refresh import REFRESH_PERIOD, start_refresh_on_arrival
 
@@ -34,12 +36,16 @@ OPTION_HELP = {
     "typed": "open a typed landing and not an all-string one",
     "source": "label of the feed",
     "every": "keep running with this period, such as '1 minute'",
+    "touched_days_only": "rebuild only the days that new arrivals touch",
+    "table": f"one of {', '.join(LIVE_TABLES)}",
+    "statement": "SQL over quality, flow_monitor, duplicate_audit, integrated_sources and live_operations",
     "archive": "folder of JSON-lines files",
     "target": "where to put the new table",
     "name": "name of the query",
     "data": "dataset folder, which holds <table>.parquet",
     "output": "write the result to this new Parquet table instead of showing it",
 }
+OPTION_CHOICES = {"name": QUERIES, "table": LIVE_TABLES}
 
 
 def feed(store: Store, payloads: str, instruments: str | None = None, source: str = DEFAULT_SOURCE) -> None:
@@ -55,24 +61,47 @@ def ingest(store: Store, payloads: str, source: str = DEFAULT_SOURCE, every: str
 
 def land(store: Store, messages: str | None = None, every: str | None = None) -> None:
     """Land messages in the raw table, and those that fail on type in the dead letters."""
-    loader.start_loader(_message_stream(store, messages), store.landing(), every).awaitTermination()
+    loader.start_loader(_message_table(store, messages).stream(), store.landing(), every).awaitTermination()
 
 
 def transform(store: Store, raw: str | None = None, raw_as_text: bool = False, instruments: str | None = None) -> None:
     """Rebuild the curated table and the marts, log the run and show the data's quality."""
-    source = Table(store.spark, raw, schemas.RAW_TEXT if raw_as_text else schemas.RAW) if raw else store.landing().raw
-    _show(run_transform(source, _dimension(store, instruments), store))
+    _show(run_transform(_raw_table(store, raw, raw_as_text), _dimension(store, instruments), store))
 
 
-def keep_fresh(store: Store, instruments: str | None = None, every: str = REFRESH_PERIOD) -> None:
+def keep_fresh(
+    store: Store, instruments: str | None = None, every: str = REFRESH_PERIOD, touched_days_only: bool = False
+) -> None:
     """Rerun the audited rebuild on a schedule while trades keep landing."""
-    start_refresh_on_arrival(_dimension(store, instruments), store, every).awaitTermination()
+    start_refresh_on_arrival(_dimension(store, instruments), store, every, touched_days_only).awaitTermination()
 
 
 def catch_up(store: Store, instruments: str | None = None) -> None:
     """Rebuild only the days that new arrivals touch."""
     days = incremental.rebuild_touched_days(store, _dimension(store, instruments))
-    print("Rebuilt days:", ", ".join(map(str, days)) or "none")
+    print("Rebuilt days:", ", ".join(days) or "none")
+
+
+def merge(store: Store, messages: str | None = None) -> None:
+    """Upsert the trades in some messages into the store's clean table, by business key."""
+    arrivals = decoding.landed_rows(decoding.decode_typed(_message_table(store, messages).read()))
+    _show(incremental.merge_into_clean(store, cleaning.clean_trades(arrivals)).groupBy("change").count())
+
+
+def live(store: Store, table: str, messages: str | None = None, every: str | None = None) -> None:
+    """Bring a live table up to date, from the store's raw table or from queue messages, and show it."""
+    job = LIVE_TABLES[table]
+    if job.from_queue and not messages:
+        raise SystemExit(f"The table {table} is fed from the queue; pass --messages.")
+    source = _message_table(store, messages) if job.from_queue else store.landing().raw
+    job.start(source.stream(), store, every=every).awaitTermination()
+    _show(job.read(store))
+
+
+def sql(store: Store, statement: str, raw: str | None = None, raw_as_text: bool = False) -> None:
+    """Run a SQL statement over the five views of a transformed store."""
+    views.define_views(_raw_table(store, raw, raw_as_text), store)
+    _show(store.spark.sql(statement))
 
 
 def report(store: Store) -> None:
@@ -95,7 +124,7 @@ def diagnose(store: Store) -> None:
 
 def reset(store: Store, messages: str | None = None, typed: bool = False, every: str | None = None) -> None:
     """Start an empty all-string landing and land all messages again."""
-    recovery.reset_landing(_message_stream(store, messages), store, not typed, every).awaitTermination()
+    recovery.reset_landing(_message_table(store, messages).stream(), store, not typed, every).awaitTermination()
 
 
 def replay(store: Store) -> None:
@@ -129,7 +158,11 @@ def queries() -> None:
         print(f"{name:32}{inspect.getdoc(function)}")
 
 
-COMMANDS = (feed, ingest, land, transform, keep_fresh, catch_up, report, diagnose, reset, replay, backfill, compact)
+COMMANDS = (
+    *(feed, ingest, land, transform, keep_fresh, catch_up, merge, live),
+    *(report, sql, query, queries),
+    *(diagnose, reset, replay, backfill, compact),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -148,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     """One subcommand per function, with one option per parameter."""
     parser = argparse.ArgumentParser(prog="gavel", description="Ingest, clean and analyse a feed of auction trades.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*COMMANDS, query, queries):
+    for command in COMMANDS:
         about = inspect.getdoc(command)
         subparser = subcommands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
         subparser.set_defaults(command=command)
@@ -159,21 +192,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    if parameter.name == "name":
-        return {"required": True, "choices": QUERIES, "metavar": "NAME"}
+    if parameter.name in OPTION_CHOICES:
+        return {"required": True, "choices": OPTION_CHOICES[parameter.name], "metavar": parameter.name.upper()}
     if parameter.default is parameter.empty:
         return {"required": True}
     return {"action": "store_true"} if parameter.default is False else {"default": parameter.default}
 
 
 def _dimension(store: Store, path: str | None) -> DataFrame:
-    if path:
-        return Table(store.spark, path, schemas.INSTRUMENTS).read()
-    return materialize(store.instruments.read()) if store.instruments.exists() else default_instruments(store.spark)
+    return Table(store.spark, path, schemas.INSTRUMENTS).read() if path else instruments_of(store)
+
+
+def _raw_table(store: Store, path: str | None, as_text: bool) -> Table:
+    return Table(store.spark, path, schemas.RAW_TEXT if as_text else schemas.RAW) if path else store.landing().raw
 
 
-def _message_stream(store: Store, path: str | None) -> DataFrame:
-    return (Table(store.spark, path, schemas.QUEUE_MESSAGES) if path else store.messages).stream()
+def _message_table(store: Store, path: str | None) -> Table:
+    return Table(store.spark, path, schemas.QUEUE_MESSAGES) if path else store.messages
 
 
 def _show(rows: DataFrame, title: str | None = None) -> None:

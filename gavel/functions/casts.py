@@ -42,6 +42,15 @@ def as_money(number: str) -> str:
     return f"try_cast({number} AS {MONEY.simpleString()})"
 
 
+def round_like_money(number: str) -> str:
+    """The double that stands for :func:`as_money` of a double; two of them compare exactly as their decimals do.
+
+    A value in whole cents needs no rounding, which spares it the detour through text that ``round`` takes.
+    """
+    rounded = f"if(rint({number} * 100) / 100 = {number}, {number}, round({number}, {MONEY.scale}))"
+    return f"if(abs({number}) < 1e{MONEY.precision - MONEY.scale}, {rounded}, NULL)"
+
+
 def to_money(text: str) -> str:
     """A decimal number with optional exponent, rounded half away from zero to nine places; null from 10^18 on.
 

@@ -1,5 +1,8 @@
 """Unicode-aware trimming and casing. Spark's own ``trim`` and ``initcap`` know only the ASCII space."""
 
+import re
+import string
+
 from gavel.functions.sql import literal, matches
 
 # The code points with the Unicode White_Space property.
@@ -8,10 +11,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_AFTER_WORD_BREAK = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^']])"
-
 # Java tests a spelled-out class of Latin-1 characters with one table look-up, and ranges one after another.
+_SPACE = r"\p{IsWhite_Space}"
+_PUNCTUATION = re.escape(string.punctuation.replace("'", ""))
 _CAPITALS_AND_DIGITS = "".join(char for char in map(chr, range(256)) if char.isupper() or char.isdecimal())
+
+# A word with what follows it. White space at either end of the text belongs to no word, which trims it.
+_WORD = rf"(?!{_SPACE})[^{_PUNCTUATION}{_SPACE}]*+[{_PUNCTUATION}]*+(?:{_SPACE}++(?!\z))?"
 _ALREADY_TITLE_CASE = rf"(?:[{_CAPITALS_AND_DIGITS}][{_CAPITALS_AND_DIGITS.lower()}']*(?:[ &.,/-]+|\z))++(?<! )"
 
 
@@ -30,6 +36,6 @@ def title_case(text: str) -> str:
 
     Most values arrive in this form, and recognizing them is several times cheaper than recasing them word by word.
     """
-    words = f"split({trim(text)}, {literal(_AFTER_WORD_BREAK)})"
+    words = f"regexp_extract_all({text}, {literal(_WORD)}, 0)"
     recased = f"array_join(transform({words}, word -> concat(upper(left(word, 1)), lower(substr(word, 2)))), '')"
     return f"if({matches(text, _ALREADY_TITLE_CASE)}, {text}, {recased})"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gavel.functions.sql import literal
 from gavel.operators.cleaning import CONTROLLED_METHODS
 from gavel.operators.enrichment import with_derived
-from gavel.operators.skew import salted_join
+from gavel.operators.skew import join_summary
 from gavel.schemas import BUSINESS_KEY
-from gavel.session import materialize
+from gavel.session import materialize, side_by_side
 
 ASPECTS = ("price", "size", "hour", "payment")
 # A customer's habits start from this many imagined trades that follow the market.
@@ -21,8 +21,11 @@ PRIOR_TRADES = 5
 MIN_PRICE_SPREAD = 0.01
 MIN_SIZE_SPREAD = 0.25
 
-# How many values each habit can take: the hours of the day, and the controlled methods plus one for all others.
-_CHOICES = {"hour": 24, "payment": len(CONTROLLED_METHODS) + 1}
+# One counter per choice of each habit: the hours of the day, and the controlled methods plus one for all others.
+_COUNTERS = {
+    habit: [f"{habit}_{choice}" for choice in range(choices)]
+    for habit, choices in {"hour": 24, "payment": len(CONTROLLED_METHODS) + 1}.items()
+}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
@@ -33,18 +36,18 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
     payment are judged against the customer's other trades.
     """
     facts = materialize(_facts(trades))
-    days = facts.groupBy("product_id", "event_date").agg(
-        F.count("*").alias("day_events"), F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles")
+    days, habits = side_by_side(
+        trades.sparkSession, lambda: materialize(_asset_days(facts)), lambda: materialize(_habits(facts))
     )
-    habits = materialize(facts.groupBy("customer_id").agg(*_habits()))
-    market = facts.agg(*_habits()).first()
+    sums = (f"zeroifnull(sum({name})) AS {name}" for name in habits.columns if name != "customer_id")
+    market = habits.selectExpr("count(*) AS n_customers", *sums).first()
 
-    judged = salted_join(facts, days, ["product_id", "event_date"], "day_events")
-    scored = salted_join(judged, habits, ["customer_id"], "n_events").selectExpr(
+    judged = join_summary(facts, days, ["product_id", "event_date"], "day_events")
+    scored = join_summary(judged, habits, ["customer_id"], "n_events", n_keys=market.n_customers).selectExpr(
         *BUSINESS_KEY,
         f"{_price_surprise()} AS price_score",
         f"{_size_surprise(market)} AS size_score",
-        *(f"{_choice_surprise(habit, market)} AS {habit}_score" for habit in _CHOICES),
+        *(f"{_choice_surprise(habit, market)} AS {habit}_score" for habit in _COUNTERS),
     )
     named = ", ".join(f"struct({aspect}_score AS score, {literal(aspect)} AS aspect)" for aspect in ASPECTS)
     total = " + ".join(f"{aspect}_score" for aspect in ASPECTS)
@@ -63,14 +66,20 @@ def _facts(trades: DataFrame) -> DataFrame:
     )
 
 
-def _habits() -> list:
-    counts = (
-        f"array({', '.join(f'count_if({habit} = {value})' for value in range(choices))}) AS {habit}_counts"
-        for habit, choices in _CHOICES.items()
+def _asset_days(facts: DataFrame) -> DataFrame:
+    quartiles = F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000)
+    return facts.groupBy("product_id", "event_date").agg(F.count("*").alias("day_events"), quartiles.alias("quartiles"))
+
+
+def _habits(facts: DataFrame) -> DataFrame:
+    """Per customer, counts and sums only, so that they add up to those of the market."""
+    counters = (
+        f"count_if({habit} = {choice}) AS {name}"
+        for habit, names in _COUNTERS.items()
+        for choice, name in enumerate(names)
     )
-    sizes = ("zeroifnull(avg(log_size)) AS size_mean", "zeroifnull(var_pop(log_size)) AS size_variance")
-    known = (f"count({habit}) AS {habit}_known" for habit in _CHOICES)
-    return [F.expr(measure) for measure in ("count(*) AS n_events", *sizes, *counts, *known)]
+    measures = "count(*) AS n_events", "sum(log_size) AS size_sum", "sum(log_size * log_size) AS size_squares"
+    return facts.groupBy("customer_id").agg(*map(F.expr, (*measures, *counters)))
 
 
 def _heavy_tailed(deviation: str) -> str:
@@ -84,17 +93,17 @@ def _price_surprise() -> str:
 
 
 def _size_surprise(market: Row) -> str:
-    weight = f"(n_events - 1 + {PRIOR_TRADES})"
-    mean = f"(n_events * size_mean - log_size + {PRIOR_TRADES * market.size_mean}D) / {weight}"
-    prior_squares = PRIOR_TRADES * (market.size_variance + market.size_mean**2)
-    mean_square = f"(n_events * (size_variance + pow(size_mean, 2)) - pow(log_size, 2) + {prior_squares}D) / {weight}"
+    prior, weight = PRIOR_TRADES / max(market.n_events, 1), f"(n_events - 1 + {PRIOR_TRADES})"
+    mean = f"(size_sum - log_size + {prior * market.size_sum}D) / {weight}"
+    mean_square = f"(size_squares - log_size * log_size + {prior * market.size_squares}D) / {weight}"
     spread = f"sqrt(greatest({mean_square} - pow({mean}, 2), {MIN_SIZE_SPREAD**2}))"
     return _heavy_tailed(f"(log_size - {mean}) / {spread}")
 
 
 def _choice_surprise(habit: str, market: Row) -> str:
     """The surprise of the trade's choice next to an even split among all choices; a missing choice has none."""
-    choices = _CHOICES[habit]
-    shares = ", ".join(f"{(count + 1) / (market[f'{habit}_known'] + choices)}D" for count in market[f"{habit}_counts"])
-    support = f"get({habit}_counts, {habit}) - 1 + {PRIOR_TRADES} * get(array({shares}), {habit})"
-    return f"greatest(-ln({choices} * ({support}) / ({habit}_known - 1 + {PRIOR_TRADES})), 0D)"
+    counters = _COUNTERS[habit]
+    seen = [market[name] + 1 for name in counters]
+    priors = ", ".join(f"{PRIOR_TRADES * count / sum(seen)}D" for count in seen)
+    support = f"get(array({', '.join(counters)}), {habit}) - 1 + get(array({priors}), {habit})"
+    return f"greatest(-ln({len(counters)} * ({support}) / ({' + '.join(counters)} - 1 + {PRIOR_TRADES})), 0D)"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions import clock
 from gavel.operators.cleaning import CONTROLLED_METHODS
-from gavel.operators.skew import salted_join
+from gavel.operators.skew import join_summary
 from gavel.schemas import BUSINESS_KEY
 from gavel.session import materialize
 
@@ -25,13 +25,15 @@ def predict_payment(trades: DataFrame, habits: DataFrame, prior_trades: float =
     Each is the mean of a Dirichlet posterior: the customer's own counts plus ``prior_trades`` imagined trades that
     follow the market. So none is ever zero, and an unseen customer gets the market's shares.
     """
-    market = habits.agg(*(F.zeroifnull(F.sum(method)) + 1 for method in CONTROLLED_METHODS)).first()
+    smoothed = (F.zeroifnull(F.sum(method)) + 1 for method in CONTROLLED_METHODS)
+    n_customers, *market = habits.agg(F.count("*"), *smoothed).first()
     evidence = F.zeroifnull("n_labelled") + prior_trades
     chances = [
         ((F.zeroifnull(method) + prior_trades * count / sum(market)) / evidence).alias(f"p_{method.lower()}")
         for method, count in zip(CONTROLLED_METHODS, market)
     ]
-    return salted_join(trades, habits, ["customer_id"], "n_labelled", "left").select(*trades.columns, *chances)
+    known = join_summary(trades, habits, ["customer_id"], "n_labelled", "left", n_keys=n_customers)
+    return known.select(*trades.columns, *chances)
 
 
 def payment_method_prediction(trades: DataFrame, cutoff: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators import ordering
-from gavel.operators.skew import salted_join
+from gavel.operators.skew import join_summary
 from gavel.session import materialize
 
 # A buyer's attention grows with their trades up to this number, so that an automatic desk counts as one regular.
@@ -28,14 +28,14 @@ def recommend(trades: DataFrame, k: int = 5) -> DataFrame:
     A score above zero is the attention of the customer's cohort; one below zero rises with that of the market.
     """
     holdings = materialize(_holdings(trades))
-    entries = holdings.selectExpr(
-        "customer_id", "product_id", "n_owned", "attention", "stack(2, false, favourite, true, 0L) AS (is_market, favourite)"
-    )
+    both_charts = "stack(2, false, favourite, true, 0L) AS (is_market, favourite)"
+    entries = holdings.selectExpr("customer_id", "product_id", "n_owned", "attention", both_charts)
     charts = materialize(_charts(entries))
-    held = salted_join(entries.drop("attention"), charts, [*_CHART, "product_id"], "buyers")
-    offers = salted_join(_first_free_places(held, k), charts, [*_CHART, "place"], "buyers")
+    n_places = charts.count()
+    held = join_summary(entries.drop("attention"), charts, [*_CHART, "product_id"], "buyers", n_keys=n_places)
+    offers = join_summary(_first_free_places(held, k), charts, [*_CHART, "place"], "buyers", n_keys=n_places)
 
-    scored = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    scored = offers.repartition("customer_id").groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.withColumn("suggestion_rank", F.row_number().over(best_first).cast("long"))
     return ranked.where(F.col("suggestion_rank") <= k).select("customer_id", "suggestion_rank", "product_id", "score")
@@ -49,9 +49,9 @@ def _holdings(trades: DataFrame) -> DataFrame:
         F.expr(f"greatest(sum(n_events), {FULL_ATTENTION_TRADES}) AS capacity"),
         F.expr("min(struct(-n_events, product_id)).product_id AS favourite"),
     )
-    return salted_join(purchases, buyers, ["customer_id"], "n_owned").selectExpr(
-        "customer_id", "product_id", "n_owned", "favourite", f"ceil(n_events / capacity * {_ATTENTION_UNIT}) AS attention"
-    )
+    attention = f"ceil(n_events / capacity * {_ATTENTION_UNIT}) AS attention"
+    owned = join_summary(purchases, materialize(buyers), ["customer_id"], "n_owned")
+    return owned.selectExpr("customer_id", "product_id", "n_owned", "favourite", attention)
 
 
 def _charts(entries: DataFrame) -> DataFrame:

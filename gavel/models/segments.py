@@ -24,7 +24,7 @@ def customer_profiles(trades: DataFrame) -> DataFrame:
 
 
 def customer_segments(trades: DataFrame, k: int = 4, restarts: int = 3, seed: int = 1) -> DataFrame:
-    """The profiles with a ``segment`` from 0 to ``k - 1``: the best of several k-means fits on standardized features."""
+    """The profiles with one of ``k`` segments, from the best of several k-means fits on standardized features."""
     profiles = materialize(customer_profiles(trades))
     moments = profiles.selectExpr([f"struct(avg({feature}), stddev_pop({feature}))" for feature in FEATURES]).first()
     if not any(spread for _, spread in moments):

@@ -15,7 +15,8 @@ _MINUTES_PER_DAY = clock.DAY // clock.MINUTE
 def weekday_hour_activity(trades: DataFrame) -> DataFrame:
     """Trades, distinct buyers and revenue for each of the 168 hours of the week, with zeros for the idle ones."""
     buyers = totals(trades, derived("weekday"), derived("hour"), "customer_id")
-    week = trades.sparkSession.range(7 * 24, numPartitions=1).selectExpr(f"timestamp_micros(id * {clock.HOUR}) AS event_time")
+    hours = trades.sparkSession.range(7 * 24, numPartitions=1)
+    week = hours.selectExpr(f"timestamp_micros(id * {clock.HOUR}) AS event_time")
     idle = week.select(derived("weekday"), derived("hour"), F.lit(0).alias("n_events"), F.lit(0).alias("total_amount"))
     cells = buyers.unionByName(idle, allowMissingColumns=True).groupBy("weekday", "hour")
     heat_map = cells.agg(F.count("customer_id").alias("n_customers"), *summed_totals())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators.enrichment import derived
-from gavel.operators.skew import salted_join
+from gavel.operators.skew import join_summary
 from gavel.session import materialize
 
 ITEMS_PER_SALT = 128
@@ -24,10 +24,11 @@ def bought_together(trades: DataFrame, min_baskets: int = 5, items_per_salt: int
         raise ValueError("A pair must be asked to share at least two baskets.")
     items = materialize(trades.select("customer_id", derived("event_date"), "product_id").distinct())
     baskets = materialize(items.groupBy(_BASKET).agg(F.count("*").alias("size")))
-    sized = salted_join(items, baskets, _BASKET, "size")
+    n_baskets = baskets.count()
+    sized = join_summary(items, baskets, _BASKET, "size", n_keys=n_baskets)
     assets = materialize(_frequent_assets(items, sized, min_baskets))
 
-    proposing = salted_join(sized.where("size > 1"), assets, ["product_id"], "baskets")
+    proposing = join_summary(sized.where("size > 1"), assets, ["product_id"], "baskets")
     proposed = _count_pairs(proposing.where(f"{_BY_SIZE} < largest[0]"), items_per_salt)
     pairs = _add_largest_baskets(proposed, assets, items).where(F.col("n_baskets") >= min_baskets)
     return pairs.selectExpr(
@@ -36,7 +37,7 @@ def bought_together(trades: DataFrame, min_baskets: int = 5, items_per_salt: int
         "n_baskets",
         "baskets_a",
         "baskets_b",
-        f"double(n_baskets) * {baskets.count()} / (double(baskets_a) * baskets_b) AS lift",
+        f"double(n_baskets) * {n_baskets} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 

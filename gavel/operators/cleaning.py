@@ -1,4 +1,8 @@
-"""From raw deliveries to clean trades: convert, standardize, validate and deduplicate."""
+"""From raw deliveries to clean trades: convert, standardize, validate and deduplicate.
+
+Money that landed as a double is rounded at once but becomes a decimal last, after the copies are gone: doubles sort,
+hash and shuffle far more cheaply than wide decimals, and a report that needs no money never converts any.
+"""
 
 from collections.abc import Iterable
 
@@ -57,10 +61,16 @@ def type_rules(raw_schema: StructType) -> dict[str, str]:
         if raw_schema[name].dataType == STRING:
             rules[name] = convert(name)
         elif raw_schema[name].dataType == DOUBLE:
-            rules[name] = casts.as_money(name)
+            rules[name] = casts.round_like_money(name)
     return rules
 
 
+def exact_money_rules(schema: StructType) -> dict[str, str]:
+    """The conversion that finishes :func:`type_rules`, for the money in ``schema`` that is still a double."""
+    doubles = [field.name for field in schema if field.dataType == DOUBLE]
+    return {name: casts.as_money(name) for name in ("price", "amount") if name in doubles}
+
+
 def checkable_columns(raw_schema: StructType) -> list[str]:
     """A select list that normalizes just the columns on which validity depends."""
     return select_once(raw_schema.names, type_rules(raw_schema) | _GENDER_RULE)
@@ -72,9 +82,14 @@ def copies_window(first_by: Iterable[str] = (), last_by: Iterable[str] = ()) ->
     return f"(PARTITION BY {', '.join(TIME_FIRST_KEY)} ORDER BY {', '.join(order)})"
 
 
+def survivor_order(columns: Iterable[str] = ATTRIBUTES) -> str:
+    """A struct of ``columns`` whose minimum is the survivor's, for aggregates: each ascending, with nulls last."""
+    return f"struct({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
+
+
 def normalize_types(raw: DataFrame) -> DataFrame:
     """Convert ids and quantity to integers, money to exact decimals and the time to a timestamp, or to null."""
-    return raw.selectExpr(select_list(raw.columns, type_rules(raw.schema)))
+    return with_exact_money(raw.selectExpr(select_list(raw.columns, type_rules(raw.schema))))
 
 
 def normalize_text(trades: DataFrame) -> DataFrame:
@@ -103,15 +118,30 @@ def filter_gender_domain(trades: DataFrame) -> DataFrame:
 
 
 def checkable(raw: DataFrame) -> DataFrame:
-    """Every raw row, normalized far enough for :data:`VALIDITY_RULES` to apply."""
+    """Every raw row, normalized far enough for :data:`VALIDITY_RULES` to apply and for business keys to be compared."""
     return raw.selectExpr(checkable_columns(raw.schema))
 
 
-def valid_trades(raw: DataFrame) -> DataFrame:
-    """The normalized rows that pass every rule, copies included. Labels are only recased for rows that stay."""
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """The normalized rows that pass every rule, copies included, with money that can be compared but not yet added."""
     return checkable(raw).where(IS_VALID).selectExpr(select_list(raw.columns, LABEL_RULES))
 
 
+def valid_keys(raw: DataFrame) -> DataFrame:
+    """The business keys of :func:`valid_rows`; no label is read."""
+    return checkable(raw).where(IS_VALID).selectExpr(*BUSINESS_KEY)
+
+
+def with_exact_money(rows: DataFrame) -> DataFrame:
+    """Turn the money of normalized rows into decimals, where it is not one yet."""
+    return rows.selectExpr(select_list(rows.columns, exact_money_rules(rows.schema)))
+
+
+def valid_trades(raw: DataFrame) -> DataFrame:
+    """:func:`valid_rows` with exact money."""
+    return with_exact_money(valid_rows(raw))
+
+
 def dedup_business_key(trades: DataFrame, first_by: Iterable[str] = ()) -> DataFrame:
     """Keep one whole row per business key: the first by ``first_by`` and then by the attributes, nulls last.
 
@@ -124,14 +154,9 @@ def dedup_business_key(trades: DataFrame, first_by: Iterable[str] = ()) -> DataF
 
 def clean_trades(raw: DataFrame) -> DataFrame:
     """One valid, normalized row per business key. Validating first means that no invalid twin can win."""
-    return dedup_business_key(valid_trades(raw))
-
-
-def valid_keys(raw: DataFrame) -> DataFrame:
-    """The business key of every valid row, copies included."""
-    return checkable(raw).where(IS_VALID).select(*BUSINESS_KEY)
+    return with_exact_money(dedup_business_key(valid_rows(raw)))
 
 
 def trade_keys(raw: DataFrame) -> DataFrame:
-    """The business keys of :func:`clean_trades`, for reports that need no more: no label is read, and no row sorted."""
-    return valid_keys(raw).distinct()
+    """The keys of :func:`clean_trades`, for reports that need no more: no label is read, and no row sorted."""
+    return with_exact_money(valid_keys(raw).distinct())

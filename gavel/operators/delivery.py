@@ -1,11 +1,18 @@
 """How well records travel from the sender to the marts: losses, repeats and delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions import clock
+from gavel.functions import clock, json_fields
+from gavel.functions.sql import is_one_of
 from gavel.operators import cleaning, ingest, landing, ordering
-from gavel.schemas import BUSINESS_KEY
+from gavel.schemas import BUSINESS_KEY, WIRE_KEYS
+
+MAX_LAG_MINUTES = 5
+# The watermarks worth comparing, in minutes: from one minute to a week.
+CANDIDATE_WATERMARKS = (1, 5, 10, 30, 60, 6 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
 
 _INGEST_HOUR = f"{clock.floor_to('ingested_at', clock.HOUR)} AS ingest_hour"
 _LAG = clock.micros_between("event_time", "ingested_at")
@@ -45,7 +52,7 @@ def ingest_funnel(payloads: DataFrame) -> DataFrame:
 
 
 def redelivery_audit(messages: DataFrame) -> DataFrame:
-    """Each repeated fingerprint, split into the sender's resends (a new id) and the queue's redeliveries (the same id)."""
+    """Each repeated fingerprint, split into the sender's resends (new id) and the queue's redeliveries (same id)."""
     deliveries, ids = F.count("*"), F.count_distinct("message_id")
     audited = messages.groupBy("fingerprint").agg(
         deliveries.alias("deliveries"),
@@ -57,20 +64,54 @@ def redelivery_audit(messages: DataFrame) -> DataFrame:
     return audited.where("deliveries > 1")
 
 
-def late_messages(messages: DataFrame, max_lag_minutes: int = 5) -> DataFrame:
+def payload_key_drift(messages: DataFrame) -> DataFrame:
+    """Each top-level key of the payloads, how often and when it came, and whether the landing has a column for it."""
+    objects = landing.with_json_fields(messages.select("payload", "ingested_at"), "payload")
+    keys = f"if({json_fields.IS_OBJECT}, array_distinct({json_fields.keys_of('payload')}), NULL)"
+    seen = objects.selectExpr(f"explode({keys}) AS json_key", "ingested_at").groupBy("json_key")
+    return seen.agg(
+        F.expr(f"{is_one_of('json_key', WIRE_KEYS.values())} AS is_declared"),
+        F.expr("count(*) AS n_deliveries"),
+        F.expr("min(ingested_at) AS first_seen"),
+        F.expr("max(ingested_at) AS last_seen"),
+    )
+
+
+def dead_letter_causes(letters: DataFrame) -> DataFrame:
+    """Per day of refusal and set of unfit fields, the dead letters and how many of them a replay would recover."""
+    dated = letters.selectExpr("payload", f"{clock.utc_date('failed_at')} AS failed_date")
+    blamed = landing.decode_typed(dated).selectExpr(*dated.columns, "failed_fields AS cause")
+    causes = landing.decode_typed(blamed, landing.REPAIRS).groupBy("failed_date", "cause")
+    counted = causes.agg(F.expr("count(*) AS n_letters"), F.expr("count_if(failed_fields IS NULL) AS n_repairable"))
+    return counted.withColumnRenamed("cause", "failed_fields")
+
+
+def late_messages(messages: DataFrame, max_lag_minutes: int = MAX_LAG_MINUTES) -> DataFrame:
     """The deliveries that fit the typed schema and were published more than ``max_lag_minutes`` after their trade."""
     fitting = landing.decode_typed(messages).where("failed_fields IS NULL")
-    return fitting.where(f"{_LAG} > {max_lag_minutes * clock.MINUTE}").selectExpr(
-        "message_id", "customer_id", "product_id", "event_time", "ingested_at", f"{_LAG} div {clock.SECOND} AS lag_seconds"
-    )
+    late = fitting.where(f"{_LAG} > {max_lag_minutes * clock.MINUTE}")
+    lag = f"{_LAG} div {clock.SECOND} AS lag_seconds"
+    return late.selectExpr("message_id", "customer_id", "product_id", "event_time", "ingested_at", lag)
+
+
+def _lags(messages: DataFrame) -> DataFrame:
+    """The microseconds from trade to queue, once for each message that lands with a time."""
+    timed = landing.decode_typed(messages).where("failed_fields IS NULL AND event_time IS NOT NULL")
+    return timed.selectExpr("message_id", _INGEST_HOUR, f"{_LAG} AS lag").distinct()
+
+
+def watermark_tradeoff(messages: DataFrame, candidates: Sequence[int] = CANDIDATE_WATERMARKS) -> DataFrame:
+    """For each candidate watermark, in minutes, the messages that reach the queue later than it allows."""
+    late = ", ".join(f"{minutes}L, count_if(lag > {minutes * clock.MINUTE})" for minutes in candidates)
+    counted = _lags(messages).selectExpr("count(*) AS n_messages", f"map({late}) AS late")
+    listed = counted.selectExpr("explode(late) AS (lateness_minutes, n_too_late)", "n_messages")
+    return listed.withColumn("lost_share", F.try_divide("n_too_late", "n_messages"))
 
 
 def ingest_lag(messages: DataFrame) -> DataFrame:
     """Per hour of publishing, exact quantiles of the seconds from trade to queue; each message counts once."""
-    timed = landing.decode_typed(messages).where("failed_fields IS NULL AND event_time IS NOT NULL")
-    lags = timed.selectExpr("message_id", _INGEST_HOUR, f"{_LAG} AS lag").distinct()
     return (
-        ordering.with_positions(lags, ["ingest_hour"], "lag")
+        ordering.with_positions(_lags(messages), ["ingest_hour"], "lag")
         .groupBy("ingest_hour")
         .agg(
             F.expr("sum(copies) AS n_messages"),
@@ -86,7 +127,7 @@ def snapshot_delay(messages: DataFrame, refreshes: DataFrame) -> DataFrame:
     """Per hour of publishing, how long messages wait for the next of the successful ``refreshes``, by its ``run_at``.
 
     This as-of join sorts no message. Each meets the few runs of its own hour; those that miss them all wait for the
-    same later run, which is looked up once per hour.
+    same later run, which is looked up in a timeline of one row per hour.
     """
     runs = refreshes.groupBy(F.expr(clock.floor_to("run_at", clock.HOUR)).alias("ingest_hour")).agg(
         F.collect_set("run_at").alias("runs")
@@ -108,7 +149,8 @@ def snapshot_delay(messages: DataFrame, refreshes: DataFrame) -> DataFrame:
     )
 
     later_hours = Window.orderBy(F.desc("ingest_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    timeline = hours.join(runs, "ingest_hour", "full").withColumn("next_run", F.min(F.array_min("runs")).over(later_hours))
+    next_run = F.min(F.array_min("runs")).over(later_hours)
+    timeline = hours.join(runs, "ingest_hour", "full").withColumn("next_run", next_run)
     until_next = f"double({clock.micros_between('ingest_hour', 'next_run')})"
     all_waits = f"wait_sum + zeroifnull(n_missed * {until_next} - missed_sum)"
     return timeline.where("n_messages > 0").selectExpr(

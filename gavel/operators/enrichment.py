@@ -1,7 +1,7 @@
 """Columns derived from a clean trade, and the two relations built from them: curated and live operations."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ DERIVED_COLUMNS = {
 }
 SECTOR_RULE = {"sector": f"coalesce(sector, {literal(UNCLASSIFIED)})"}
 
+_DAYS_BOUNDED_ALONE = 16
+
 
 def derived(name: str) -> Column:
     """One of :data:`DERIVED_COLUMNS`, under its name."""
@@ -38,16 +40,33 @@ def with_derived(trades: DataFrame, *names: str) -> DataFrame:
     return trades.selectExpr(select_list(trades.columns, {name: DERIVED_COLUMNS[name] for name in names}))
 
 
-def days_of(trades: DataFrame) -> list[date]:
-    """The days on which ``trades`` fall, in order; the calendar bounds the list."""
-    return sorted(row.event_date for row in trades.select(derived("event_date")).distinct().collect())
+def days_of(trades: DataFrame) -> list[str]:
+    """The days on which ``trades`` fall, a list that the calendar bounds.
+
+    Days are ISO text, as in the names of partitions, because a broken clock can show a year that Python lacks.
+    """
+    days = trades.select(derived("event_date")).distinct().selectExpr("string(event_date) AS day")
+    return sorted(row.day for row in days.collect())
+
 
+def is_one_of_days(date: str, days: Sequence[str]) -> str:
+    """Whether the expression ``date`` is among ``days``."""
+    return f"{date} IN ({', '.join(f'DATE {literal(day)}' for day in days)})" if days else "false"
 
-def on_days(trades: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The ``trades`` of the given days. The bounds on the time let a typed scan skip whole row groups."""
-    first, last = (clock.midnight(f"DATE '{day.isoformat()}'") for day in (min(days), max(days)))
-    within = trades.where(f"event_time BETWEEN {first} AND {clock.shifted(last, clock.DAY - 1)}")
-    return within.where(derived("event_date").isin(list(days)))
+
+def on_days(trades: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The ``trades`` of one or more ``days``.
+
+    A scan skips row groups only for bounds on the time itself. Each of the first few days gets bounds of its own, so
+    that a stray day from an unset clock does not bring all the years since into the scan.
+    """
+    own_bounds, shared_bounds = days[:_DAYS_BOUNDED_ALONE], days[_DAYS_BOUNDED_ALONE:]
+    periods = []
+    for group in filter(None, [*([day] for day in own_bounds), shared_bounds]):
+        dates = f"array({', '.join(f'DATE {literal(day)}' for day in group)})"
+        first, last = clock.midnight(f"array_min({dates})"), clock.midnight(f"array_max({dates})")
+        periods.append(f"event_time BETWEEN {first} AND {clock.shifted(last, clock.DAY - 1)}")
+    return trades.where(" OR ".join(periods)).where(is_one_of_days(DERIVED_COLUMNS["event_date"], days))
 
 
 def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:

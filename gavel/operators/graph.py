@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.skew import salted_join
+from gavel.operators.skew import join_summary
 from gavel.session import materialize
 
 
@@ -11,12 +11,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Given links as two columns of ids, each ``node`` with the smallest id of its component as its ``root``.
 
     The roots themselves are not listed. A chain of n nodes needs on the order of log n passes, and a hub is only
-    ever aggregated and joined with salt.
+    ever aggregated and joined to its summary.
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    max_nodes = 2 * edges.count()
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_large_star(edges, max_nodes))
+        edges = materialize(_small_star(edges, max_nodes))
     return edges
 
 
@@ -24,21 +26,23 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
 
-def _with_lowest(neighbours: DataFrame) -> DataFrame:
+def _with_lowest(neighbours: DataFrame, max_nodes: int) -> DataFrame:
     """Add the ``lowest`` id among each node and its neighbours."""
-    lowest = neighbours.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS lowest"), F.expr("count(*) AS degree"))
-    return salted_join(neighbours, lowest, ["node"], "degree")
+    nodes = neighbours.groupBy("node").agg(
+        F.expr("least(node, min(neighbour)) AS lowest"), F.expr("count(*) AS degree")
+    )
+    return join_summary(neighbours, nodes, ["node"], "degree", n_keys=max_nodes)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, max_nodes: int) -> DataFrame:
     """Point each node's larger neighbours at the lowest id that it knows."""
-    larger = _with_lowest(_both_ways(edges)).where("neighbour > node")
+    larger = _with_lowest(_both_ways(edges), max_nodes).where("neighbour > node")
     return larger.selectExpr("neighbour AS node", "lowest AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_nodes: int) -> DataFrame:
     """Point each node and its smaller neighbours at the lowest of them."""
-    smaller = _with_lowest(edges.withColumnRenamed("root", "neighbour"))
+    smaller = _with_lowest(edges.withColumnRenamed("root", "neighbour"), max_nodes)
     return smaller.selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS root").distinct()
 
 

@@ -22,6 +22,8 @@ NOT_NUMERIC = "precio/cantidad/monto no son numericos"
 NOT_POSITIVE = "precio/cantidad/monto deben ser mayores a 0"
 REFUSED_RESPONSE = "Solicitud sin JSON valido"
 ACCEPTED_RESPONSE = "OK publicados=%d descartados=%d"
+REFUSED_STATUS = 400
+ACCEPTED_STATUS = 200
 
 _MEASURE_KEYS = [WIRE_KEYS[name] for name in ("price", "quantity", "amount")]
 _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -53,8 +55,18 @@ def canonical_records(body: Column) -> Column:
 def split_bodies(payloads: DataFrame) -> DataFrame:
     """Replace each ``body`` by its records, one level deep. A refused body leaves one row with a null ``record``."""
     request = [name for name in payloads.columns if name != "body"]
-    records = payloads.select(*request, F.posexplode_outer(canonical_records(F.col("body"))).alias("position", "record"))
-    return records.selectExpr(*request, "bigint(position) AS record_index", "record")
+    records = F.posexplode_outer(canonical_records(F.col("body"))).alias("position", "record")
+    return payloads.select(*request, records).selectExpr(*request, "bigint(position) AS record_index", "record")
+
+
+def request_statuses(payloads: DataFrame) -> DataFrame:
+    """The status of each request, which depends on its body as a whole and on none of its records."""
+    first_records = split_bodies(payloads).where("zeroifnull(record_index) = 0")
+    return first_records.selectExpr("payload_id", _status("record IS NOT NULL"))
+
+
+def _status(is_accepted: str) -> str:
+    return f"bigint(if({is_accepted}, {ACCEPTED_STATUS}, {REFUSED_STATUS})) AS status"
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def request_summaries(checked: DataFrame) -> DataFrame:
     response = f"format_string({literal(ACCEPTED_RESPONSE)}, records - bad, bad)"
     return counts.selectExpr(
         "payload_id",
-        "if(records > 0, 200L, 400L) AS status",
+        _status("records > 0"),
         "if(records > 0, records, NULL) AS received",
         "if(records > 0, records - bad, NULL) AS published",
         "if(records > 0, bad, NULL) AS discarded",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.sql import literal
-from gavel.operators.cleaning import copies_window, dedup_business_key
+from gavel.operators.cleaning import TIME_FIRST_KEY, copies_window, dedup_business_key, survivor_order
 from gavel.operators.enrichment import REALTIME, derived
 from gavel.schemas import ATTRIBUTES, TRADE_COLUMNS
 
@@ -32,24 +32,20 @@ def integrated_sources(realtime: DataFrame, history: DataFrame | None = None) ->
 
 
 def source_reconciliation(realtime: DataFrame, history: DataFrame) -> DataFrame:
-    """Per day, the keys that only one source has, and those on which clean ``realtime`` and history agree or not."""
-    window = copies_window(first_by=["origin"])
-    paired = union_sources(realtime, dedup_business_key(history)).selectExpr(
-        "event_time",
-        "origin",
-        f"{_ATTRIBUTES} AS own",
-        f"lead({_ATTRIBUTES}) OVER {window} AS twin",
-        f"row_number() OVER {window} AS side",
+    """Per day, the keys that only one source has, and those on which the survivors of the two sources agree or not.
+
+    Both sources may still hold copies: one aggregation, and so one shuffle, finds both survivors of each key.
+    """
+    ordered = union_sources(realtime, history).withColumn("attributes", F.expr(survivor_order()))
+    keys = ordered.groupBy(*TIME_FIRST_KEY).agg(
+        F.expr(f"min(attributes) FILTER (WHERE origin = {literal(BATCH)}) AS batch"),
+        F.expr(f"min(attributes) FILTER (WHERE origin = {literal(REALTIME)}) AS realtime"),
     )
-    return (
-        paired.where("side = 1")
-        .groupBy(derived("event_date"))
-        .agg(
-            F.expr(f"count_if(origin = {literal(BATCH)} AND twin IS NULL) AS batch_only"),
-            F.expr(f"count_if(origin = {literal(REALTIME)}) AS realtime_only"),
-            F.expr("count_if(own = twin) AS matching"),
-            F.expr("count_if(own != twin) AS conflicting"),
-        )
+    return keys.groupBy(derived("event_date")).agg(
+        F.expr("count_if(realtime IS NULL) AS batch_only"),
+        F.expr("count_if(batch IS NULL) AS realtime_only"),
+        F.expr("count_if(batch = realtime) AS matching"),
+        F.expr("count_if(batch != realtime) AS conflicting"),
     )
 
 

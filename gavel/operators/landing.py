@@ -41,7 +41,8 @@ def decode_typed(messages: DataFrame, repairs: Mapping[str, tuple[str, str]] | N
     values = {name: json_fields.text(key) for name, key in WIRE_KEYS.items()}
     for name, (pattern, replacement) in repairs.items():
         values[name] = f"regexp_replace({text.trim(values[name])}, {literal(pattern)}, {literal(replacement)})"
-    parsed = with_json_fields(messages, "payload", [name for name in values if name in repairs or name not in TYPED_COLUMNS])
+    verbatim = [name for name in values if name in repairs or name not in TYPED_COLUMNS]
+    parsed = with_json_fields(messages, "payload", verbatim)
     spelled = parsed.selectExpr("*", *(f"{value} AS _{name}" for name, value in values.items()))
 
     columns, faults = {}, []

@@ -1,6 +1,7 @@
 """The three marts: totals by product, by payment method and by minute. Null and '' are groups of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,12 @@ def with_avg_price(grouped: DataFrame) -> DataFrame:
     return grouped.withColumn("avg_price", F.expr(money.mean("price_sum", "n_events"))).drop("price_sum")
 
 
+def grand_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, trades and revenue of each named mart that has any."""
+    labelled = (rows.select(F.lit(name).alias("mart"), "n_events", "total_amount") for name, rows in marts.items())
+    return reduce(DataFrame.union, labelled).groupBy("mart").agg(F.count("*").alias("n_rows"), *summed_totals())
+
+
 def daily_sums(trades: DataFrame) -> DataFrame:
     """:func:`price_sums` per day, product and payment method: all that two of the marts need to know of a day."""
     return price_sums(trades, F.expr(clock.floor_to("event_time", clock.DAY)).alias("day"), "product", "payment_method")

@@ -78,7 +78,8 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     The cuts come from a sample, so the slices are checkpointed: a lost executor must not lead to other cuts.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    placed = ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+    return materialize(placed)
 
 
 def scan_slices(sliced: DataFrame, by: Sequence[str], **scans: Scan) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import casts, clock, money
-from gavel.operators import ordering, skew
+from gavel.operators import ordering
 from gavel.operators.activity import with_trailing_blocks
 from gavel.operators.enrichment import derived
 from gavel.operators.reports import MIN_EVENTS_FOR_VOLATILITY
+from gavel.operators.skew import join_summary
 from gavel.schemas import BUSINESS_KEY
 from gavel.session import materialize
 
@@ -131,10 +132,7 @@ def robust_price_bands(trades: DataFrame, sigmas: float = 3.0, max_removals: int
         n_unsettled = unsettled.count()
         if n_unsettled == 0:
             break
-        if n_unsettled <= skew.MAX_BROADCAST_ROWS:
-            candidates = prices.join(F.broadcast(unsettled), "product_id")
-        else:
-            candidates = skew.salted_join(prices, unsettled, ["product_id"], "n_prices")
+        candidates = join_summary(prices, unsettled, ["product_id"], "n_prices", n_keys=n_unsettled)
         inside = candidates.where("price BETWEEN floor AND ceiling")
 
     return reduce(DataFrame.union, settled).select(
@@ -161,12 +159,13 @@ def _describe_band(prices: DataFrame, sigmas: float, max_removals: int) -> DataF
     )
     return sums.selectExpr(
         "*",
-        "centre + drift AS mean_price",
+        "if(min_price = max_price, double(min_price), centre + drift) AS mean_price",
         casts.as_money("least(max_price, centre + CAST(drift AS DECIMAL(37, 17)))") + " AS next_centre",
         "if(min_price = max_price, 0D, greatest(squares - n_kept * drift * drift, 0D)) AS scatter",
         "min_price = max_price OR scatter > 1e-4 * squares AS is_accurate",
         "sqrt(try_divide(scatter, n_kept - 1)) AS stddev_price",
-        f"if(is_accurate AND scatter > 0 AND rounds < {max_removals}, {sigmas} * stddev_price * (1 + 1e-11), NULL) AS reach",
+        f"is_accurate AND scatter > 0 AND rounds < {max_removals} AS may_narrow",
+        f"if(may_narrow, {sigmas} * stddev_price * (1 + 1e-11), NULL) AS reach",
         "greatest(min_price, centre + CAST(drift - reach AS DECIMAL(37, 17))) AS floor",
         "least(max_price, centre + CAST(drift + reach AS DECIMAL(37, 17))) AS ceiling",
         "min_price < floor OR max_price > ceiling AS narrows",

@@ -92,9 +92,9 @@ def discard_reasons(raw: DataFrame) -> DataFrame:
     return days.selectExpr("event_date", f"explode({outcomes}) AS (outcome, n_rows)").where("n_rows > 0")
 
 
-def conflicting_duplicates(valid: DataFrame) -> DataFrame:
+def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The business keys whose valid rows disagree, and the columns in which they do; null differs from any value."""
-    variants = valid.groupBy(*BUSINESS_KEY, *ATTRIBUTES).agg(F.count("*").alias("copies"))
+    variants = cleaning.valid_rows(raw).groupBy(*BUSINESS_KEY, *ATTRIBUTES).agg(F.count("*").alias("copies"))
     differing = (
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), {literal(name)}, NULL)"
         for name in ATTRIBUTES
@@ -104,7 +104,8 @@ def conflicting_duplicates(valid: DataFrame) -> DataFrame:
         F.count("*").alias("n_variants"),
         F.expr(f"concat_ws(',', {', '.join(differing)})").alias("differing_columns"),
     )
-    return keys.where("n_variants > 1").select(*BUSINESS_KEY, "n_rows", "n_variants", "differing_columns")
+    conflicts = cleaning.with_exact_money(keys.where("n_variants > 1"))
+    return conflicts.select(*BUSINESS_KEY, "n_rows", "n_variants", "differing_columns")
 
 
 def amount_mismatches(trades: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def top_products_by_revenue(product_mart: DataFrame, k: int = 10) -> DataFrame:
     return top.select("product", "sector", "n_events", "units", "total_amount", "avg_price")
 
 
-def top_volatile_products(product_mart: DataFrame, min_events: int = MIN_EVENTS_FOR_VOLATILITY, k: int = 10) -> DataFrame:
+def top_volatile_products(
+    product_mart: DataFrame, min_events: int = MIN_EVENTS_FOR_VOLATILITY, k: int = 10
+) -> DataFrame:
     """The ``k`` products with the widest price range, among those traded at least ``min_events`` times."""
     judged = product_mart.where(F.col("n_events") >= min_events)
     top = judged.orderBy(F.desc("price_range"), F.asc_nulls_last("product")).limit(k)

@@ -1,30 +1,40 @@
-"""Joins that no hot key can slow down."""
+"""Joins of many rows to a summary with one row per key, which no hot key can slow down.
+
+Adaptive execution splits a hot key only where both sides come straight from a shuffle, which a summary does not.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of fixed width, such as ids and numbers, are broadcast up to this count.
+MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
-# Rows of fixed width, such as ids and numbers, are broadcast up to this count.
-MAX_BROADCAST_ROWS = 200_000
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner", n_keys: int | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` of fixed-width rows: by broadcast if it is short, and else with salt.
+
+    The summary is counted, and so should be materialized, unless the caller knows that it has at most ``n_keys`` rows.
+    """
+    if (summary.count() if n_keys is None else n_keys) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), list(on), how)
+    return salted_join(rows, summary, on, size, how, ROWS_PER_SALT)
 
 
 def salted_join(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    size: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str, rows_per_salt: int
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` with one row per key, whose column ``size`` tells about how many rows match it.
+    """Join ``rows`` to a ``summary`` of any length, whose column ``size`` tells about how many rows match each key.
 
     The rows of a hot key are spread over several salts, and its summary row is copied to each. Only the keys and
     salt counts of the :data:`MAX_HOT_KEYS` hottest are broadcast; any other key joins on salt 0, so the result is
-    that of a plain join. Adaptive execution cannot do this itself when one side comes straight from an aggregate.
+    that of a plain join.
     """
     salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS))
     hot = summary.where(salts > 1).orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(*on, salts.alias("_salts"))

@@ -1,15 +1,41 @@
-"""Products that the dimension lacks, and the listed names that they probably misspell."""
+"""How well the product names in trades agree with the dimension and with each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.operators.marts import totals
+from gavel.functions import money
+from gavel.operators.marts import summed_totals, totals
 
 MAX_EDITS = 2
 
 
+def listed_products(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each row of the dimension with the number of trades whose product matches it, whatever its case."""
+    traded = totals(trades, "product").selectExpr("upper(product) AS name", "n_events")
+    matched = instruments.join(traded, F.expr("upper(product) = name"), "left")
+    return matched.groupBy("product", "sector").agg(F.expr("zeroifnull(sum(n_events)) AS n_events"))
+
+
+def name_conflicts(trades: DataFrame) -> DataFrame:
+    """Each product id with several names: its most common one, and the trades and revenue under all the others."""
+    names = totals(trades, "product_id", "product")
+    assets = names.groupBy("product_id").agg(
+        *summed_totals(),
+        F.expr("count(*) AS n_names"),
+        F.expr("min(struct(-n_events, product IS NULL, product, n_events, total_amount)) AS main"),
+    )
+    return assets.where("n_names > 1").selectExpr(
+        "product_id",
+        "main.product AS main_product",
+        "n_names",
+        "n_events",
+        "n_events - main.n_events AS stray_events",
+        f"total_amount - {money.as_total('main.total_amount')} AS stray_amount",
+    )
+
+
 def _piece(name: str, max_edits: int, shift: str = "0") -> str:
-    """Piece number ``piece`` of a name of ``listed_length`` cut into ``max_edits + 1``, looked for ``shift`` further on."""
+    """Piece number ``piece`` of a name of ``listed_length`` cut into ``max_edits + 1``, sought ``shift`` further on."""
     start, end = (f"({number} * listed_length div {max_edits + 1})" for number in ("piece", "(piece + 1)"))
     return f"substr({name}, int(greatest({start} + {shift}, 0) + 1), int({end} - {start}))"
 
@@ -40,6 +66,5 @@ def unclassified_products(trades: DataFrame, instruments: DataFrame, max_edits:
     nearest = measured.groupBy("product", "n_events", "total_amount").agg(
         F.expr("min(struct(distance, listed)) FILTER (WHERE distance >= 0) AS nearest")
     )
-    return nearest.selectExpr(
-        "product", "n_events", "total_amount", "nearest.listed AS suggested_product", "bigint(nearest.distance) AS distance"
-    )
+    suggestion = "nearest.listed AS suggested_product", "bigint(nearest.distance) AS distance"
+    return nearest.selectExpr("product", "n_events", "total_amount", *suggestion)

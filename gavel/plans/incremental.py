@@ -4,7 +4,6 @@ The event time is part of the business key, so all copies of a trade fall on one
 """
 
 import uuid
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +17,12 @@ from gavel.sources.store import Store
 from gavel.sources.tables import DailyTable
 
 
-def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
+def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[str]:
     """Rebuild the days on which a valid raw row has landed since the last call, and return those days.
 
     The other days of the curated table are neither written nor read: the marts that span all days are rolled up
-    from stored daily sums. The first call on a landing rebuilds everything.
+    from stored daily sums. The first call on a landing rebuilds everything. A changed dimension reaches the sectors
+    of untouched days only through a full refresh.
     """
     landing = store.landing()
     progress = landing.checkpoint("curated")
@@ -32,7 +32,7 @@ def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
         return []
 
     trades = cleaning.clean_trades(spread(landing.raw.read()))
-    if not (done and store.curated.exists() and store.minute_mart.exists()):
+    if not (done and all(table.exists() for table in (store.curated, store.minute_mart, store.daily_sums))):
         _rebuild(store, trades, instruments, days=None)
         days = store.curated.days()
     elif days := enrichment.days_of(cleaning.valid_keys(landing.raw.read_loads(*arrived))):
@@ -42,7 +42,7 @@ def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[date]:
     return days
 
 
-def _rebuild(store: Store, trades: DataFrame, instruments: DataFrame, days: list[date] | None) -> None:
+def _rebuild(store: Store, trades: DataFrame, instruments: DataFrame, days: list[str] | None) -> None:
     """Replace ``days``, or else everything, in the curated table and the marts."""
     write = DailyTable.replace_days if days else DailyTable.replace
     write(store.curated, enrichment.curate(trades, instruments))

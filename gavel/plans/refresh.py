@@ -1,12 +1,13 @@
 """The full rebuild of the curated table and the marts, on its own, under an audit, and as the transform command."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from gavel.operators import enrichment, marts, quality
-from gavel.plans import run_log, views
+from gavel.plans import incremental, run_log, views
 from gavel.plans.run_log import Run
 from gavel.session import side_by_side
 from gavel.sources.scans import spread
@@ -39,11 +40,20 @@ def refresh_curated(raw: DataFrame, instruments: DataFrame, store: Store, as_of:
 
 def audited_refresh(raw: Table, instruments: DataFrame, store: Store) -> Run:
     """Rebuild unless ``raw`` is empty, and log the outcome. A failed rebuild is logged and returned, not raised."""
+    return _audited(raw, store, lambda rows: refresh_curated(spread(rows), instruments, store))
+
+
+def audited_catch_up(instruments: DataFrame, store: Store) -> Run:
+    """Like :func:`audited_refresh` on the store's own raw table, rebuilding only the days that new arrivals touch."""
+    return _audited(store.landing().raw, store, lambda _: incremental.rebuild_touched_days(store, instruments))
+
+
+def _audited(raw: Table, store: Store, rebuild: Callable[[DataFrame], object]) -> Run:
     try:
         rows = raw.read()
         source_rows = rows.count()
         if source_rows:
-            refresh_curated(spread(rows), instruments, store)
+            rebuild(rows)
             run = Run(run_log.OK, REFRESHED_MESSAGE, source_rows, store.curated.read().count())
         else:
             run = Run(run_log.NO_DATA, NO_DATA_MESSAGE, 0, 0)

@@ -31,7 +31,8 @@ def append_run(log: AppendOnlyTable, run: Run) -> None:
     """Log ``run`` as of now. ``dup_rows`` is all that the run dropped, invalid rows as well as repeats."""
     values = [F.lit(value).cast(log.schema[name].dataType).alias(name) for name, value in asdict(run).items()]
     row = log.spark.range(1, numPartitions=1).select(values)
-    log.append(row.selectExpr("*", "source_rows - target_rows AS dup_rows", "current_timestamp() AS run_at"), run.job_id)
+    stamped = row.selectExpr("*", "source_rows - target_rows AS dup_rows", "current_timestamp() AS run_at")
+    log.append(stamped, run.job_id)
 
 
 def successful_refreshes(log: DataFrame) -> DataFrame:

@@ -15,19 +15,16 @@ from gavel.sources.tables import Table
 
 def define_live_view(raw: Table, instruments: Table, name: str = "live_operations") -> None:
     """Define ``name`` as the cleaned and enriched rows of ``raw``; no cleaned copy is stored."""
+    labelled = select_list(TRADE_COLUMNS, cleaning.LABEL_RULES)
+    exact = select_list(TRADE_COLUMNS, cleaning.exact_money_rules(raw.schema))
     enriched = select_list(TRADE_COLUMNS, enrichment.DERIVED_COLUMNS | enrichment.SECTOR_RULE)
     query = f"""
         WITH checkable AS (SELECT {", ".join(cleaning.checkable_columns(raw.schema))} FROM {_scan(raw)}),
-        valid AS (
-            SELECT {", ".join(select_list(TRADE_COLUMNS, cleaning.LABEL_RULES))} FROM checkable WHERE {cleaning.IS_VALID}
-        ),
+        valid AS (SELECT {", ".join(labelled)} FROM checkable WHERE {cleaning.IS_VALID}),
         ranked AS (SELECT *, row_number() OVER {cleaning.copies_window()} AS copy_number FROM valid),
+        clean AS (SELECT {", ".join(exact)} FROM ranked WHERE copy_number = 1),
         sectors AS (SELECT upper(product) AS listed_name, min(sector) AS sector FROM {_scan(instruments)} GROUP BY 1),
-        enriched AS (
-            SELECT {", ".join(enriched)}
-            FROM ranked LEFT JOIN sectors ON upper(product) = listed_name
-            WHERE copy_number = 1
-        )
+        enriched AS (SELECT {", ".join(enriched)} FROM clean LEFT JOIN sectors ON upper(product) = listed_name)
         SELECT {", ".join(schemas.LIVE.names)} FROM enriched"""
     raw.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from gavel.functions.sql import select_list
-from gavel.operators import cleaning, enrichment
+from gavel.operators import cleaning, enrichment, ingest, marts
+from gavel.schemas import PRODUCT_MART
 from gavel.sources import dataset
 
 
@@ -28,6 +29,21 @@ def query(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's request bodies."""
+    return dataset.read_for_parsing(spark, data_dir, "webhook_payloads")
+
+
+def checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the dataset's request bodies, each with its verdict."""
+    return ingest.checked_records(payloads(spark, data_dir))
+
+
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's queue messages."""
+    return dataset.read_for_parsing(spark, data_dir, "queue_messages")
+
+
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's raw trades."""
     return dataset.read_for_parsing(spark, data_dir, "raw_trades")
@@ -56,3 +72,9 @@ def trade_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's clean trades with their sector."""
     return enrichment.with_sector(trades(spark, data_dir), instruments(spark, data_dir))
+
+
+def product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product mart of the dataset's clean trades, with each sector looked up per product and not per trade."""
+    products = marts.price_statistics(trades(spark, data_dir), ["product"])
+    return enrichment.with_sector(products, instruments(spark, data_dir)).selectExpr(PRODUCT_MART.names)

@@ -6,7 +6,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from gavel.queries import cleaning, customers, ingest, landing, models, prices, quality, refresh, reports, streams
+from gavel.queries import (
+    cleaning,
+    cleaning_steps,
+    customers,
+    ingest,
+    ingest_steps,
+    landing,
+    models,
+    prices,
+    quality,
+    refresh,
+    reports,
+    streams,
+)
 
 NamedQuery = Callable[..., DataFrame]
 
@@ -22,4 +35,6 @@ def sql_of(named_query: NamedQuery) -> str | None:
     return getattr(sys.modules[named_query.__module__], f"{named_query.__name__.upper()}_SQL", None)
 
 
-QUERIES = queries_in(ingest, landing, cleaning, refresh, reports, quality, prices, customers, models, streams)
+JOBS = queries_in(ingest, landing, cleaning, refresh, reports, quality, prices, customers, models, streams)
+STEPS = queries_in(ingest_steps, cleaning_steps)
+QUERIES = JOBS | STEPS

@@ -1,25 +1,12 @@
-"""The clean layer, and each of its steps on its own for inspection."""
+"""The clean layer: normalized values, clean trades, and their integration with batch history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import cleaning, enrichment, integration
+from gavel.operators import cleaning, integration
 from gavel.queries import shared_sql as sql
-from gavel.queries.base import history, instruments, query, raw, trade_keys, trades, trades_by_sector
-from gavel.schemas import BUSINESS_KEY
+from gavel.queries.base import history, query, raw, trades
 from gavel.sources import dataset
 
-_KEY = "customer_id, product_id, event_time, amount::DOUBLE AS amount"
-_WHOLE_TRADE = f"* REPLACE ({sql.MONEY_AS_DOUBLES})"
-
-
-@query
-def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything landed so far, read with the declared schema."""
-    return dataset.read(spark, data_dir, "raw_trades")
-
-
-RAW_SCAN_SQL = f"SELECT * REPLACE ({sql.utc('event_time')} AS event_time) FROM raw_trades"
-
 
 @query
 def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,120 +29,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALIZE_TEXT_SQL = f"SELECT customer_id, {sql.utc('event_time')} AS event_time, {sql.NORMAL_TEXT} FROM raw_trades"
 
 
-@query
-def normalize_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw spelling of a payment method, the method that it stands for, and its number of rows."""
-    spellings = dataset.read(spark, data_dir, "raw_trades").groupBy("payment_method").count()
-    return cleaning.normalize_payment_method(
-        spellings.selectExpr("payment_method AS spelling", "payment_method", "count AS n_rows")
-    )
-
-
-NORMALIZE_PAYMENT_METHOD_SQL = f"""
-    SELECT payment_method AS spelling, {sql.NORMAL_PAYMENT}, count(*) AS n_rows FROM raw_trades GROUP BY 1"""
-
-
-@query
-def filter_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted raw rows that have a customer, a product id and a time."""
-    return cleaning.filter_required_keys(cleaning.checkable(raw(spark, data_dir))).select(*BUSINESS_KEY)
-
-
-FILTER_REQUIRED_KEYS_SQL = f"""{sql.WITH_TRADES}
-    SELECT {_KEY} FROM normal WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL"""
-
-
-@query
-def filter_positive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted raw rows whose price, quantity and amount are above zero."""
-    positive = cleaning.filter_positive_measures(cleaning.checkable(raw(spark, data_dir)))
-    return positive.select(*BUSINESS_KEY, "price", "quantity")
-
-
-FILTER_POSITIVE_MEASURES_SQL = f"""{sql.WITH_TRADES}
-    SELECT {_KEY}, price::DOUBLE AS price, quantity FROM normal WHERE price > 0 AND quantity > 0 AND amount > 0"""
-
-
-@query
-def filter_gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted raw rows with a known gender."""
-    return cleaning.filter_gender_domain(cleaning.checkable(raw(spark, data_dir))).select(*BUSINESS_KEY, "gender")
-
-
-FILTER_GENDER_DOMAIN_SQL = f"{sql.WITH_TRADES} SELECT {_KEY}, gender FROM normal WHERE gender IN ('H', 'M')"
-
-
 @query
 def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid, normalized row per business key: the base of every report."""
     return trades(spark, data_dir)
 
 
-CLEAN_TRADES_SQL = f"{sql.WITH_TRADES} SELECT {_WHOLE_TRADE} FROM clean"
-
-
-@query
-def enrich_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's UTC date, hour and weekday."""
-    return enrichment.with_derived(trade_keys(spark, data_dir), "event_date", "hour", "weekday")
-
-
-ENRICH_CALENDAR_SQL = f"{sql.WITH_TRADES} SELECT {_KEY}, event_date, hour, weekday FROM live"
-
-
-@query
-def enrich_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's part of the day."""
-    return enrichment.with_derived(trade_keys(spark, data_dir), "day_part")
-
-
-ENRICH_DAY_PART_SQL = f"{sql.WITH_TRADES} SELECT {_KEY}, day_part FROM live"
-
-
-@query
-def minute_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's minute."""
-    return enrichment.with_derived(trade_keys(spark, data_dir), "minute")
-
-
-MINUTE_BUCKET_SQL = f"{sql.WITH_TRADES} SELECT {_KEY}, minute FROM live"
-
-
-@query
-def enrich_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's product and sector."""
-    return trades_by_sector(spark, data_dir).select(*BUSINESS_KEY, "product", "sector")
-
-
-ENRICH_SECTOR_SQL = f"{sql.WITH_TRADES} SELECT {_KEY}, product, sector FROM live"
-
-
-@query
-def amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's price times quantity, and whether its declared amount agrees with that."""
-    computed = enrichment.with_derived(trades(spark, data_dir), "computed_amount")
-    return enrichment.with_amount_consistency(computed.select(*BUSINESS_KEY, "computed_amount"))
-
-
-AMOUNT_CONSISTENCY_SQL = f"""{sql.WITH_TRADES}
-    SELECT {_KEY}, computed_amount::DOUBLE AS computed_amount, amount_consistent FROM curated"""
-
-
-@query
-def curated_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a rebuild would store in the curated table now, with their origin and load time."""
-    return enrichment.curated_operations(raw(spark, data_dir), instruments(spark, data_dir))
-
-
-@query
-def union_batch_realtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean real-time trades and all batch history side by side, marked with their origin."""
-    return integration.union_sources(trades(spark, data_dir), history(spark, data_dir))
-
-
-UNION_BATCH_REALTIME_SQL = f"""{sql.WITH_TRADES}
-    SELECT {_WHOLE_TRADE}, 'REALTIME' AS origin FROM clean
-    UNION ALL SELECT * REPLACE ({sql.MONEY_AS_DOUBLES}, {sql.utc("event_time")} AS event_time), 'BATCH' FROM batch_trades"""
+CLEAN_TRADES_SQL = f"{sql.WITH_TRADES} SELECT {sql.WHOLE_TRADE} FROM clean"
 
 
 @query
@@ -164,20 +44,21 @@ def integrated_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return integration.integrated_sources(cleaning.valid_trades(raw(spark, data_dir)), history(spark, data_dir))
 
 
-INTEGRATED_SOURCES_SQL = f"{sql.WITH_INTEGRATED} SELECT {_WHOLE_TRADE} FROM integrated"
+INTEGRATED_SOURCES_SQL = f"{sql.WITH_INTEGRATED} SELECT {sql.WHOLE_TRADE} FROM integrated"
 
 
 @query
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, where history and real-time trades agree, conflict or lack each other's trades."""
-    return integration.source_reconciliation(trades(spark, data_dir), history(spark, data_dir))
+    return integration.source_reconciliation(cleaning.valid_trades(raw(spark, data_dir)), history(spark, data_dir))
 
 
 SOURCE_RECONCILIATION_SQL = f"""{sql.WITH_INTEGRATED},
     sides AS (
         SELECT {sql.KEY}, ({sql.SURVIVOR_ORDER}) AS batch FROM history
         UNION ALL BY NAME SELECT {sql.KEY}, ({sql.SURVIVOR_ORDER}) AS realtime FROM clean),
-    keys AS (SELECT event_time, any_value(batch) AS batch, any_value(realtime) AS realtime FROM sides GROUP BY {sql.KEY})
+    keys AS (
+        SELECT event_time, any_value(batch) AS batch, any_value(realtime) AS realtime FROM sides GROUP BY {sql.KEY})
     SELECT event_time::DATE AS event_date, count(*) FILTER (realtime IS NULL) AS batch_only,
         count(*) FILTER (batch IS NULL) AS realtime_only, count(*) FILTER (batch = realtime) AS matching,
         count(*) FILTER (batch != realtime) AS conflicting

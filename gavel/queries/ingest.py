@@ -5,49 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import delivery, ingest
 from gavel.plans import feed
 from gavel.queries import shared_sql as sql
-from gavel.queries.base import instruments, query
+from gavel.queries.base import checked_records, instruments, payloads, query
 from gavel.sources import dataset
 from gavel.sources.store import Store
 from gavel.streaming.ingest import start_ingest
 
 
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.read_for_parsing(spark, data_dir, "webhook_payloads")
-
-
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.checked_records(_payloads(spark, data_dir))
-
-
 @query
 def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single records of all bodies that are neither empty nor broken."""
-    return ingest.payload_records(_payloads(spark, data_dir))
-
-
-@query
-def route_valid_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every record: whether it is published, and why not."""
-    records = _checked(spark, data_dir).where("record IS NOT NULL")
-    return records.selectExpr("payload_id", "record_index", "reason IS NULL AS is_valid", "reason")
-
-
-ROUTE_VALID_INVALID_SQL = f"""{sql.WITH_RECORDS}
-    SELECT payload_id, record_index, reason IS NULL AS is_valid, reason FROM checked"""
+    return ingest.payload_records(payloads(spark, data_dir))
 
 
 @query
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each invalid record with the first rule that it breaks."""
     store = Store.scratch(spark)
-    store.rejects.append(ingest.rejects(_checked(spark, data_dir)))
+    store.rejects.append(ingest.rejects(checked_records(spark, data_dir)))
     return store.rejects.read()
 
 
 @query
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, and how many of its records were received, published and discarded."""
-    return ingest.request_summaries(_checked(spark, data_dir))
+    return ingest.request_summaries(checked_records(spark, data_dir))
 
 
 INGEST_SUMMARY_SQL = f"""{sql.WITH_RECORDS},
@@ -59,16 +40,10 @@ INGEST_SUMMARY_SQL = f"""{sql.WITH_RECORDS},
     FROM webhook_payloads LEFT JOIN counts USING (payload_id)"""
 
 
-@query
-def publish_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages for a batch of bodies: canonical JSON, fingerprint, time of publishing and source."""
-    return ingest.messages(_checked(spark, data_dir))
-
-
 @query
 def record_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid record in canonical form, so that a resent record is recognized whatever its layout."""
-    return ingest.fingerprint_counts(ingest.messages(_checked(spark, data_dir)))
+    return ingest.fingerprint_counts(ingest.messages(checked_records(spark, data_dir)))
 
 
 @query
@@ -82,7 +57,7 @@ def webhook_ingest(spark: SparkSession, data_dir: str, source: str = ingest.DEFA
 @query
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requests, and where their records are lost in validation, landing and cleaning."""
-    return delivery.ingest_funnel(_payloads(spark, data_dir))
+    return delivery.ingest_funnel(payloads(spark, data_dir))
 
 
 _WITH_FEED = f"{sql.WITH_RECORDS}, {sql.decoding_of('published')}, {sql.cleaning_of('landed')}, {sql.ENRICHMENT}"

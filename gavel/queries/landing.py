@@ -6,31 +6,12 @@ from gavel.operators import delivery
 from gavel.operators import landing as decoding
 from gavel.plans import recovery, run_log
 from gavel.queries import shared_sql as sql
-from gavel.queries.base import query
+from gavel.queries.base import deliveries, query
 from gavel.sources import dataset
 from gavel.sources.store import Store
 from gavel.streaming.loader import start_loader
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.read_for_parsing(spark, data_dir, "queue_messages")
-
-
-@query
-def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery as typed raw columns, with the fields that do not fit."""
-    return decoding.decode_typed(_messages(spark, data_dir).select("message_id", "payload")).drop("payload")
-
-
-DECODE_TYPED_SQL = f"{sql.WITH_DELIVERIES} SELECT message_id, {sql.TRADE}, failed_fields FROM decoded"
-
-
-@query
-def decode_all_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery as all-string raw columns, in which no value fails on type."""
-    return decoding.decode_all_string(_messages(spark, data_dir).select("message_id", "payload")).drop("payload")
-
-
 @query
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the messages as a stream, sending those that fail on type to the dead letters; return the raw table."""
@@ -46,7 +27,7 @@ STREAM_LAND_RAW_SQL = f"{sql.WITH_DELIVERIES} SELECT {sql.TRADE} FROM landed"
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deliveries that do not fit the typed schema, with the fields to blame."""
     letters = Store.scratch(spark).landing().dead_letters
-    letters.append(decoding.dead_letters(decoding.decode_typed(_messages(spark, data_dir))))
+    letters.append(decoding.dead_letters(decoding.decode_typed(deliveries(spark, data_dir))))
     return letters.read().drop("failed_at")
 
 
@@ -80,6 +61,33 @@ REPLAY_DEAD_LETTERS_SQL = f"""
     FROM letters LEFT JOIN landed USING (payload, failures)"""
 
 
+@query
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, which fields make messages bounce and how many a replay would recover: repair them, or reset?"""
+    return delivery.dead_letter_causes(dataset.read_for_parsing(spark, data_dir, "dead_letters"))
+
+
+DEAD_LETTER_CAUSES_SQL = f"""
+    WITH letters AS (SELECT payload, failed_at FROM dead_letters),
+    repairable AS (WITH {sql.decoding_of("letters", _WHOLE_QUANTITY, _YEAR_FIRST)} SELECT payload FROM landed),
+    {sql.decoding_of("letters")}
+    SELECT {sql.utc("failed_at")}::DATE AS failed_date, failed_fields, count(*) AS n_letters,
+        count(*) FILTER (payload IN (FROM repairable)) AS n_repairable
+    FROM decoded GROUP BY failed_date, failed_fields"""
+
+
+@query
+def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that senders use and since when, which shows new ones that the landing silently ignores."""
+    return delivery.payload_key_drift(deliveries(spark, data_dir))
+
+
+PAYLOAD_KEY_DRIFT_SQL = f"""{sql.WITH_DELIVERIES}
+    SELECT json_key, json_key IN {sql.REQUIRED_KEYS} AS is_declared, count(*) AS n_deliveries,
+        {sql.utc("min(ingested_at)")} AS first_seen, {sql.utc("max(ingested_at)")} AS last_seen
+    FROM (SELECT unnest(json_keys(doc)) AS json_key, ingested_at FROM docs) GROUP BY json_key"""
+
+
 @query
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated fingerprint, with the queue's redeliveries told from the sender's retries."""
@@ -96,7 +104,7 @@ REDELIVERY_AUDIT_SQL = f"""
 @query
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how long trades take from their event time to the queue."""
-    return delivery.ingest_lag(_messages(spark, data_dir))
+    return delivery.ingest_lag(deliveries(spark, data_dir))
 
 
 INGEST_LAG_SQL = f"""{sql.WITH_DELIVERIES},
@@ -110,6 +118,20 @@ INGEST_LAG_SQL = f"""{sql.WITH_DELIVERIES},
     FROM lags GROUP BY ingest_hour"""
 
 
+@query
+def watermark_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of messages that would be too late for each of several watermarks, to help choose one."""
+    return delivery.watermark_tradeoff(deliveries(spark, data_dir))
+
+
+WATERMARK_TRADEOFF_SQL = f"""{sql.WITH_DELIVERIES},
+    lags AS (SELECT DISTINCT message_id, epoch_us(ingested_at) - epoch_us(event_time) AS micros FROM landed)
+    SELECT lateness_minutes, (SELECT count(*) FROM lags WHERE micros > lateness_minutes * 60000000) AS n_too_late,
+        (SELECT count(micros) FROM lags) AS n_messages,
+        (SELECT avg((micros > lateness_minutes * 60000000)::INT) FROM lags) AS lost_share
+    FROM (SELECT unnest({list(delivery.CANDIDATE_WATERMARKS)})::BIGINT AS lateness_minutes)"""
+
+
 @query
 def snapshot_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how long published messages wait for the next successful refresh."""

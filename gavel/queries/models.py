@@ -20,13 +20,13 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def hourly_flow_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The trades expected per sector and hour in the week from ``cutoff``, from the auction's daily and weekly rhythm."""
+    """The trades expected per sector and hour in the week from ``cutoff``, by the daily and weekly rhythm."""
     return forecast.hourly_flow_forecast(trades_by_sector(spark, data_dir), cutoff)
 
 
 @query
 def payment_method_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """How likely each trade from ``cutoff`` on was paid by credit, debit or cash, from its customer's earlier habits."""
+    """How likely each trade from ``cutoff`` on was paid by credit, debit or cash, by its customer's habits."""
     return payment.payment_method_prediction(trades(spark, data_dir), cutoff)
 
 

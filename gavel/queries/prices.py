@@ -46,7 +46,8 @@ def price_jumps(spark: SparkSession, data_dir: str, percent: Decimal = Decimal(5
 PRICE_JUMPS_SQL = f"""{sql.WITH_TRADES}
     SELECT customer_id, product_id, event_time, amount::DOUBLE AS amount, price::DOUBLE AS price,
         before::DOUBLE AS previous_price, (price - before) / before AS change_ratio
-    FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY event_time, customer_id, amount) AS before FROM clean)
+    FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY event_time, customer_id, amount) AS before
+        FROM clean)
     WHERE abs(price - before) * 20 > before"""
 
 

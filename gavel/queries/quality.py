@@ -26,6 +26,17 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_SUMMARY_SQL = f"{sql.WITH_TRADES} {sql.QUALITY_ROW}"
 
 
+@query
+def landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the raw and the dead-letter table hold; a missing table holds none."""
+    tables = (dataset.table(spark, data_dir, name).read_or_empty() for name in ("raw_trades", "dead_letters"))
+    return quality.landing_counts(*tables).drop("needs_reset")
+
+
+LANDING_COUNTS_SQL = """
+    SELECT count(*) AS raw_rows, (SELECT count(*) FROM dead_letters) AS dead_letter_rows FROM raw_trades"""
+
+
 @query
 def landing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows arrived, how many bounced on type, and whether a reset is due; the newest rows are logged."""
@@ -35,9 +46,7 @@ def landing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.counts
 
 
-LANDING_DIAGNOSIS_SQL = """
-    SELECT *, dead_letter_rows > 0 OR raw_rows = 0 AS needs_reset
-    FROM (SELECT count(*) AS raw_rows, (SELECT count(*) FROM dead_letters) AS dead_letter_rows FROM raw_trades)"""
+LANDING_DIAGNOSIS_SQL = f"SELECT *, dead_letter_rows > 0 OR raw_rows = 0 AS needs_reset FROM ({LANDING_COUNTS_SQL})"
 
 
 @query
@@ -112,7 +121,7 @@ DISCARD_REASONS_SQL = f"""{sql.WITH_TRADES},
 @query
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys whose copies disagree, so that the choice of survivor changes the reports."""
-    return quality.conflicting_duplicates(cleaning.valid_trades(raw(spark, data_dir)))
+    return quality.conflicting_duplicates(raw(spark, data_dir))
 
 
 _DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in sql.SURVIVOR_ORDER.split(", "))
@@ -136,6 +145,33 @@ AMOUNT_MISMATCHES_SQL = f"""{sql.WITH_TRADES}
     FROM (SELECT *, amount - computed_amount AS gap FROM live) GROUP BY event_date, payment_method"""
 
 
+@query
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed product with its sector and its trades, which shows the listings that never trade."""
+    return spelling.listed_products(trades(spark, data_dir), instruments(spark, data_dir))
+
+
+PRODUCT_DIMENSION_SQL = f"""{sql.WITH_TRADES}
+    SELECT instruments.product, sector, count(amount) AS n_events
+    FROM instruments LEFT JOIN clean ON upper(clean.product) = upper(instruments.product) GROUP BY ALL"""
+
+
+@query
+def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that trade under several names, and the revenue that the marts therefore file elsewhere."""
+    return spelling.name_conflicts(trades(spark, data_dir))
+
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""{sql.WITH_TRADES},
+    names AS (
+        SELECT product_id, product, count(*) AS n, sum(amount) AS total,
+            row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, product) AS place
+        FROM clean GROUP BY product_id, product)
+    SELECT product_id, first(product ORDER BY place) AS main_product, count(*) AS n_names, sum(n)::BIGINT AS n_events,
+        (sum(n) FILTER (place > 1))::BIGINT AS stray_events, (sum(total) FILTER (place > 1))::DOUBLE AS stray_amount
+    FROM names GROUP BY product_id HAVING n_names > 1"""
+
+
 @query
 def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded products that the dimension lacks, with the revenue at stake and the name that they may misspell."""
@@ -145,8 +181,8 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB measures edit distance in bytes, so both names are first respelled with one ASCII character per code point.
 UNCLASSIFIED_PRODUCTS_SQL = f"""{sql.WITH_TRADES},
     unknown AS (
-        SELECT product, {sql.TOTALS} FROM clean ANTI JOIN instruments ON upper(clean.product) = upper(instruments.product)
-        GROUP BY product),
+        SELECT product, {sql.TOTALS}
+        FROM clean ANTI JOIN instruments ON upper(clean.product) = upper(instruments.product) GROUP BY product),
     pairs AS (
         SELECT unknown.product, instruments.product AS listed,
             array_to_string(list_distinct(string_split(upper(unknown.product || listed), '')), '') AS letters,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.operators import cleaning, marts
+from gavel.operators import cleaning, enrichment, marts
 from gavel.operators import landing as decoding
-from gavel.plans import incremental, refresh
+from gavel.plans import incremental, refresh, run_log
 from gavel.queries import shared_sql as sql
-from gavel.queries.base import instruments, query, trades, trades_by_sector
+from gavel.queries.base import deliveries, instruments, product_mart, query, trade_keys, trades
 from gavel.session import materialize
 from gavel.sources import dataset
 from gavel.sources.store import Store
@@ -19,26 +19,26 @@ def _stored(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _rebuilt_from(spark: SparkSession, data_dir: str, raw_table: str) -> DataFrame:
+def _rebuilt_from(spark: SparkSession, data_dir: str, raw_table: str) -> Store:
     store = Store.scratch(spark)
     refresh.refresh_curated(dataset.read_for_parsing(spark, data_dir, raw_table), instruments(spark, data_dir), store)
-    return store.curated.read()
+    return store
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoding.landed_rows(decoding.decode_typed(dataset.read_for_parsing(spark, data_dir, "queue_messages")))
+    return decoding.landed_rows(decoding.decode_typed(deliveries(spark, data_dir)))
 
 
 @query
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the day-partitioned curated table and the three marts, and return the curated table."""
-    return _rebuilt_from(spark, data_dir, "raw_trades")
+    return _rebuilt_from(spark, data_dir, "raw_trades").curated.read()
 
 
 @query
 def refresh_curated_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rebuild from the all-string landing table, whose type errors are caught in cleaning."""
-    return _rebuilt_from(spark, data_dir, "raw_trades_text")
+    return _rebuilt_from(spark, data_dir, "raw_trades_text").curated.read()
 
 
 _CURATED_ROWS = f"SELECT * REPLACE ({sql.MONEY_AS_DOUBLES}, computed_amount::DOUBLE AS computed_amount) FROM curated"
@@ -46,6 +46,42 @@ CURATED_WITHOUT_LOAD_TIME_SQL = f"{sql.WITH_TRADES} {_CURATED_ROWS}"
 CURATED_FROM_TEXT_WITHOUT_LOAD_TIME_SQL = f"{sql.WITH_TEXT_TRADES} {_CURATED_ROWS}"
 
 
+@query
+def write_curated_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the curated table alone, and return the trades and revenue that each of its partitions holds."""
+    curated = enrichment.curate(trades(spark, data_dir), instruments(spark, data_dir))
+    return marts.totals(_stored(Store.scratch(spark).curated, curated), "event_date")
+
+
+WRITE_CURATED_PARTITIONED_SQL = f"{sql.WITH_TRADES} SELECT event_date, {sql.TOTALS} FROM curated GROUP BY event_date"
+
+
+@query
+def write_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all tables and return each mart's rows, trades and revenue; the last two must agree between marts."""
+    store = _rebuilt_from(spark, data_dir, "raw_trades")
+    stored = {"product": store.product_mart, "payment_method": store.payment_mart, "minute_flow": store.minute_mart}
+    return marts.grand_totals({name: table.read() for name, table in stored.items()})
+
+
+_GRAINS = {"product": "product", "payment_method": "payment_method", "minute_flow": "minute, product"}
+
+WRITE_MARTS_SQL = sql.WITH_TRADES + " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(DISTINCT row({grain})) AS n_rows, {sql.TOTALS} FROM live GROUP BY mart"
+    for name, grain in _GRAINS.items()
+)
+
+
+@query
+def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what a rebuild would keep, without writing a table, and return the run log with that dry run appended."""
+    log = Store.scratch(spark).run_log
+    log.append(dataset.read(spark, data_dir, "run_log"))
+    counts = dataset.read(spark, data_dir, "raw_trades").count(), trade_keys(spark, data_dir).count()
+    run_log.append_run(log, run_log.Run(run_log.OK, "No table was written.", *counts, process="dry_run"))
+    return log.read()
+
+
 @query
 def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables unless raw is empty, log the run, define the five views, and report the data's quality."""
@@ -59,7 +95,7 @@ RUN_TRANSFORM_SQL = f"{sql.WITH_TRADES} {sql.QUALITY_ROW} WHERE raw_rows > 0"
 @query
 def mart_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product mart: volume, revenue and price volatility for each traded product."""
-    return _stored(Store.scratch(spark).product_mart, marts.product_mart(trades_by_sector(spark, data_dir)))
+    return _stored(Store.scratch(spark).product_mart, product_mart(spark, data_dir))
 
 
 MART_PRODUCT_SQL = f"{sql.WITH_TRADES} FROM product_mart"
@@ -101,7 +137,8 @@ _WITH_BEFORE_AND_AFTER = f"""{sql.WITH_DELIVERIES},
         UNION ALL SELECT {sql.TRADE}, true FROM landed),
     {sql.cleaning_of("everything")},
     before AS (
-        FROM valid WHERE NOT is_new QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY {sql.SURVIVOR_ORDER}) = 1)"""
+        FROM valid WHERE NOT is_new
+        QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY {sql.SURVIVOR_ORDER}) = 1)"""
 
 MERGE_NEW_TRADES_SQL = f"""{_WITH_BEFORE_AND_AFTER}
     SELECT clean.* EXCLUDE (is_new) REPLACE ({sql.MONEY_AS_DOUBLES}), CASE
@@ -116,7 +153,7 @@ def rebuild_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tables, land the queue's trades, rewrite only the days that they touch, and report on every day."""
     store, dimension = Store.scratch(spark), instruments(spark, data_dir)
     raw = store.landing().raw
-    raw.append(dataset.read(spark, data_dir, "raw_trades"))
+    raw.append(dataset.read_for_parsing(spark, data_dir, "raw_trades"))
     incremental.rebuild_touched_days(store, dimension)
     before = materialize(store.curated.read().groupBy("event_date").count())
 
@@ -127,7 +164,7 @@ def rebuild_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(before, "event_date", "left")
         .select(
             "event_date",
-            F.col("event_date").isin(touched).alias("rebuilt"),
+            F.expr(enrichment.is_one_of_days("event_date", touched)).alias("rebuilt"),
             F.zeroifnull("count").alias("rows_before"),
             F.col("n_events").alias("rows_after"),
             "total_amount",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavel.operators import activity, cleaning, dashboards, enrichment, marts, reports
 from gavel.operators.dashboards import MarketFilters, OperationsFilters
 from gavel.queries import shared_sql as sql
-from gavel.queries.base import instruments, query, raw, trade_keys, trades, trades_by_sector
+from gavel.queries.base import instruments, product_mart, query, raw, trade_keys, trades, trades_by_sector
 from gavel.session import materialize
 from gavel.sources import dataset
 
@@ -24,7 +24,7 @@ def _live(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Which products move the most money, and at what mean price?"""
-    return reports.top_products_by_revenue(marts.product_mart(trades_by_sector(spark, data_dir)), k)
+    return reports.top_products_by_revenue(product_mart(spark, data_dir), k)
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""{sql.WITH_TRADES}
@@ -35,7 +35,7 @@ TOP_PRODUCTS_BY_REVENUE_SQL = f"""{sql.WITH_TRADES}
 @query
 def top_volatile_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Which products have the widest price range, among those traded often enough to judge?"""
-    return reports.top_volatile_products(marts.product_mart(trades_by_sector(spark, data_dir)), k=k)
+    return reports.top_volatile_products(product_mart(spark, data_dir), k=k)
 
 
 TOP_VOLATILE_PRODUCTS_SQL = f"""{sql.WITH_TRADES}
@@ -59,7 +59,8 @@ def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYMENT_SHARE_SQL = f"""{sql.WITH_TRADES}
-    SELECT payment_method, {sql.TOTALS}, {sql.rounded_ratio("100 * sum(amount)", "sum(sum(amount)) OVER ()")} AS amount_pct,
+    SELECT payment_method, {sql.TOTALS},
+        {sql.rounded_ratio("100 * sum(amount)", "sum(sum(amount)) OVER ()")} AS amount_pct,
         {sql.rounded_ratio("sum(amount)", "count(*)")} AS avg_ticket
     FROM clean GROUP BY payment_method ORDER BY total_amount DESC"""
 
@@ -145,7 +146,8 @@ DASHBOARD_PAYMENT_MIX_SQL = f"""{sql.WITH_TRADES},
     SELECT level, day_part, hour, payment_method, {sql.TOTALS},
         {sql.rounded_ratio("sum(amount)", "count(*)")} AS avg_ticket,
         {sql.rounded_ratio("100 * sum(amount)", "sum(sum(amount)) OVER setting")} AS amount_pct
-    FROM settings GROUP BY level, day_part, hour, payment_method WINDOW setting AS (PARTITION BY level, day_part, hour)"""
+    FROM settings GROUP BY level, day_part, hour, payment_method
+    WINDOW setting AS (PARTITION BY level, day_part, hour)"""
 
 
 @query
@@ -185,7 +187,8 @@ SECTOR_DAILY_REVENUE_SQL = f"""{sql.WITH_TRADES},
     SELECT today.event_date, today.sector, today.n_events, today.total::DOUBLE AS total_amount,
         today.total / sum(today.total) OVER (PARTITION BY today.event_date) AS day_share,
         (today.total - before.total) / before.total AS growth
-    FROM days today LEFT JOIN days before ON before.sector = today.sector AND before.event_date = today.event_date - 1"""
+    FROM days today
+    LEFT JOIN days before ON before.sector = today.sector AND before.event_date = today.event_date - 1"""
 
 
 @query

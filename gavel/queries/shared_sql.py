@@ -8,6 +8,10 @@ KEY = "customer_id, product_id, event_time, amount"
 SURVIVOR_ORDER = "customer_name, gender, product, price, quantity, payment_method"
 TOTALS = "count(*) AS n_events, sum(amount)::DOUBLE AS total_amount"
 MONEY_AS_DOUBLES = "price::DOUBLE AS price, amount::DOUBLE AS amount"
+KEY_AS_RETURNED = "customer_id, product_id, event_time, amount::DOUBLE AS amount"
+WHOLE_TRADE = f"* REPLACE ({MONEY_AS_DOUBLES})"
+REQUIRED_KEYS = """['id_cliente', 'cliente', 'genero', 'id_producto', 'producto', 'precio', 'cantidad', 'monto',
+    'forma_pago', 'fecreg']"""
 IS_VALID = """customer_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
     AND price > 0 AND quantity > 0 AND amount > 0 AND gender IN ('H', 'M')"""
 
@@ -82,7 +86,8 @@ def members_of(json: str) -> str:
     """A JSON object in which a repeated key has its last value; null for anything else."""
     return f"""CASE WHEN json_valid({json}) AND try(json_type({json})) = 'OBJECT' THEN (
         SELECT coalesce(json_group_object(key, value), '{{}}')
-        FROM (SELECT key, arg_max(value, id) AS value FROM json_each(try(json({json}))) WHERE key IS NOT NULL GROUP BY key)
+        FROM (SELECT key, arg_max(value, id) AS value
+            FROM json_each(try(json({json}))) WHERE key IS NOT NULL GROUP BY key)
     ) END"""
 
 
@@ -134,7 +139,8 @@ ENRICHMENT = f"""
         SELECT * EXCLUDE (minute), abs(amount - computed_amount) <= 0.5 AS amount_consistent, 'REALTIME' AS origin
         FROM live),
     product_mart AS (
-        SELECT product, sector, count(*) AS n_events, sum(quantity)::BIGINT AS units, sum(amount)::DOUBLE AS total_amount,
+        SELECT product, sector, count(*) AS n_events, sum(quantity)::BIGINT AS units,
+            sum(amount)::DOUBLE AS total_amount,
             {rounded_ratio("sum(price)", "count(*)")} AS avg_price, min(price)::DOUBLE AS min_price,
             max(price)::DOUBLE AS max_price, round(max(price) - min(price), 2)::DOUBLE AS price_range,
             round(stddev_samp(price) / avg(price), 4) AS price_cv
@@ -166,8 +172,7 @@ WITH_RECORDS = f"""WITH
         FROM accepted),
     examined AS (
         SELECT *, [{_MEASURE} FOR name IN ['precio', 'cantidad', 'monto']] AS measures,
-            [name FOR name IN ['id_cliente', 'cliente', 'genero', 'id_producto', 'producto', 'precio', 'cantidad',
-                'monto', 'forma_pago', 'fecreg'] IF NOT list_contains(json_keys(doc), name)] AS missing
+            [name FOR name IN {REQUIRED_KEYS} IF NOT list_contains(json_keys(doc), name)] AS missing
         FROM (SELECT *, {members_of("record")} AS doc FROM records)),
     checked AS (
         SELECT payload_id, received_at, record_index, record, CASE
@@ -179,5 +184,6 @@ WITH_RECORDS = f"""WITH
     published AS (SELECT payload_id, received_at, record_index, record AS payload FROM checked WHERE reason IS NULL)"""
 
 QUALITY_ROW = f"""
-    SELECT *, raw_rows - clean_rows AS discarded_rows, {rounded_ratio("100 * discarded_rows", "raw_rows")} AS discard_pct
+    SELECT *, raw_rows - clean_rows AS discarded_rows,
+        {rounded_ratio("100 * discarded_rows", "raw_rows")} AS discard_pct
     FROM (SELECT (SELECT count(*) FROM raw_trades) AS raw_rows, count(*) AS clean_rows FROM clean)"""

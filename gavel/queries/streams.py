@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators.delivery import MAX_LAG_MINUTES
 from gavel.queries import shared_sql as sql
 from gavel.queries.base import instruments, query
 from gavel.queries.refresh import MART_MINUTE_FLOW_SQL
@@ -15,7 +16,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-least-once deliveries as a stream that carries each fingerprint once."""
     store = Store.scratch(spark)
     dedup.start_message_dedup(dataset.table(spark, data_dir, "queue_messages").stream(), store).awaitTermination()
-    return dedup.unique_messages_table(store).read_or_empty().select("fingerprint", "message_id", "payload", "ingested_at")
+    stored = dedup.unique_messages_table(store).read_or_empty()
+    return stored.select("fingerprint", "message_id", "payload", "ingested_at")
 
 
 STREAM_DEDUP_MESSAGES_SQL = f"""
@@ -23,6 +25,17 @@ STREAM_DEDUP_MESSAGES_SQL = f"""
     FROM queue_messages QUALIFY row_number() OVER (PARTITION BY fingerprint ORDER BY message_id) = 1"""
 
 
+@query
+def stream_dedup(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
+    """The raw trades as a stream that carries one valid, normalized row per business key."""
+    store, raw = Store.scratch(spark), dataset.stream(spark, data_dir, "raw_trades")
+    dedup.start_trade_dedup(raw, store, watermark).awaitTermination()
+    return dedup.unique_trades_table(store).read_or_empty()
+
+
+STREAM_DEDUP_SQL = f"{sql.WITH_TRADES} SELECT {sql.WHOLE_TRADE} FROM clean"
+
+
 @query
 def stream_live_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades cleaned, deduplicated and enriched as they arrive."""
@@ -76,15 +89,15 @@ STREAM_CUSTOMER_SESSIONS_SQL = f"""{sql.WITH_TRADES},
     paused AS (
         SELECT *, event_time - lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS pause FROM clean),
     numbered AS (
-        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY customer_id ORDER BY event_time) AS number
-        FROM paused)
+        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER in_time AS number
+        FROM paused WINDOW in_time AS (PARTITION BY customer_id ORDER BY event_time))
     SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end, {sql.TOTALS}
     FROM numbered GROUP BY customer_id, number"""
 
 
 @query
-def stream_late_routing(spark: SparkSession, data_dir: str, max_lag_minutes: int = 5) -> DataFrame:
-    """Land all messages and report those that reached the queue late, so that figures already shown can be corrected."""
+def stream_late_routing(spark: SparkSession, data_dir: str, max_lag_minutes: int = MAX_LAG_MINUTES) -> DataFrame:
+    """Land all messages and report those that reached the queue late, so that shown figures can be corrected."""
     store = Store.scratch(spark)
     for running in loader.start_late_routing(dataset.stream(spark, data_dir, "queue_messages"), store, max_lag_minutes):
         running.awaitTermination()

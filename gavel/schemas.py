@@ -77,6 +77,14 @@ REJECTS = schema(payload_id=LONG, record_index=LONG, reason=STRING, record=STRIN
 REQUESTS = schema(payload_id=LONG, status=LONG, received=LONG, published=LONG, discarded=LONG, response=STRING)
 QUEUE_MESSAGES = schema(message_id=LONG, payload=STRING, fingerprint=STRING, ingested_at=TIMESTAMP, source=STRING)
 DEAD_LETTERS = schema(message_id=LONG, payload=STRING, failed_fields=STRING, failed_at=TIMESTAMP)
+LATE_MESSAGES = schema(
+    message_id=LONG,
+    customer_id=STRING,
+    product_id=STRING,
+    event_time=TIMESTAMP,
+    ingested_at=TIMESTAMP,
+    lag_seconds=LONG,
+)
 REPLAYED = schema(RAW, payload=STRING, failures=LONG, failed_fields=STRING)
 
 INSTRUMENTS = schema(product=STRING, sector=STRING)

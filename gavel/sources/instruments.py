@@ -1,8 +1,11 @@
-"""The product dimension that applies when a deployment brings none of its own."""
+"""The product dimension of a store, and the one that applies when a deployment brings none of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.session import materialize
+from gavel.sources.store import Store
+
 # The companies traded in the auction, and the sector of each.
 DEFAULT_SECTORS = {
     "Nvidia": "Semiconductores",
@@ -21,3 +24,8 @@ def default_instruments(spark: SparkSession) -> DataFrame:
     """:data:`DEFAULT_SECTORS` as rows of ``product`` and ``sector``."""
     listing = F.map_from_arrays(F.lit(list(DEFAULT_SECTORS)), F.lit(list(DEFAULT_SECTORS.values())))
     return spark.range(1, numPartitions=1).select(F.explode(listing).alias("product", "sector"))
+
+
+def instruments_of(store: Store) -> DataFrame:
+    """A copy of the store's dimension, which stays readable when a transform replaces it; or else the default one."""
+    return materialize(store.instruments.read()) if store.instruments.exists() else default_instruments(store.spark)

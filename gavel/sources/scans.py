@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _BYTES_WORTH_A_TASK = 112 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A scan cannot be split within a row group. For JSON, which is far dearer to parse, the worst case is assumed.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+_JSON_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_JSON_COLUMNS = {"body", "payload"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -25,7 +28,6 @@ def spread(scan: DataFrame, size: int | None = None) -> DataFrame:
     Parsing a row costs far more than moving it. A larger scan is returned as it is.
     """
     size = stored_bytes(scan) if size is None else size
+    splits = 1 + size // (_JSON_ROW_GROUP_BYTES if _JSON_COLUMNS.intersection(scan.columns) else _ROW_GROUP_BYTES)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return scan
-    return scan.repartition(tasks, F.expr("_metadata.row_index div 16"))
+    return scan if tasks < 2 * splits else scan.repartition(tasks, F.expr("_metadata.row_index div 16"))

@@ -8,7 +8,6 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,11 +121,11 @@ class DailyTable(Table):
     dated_by: str = "event_time"
     cluster_by: tuple[str, ...] = ()
 
-    def days(self) -> list[date]:
-        """The days that the table holds, in order."""
+    def days(self) -> list[str]:
+        """The days that the table holds, as ISO text."""
         return self._days_in(self.path)
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
+    def read_days(self, days: Sequence[str]) -> DataFrame:
         """The rows of the given days; the files of the others are not even listed."""
         return self._read_folders([f"{_DAY_FOLDER}{day}" for day in sorted(set(days).intersection(self.days()))])
 
@@ -152,9 +151,8 @@ class DailyTable(Table):
     def _pending(self) -> str:
         return f"{self.path}/_pending"
 
-    def _days_in(self, folder: str) -> list[date]:
-        names = files.names_in(self.spark, folder, after=_DAY_FOLDER)
-        return [date.fromisoformat(name) for name in names if name != _NO_DAY]
+    def _days_in(self, folder: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, folder, after=_DAY_FOLDER) if name != _NO_DAY]
 
     def _write(self, rows: DataFrame, path: str) -> None:
         order = ["event_date", *self.cluster_by]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,11 +14,6 @@ from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
 
 
-def first_row(columns: Sequence[str]) -> Column:
-    """An aggregate: a struct with the group's first row by ``columns``, each ascending with nulls last."""
-    return F.expr(f"min(struct({', '.join(f'{name} IS NULL, {name}' for name in columns)}))")
-
-
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """In update mode, one whole row per ``key``, in the micro-batch that first brings the key.
 
@@ -28,8 +23,8 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     others = [name for name in stream.columns if name not in key]
     is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
     rows = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
-    seen = rows.agg(is_new, first_row(others).alias("first")) if others else rows.agg(is_new)
-    return seen.where("is_new").select([name if name in key else f"first.{name}" for name in stream.columns])
+    seen = rows.agg(is_new, F.expr(f"min({cleaning.survivor_order(others)}) AS first")) if others else rows.agg(is_new)
+    return seen.where("is_new").selectExpr([name if name in key else f"first.{name}" for name in stream.columns])
 
 
 def new_trades(raw: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -38,13 +33,14 @@ def new_trades(raw: DataFrame, watermark: str | None = None) -> DataFrame:
     Without a ``watermark`` no row is too late, and every key is remembered for good. With one, such as "3 days",
     older keys are forgotten and older rows dropped.
     """
-    valid = cleaning.valid_trades(raw)
-    return first_seen(valid.withWatermark("event_time", watermark) if watermark else valid, cleaning.TIME_FIRST_KEY)
+    valid = cleaning.valid_rows(raw)
+    timely = valid.withWatermark("event_time", watermark) if watermark else valid
+    return cleaning.with_exact_money(first_seen(timely, cleaning.TIME_FIRST_KEY))
 
 
 def new_trade_keys(raw: DataFrame) -> DataFrame:
     """Each valid business key of the stream ``raw`` once, however late or often it arrives."""
-    return first_seen(cleaning.valid_keys(raw), BUSINESS_KEY)
+    return cleaning.with_exact_money(first_seen(cleaning.valid_keys(raw), BUSINESS_KEY))
 
 
 def unique_messages_table(store: Store) -> AppendOnlyTable:
@@ -58,6 +54,19 @@ def start_message_dedup(messages: DataFrame, store: Store, every: str | None = N
     return runner.start(first_seen(messages, ["fingerprint"]), store.checkpoint("unique_messages"), append, every)
 
 
+def unique_trades_table(store: Store) -> AppendOnlyTable:
+    """The first valid row seen with each business key."""
+    return AppendOnlyTable(store.spark, store.path("unique_trades"), schemas.CLEAN)
+
+
+def start_trade_dedup(
+    raw: DataFrame, store: Store, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Store each trade once, for consumers that stream from that table and want to keep no state of their own."""
+    append = runner.append_to(unique_trades_table(store))
+    return runner.start(new_trades(raw, watermark), store.checkpoint("unique_trades"), append, every)
+
+
 def live_table(store: Store) -> AppendOnlyTable:
     """The rows of the live view, stored as they arrive."""
     return AppendOnlyTable(store.spark, store.path("live_operations"), schemas.LIVE)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
+from gavel.session import cached
 from gavel.sources.tables import AppendOnlyTable
-from gavel.streaming.runner import append_to, batch_load
+from gavel.streaming import runner
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -44,19 +45,24 @@ class KeyedTable:
         if len(loads) > 1:
             age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("revision")))
             rows = rows.withColumn("age", age).where("age = 1")
-        return rows.select(self._columns)
+        return rows.selectExpr(self._columns)
 
     def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of each key in ``updates`` by what ``combine`` makes of its stored and new rows together.
 
-        A batch that has been applied already changes nothing. The updates are written down first: they are read
-        twice, and their size tells Spark whether it can broadcast their keys to the stored rows.
+        A batch that has been applied already changes nothing.
         """
-        journal = AppendOnlyTable(self._revisions.spark, f"{self._revisions.path}_updates", updates.schema)
-        append_to(journal)(updates, batch_id)
-        new = journal.read_loads(batch_load(batch_id))
-
         is_snapshot = batch_id % self._batches_per_snapshot == 0
-        stored = self.read(keys_of=None if is_snapshot else new)
-        revised = combine(stored.select(new.columns).union(new)).withColumn("revision", F.lit(batch_id))
-        self._revisions.append(revised, f"{batch_load(batch_id)}-{'all' if is_snapshot else 'changes'}")
+        load = f"{runner.batch_load(batch_id)}-{'all' if is_snapshot else 'changes'}"
+
+        def revise(stored: DataFrame) -> None:
+            revised = combine(updates.union(stored.selectExpr(updates.columns)))
+            self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)
+
+        if self._revisions.has_load(load):
+            runner.discard(updates)
+        elif is_snapshot:
+            revise(self.read())
+        else:
+            with cached(updates):
+                revise(self.read(keys_of=updates))

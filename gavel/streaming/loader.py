@@ -3,12 +3,12 @@
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
 from gavel.operators import delivery
 from gavel.operators import landing as decoding
-from gavel.schemas import LONG, STRING, TIMESTAMP
 from gavel.session import cached, side_by_side
 from gavel.sources import files
 from gavel.sources.store import Landing, Store
@@ -16,15 +16,13 @@ from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
 from gavel.streaming.dedup import first_seen
 
-LATE_MESSAGES = schemas.schema(
-    message_id=LONG, customer_id=STRING, product_id=STRING, event_time=TIMESTAMP, ingested_at=TIMESTAMP, lag_seconds=LONG
-)
-
 # File streams skip files a week older than the newest they have seen, and archives are often older than that.
 _ARCHIVE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def start_loader(messages: DataFrame, landing: Landing, every: str | None = None, job: str = "loader") -> StreamingQuery:
+def start_loader(
+    messages: DataFrame, landing: Landing, every: str | None = None, job: str = "loader"
+) -> StreamingQuery:
     """Append every delivery to the raw table if its ``payload`` fits the landing's schema, else to the dead letters.
 
     Redeliveries are kept. While ``job`` is running, no second loader is started.
@@ -33,7 +31,7 @@ def start_loader(messages: DataFrame, landing: Landing, every: str | None = None
 
     def land(batch: DataFrame, batch_id: int) -> None:
         load = runner.batch_load(batch_id, job)
-        with cached(batch) as decoded:
+        with cached(batch.withColumn("payload", F.expr("if(failed_fields IS NULL, NULL, payload)"))) as decoded:
             side_by_side(
                 landing.spark,
                 lambda: landing.raw.append(decoding.landed_rows(decoded), load),
@@ -53,7 +51,7 @@ def stop_loader(landing: Landing, job: str = "loader") -> None:
 
 
 def backfill_from_json_files(folder: str, landing: Landing) -> None:
-    """Land the JSON-lines files in ``folder`` that no earlier backfill took. A blank or broken line is a dead letter."""
+    """Land the JSON-lines files in ``folder`` that no earlier backfill took; a broken line is a dead letter."""
     folder = files.qualified(landing.spark, folder)
     lines = landing.spark.readStream.options(**_ARCHIVE_OPTIONS).text(folder).toDF("payload")
     job = f"backfill-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
@@ -62,13 +60,20 @@ def backfill_from_json_files(folder: str, landing: Landing) -> None:
 
 def late_messages_table(store: Store) -> AppendOnlyTable:
     """The messages that reached the queue late, one row per message id."""
-    return AppendOnlyTable(store.spark, store.path("late_messages"), LATE_MESSAGES)
+    return AppendOnlyTable(store.spark, store.path("late_messages"), schemas.LATE_MESSAGES)
+
+
+def start_late_report(
+    messages: DataFrame, store: Store, max_lag_minutes: int = delivery.MAX_LAG_MINUTES, every: str | None = None
+) -> StreamingQuery:
+    """Report each message that was published more than ``max_lag_minutes`` after its trade, once."""
+    late = first_seen(delivery.late_messages(messages, max_lag_minutes), ["message_id"])
+    return runner.start(late, store.checkpoint("late_messages"), runner.append_to(late_messages_table(store)), every)
 
 
 def start_late_routing(
-    messages: DataFrame, store: Store, max_lag_minutes: int = 5, every: str | None = None
+    messages: DataFrame, store: Store, max_lag_minutes: int = delivery.MAX_LAG_MINUTES, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Run the loader and, beside it, report each message published more than ``max_lag_minutes`` after its trade."""
-    late = first_seen(delivery.late_messages(messages, max_lag_minutes), ["message_id"])
-    report = runner.start(late, store.checkpoint("late_messages"), runner.append_to(late_messages_table(store)), every)
+    """Run the loader, which lands late messages like all others, and beside it the report of the late ones."""
+    report = start_late_report(messages, store, max_lag_minutes, every)
     return [start_loader(messages, store.landing(), every), report]

@@ -47,7 +47,7 @@ def ticker(store: Store) -> KeyedTable:
 
 
 def start_ticker(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the ticker current. It holds only maxima and minima, which repeats cannot change, so no key is remembered."""
+    """Keep the ticker current. It holds only extremes, which repeats cannot change, so no key is remembered."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("product_id").agg(
@@ -75,8 +75,11 @@ def start_sliding_pulse(raw: DataFrame, store: Store, every: str | None = None)
     """Keep trades and revenue current per five-minute step. A trade is counted in one step, not in twelve periods."""
     step = F.expr(clock.floor_to("event_time", PULSE_STEP_MINUTES * clock.MINUTE)).alias("step")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("step").agg(*summed_totals())
+
     def add(trades: DataFrame, batch_id: int) -> None:
-        _pulse_steps(store).upsert(totals(trades, step), batch_id, lambda rows: rows.groupBy("step").agg(*summed_totals()))
+        _pulse_steps(store).upsert(totals(trades, step), batch_id, combine)
 
     return runner.start(new_trade_keys(raw), store.checkpoint("pulse_steps"), add, every)
 

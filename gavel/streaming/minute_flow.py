@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gavel import schemas
 from gavel.functions import clock
 from gavel.operators import cleaning, integration
-from gavel.operators.enrichment import days_of, derived, with_derived
+from gavel.operators.enrichment import days_of, derived, is_one_of_days, with_derived
 from gavel.operators.marts import summed_totals, totals, with_avg_price
-from gavel.schemas import ATTRIBUTES, BUSINESS_KEY, DATE, LONG, MONEY, MONEY_TOTAL, STRING, TIMESTAMP, schema
+from gavel.schemas import BUSINESS_KEY, DATE, LONG, MONEY, MONEY_TOTAL, STRING, TIMESTAMP, schema
 from gavel.session import cached
 from gavel.sources.store import Store
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
-from gavel.streaming.dedup import first_row
 from gavel.streaming.keyed_table import KeyedTable
 
 
@@ -47,17 +46,17 @@ def start_minute_flow(raw: DataFrame, store: Store, every: str | None = None) ->
     """
     survivors = _survivors(store)
 
-    def revise(valid: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         load = runner.batch_load(batch_id)
-        with cached(cleaning.dedup_business_key(valid)) as incoming:
-            same_days = survivors.read_or_empty().where(F.col("event_date").isin(days_of(incoming)))
+        with cached(cleaning.clean_trades(batch)) as incoming:
+            same_days = survivors.read_or_empty().where(is_one_of_days("event_date", days_of(incoming)))
             merged = integration.merge_trades(same_days.join(incoming, list(BUSINESS_KEY), "left_semi"), incoming)
             changed = with_derived(merged.where("change != 'unchanged'"), "event_date")
             former = "replaced.product AS former_product", "replaced.price AS former_price"
             survivors.append(changed.selectExpr("*", *former), load)
         _minute_sums(store).upsert(_corrections(survivors.read_loads(load)), batch_id, _add_up)
 
-    return runner.start(cleaning.valid_trades(raw), store.checkpoint("minute_flow"), revise, every)
+    return runner.start(raw, store.checkpoint("minute_flow"), revise, every)
 
 
 def minute_flow(store: Store) -> DataFrame:
@@ -79,11 +78,12 @@ def start_final_minute_flow(
     future, since one fast clock would otherwise close every open minute. Among the rest, the usual survivor counts.
     """
     horizon = clock.shifted("current_timestamp()", lateness_minutes * clock.MINUTE)
-    plausible = cleaning.valid_trades(raw).where(f"event_time <= {horizon}")
+    plausible = cleaning.valid_rows(raw).where(f"event_time <= {horizon}")
     timely = plausible.withWatermark("event_time", f"{lateness_minutes} minutes")
     key = [F.unix_micros(name) if name == "event_time" else name for name in cleaning.TIME_FIRST_KEY]
-    trades = timely.groupBy(*key, F.window("event_time", "1 minute")).agg(first_row(ATTRIBUTES).alias("survivor"))
-    priced = trades.select("window", "amount", "survivor.product", "survivor.price")
+    survivor = F.expr(f"min({cleaning.survivor_order()}) AS survivor")
+    trades = timely.groupBy(*key, F.window("event_time", "1 minute")).agg(survivor)
+    priced = cleaning.with_exact_money(trades.select("window", "amount", "survivor.product", "survivor.price"))
     minutes = totals(priced, "window", "product", price_sum=F.sum("price")).withColumn("minute", F.col("window.start"))
     append = runner.append_to(final_minutes_table(store))
     return runner.start(with_avg_price(minutes), store.checkpoint("final_minute_flow"), append, every, "append")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gavel.plans.refresh import audited_refresh
+from gavel.plans.refresh import audited_catch_up, audited_refresh
 from gavel.sources.store import Store
 from gavel.streaming import runner
 
@@ -26,12 +26,20 @@ def start_periodic_refresh(
     return runner.start(trades, landing.checkpoint("periodic_refresh"), land_and_refresh, every)
 
 
-def start_refresh_on_arrival(instruments: DataFrame, store: Store, every: str | None = REFRESH_PERIOD) -> StreamingQuery:
-    """Rebuild and log whenever a loader, a backfill or a replay has appended to the raw table since the last period."""
+def start_refresh_on_arrival(
+    instruments: DataFrame, store: Store, every: str | None = REFRESH_PERIOD, touched_days_only: bool = False
+) -> StreamingQuery:
+    """Rebuild and log whenever a loader, a backfill or a replay has appended to the raw table since the last period.
+
+    Once a full rebuild no longer fits into a period, ``touched_days_only`` gives the same tables for far less work.
+    """
     landing = store.landing()
     landing.raw.create()
 
     def refresh(_arrivals: DataFrame, _batch_id: int) -> None:
-        audited_refresh(landing.raw, instruments, store)
+        if touched_days_only:
+            audited_catch_up(instruments, store)
+        else:
+            audited_refresh(landing.raw, instruments, store)
 
     return runner.start(landing.raw.stream(), landing.checkpoint("refresh_on_arrival"), refresh, every)

@@ -49,13 +49,17 @@ def batch_load(batch_id: int, job: str = "batch") -> str:
     return f"{job}-{batch_id:010d}"
 
 
+def discard(batch: DataFrame) -> None:
+    """Compute a replayed batch whose output is stored already, because upstream state advances only when it is."""
+    batch.write.format("noop").mode("append").save()
+
+
 def append_to(table: AppendOnlyTable) -> BatchHandler:
     """A handler that appends each batch to ``table`` once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if table.has_load(batch_load(batch_id)):
-            # The rows are there already, but upstream state only advances when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             table.append(batch, batch_load(batch_id))
 

@@ -1,19 +1,24 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gavel.session import LAUNCH_SETTINGS
 from gavel.sources.store import Store
-from tests import datasets
+from tests import datasets, sessions
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is not UTC, so that any dependence on the zone shows."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
+        .config(map=LAUNCH_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "1")
@@ -30,22 +35,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    former = {}
-
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            former.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in former.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(sessions.changed_settings(spark, values))
 
 
 @pytest.fixture
-def like_a_cluster(settings):
-    """Keep small data in several partitions and out of broadcasts, as large data would be."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+def like_a_cluster(spark):
+    with sessions.cluster_conditions(spark):
+        yield
 
 
 @pytest.fixture

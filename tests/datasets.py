@@ -56,7 +56,8 @@ def message(message_id: int, payload: str, ingested_at: datetime = at("10:00:01"
 
 def requests(*bodies: str | None, first_id: int = 0) -> list[dict]:
     """Request bodies with consecutive ids."""
-    return [dict(payload_id=number, received_at=at("10:00:01"), body=body) for number, body in enumerate(bodies, first_id)]
+    numbered = enumerate(bodies, first_id)
+    return [dict(payload_id=number, received_at=at("10:00:01"), body=body) for number, body in numbered]
 
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
@@ -122,12 +123,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         price = pick([10.0, 10.005, 10.01, 10.5, 10.500000001, 9.5], [None, NAN, INF, 0.0, -1.0, 1e-12, 5e-10, 1e9])
         quantity = pick([1, 2, 3], [None, 0, -1, 10**6])
         names = [f"Cliente {customer}", f" cliente {customer}　", f"Cliente {customer - customer % 4 // 2}"]
+        products = ["Nvidia", "ÁBACO  sur", "acme", "Io"][asset % 4 :][:2]
         return dict(
             customer_id=pick([str(customer)], [None, "", "01", "+2", "\xa03\t", "4.0", "x", str(-(2**63)), str(2**63)]),
             customer_name=pick(names, [None, "", " ", "ÑULA-ÉLMOR D'ORV", "a\nb(c)_d", "\U0001f642 z", "Ａ z"]),
             gender=pick(["H", "M"], [None, "", " h", "m\t", "X"]),
             product_id=pick([str(asset)], [None, "s/d", "007", "8", str(2**63 - 1)]),
-            product=pick(["Nvidia", "ÁBACO  sur", "acme", "Io"][asset % 4 :][:2], [None, "", "Nvida", "Abaco Sur", "o"], 0.2),
+            product=pick(products, [None, "", "Nvida", "Abaco Sur", "o"], 0.2),
             price=7.0 if asset == 6 else price,
             quantity=quantity,
             amount=pick([10.0, 10.5, 10.51, 20.01, 0.1 + 0.2, 0.3], [None, NAN, -0.0, 0.0, 1e30, 1e12]),
@@ -138,8 +140,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def text_row() -> dict:
         row = {name: value if value is None else str(value) for name, value in raw_row().items()}
         times = ["2025-03-16", " 2025-03-16T21:00:00-03:00", "2025-03-17T00:00:00.5Z", "2025", "10:00:00", "2025-02-30"]
-        row["event_time"] = pick([row["event_time"]], [*times, "2025-3-1", "2025-03-16 10:00", "2025-03-16 24:00:00"], 0.2)
-        row["price"] = pick([row["price"]], ["12,50", "$3", "1.5e0", " .5", "5.", "1d", "1.0000000005", "1e18", ""], 0.2)
+        times += ["2025-3-1", "2025-03-16 10:00", "2025-03-16 24:00:00"]
+        prices = ["12,50", "$3", "1.5e0", " .5", "5.", "1d", "1.0000000005", "1e18", ""]
+        row["event_time"] = pick([row["event_time"]], times, 0.2)
+        row["price"] = pick([row["price"]], prices, 0.2)
         return row | {"quantity": pick([row["quantity"]], ["2.0", " +2 ", "1e1", "\x012"])}
 
     def history_row() -> dict:
@@ -152,14 +156,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         tokens = {schemas.WIRE_KEYS[name]: json.dumps(value, default=str) for name, value in row.items()}
         if rng.random() < 0.3:
             tokens[rng.choice(["precio", "cantidad", "monto", "fecreg", "extra"])] = rng.choice(shortest_tokens)
-        return pick([spelled(**tokens)], [json.dumps(record("monto", "genero")), '{"monto": 0, ' + spelled(**tokens)[1:]])
+        whole = spelled(**tokens)
+        return pick([whole], [json.dumps(record("monto", "genero")), '{"monto": 0, ' + whole[1:]])
+
+    def logged_run(number: int, time: datetime) -> dict:
+        process, status = pick(["etl_limpia"], ["other"], 0.2), pick(["OK"], ["ERROR"], 0.3)
+        return dict(job_id=str(number), process=process, status=status, run_at=time)
 
     def body() -> str | None:
         batch = "[" + ",".join(pick([payload()], OTHER_JSON) for _ in range(rng.randint(1, 5))) + "]"
         return pick([payload(), batch, spelled()], [None, *BROKEN_JSON, *OTHER_JSON], 0.15)
 
+    flooded_at = datetime(2025, 3, 18, 23, 59, 59)
     shortest_tokens = [token for token in ODD_TOKENS if token not in ("1e2", "1.5E-7")]
-    raw = [raw_row() for _ in range(1400)] + [trade(event_time=datetime(2025, 3, 18, 23, 59, 59))] * 700
+    raw = [raw_row() for _ in range(1400)] + [trade(event_time=flooded_at)] * 700
     rng.shuffle(raw)
     deliveries = [
         message(number, pick([payload()], [*BROKEN_JSON, *OTHER_JSON]), moment(), rng.choice(["feed", "Feed", "desk"]))
@@ -169,13 +179,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "raw_trades": raw,
         "raw_trades_text": [text_row() for _ in range(500)],
-        "batch_trades": [history_row() for _ in range(300)] * 2 + [clean_trade(event_time=datetime(2025, 3, 18, 23, 59, 59))],
+        "batch_trades": [history_row() for _ in range(300)] * 2 + [clean_trade(event_time=flooded_at)],
         "webhook_payloads": [dict(payload_id=number, received_at=moment(), body=body()) for number in range(300)],
         "queue_messages": deliveries + rng.choices(deliveries, k=60) + deliveries[:1] * 200,
         "dead_letters": [dict(payload=row["payload"], failed_at=moment()) for row in rng.choices(deliveries, k=300)],
         "instruments": [dict(product=product, sector=sector) for product, sector in listed.items()],
         "run_log": [
-            dict(job_id=str(number), process=pick(["etl_limpia"], ["other"], 0.2), status=pick(["OK"], ["ERROR"], 0.3), run_at=time)
+            logged_run(number, time)
             for number, time in enumerate(moment() for _ in range(60))
             if time < datetime(2025, 3, 25, 1)
         ],

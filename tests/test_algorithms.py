@@ -32,7 +32,8 @@ def test_scans_equal_windows_and_split_a_hot_group(spark, settings, by):
     settings({"spark.sql.shuffle.partitions": 9})
     rng = random.Random(4)
     groups = [rng.choice([5, rng.randint(0, 40)]) for _ in range(900)]
-    rows = numbers(spark, [(group, step, rng.randint(-9, 9)) for step, group in enumerate(groups)], "group", "step", "n")
+    values = [(group, step, rng.randint(-9, 9)) for step, group in enumerate(groups)]
+    rows = numbers(spark, values, "group", "step", "n")
     scans = dict(
         place=ordering.row_number(),
         so_far=ordering.running_sum("n"),
@@ -59,8 +60,10 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
 def test_connected_components_follow_a_long_chain_and_a_hub(spark):
     rng = random.Random(5)
     chain = rng.sample(range(-100, 100), 200)
-    links = [*itertools.pairwise(chain), *((999, spoke) for spoke in range(500, 800)), (300, 301), (301, 300), (400, 400)]
-    expected = [*((node, -100) for node in range(-99, 100)), *((node, 500) for node in [*range(501, 800), 999]), (301, 300)]
+    hub = [(999, spoke) for spoke in range(500, 800)]
+    links = [*itertools.pairwise(chain), *hub, (300, 301), (301, 300), (400, 400)]
+    members = {-100: range(-99, 100), 500: [*range(501, 800), 999], 300: [301]}
+    expected = [(node, root) for root, nodes in members.items() for node in nodes]
     assert_same_rows(graph.connected_components(numbers(spark, links, "a", "b")), expected)
 
 
@@ -94,7 +97,8 @@ def test_suggestions_are_the_nearest_of_all_listed_names(spark):
     rng = random.Random(7)
     listed, traded = ({"".join(rng.choices("AÉ🙂", k=rng.randint(0, 9))) for _ in range(n)} for n in (25, 400))
     instruments = frame(spark, [{"product": name, "sector": "s"} for name in listed], schemas.INSTRUMENTS)
-    found = spelling.unclassified_products(frame(spark, [clean_trade(product=name) for name in traded], schemas.CLEAN), instruments)
+    trades = frame(spark, [clean_trade(product=name) for name in traded], schemas.CLEAN)
+    found = spelling.unclassified_products(trades, instruments)
 
     nearest = {name: min((distance(name, other), other) for other in listed) for name in traded - listed}
     expected = [(name, *(best if name and best[0] <= 2 else (None, None))) for name, best in nearest.items()]
@@ -114,7 +118,8 @@ def plain_price_bands(trades):
                 break
             kept, removals = inside, removals + 1
         spread = statistics.stdev(kept) if len(kept) > 1 else None
-        yield asset, n_events, len(kept), removals, float(statistics.mean(kept)), spread, float(min(kept)), float(max(kept))
+        described = float(statistics.mean(kept)), spread, float(min(kept)), float(max(kept))
+        yield asset, n_events, len(kept), removals, *described
 
 
 def test_price_bands_of_a_dataset(spark, small_dir):
@@ -131,7 +136,8 @@ def test_price_bands_at_the_edges(spark):
         "tiny differences between large prices": [10**12 + Decimal(step) / 1000 for step in range(40)] + [1],
         "more outliers than passes": [1, 2] * 10 + [4**power for power in range(3, 28)],
     }
-    rows = [clean_trade(product_id=asset, price=price) for asset, listed in enumerate(assets.values()) for price in listed]
+    numbered = enumerate(assets.values())
+    rows = [clean_trade(product_id=asset, price=price) for asset, listed in numbered for price in listed]
     trades = frame(spark, rows, schemas.CLEAN)
     expected = list(plain_price_bands(trades))
     assert [row[3] for row in sorted(expected)] == [0, 0, 0, 1, 1, 20]
@@ -141,7 +147,7 @@ def test_price_bands_at_the_edges(spark):
 def test_rolling_volatility_keeps_small_differences_between_large_prices(spark):
     listed = [10**6 + Decimal(cents) / 128 for cents in (0, 1, 0, 3, 2)]
     start = at("23:30:00")
-    rows = [clean_trade(price=price, event_time=start + timedelta(minutes=14 * step)) for step, price in enumerate(listed)]
+    rows = [clean_trade(price=price, event_time=start + timedelta(minutes=14 * n)) for n, price in enumerate(listed)]
     rows.append(clean_trade(price=1, event_time=start - timedelta(minutes=4)))
     last = prices.rolling_price_volatility(frame(spark, rows, schemas.CLEAN)).orderBy("minute").collect()[-1]
     assert last.n_events == 5

@@ -6,8 +6,9 @@ import pytest
 
 from gavel import cli, schemas
 from gavel.session import RECOMMENDED_SETTINGS
+from gavel.streaming.catalog import LIVE_TABLES
 from tests.compare import assert_same_rows
-from tests.datasets import deliver, record, requests, spelled
+from tests.datasets import at, deliver, message, record, requests, spelled
 
 
 @pytest.fixture
@@ -23,7 +24,8 @@ def run(spark, settings, capsys):
 
 
 def test_feed_diagnose_repair_and_report(run, store, tmp_path):
-    deliver(tmp_path / "bodies", requests(json.dumps([record(), record(producto="apple", cantidad=3.0, monto=9)])), schemas.PAYLOADS)
+    body = json.dumps([record(), record(producto="apple", cantidad=3.0, monto=9)])
+    deliver(tmp_path / "bodies", requests(body), schemas.PAYLOADS)
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "old.jsonl").write_text(spelled(producto='"Meta"', fecreg='"2023-12-31"'))
 
@@ -34,6 +36,7 @@ def test_feed_diagnose_repair_and_report(run, store, tmp_path):
     assert "2023-12-31, 2024-01-01" in run("catch-up", "--store", store.root)
     shown = run("report", "--store", store.root)
     assert all(text in shown for text in ("Semiconductores", "Hardware", "Software / Cloud", "ALERTA"))
+    assert "Meta" in run("sql", "--store", store.root, "--statement", "SELECT product FROM live_operations")
     assert "2023-12-31" in run("compact", "--store", store.root, "--target", tmp_path / "compacted")
 
     run("reset", "--store", store.root)
@@ -42,6 +45,26 @@ def test_feed_diagnose_repair_and_report(run, store, tmp_path):
     assert_same_rows(store.product_mart.read().select("product", "sector"), [("Nvidia", "Semiconductores")])
 
 
+@pytest.fixture
+def queue(tmp_path):
+    """Two trades an hour apart, each published ten minutes late and delivered twice."""
+    rows = [message(hour, spelled(fecreg=f'"2024-01-01 {hour}:00:00"'), at(f"{hour}:10:00")) for hour in (10, 11)]
+    deliver(tmp_path / "queue", rows * 2, schemas.QUEUE_MESSAGES)
+    return tmp_path / "queue"
+
+
+@pytest.mark.parametrize("table", LIVE_TABLES)
+def test_live_tables(run, store, queue, table):
+    run("land", "--store", store.root, "--messages", queue)
+    assert "2024-01-01" in run("live", "--store", store.root, "--table", table, "--messages", queue)
+
+
+def test_merge(run, store, queue):
+    assert "inserted" in run("merge", "--store", store.root, "--messages", queue)
+    assert "inserted" not in run("merge", "--store", store.root, "--messages", queue)
+    assert store.clean.read().count() == 2
+
+
 def test_named_queries(spark, run, small_dir, tmp_path):
     assert "Which products move the most money" in run("queries")
     run("query", "--name", "top_products_by_revenue", "--data", small_dir, "--output", tmp_path / "top")

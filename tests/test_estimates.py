@@ -45,7 +45,8 @@ def test_active_customers_are_within_five_percent(spark, medium_dir, trades):
     assert len(found) == len(set(zip(trades.sector, days))) + trades.sector.nunique() + days.nunique() + 1
     for row in found:
         assert (row.sector is None, row.event_date is None) == ("sector" not in row.level, "day" not in row.level)
-        group = trades[((trades.sector == row.sector) | (row.sector is None)) & ((days == row.event_date) | (row.event_date is None))]
+        in_sector = (trades.sector == row.sector) | (row.sector is None)
+        group = trades[in_sector & ((days == row.event_date) | (row.event_date is None))]
         assert row.n_events == len(group)
         assert row.approx_customers == pytest.approx(group.customer_id.nunique(), rel=0.05, abs=2)
 
@@ -142,7 +143,7 @@ def test_payment_predictions_beat_the_market_shares(spark, medium_dir, training,
     assert -np.log(chance).mean() <= 0.95 * -np.log(labelled.payment_method.map(shares)).mean()
 
 
-def test_payment_predictions_use_no_later_label_and_are_never_zero(spark):
+def test_payment_predictions_use_no_later_label_and_are_never_zero(spark, like_a_cluster):
     later = [clean_trade(customer_id=buyer, payment_method="Debito", event_time=at("2024-02-01")) for buyer in (1, 2)]
     found = payment.payment_method_prediction(frame(spark, [clean_trade(), *later], schemas.CLEAN), at("2024-02-01"))
     assert_same_rows(found.select("customer_id", *CHANCES), [(1, 0.625, 0.1875, 0.1875), (2, 0.5, 0.25, 0.25)])
@@ -167,7 +168,8 @@ def test_recommendations_reach_the_bottom_of_the_charts(spark, like_a_cluster):
     owned = {1: range(40), 2: range(38), 3: [0, 0, 1], 4: [30]}
     rows = [clean_trade(customer_id=buyer, product_id=asset) for buyer, assets in owned.items() for asset in assets]
     found = pandas_of(recommendations.recommend(frame(spark, rows, schemas.CLEAN))).sort_values("suggestion_rank")
-    assert found.groupby("customer_id").product_id.agg(list).to_dict() == {2: [38, 39], 3: [2, 3, 4, 5, 6], 4: [0, 1, 2, 3, 4]}
+    offers = found.groupby("customer_id").product_id.agg(list).to_dict()
+    assert offers == {2: [38, 39], 3: [2, 3, 4, 5, 6], 4: [0, 1, 2, 3, 4]}
 
 
 def test_planted_anomalies_score_highest_for_the_right_aspect(spark):
@@ -187,6 +189,6 @@ def test_planted_anomalies_score_highest_for_the_right_aspect(spark):
     assert_same_rows(scores.where("anomaly_score > 3").select("customer_id", "main_aspect"), list(enumerate(planted)))
 
 
-def test_every_awkward_trade_gets_a_finite_score(spark, awkward_dir):
+def test_every_awkward_trade_gets_a_finite_score(spark, awkward_dir, like_a_cluster):
     scores = models.trade_anomaly_scores(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 1000")
     assert_same_rows(scores.select(*schemas.BUSINESS_KEY), base.as_doubles(base.trade_keys(spark, awkward_dir)))

@@ -1,5 +1,6 @@
 """The scalar rules against plain Python, on hand-picked and on random values."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -63,6 +64,19 @@ def test_a_double_counts_as_its_shortest_decimal_form(spark, either_mode):
     assert_same_rows(found, [(value, plain.to_money(repr(value))) for value in doubles])
 
 
+def test_rounded_doubles_stand_one_to_one_for_their_decimals(spark, either_mode):
+    rng = random.Random(8)
+    anchors = [0.0, 0.3, 5e-10, 1e-9, 1.0000000005, 2.0**23, 1e15, 1e18, 1e308, INF, NAN]
+    anchors += [round(rng.uniform(-1, 1) * 10 ** rng.randint(0, 14), rng.randint(0, 11)) for _ in range(4000)]
+    doubles = [*anchors, *(math.nextafter(anchor, side) for anchor in anchors for side in (-INF, INF))]
+    amounts = [plain.to_money(repr(value)) for value in doubles]
+
+    found = evaluate(spark, casts.round_like_money("value"), enumerate(doubles), number=LONG, value=DOUBLE)
+    rounded = [value for *_, value in sorted(found)]
+    assert rounded == [None if amount is None else float(amount) for amount in amounts]
+    assert [plain.to_money(repr(value)) for value in rounded] == amounts
+
+
 def test_timestamps(spark, either_mode):
     dates = ["2024-02-29", "2025-02-29", "1500-03-01", "0000-01-01", "2025-13-01", "2025-3-1", "01/03/2025", "2025", ""]
     times = ["", " 00:00:00", "T23:59:59", " 24:00:00", " 10:00", "t10:00:00", " 10:00:60", "T1:00:00"]
@@ -87,7 +101,8 @@ def test_timestamps(spark, either_mode):
 def test_calendar_is_utc_on_both_sides_of_the_epoch(spark, expression, expected):
     starts = [datetime(year, 1, 1) + timedelta(hours=hours) for year in (1970, 2025) for hours in range(-96, 96, 6)]
     times = [start - timedelta(microseconds=early) for start in starts for early in (0, 1)]
-    assert_same_rows(evaluate(spark, expression, zip(times), time=TIMESTAMP), [(time, expected(time)) for time in times])
+    found = evaluate(spark, expression, zip(times), time=TIMESTAMP)
+    assert_same_rows(found, [(time, expected(time)) for time in times])
 
 
 def test_products_are_rounded_once(spark, either_mode):
@@ -99,11 +114,13 @@ def test_products_are_rounded_once(spark, either_mode):
 def test_means_are_rounded_once(spark, either_mode):
     cases = [("201.01", 2), ("1004999999999.999999999", 10**12), ("1005000000000", 10**12), ("1e27", 10**10), ("0", 5)]
     found = evaluate(spark, money.mean("total", "n"), [*cases, ("1", 0)], total=MONEY_TOTAL, n=LONG)
-    assert_same_rows(found, [(1, 0, None), *((Decimal(total), n, plain.cents(Fraction(total) / n)) for total, n in cases)])
+    exact = [(Decimal(total), n, plain.cents(Fraction(total) / n)) for total, n in cases]
+    assert_same_rows(found, [(1, 0, None), *exact])
 
 
 def test_percentages_are_rounded_once(spark, either_mode):
-    cases = [("1", "32"), ("-1", "32"), ("312499999999.999999999", "1e13"), ("1e-9", "3e-9"), ("1e25", "3e25"), ("0", "1")]
+    halves = [("1", "32"), ("-1", "32"), ("312499999999.999999999", "1e13")]
+    cases = [*halves, ("1e-9", "3e-9"), ("1e25", "3e25"), ("0", "1")]
     found = evaluate(spark, money.percent("part", "whole"), [*cases, ("0", "0")], part=MONEY_TOTAL, whole=MONEY_TOTAL)
-    exact = [(Decimal(part), Decimal(whole), plain.cents(100 * Fraction(part) / Fraction(whole))) for part, whole in cases]
+    exact = [(Decimal(a), Decimal(b), plain.cents(100 * Fraction(a) / Fraction(b))) for a, b in cases]
     assert_same_rows(found, [(0, 0, None), *exact])

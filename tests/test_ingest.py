@@ -10,6 +10,7 @@ import pytest
 from gavel import schemas
 from gavel.operators import ingest
 from gavel.queries import ingest as queries
+from gavel.queries import ingest_steps as steps
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import BROKEN_JSON, ODD_TOKENS, at, frame, record, requests, spelled
@@ -41,21 +42,35 @@ def all_messages(data_dir):
 
 
 def test_records(spark, data_dir):
-    expected = [(*place, JSON_TYPES.get(type(value), "null"), canonical(value)) for *place, value in all_records(data_dir)]
+    records = all_records(data_dir)
+    expected = [(*place, JSON_TYPES.get(type(value), "null"), canonical(value)) for *place, value in records]
     assert_same_rows(queries.payload_records(spark, data_dir), expected)
 
 
+def test_a_refused_body_leaves_one_row_without_a_record(spark, data_dir):
+    records = [(*place, canonical(value)) for *place, value in all_records(data_dir)]
+    ids = pq.read_table(f"{data_dir}/webhook_payloads.parquet")["payload_id"].to_pylist()
+    refused = [(payload_id, None, None) for payload_id in set(ids) - {row[0] for row in records}]
+    assert_same_rows(steps.explode_payload(spark, data_dir).drop("received_at"), records + refused)
+
+
 def test_rejects(spark, data_dir):
     judged = [(*place, plain.reject_reason(value), canonical(value)) for *place, value in all_records(data_dir)]
     assert_same_rows(queries.ingest_rejects(spark, data_dir), [row for row in judged if row[2]])
 
 
-@pytest.mark.parametrize("publish", [queries.publish_envelope, queries.webhook_ingest])
+@pytest.mark.parametrize("publish", [steps.publish_envelope, queries.webhook_ingest])
 def test_messages(spark, data_dir, publish):
     found = publish(spark, data_dir).where("ingested_at IS NOT NULL AND source = 'auction_feed'")
     assert_same_rows(found.drop("ingested_at", "source"), all_messages(data_dir))
 
 
+def test_payloads_and_fingerprints_on_their_own(spark, data_dir):
+    published = all_messages(data_dir)
+    assert_same_rows(steps.canonical_json(spark, data_dir), [row[:3] for row in published])
+    assert_same_rows(steps.record_fingerprint(spark, data_dir), [(*row[:2], row[3]) for row in published])
+
+
 def test_fingerprint_counts(spark, data_dir):
     published = all_messages(data_dir)
     first = {payload: payload_id for payload_id, _, payload, _ in sorted(published, reverse=True)}

@@ -13,7 +13,7 @@ from gavel.sources import dataset
 from gavel.sources.tables import Table
 from gavel.streaming import loader
 from tests import plain
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.datasets import BROKEN_JSON, ODD_TOKENS, OTHER_JSON, at, deliver, frame, message, spelled
 from tests.faults import failing_append
 
@@ -42,7 +42,8 @@ def assert_landed_as_text(payload, row):
 def test_typed_decoding(spark):
     decoded = decoding.decode_typed(messages(spark, PAYLOADS))
     outcomes = [(number, payload, plain.land(payload)) for number, payload in enumerate(PAYLOADS)]
-    assert_same_rows(decoding.dead_letters(decoded).drop("failed_at"), [row for row in outcomes if isinstance(row[2], str)])
+    unfit = [row for row in outcomes if isinstance(row[2], str)]
+    assert_same_rows(decoding.dead_letters(decoded).drop("failed_at"), unfit)
     assert_same_rows(decoding.landed_rows(decoded), [row for *_, row in outcomes if isinstance(row, tuple)])
 
 
@@ -116,13 +117,15 @@ def test_backfill_takes_each_file_once_however_old(store, tmp_path):
 def test_replay_lands_each_payload_once_even_if_interrupted(spark, store):
     repairable = spelled(cantidad='" 3.00 "', fecreg='"31/01/2024 23:00:00"')
     hopeless = [spelled(cantidad="2.5"), spelled(cantidad="2e0"), spelled(fecreg='"30/02/2024 10:00:00"')]
-    letters, landing = messages(spark, [repairable, repairable, spelled(cantidad="20000000.0"), *hopeless]), store.landing()
+    letters = messages(spark, [repairable, repairable, spelled(cantidad="20000000.0"), *hopeless])
+    landing = store.landing()
     with failing_append(landing.quarantine.path):
         recovery.replay_dead_letters(letters, landing)
     recovery.replay_dead_letters(letters, landing)
     report = recovery.replay_dead_letters(letters, landing)
 
-    assert_same_rows(report.select("failures", "recovered", "price"), [(2, True, 100.5), (1, True, 100.5)] + [(1, False, None)] * 3)
+    outcomes = [(2, True, 100.5), (1, True, 100.5)] + [(1, False, None)] * 3
+    assert_same_rows(report.select("failures", "recovered", "price"), outcomes)
     recovered = [(3, at("2024-01-31 23:00:00")), (20_000_000, at("10:00:00"))]
     assert_same_rows(landing.raw.read().select("quantity", "event_time"), recovered)
     assert_same_rows(landing.quarantine.read().select("payload"), list(zip(hopeless)))

@@ -2,7 +2,6 @@
 
 import json
 import random
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,7 +44,8 @@ def test_refresh_replaces_everything_and_clusters_each_day(spark, store, instrum
     for path in data_files(store.curated):
         stored = pq.ParquetFile(path).read()
         assert str(stored.schema.field("amount").type) == "decimal128(27, 9)"
-        assert stored == stored.sort_by([("product", "ascending"), ("payment_method", "ascending")], null_placement="at_start")
+        order = [("product", "ascending"), ("payment_method", "ascending")]
+        assert stored == stored.sort_by(order, null_placement="at_start")
 
     expected = rows_of(store.curated.read().selectExpr("count(*)", "sum(amount)"))
     for mart in (store.product_mart, store.payment_mart, store.minute_mart):
@@ -100,7 +100,8 @@ def test_views_equal_the_operators(spark, store, awkward_dir, name):
     assert_same_rows(spark.table("quality"), quality.quality_summary(raw.read(), curated))
     assert_same_rows(spark.table("duplicate_audit"), quality.duplicate_audit(raw.read()))
     assert_same_rows(spark.table("integrated_sources"), integration.integrated_sources(curated))
-    assert_same_rows(spark.table("flow_monitor").drop("minutes_idle"), quality.flow_monitor(curated).drop("minutes_idle"))
+    monitors = spark.table("flow_monitor"), quality.flow_monitor(curated)
+    assert_same_rows(*(monitor.drop("minutes_idle") for monitor in monitors))
 
 
 def test_views_follow_appends_and_rebuilds_without_being_defined_again(spark, store, instruments, tmp_path):
@@ -141,11 +142,12 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as
     incremental.rebuild_touched_days(store, instruments)
     untouched = data_files(store.curated, "event_date=2024-01-02")
 
-    land(trade(event_time=at("2024-01-01 23:59:59.999999"), product="Apple"), trade(event_time=at("2024-01-02"), gender="X"))
+    better_twin = trade(event_time=at("2024-01-01 23:59:59.999999"), product="Apple")
+    land(better_twin, trade(event_time=at("2024-01-02"), gender="X"))
     land(trade(event_time=at("2024-01-03"), payment_method="vale"), trade(event_time=at("2024-01-05")))
     with failing_rename(after=2):
         incremental.rebuild_touched_days(store, instruments)
-    assert incremental.rebuild_touched_days(store, instruments) == [date(2024, 1, day) for day in (1, 3, 5)]
+    assert incremental.rebuild_touched_days(store, instruments) == ["2024-01-01", "2024-01-03", "2024-01-05"]
     assert incremental.rebuild_touched_days(store, instruments) == []
     assert data_files(store.curated, "event_date=2024-01-02") == untouched
 
@@ -154,6 +156,20 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as
     assert_same_tables(store, rebuilt)
 
 
+def test_many_touched_days_and_broken_clocks(spark, store, instruments):
+    def land(*times):
+        rows = [{name: str(value) for name, value in trade(event_time=time).items()} for time in times]
+        raw.append(frame(spark, rows, raw.schema))
+
+    raw = store.open_landing(as_text=True).raw
+    land("2024-01-20")
+    incremental.rebuild_touched_days(store, instruments)
+    ordinary = [f"2024-01-{day:02d}" for day in range(1, 25) if day != 20]
+    land("9999-12-31T23:00:00-03:00", "0001-01-01T00:00:00+03:00", *ordinary)
+    assert incremental.rebuild_touched_days(store, instruments) == ["+10000-01-01", "0000-12-31", *ordinary]
+    assert rows_of(store.payment_mart.read().select("n_events")) == [(26,)]
+
+
 @pytest.fixture
 def incoming(spark, store):
     """Trades that improve, trail, repeat and add to the four that the store's clean table is given."""
@@ -197,7 +213,8 @@ def test_compaction_splits_a_busy_day_into_files_of_about_the_target_size(spark,
     rng, target = random.Random(3), 100_000
     deliver(tmp_path / "raw", [trade(customer_name=rng.randbytes(50).hex()) for _ in range(5000)])
     deliver(tmp_path / "raw", [trade(event_time=at("2024-01-02"))] * 10)
-    compacted = compaction.compact_raw_table(Table(spark, str(tmp_path / "raw"), schemas.RAW), str(tmp_path / "out"), target)
+    source = Table(spark, str(tmp_path / "raw"), schemas.RAW)
+    compacted = compaction.compact_raw_table(source, str(tmp_path / "out"), target)
     sizes = [path.stat().st_size for path in data_files(compacted, "event_date=2024-01-01")]
     assert len(sizes) > 1 and all(target / 2 < size < target * 1.2 for size in sizes)
     assert len(data_files(compacted, "event_date=2024-01-02")) == 1

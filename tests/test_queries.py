@@ -2,9 +2,13 @@
 
 import pytest
 
-from gavel.queries import refresh
+from gavel.queries import cleaning, quality, refresh
 from gavel.queries.catalog import QUERIES, sql_of
+from gavel.schemas import BUSINESS_KEY
+from gavel.sources import dataset
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.datasets import at
+from tests.sessions import cluster_conditions, run_selected
 
 WITH_SQL = [name for name, function in QUERIES.items() if sql_of(function)]
 ORDERED_BY = {
@@ -17,8 +21,24 @@ ORDERED_BY = {
 }
 
 
-def check(spark, name, data_dir):
-    result, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_of(QUERIES[name]), data_dir)
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, small_dir):
+    return run_selected(request, QUERIES, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with cluster_conditions(spark):
+        return run_selected(request, QUERIES, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, QUERIES, spark, empty_dir)
+
+
+def check(results, name, data_dir):
+    result, expected = results[name].result(), run_sql(sql_of(QUERIES[name]), data_dir)
     assert_same_rows(result, expected)
     if name in ORDERED_BY:
         assert rows_of(result.select([ORDERED_BY[name]])) == rows_of(expected.select([ORDERED_BY[name]]))
@@ -26,21 +46,21 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_ordinary_tables(ordinary_results, small_dir, name):
+    check(ordinary_results, name, small_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_dir, like_a_cluster, name):
-    assert check(spark, name, awkward_dir).num_rows > 0
+def test_awkward_tables(awkward_results, awkward_dir, name):
+    assert check(awkward_results, name, awkward_dir).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(empty_results, empty_dir, name):
     if name in WITH_SQL:
-        check(spark, name, empty_dir)
+        check(empty_results, name, empty_dir)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert empty_results[name].result().num_rows == (1 if name == "run_log_append" else 0)
 
 
 @pytest.mark.parametrize(
@@ -56,3 +76,16 @@ def test_curated_rows_have_one_load_time(spark, awkward_dir, name, statement):
     result = QUERIES[name](spark, awkward_dir).toArrow()
     assert_same_rows(result.drop_columns("loaded_at"), run_sql(statement, awkward_dir))
     assert len(result["loaded_at"].unique().drop_null()) == 1
+
+
+def test_lineage_of_every_trade(spark, awkward_dir):
+    keys = rows_of(run_sql(cleaning.CLEAN_TRADES_SQL, awkward_dir).select(BUSINESS_KEY))
+    found = QUERIES["lineage_columns"](spark, awkward_dir, as_of=at("12:00:00"))
+    assert_same_rows(found, [(*key, "REALTIME", at("12:00:00")) for key in keys])
+
+
+def test_a_dry_run_is_logged_after_all_earlier_runs(spark, awkward_dir):
+    log = refresh.run_log_append(spark, awkward_dir)
+    assert_same_rows(log.where("process != 'dry_run'"), dataset.read(spark, awkward_dir, "run_log"))
+    counts = rows_of(run_sql(quality.QUALITY_SUMMARY_SQL, awkward_dir).drop_columns("discard_pct"))
+    assert rows_of(log.where("process = 'dry_run'").select("source_rows", "target_rows", "dup_rows")) == counts

@@ -65,13 +65,15 @@ def test_live_rows_are_whole_valid_rows_with_every_key_once(spark, store, valid,
 @pytest.mark.parametrize("output", ["minute_flow_survivors", "minute_flow"])
 def test_minute_flow_equals_the_batch_mart(store, awkward_dir, run_roughly, output):
     run_roughly("raw_trades", minute_flow.start_minute_flow, output)
-    assert_same_rows(as_doubles(minute_flow.minute_flow(store)), run_sql(refresh_queries.MART_MINUTE_FLOW_SQL, awkward_dir))
+    batch_mart = run_sql(refresh_queries.MART_MINUTE_FLOW_SQL, awkward_dir)
+    assert_same_rows(as_doubles(minute_flow.minute_flow(store)), batch_mart)
 
 
 def test_a_better_twin_empties_the_group_of_the_row_that_it_displaces(spark, store, tmp_path):
     for product, price in [("Nvidia", 5.0), (None, 6.0), ("Apple", 7.0)]:
         deliver(tmp_path / "inbox", [trade(product=product, price=price)])
-        minute_flow.start_minute_flow(Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream(), store).awaitTermination()
+        raw = Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream()
+        minute_flow.start_minute_flow(raw, store).awaitTermination()
     assert rows_of(minute_flow.minute_flow(store)) == [(at("10:00:00"), "Apple", 1, 201, 7)]
 
 
@@ -88,7 +90,8 @@ def test_ticker(store, valid, run_roughly):
     quotes = {}
     for product_id, *quote in rows_of(valid.select("product_id", "event_time", "price")):
         quotes.setdefault(product_id, []).append(quote)
-    expected = [(key, *max(seen), min(price for _, price in seen), max(price for _, price in seen)) for key, seen in quotes.items()]
+    prices = {key: [price for _, price in seen] for key, seen in quotes.items()}
+    expected = [(key, *max(seen), min(prices[key]), max(prices[key])) for key, seen in quotes.items()]
     assert_same_rows(market.ticker(store).read(), expected)
 
 
@@ -169,11 +172,13 @@ def test_periodic_refresh_outlives_a_failed_rebuild_and_a_stop(spark, store, tmp
     assert logged(store) == [("ERROR", None, None), ("OK", 3, 2), ("OK", 4, 3)]
 
 
-def test_refresh_on_arrival_runs_only_when_something_has_landed(spark, store):
-    store.landing().raw.append(frame(spark, [trade(), trade()]))
-    for _ in range(2):
-        refresh.start_refresh_on_arrival(default_instruments(spark), store, every=None).awaitTermination()
-    assert logged(store) == [("OK", 2, 1)]
+@pytest.mark.parametrize("touched_days_only", [False, True])
+def test_refresh_on_arrival_runs_only_when_something_has_landed(spark, store, touched_days_only):
+    for rows in ([trade(), trade()], [], [trade(event_time=at("2000-01-01"))]):
+        if rows:
+            store.landing().raw.append(frame(spark, rows))
+        refresh.start_refresh_on_arrival(default_instruments(spark), store, None, touched_days_only).awaitTermination()
+    assert logged(store) == [("OK", 2, 1), ("OK", 3, 2)]
 
 
 def test_a_keyed_table_reads_back_no_further_than_its_last_snapshot(spark, tmp_path):

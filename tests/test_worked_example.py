@@ -48,8 +48,8 @@ def curated(spark, raw):
 
 
 def test_curated_rows(curated):
-    shown = curated.orderBy("customer_id").select("customer_name", "payment_method", "day_part", "sector", "amount_consistent")
-    assert rows_of(shown) == [
+    shown = "customer_name", "payment_method", "day_part", "sector", "amount_consistent"
+    assert rows_of(curated.orderBy("customer_id").select(*shown)) == [
         ("Ana Pérez", "Credito", "Madrugada", "Semiconductores", True),
         ("Luis", "Debito", "Manana", "Semiconductores", True),
         ("Eva-María", "Debito", "Manana", "Semiconductores", False),
@@ -128,7 +128,11 @@ def test_the_pulse_leaves_out_a_minute_that_starts_before_it(curated):
 
 @pytest.mark.parametrize(
     ("as_of", "minutes", "status"),
-    [("18:06:44", 5, "OK: flujo activo"), ("18:06:45", 6, "ALERTA: flujo detenido"), ("17:58:46", -1, "OK: flujo activo")],
+    [
+        ("18:06:44", 5, "OK: flujo activo"),
+        ("18:06:45", 6, "ALERTA: flujo detenido"),
+        ("17:58:46", -1, "OK: flujo activo"),
+    ],
 )
 def test_flow_monitor(curated, as_of, minutes, status):
     assert rows_of(quality.flow_monitor(curated, at(as_of))) == [(at("18:00:45"), minutes, status)]
@@ -144,7 +148,8 @@ def test_controls(raw, curated):
 def test_history_wins_and_is_optional(spark, curated):
     known = clean_trade(customer_id=2, customer_name="Zoe", event_time=at("06:00:00"), amount="110.5")
     history = frame(spark, [known, clean_trade(customer_id=99)], schemas.CLEAN)
-    assert_same_rows(integration.integrated_sources(curated, history).groupBy("origin").count(), [("BATCH", 2), ("REALTIME", 7)])
+    integrated = integration.integrated_sources(curated, history)
+    assert_same_rows(integrated.groupBy("origin").count(), [("BATCH", 2), ("REALTIME", 7)])
     assert_same_rows(integration.integrated_sources(curated).groupBy("origin").count(), [("REALTIME", 8)])
 
 
