@@ -28,6 +28,12 @@ def floor_to(time: str, length: int) -> str:
     return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {length}))"
 
 
+def starts_between(start: str, end: str, length: int) -> str:
+    """The starts of all periods of ``length`` microseconds from the one that holds ``start`` to that of ``end``."""
+    micros = f"sequence(unix_micros({floor_to(start, length)}), unix_micros({end}), {length}L)"
+    return f"transform({micros}, micros -> timestamp_micros(micros))"
+
+
 def shifted(time: str, micros: int | str) -> str:
     """``time`` moved by a number of microseconds."""
     return f"timestamp_micros(unix_micros({time}) + ({micros}))"
@@ -48,11 +54,6 @@ def utc_date(time: str) -> str:
     return f"date_from_unix_date(int(unix_micros({floor_to(time, DAY)}) div {DAY}))"
 
 
-def midnight(date: str) -> str:
-    """The first instant of ``date``."""
-    return f"timestamp_micros(unix_date({date}) * {DAY})"
-
-
 def hour_of_day(time: str) -> str:
     """The hour of ``time``, from 0 to 23."""
     return f"(pmod(unix_micros({time}), {DAY}) div {HOUR})"

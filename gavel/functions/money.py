@@ -24,6 +24,11 @@ def times(price: str, quantity: str) -> str:
     return as_total(f"coalesce({few_units}, {low_price})")
 
 
+def whole_sum(value: str) -> str:
+    """An aggregate: the sum of ``value``, which is null, rather than partial or fatal, once anything has overflowed."""
+    return f"if(count({value}) = count(*), try_sum({value}), NULL)"
+
+
 def mean(total: str, count: str) -> str:
     """``total / count`` for a total that is not negative, rounded half up to two places, once; null for no count.
 

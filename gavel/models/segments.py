@@ -32,6 +32,8 @@ def customer_segments(trades: DataFrame, k: int = 4, restarts: int = 3, seed: in
 
     scaled = [(F.expr(feature) - mean) / (spread or 1) for feature, (mean, spread) in zip(FEATURES, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(scaled)))
-    fits = [partial(KMeans(k=k, seed=seed + attempt, tol=0.01).fit, points) for attempt in range(restarts)]
-    best = min(side_by_side(trades.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    # The default solver fails when there are fewer different profiles than segments.
+    attempts = [KMeans(k=k, seed=seed + attempt, tol=0.01, solver="row") for attempt in range(restarts)]
+    models = side_by_side(trades.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, F.col("prediction").cast("long").alias("segment"))

@@ -126,37 +126,20 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
 def snapshot_delay(messages: DataFrame, refreshes: DataFrame) -> DataFrame:
     """Per hour of publishing, how long messages wait for the next of the successful ``refreshes``, by its ``run_at``.
 
-    This as-of join sorts no message. Each meets the few runs of its own hour; those that miss them all wait for the
-    same later run, which is looked up in a timeline of one row per hour.
+    This as-of join sorts only the log. A run serves the period since the run before it and is listed under each hour
+    of that period, so a message meets just the few runs of its own hour. The first run serves all earlier time.
     """
-    runs = refreshes.groupBy(F.expr(clock.floor_to("run_at", clock.HOUR)).alias("ingest_hour")).agg(
-        F.collect_set("run_at").alias("runs")
-    )
+    runs = refreshes.selectExpr("run_at", "lag(run_at) OVER (ORDER BY run_at) AS previous")
+    periods = runs.selectExpr("*", f"explode({clock.starts_between('previous', 'run_at', clock.HOUR)}) AS hour")
     published = messages.select("message_id", "ingested_at").distinct().selectExpr("ingested_at", _INGEST_HOUR)
-    served_at = "array_min(filter(runs, run_at -> run_at >= ingested_at))"
-    waits = published.join(runs, "ingest_hour", "left").selectExpr(
-        "ingest_hour",
-        f"double({clock.micros_between('ingested_at', served_at)}) AS wait",
-        f"double({clock.micros_between('ingest_hour', 'ingested_at')}) AS offset",
-    )
-    hours = waits.groupBy("ingest_hour").agg(
-        F.expr("count(*) AS n_messages"),
-        F.expr("zeroifnull(sum(wait)) AS wait_sum"),
-        F.expr("max(wait) AS longest"),
-        F.expr("count_if(wait IS NULL) AS n_missed"),
-        F.expr("zeroifnull(sum(offset) FILTER (WHERE wait IS NULL)) AS missed_sum"),
-        F.expr("min(offset) FILTER (WHERE wait IS NULL) AS first_missed"),
-    )
+    serves = F.expr("ingest_hour = hour AND previous < ingested_at AND ingested_at <= run_at")
+    served = published.join(periods, serves, "left").withColumn("first_run", refreshes.agg(F.min("run_at")).scalar())
 
-    later_hours = Window.orderBy(F.desc("ingest_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    next_run = F.min(F.array_min("runs")).over(later_hours)
-    timeline = hours.join(runs, "ingest_hour", "full").withColumn("next_run", next_run)
-    until_next = f"double({clock.micros_between('ingest_hour', 'next_run')})"
-    all_waits = f"wait_sum + zeroifnull(n_missed * {until_next} - missed_sum)"
-    return timeline.where("n_messages > 0").selectExpr(
-        "ingest_hour",
-        "n_messages",
-        "if(next_run IS NULL, n_missed, 0) AS pending",
-        f"try_divide({all_waits}, n_messages - pending) / {clock.SECOND} AS avg_wait_seconds",
-        f"greatest(longest, {until_next} - first_missed) / {clock.SECOND} AS max_wait_seconds",
+    wait = clock.micros_between("ingested_at", "if(ingested_at <= first_run, first_run, run_at)")
+    hours = served.selectExpr("ingest_hour", f"{wait} / {clock.SECOND} AS wait").groupBy("ingest_hour")
+    return hours.agg(
+        F.expr("count(*) AS n_messages"),
+        F.expr("count_if(wait IS NULL) AS pending"),
+        F.expr("avg(wait) AS avg_wait_seconds"),
+        F.expr("max(wait) AS max_wait_seconds"),
     )

@@ -27,8 +27,6 @@ DERIVED_COLUMNS = {
 }
 SECTOR_RULE = {"sector": f"coalesce(sector, {literal(UNCLASSIFIED)})"}
 
-_DAYS_BOUNDED_ALONE = 16
-
 
 def derived(name: str) -> Column:
     """One of :data:`DERIVED_COLUMNS`, under its name."""
@@ -54,21 +52,6 @@ def is_one_of_days(date: str, days: Sequence[str]) -> str:
     return f"{date} IN ({', '.join(f'DATE {literal(day)}' for day in days)})" if days else "false"
 
 
-def on_days(trades: DataFrame, days: Sequence[str]) -> DataFrame:
-    """The ``trades`` of one or more ``days``.
-
-    A scan skips row groups only for bounds on the time itself. Each of the first few days gets bounds of its own, so
-    that a stray day from an unset clock does not bring all the years since into the scan.
-    """
-    own_bounds, shared_bounds = days[:_DAYS_BOUNDED_ALONE], days[_DAYS_BOUNDED_ALONE:]
-    periods = []
-    for group in filter(None, [*([day] for day in own_bounds), shared_bounds]):
-        dates = f"array({', '.join(f'DATE {literal(day)}' for day in group)})"
-        first, last = clock.midnight(f"array_min({dates})"), clock.midnight(f"array_max({dates})")
-        periods.append(f"event_time BETWEEN {first} AND {clock.shifted(last, clock.DAY - 1)}")
-    return trades.where(" OR ".join(periods)).where(is_one_of_days(DERIVED_COLUMNS["event_date"], days))
-
-
 def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add the sector of ``product``, whatever its case. A product listed twice takes its smallest sector.
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions import clock, money
+from gavel.functions import money
 from gavel.operators.enrichment import derived
 
 
@@ -91,7 +91,7 @@ def grand_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def daily_sums(trades: DataFrame) -> DataFrame:
     """:func:`price_sums` per day, product and payment method: all that two of the marts need to know of a day."""
-    return price_sums(trades, F.expr(clock.floor_to("event_time", clock.DAY)).alias("day"), "product", "payment_method")
+    return price_sums(trades, derived("event_date"), "product", "payment_method")
 
 
 def product_mart_of_days(sums: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def product_mart_of_days(sums: DataFrame) -> DataFrame:
     parts = sums.withColumn("offset", F.expr(f"{money.ratio('price_sum', 'n_events')} - {overall}"))
     products = parts.groupBy("product", "sector").agg(
         *summed_totals(),
-        F.expr("if(count(units) = count(*), try_sum(units), NULL) AS units"),
+        F.expr(money.whole_sum("units")).alias("units"),
         F.expr(f"{money.as_total('sum(price_sum)')} AS price_sum"),
         F.expr("min(min_price) AS min_price"),
         F.expr("max(max_price) AS max_price"),

@@ -21,16 +21,16 @@ TRADE_ORDER = ("event_time", "customer_id", "amount")
 
 def price_candles(trades: DataFrame) -> DataFrame:
     """Open, high, low and close price, volume and volume-weighted price for each asset and hour with trades."""
-    placed_price = F.struct(*TRADE_ORDER, "price")
-    turnover = f"sum({money.times('price', 'quantity')})"
+    placed_price = f"struct({', '.join(TRADE_ORDER)}, price)"
+    weighted = "sum(double(price) * quantity) / sum(double(quantity))"
     return trades.groupBy("product_id", derived("hour_start")).agg(
-        F.min(placed_price)["price"].alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max(placed_price)["price"].alias("close_price"),
-        F.count("*").alias("n_events"),
-        F.try_sum("quantity").alias("units"),
-        F.expr(money.ratio(turnover, "try_sum(quantity)")).alias("weighted_price"),
+        F.expr(f"min({placed_price}).price AS open_price"),
+        F.expr("max(price) AS high_price"),
+        F.expr("min(price) AS low_price"),
+        F.expr(f"max({placed_price}).price AS close_price"),
+        F.expr("count(*) AS n_events"),
+        F.expr("try_sum(quantity) AS units"),
+        F.expr(f"least(greatest({weighted}, min(price)), max(price)) AS weighted_price"),
     )
 
 

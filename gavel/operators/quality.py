@@ -119,7 +119,7 @@ def amount_mismatches(trades: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_events"),
             F.expr("count_if(NOT amount_consistent) AS n_inconsistent"),
             F.expr("sum(greatest(difference, 0)) AS overpaid"),
-            F.expr("sum(greatest(-difference, 0)) AS underpaid"),
+            F.expr(money.whole_sum("if(difference > 0, 0, -difference)")).alias("underpaid"),
         )
     )
 

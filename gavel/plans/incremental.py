@@ -1,6 +1,8 @@
 """Bringing stored tables up to date without a full rebuild.
 
-The event time is part of the business key, so all copies of a trade fall on one day, and days are independent.
+The event time is part of the business key, so all copies of a trade fall on one day, and days are independent. And
+the survivor of all copies is the survivor among the new copies and the former survivor; so a day's stored rows stand
+for all its earlier raw rows, and the work grows with the days touched, not with the raw table.
 """
 
 import uuid
@@ -14,7 +16,6 @@ from gavel.session import materialize, side_by_side
 from gavel.sources import files
 from gavel.sources.scans import spread
 from gavel.sources.store import Store
-from gavel.sources.tables import DailyTable
 
 
 def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[str]:
@@ -26,32 +27,51 @@ def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[str]:
     """
     landing = store.landing()
     progress = landing.checkpoint("curated")
-    done = set(files.names_in(store.spark, progress))
-    arrived = [load for load in landing.raw.loads() if load not in done]
+    done, loads = set(files.names_in(store.spark, progress)), landing.raw.loads()
+    arrived = [load for load in loads if load not in done]
     if not arrived:
         return []
 
-    trades = cleaning.clean_trades(spread(landing.raw.read()))
-    if not (done and all(table.exists() for table in (store.curated, store.minute_mart, store.daily_sums))):
-        _rebuild(store, trades, instruments, days=None)
-        days = store.curated.days()
-    elif days := enrichment.days_of(cleaning.valid_keys(landing.raw.read_loads(*arrived))):
-        _rebuild(store, enrichment.on_days(trades, days), instruments, days)
+    if done and all(table.exists() for table in (store.curated, store.minute_mart, store.daily_sums)):
+        days = _rebuild_days_of(spread(landing.raw.read_loads(*arrived)), instruments, store)
+    else:
+        days = _rebuild_all_days(spread(landing.raw.read_loads(*loads)), instruments, store)
+    _roll_up_marts(instruments, store)
     for load in arrived:
         files.make_folder(store.spark, f"{progress}/{load}")
     return days
 
 
-def _rebuild(store: Store, trades: DataFrame, instruments: DataFrame, days: list[str] | None) -> None:
-    """Replace ``days``, or else everything, in the curated table and the marts."""
-    write = DailyTable.replace_days if days else DailyTable.replace
-    write(store.curated, enrichment.curate(trades, instruments))
-    rebuilt = store.curated.read_days(days) if days else store.curated.read()
+def _rebuild_all_days(raw: DataFrame, instruments: DataFrame, store: Store) -> list[str]:
+    store.curated.replace(enrichment.curated_operations(raw, instruments))
+    curated = store.curated.read()
+    side_by_side(
+        store.spark,
+        lambda: store.minute_mart.replace(marts.minute_mart(curated)),
+        lambda: store.daily_sums.replace(marts.daily_sums(curated)),
+    )
+    return store.curated.days()
+
+
+def _rebuild_days_of(arrivals: DataFrame, instruments: DataFrame, store: Store) -> list[str]:
+    days = enrichment.days_of(cleaning.valid_keys(arrivals))
+    if not days:
+        return days
+    store.curated.finish_replacing_days()
+    copies = store.curated.read_days(days).selectExpr(*TRADE_COLUMNS).union(cleaning.valid_trades(arrivals))
+    store.curated.replace_days(enrichment.curate(cleaning.dedup_business_key(copies), instruments))
+
+    rebuilt = store.curated.read_days(days)
+    other_days = store.daily_sums.read().where(f"NOT {enrichment.is_one_of_days('event_date', days)}")
     side_by_side(
         store.spark,
-        lambda: write(store.minute_mart, marts.minute_mart(rebuilt)),
-        lambda: write(store.daily_sums, marts.daily_sums(rebuilt)),
+        lambda: store.minute_mart.replace_days(marts.minute_mart(rebuilt)),
+        lambda: store.daily_sums.replace(marts.daily_sums(rebuilt).unionByName(other_days).hint("rebalance")),
     )
+    return days
+
+
+def _roll_up_marts(instruments: DataFrame, store: Store) -> None:
     sums = store.daily_sums.read()
     side_by_side(
         store.spark,

@@ -115,7 +115,7 @@ PRODUCT_MART = schema(
 PAYMENT_MART = schema(payment_method=STRING, n_events=LONG, total_amount=MONEY_TOTAL, avg_ticket=CENTS)
 MINUTE_MART = schema(minute=TIMESTAMP, product=STRING, n_events=LONG, total_amount=MONEY_TOTAL, avg_price=CENTS)
 DAILY_SUMS = schema(
-    day=TIMESTAMP,
+    event_date=DATE,
     product=STRING,
     payment_method=STRING,
     n_events=LONG,

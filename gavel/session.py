@@ -25,10 +25,19 @@ LAUNCH_SETTINGS = {
 def build_session(app_name: str = "gavel") -> SparkSession:
     """The active session or a new one, with the recommended settings wherever the cluster has none."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    set_defaults(spark, RECOMMENDED_SETTINGS)
+    set_defaults(spark, RECOMMENDED_SETTINGS | one_machine_settings(spark))
     return spark
 
 
+def one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core in local mode, where a stream would else open 200 state stores per batch."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
     """Apply those of ``settings`` that nobody has set."""
     for key, value in settings.items():
@@ -41,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gavel-"))
     return context.getCheckpointDir()

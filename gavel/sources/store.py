@@ -70,7 +70,7 @@ class Store:
         self.product_mart = Table(spark, self.path("mart_product"), schemas.PRODUCT_MART)
         self.payment_mart = Table(spark, self.path("mart_payment_method"), schemas.PAYMENT_MART)
         self.minute_mart = DailyTable(spark, self.path("mart_minute_flow"), schemas.MINUTE_MART, dated_by="minute")
-        self.daily_sums = DailyTable(spark, self.path("daily_sums"), schemas.DAILY_SUMS, dated_by="day")
+        self.daily_sums = Table(spark, self.path("daily_sums"), schemas.DAILY_SUMS)
         self.run_log = AppendOnlyTable(spark, self.path("run_log"), schemas.RUN_LOG)
 
     @classmethod

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gavel.session import set_defaults
+from gavel.session import one_machine_settings, set_defaults
 from gavel.sources import files
 from gavel.sources.tables import AppendOnlyTable
 
@@ -38,7 +38,7 @@ def start(
     running = running_query(spark, checkpoint)
     if running:
         return running
-    set_defaults(spark, STATE_SETTINGS)
+    set_defaults(spark, STATE_SETTINGS | one_machine_settings(spark))
     writer = stream.writeStream.queryName(files.qualified(spark, checkpoint)).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).foreachBatch(handle).start()

@@ -65,6 +65,11 @@ def awkward_dir(tmp_path_factory):
     return datasets.write_dataset(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return datasets.write_dataset(tmp_path_factory.mktemp("extreme"), datasets.extreme_tables(seed=9))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_dataset(tmp_path_factory.mktemp("empty"), {})

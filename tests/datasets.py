@@ -190,3 +190,40 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             if time < datetime(2025, 3, 25, 1)
         ],
     }
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """Valid trades whose ids, money, quantities, times and names lie at the very ends of their types."""
+    rng = random.Random(seed)
+    ids = [-(2**63), 0, 2**63 - 1]
+    times = [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 30, 23, 59, 59, 999999)]
+    times += [datetime(2025, 3, day) for day in range(16, 25)]
+
+    def clean_row() -> dict:
+        return clean_trade(
+            customer_id=rng.choice(ids),
+            product_id=rng.choice(ids),
+            customer_name=rng.choice(["ßa İΣ", "\x00", "-" * 20_000]),
+            product=rng.choice(["ǆ", "%s `'\\", "x" * 20_000]),
+            price=rng.choice([1e-9, 9.99e17]),
+            quantity=rng.choice([1, 10**10 - 1, 2**63 - 1]),
+            amount=rng.choice([1e-9, 9.99e17 - 1e15 * rng.randrange(99)]),
+            event_time=rng.choice(times),
+        )
+
+    clean = [clean_row() for _ in range(900)]
+    raw = [row | {name: str(row[name]) for name in ("customer_id", "product_id")} for row in clean]
+    sent = [json.dumps(dict(zip(schemas.WIRE_KEYS.values(), row.values())), default=str) for row in raw[:100]]
+    return {
+        "raw_trades": raw[50:],
+        "raw_trades_text": [{name: str(value) for name, value in row.items()} for row in raw[:100]],
+        "batch_trades": clean[:100],
+        "webhook_payloads": requests(*sent),
+        "queue_messages": [message(number, payload, rng.choice(times)) for number, payload in enumerate(sent)],
+        "dead_letters": [dict(payload=payload, failed_at=rng.choice(times)) for payload in sent],
+        "instruments": [dict(product="x" * 19_999, sector="")],
+        "run_log": [
+            dict(job_id=str(year), process="etl_limpia", status="OK", run_at=datetime(year, 1, 1))
+            for year in (1970, 2030)
+        ],
+    }

@@ -110,6 +110,12 @@ def test_identical_customers_share_a_segment(spark):
     assert rows_of(segments.customer_segments(alike).select("segment")) == [(0,)] * 3
 
 
+def test_fewer_profiles_than_segments(spark):
+    rows = [clean_trade(customer_id=buyer, quantity=1 + buyer % 3) for buyer in range(9)]
+    found = segments.customer_segments(frame(spark, rows, schemas.CLEAN))
+    assert_same_rows(found.select("avg_quantity", "segment").distinct().select("segment"), [(0,), (1,), (2,)])
+
+
 def test_the_forecast_beats_the_flat_baseline(spark, medium_dir, training, held_out):
     found = pandas_of(models.hourly_flow_forecast(spark, medium_dir)).set_index(["sector", "hour_start"])
     assert found.index.is_unique and len(found) == 168 * training.sector.nunique()

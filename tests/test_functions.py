@@ -94,7 +94,7 @@ def test_timestamps(spark, either_mode):
         (clock.weekday_name("time"), lambda time: f"{time:%A}"),
         (clock.day_part("time"), lambda time: ["Madrugada", "Manana", "Tarde", "Noche"][time.hour // 6]),
         (clock.floor_to("time", clock.MINUTE), lambda time: time.replace(second=0, microsecond=0)),
-        (clock.midnight(clock.utc_date("time")), lambda time: datetime(time.year, time.month, time.day)),
+        (clock.floor_to("time", clock.DAY), lambda time: datetime(time.year, time.month, time.day)),
     ],
     ids=["date", "hour", "weekday", "day_part", "minute", "midnight"],
 )

@@ -3,7 +3,7 @@
 import pytest
 
 from gavel.queries import cleaning, quality, refresh
-from gavel.queries.catalog import QUERIES, sql_of
+from gavel.queries.catalog import JOBS, QUERIES, sql_of
 from gavel.schemas import BUSINESS_KEY
 from gavel.sources import dataset
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -37,6 +37,11 @@ def empty_results(request, spark, empty_dir):
     return run_selected(request, QUERIES, spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def extreme_results(request, spark, extreme_dir):
+    return run_selected(request, QUERIES, spark, extreme_dir)
+
+
 def check(results, name, data_dir):
     result, expected = results[name].result(), run_sql(sql_of(QUERIES[name]), data_dir)
     assert_same_rows(result, expected)
@@ -63,6 +68,11 @@ def test_empty_tables(empty_results, empty_dir, name):
         assert empty_results[name].result().num_rows == (1 if name == "run_log_append" else 0)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_extreme_values_stop_no_job(extreme_results, name):
+    extreme_results[name].result()
+
+
 @pytest.mark.parametrize(
     ("name", "statement"),
     [

@@ -2,16 +2,20 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from gavel.operators import cleaning, enrichment, skew
+from gavel.operators import cleaning, skew
+from gavel.plans import incremental
 from gavel.queries import base
 from gavel.queries.catalog import QUERIES
 from gavel.session import materialize, scratch_path, shared_folder
 from gavel.sources import dataset, files
+from gavel.sources.instruments import default_instruments
 from gavel.sources.scans import spread
 from tests.compare import rows_of
+from tests.datasets import at, frame, trade
 from tests.explain import plan_of, steps_of
 
 
@@ -40,9 +44,27 @@ def test_reports_on_keys_read_no_label(raw):
     assert columns == {"customer_id", "product_id", "event_time", "amount", "price", "quantity", "gender"}
 
 
-def test_the_touched_days_reach_the_scan_one_by_one(raw):
-    pushed = detail(enrichment.on_days(cleaning.clean_trades(raw), ["2000-01-01", "2025-03-18"]), "PushedFilters")
-    assert pushed.count("GreaterThanOrEqual(event_time") == pushed.count("LessThanOrEqual(event_time") == 2
+def test_the_pulse_scans_only_its_own_hour(spark, awkward_dir):
+    pulse = QUERIES["revenue_pulse"](spark, awkward_dir, as_of=at("2025-03-18 12:00:00"))
+    assert "GreaterThanOrEqual(event_time" in detail(pulse, "PushedFilters")
+
+
+def test_a_filter_on_the_time_passes_through_the_cleaning(raw):
+    recent = cleaning.clean_trades(raw).where("event_time >= TIMESTAMP '2025-03-18'")
+    assert "GreaterThanOrEqual(event_time" in detail(recent, "PushedFilters")
+
+
+def test_catching_up_reads_neither_old_loads_nor_untouched_days(spark, store):
+    raw, instruments = store.landing().raw, default_instruments(spark)
+    raw.append(frame(spark, [trade(), trade(event_time=at("2024-01-02"))]))
+    incremental.rebuild_touched_days(store, instruments)
+    for folder in (raw.path, f"{store.curated.path}/event_date=2024-01-02"):
+        for path in Path(folder).rglob("*.parquet"):
+            path.write_text("made-up bytes that no job could read")
+
+    raw.append(frame(spark, [trade(), trade(customer_id="2")]))
+    assert incremental.rebuild_touched_days(store, instruments) == ["2024-01-01"]
+    assert rows_of(store.product_mart.read().select("n_events")) == [(3,)]
 
 
 @pytest.mark.parametrize(
@@ -93,3 +115,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert len(files.names_in(spark, folder)) == len(before) + 1
     assert spark.conf.get("spark.checkpoint.dir", "") in folder and scratch_path(spark, "table").startswith(folder)
+
+
+@pytest.mark.parametrize("name", ["robust_price_bands", "customer_identity_clusters", "price_jumps", "webhook_ingest"])
+def test_no_result_rests_on_the_memory_of_an_executor(spark, awkward_dir, name):
+    rows = QUERIES[name](spark, awkward_dir)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert not rows.isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from gavel import schemas
 from gavel.operators import cleaning, dashboards, enrichment, integration, marts, quality, reports
+from gavel.operators.customers import holdings_value
 from gavel.operators.dashboards import MarketFilters, OperationsFilters
 from gavel.session import materialize
 from gavel.sources.instruments import default_instruments
@@ -110,6 +111,13 @@ def test_absurd_quantities_do_not_stop_the_marts(spark):
     assert rows_of(marts.product_mart(curated).select("n_events", "units", "total_amount")) == [(2, None, 202)]
 
 
+def test_a_sum_that_overflows_is_null_and_not_partial(spark):
+    rows = [clean_trade(), clean_trade(product_id=2, quantity=2**62, price=1e17)]
+    trades = frame(spark, rows, schemas.CLEAN)
+    assert rows_of(quality.amount_mismatches(trades).select("n_inconsistent", "underpaid")) == [(1, None)]
+    assert rows_of(holdings_value(trades).select("cost", "market_value")) == [(402, None)]
+
+
 def test_payment_share(curated):
     assert rows_of(reports.payment_share(marts.payment_mart(curated))) == [
         ("Efectivo", 2, 380, D("37.59"), 190),
