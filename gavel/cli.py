@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
-from gavel.operators import cleaning, quality, reports
+from gavel.functions.clock import DAY_PARTS
+from gavel.operators import cleaning, dashboards, enrichment, quality, reports
 from gavel.operators import landing as decoding
 from gavel.operators.ingest import DEFAULT_SOURCE
 from gavel.plans import compaction, incremental, recovery, views
@@ -26,26 +27,31 @@ from gavel.streaming.refresh import REFRESH_PERIOD, start_refresh_on_arrival
 
 SHOWN_ROWS = 100
 
-OPTION_HELP = {
-    "store": "root folder of the store",
-    "payloads": "Parquet table of request bodies",
-    "messages": "Parquet table of queue messages (default: the store's own messages)",
-    "instruments": "Parquet table of products and sectors (default: the store's, or else the built-in one)",
-    "raw": "Parquet table of raw trades (default: the store's own raw table)",
-    "raw_as_text": "the table given by --raw has string columns only",
-    "typed": "open a typed landing and not an all-string one",
-    "source": "label of the feed",
-    "every": "keep running with this period, such as '1 minute'",
-    "touched_days_only": "rebuild only the days that new arrivals touch",
-    "table": f"one of {', '.join(LIVE_TABLES)}",
-    "statement": "SQL over quality, flow_monitor, duplicate_audit, integrated_sources and live_operations",
-    "archive": "folder of JSON-lines files",
-    "target": "where to put the new table",
-    "name": "name of the query",
-    "data": "dataset folder, which holds <table>.parquet",
-    "output": "write the result to this new Parquet table instead of showing it",
+# How each parameter of a command is read. It is required unless the command gives it a default.
+OPTIONS = {
+    "store": dict(help="root folder of the store"),
+    "payloads": dict(help="Parquet table of request bodies"),
+    "messages": dict(help="Parquet table of queue messages (default: the store's own messages)"),
+    "instruments": dict(help="Parquet table of products and sectors (default: the store's, or else the built-in one)"),
+    "raw": dict(help="Parquet table of raw trades (default: the store's own raw table)"),
+    "raw_as_text": dict(help="the table given by --raw has string columns only", action="store_true"),
+    "typed": dict(help="open a typed landing and not an all-string one", action="store_true"),
+    "source": dict(help="label of the feed"),
+    "every": dict(help="keep running with this period, such as '1 minute'"),
+    "touched_days_only": dict(help="rebuild only the days that new arrivals touch", action="store_true"),
+    "table": dict(help="one of %(choices)s", choices=LIVE_TABLES, metavar="TABLE"),
+    "statement": dict(help="SQL over quality, flow_monitor, duplicate_audit, integrated_sources and live_operations"),
+    "product": dict(help="show only these products", nargs="+"),
+    "sector": dict(help="show only these sectors", nargs="+"),
+    "payment_method": dict(help="show only these payment methods", nargs="+"),
+    "day_part": dict(help="show only these parts of the day", nargs="+", choices=DAY_PARTS),
+    "hour": dict(help="show only these hours of the UTC day", nargs="+", type=int),
+    "archive": dict(help="folder of JSON-lines files"),
+    "target": dict(help="where to put the new table"),
+    "name": dict(help="name of the query", choices=QUERIES, metavar="NAME"),
+    "data": dict(help="dataset folder, which holds <table>.parquet"),
+    "output": dict(help="write the result to this new Parquet table instead of showing it"),
 }
-OPTION_CHOICES = {"name": QUERIES, "table": LIVE_TABLES}
 
 
 def feed(store: Store, payloads: str, instruments: str | None = None, source: str = DEFAULT_SOURCE) -> None:
@@ -114,6 +120,27 @@ def report(store: Store) -> None:
     _show(quality.flow_monitor(store.curated.read()), "Flow")
 
 
+def market(store: Store, product: list[str] | None = None, sector: list[str] | None = None) -> None:
+    """Show the market dashboard, including the rows that landed after the last rebuild."""
+    rows, filters = _live_rows(store), dashboards.MarketFilters(product, sector)
+    _show(dashboards.revenue_scorecard(rows, filters).orderBy("total_amount", ascending=False), "Revenue")
+    _show(dashboards.revenue_ranking(rows, filters).orderBy("overall_rank"), "Ranking")
+    _show(dashboards.price_volatility(rows, filters).orderBy("price_range", ascending=False), "Price volatility")
+
+
+def operations(
+    store: Store,
+    payment_method: list[str] | None = None,
+    day_part: list[str] | None = None,
+    hour: list[int] | None = None,
+) -> None:
+    """Show the operations dashboard, including the rows that landed after the last rebuild."""
+    rows, filters = _live_rows(store), dashboards.OperationsFilters(payment_method, day_part, hour)
+    _show(dashboards.minute_series(rows, filters).orderBy("minute", ascending=False), "The latest minutes")
+    _show(dashboards.payment_mix(rows, filters).where("level = 'all'"), "Payment methods")
+    _show(dashboards.gender_mix(rows, filters).where("level = 'all'"), "Gender")
+
+
 def diagnose(store: Store) -> None:
     """Show how many rows landed and bounced, whether a reset is due, and the newest raw rows."""
     landing = store.landing()
@@ -160,7 +187,7 @@ def queries() -> None:
 
 COMMANDS = (
     *(feed, ingest, land, transform, keep_fresh, catch_up, merge, live),
-    *(report, sql, query, queries),
+    *(report, market, operations, sql, query, queries),
     *(diagnose, reset, replay, backfill, compact),
 )
 
@@ -187,22 +214,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":
-                subparser.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name], **_option(parameter))
+                need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                subparser.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name], **need)
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict:
-    if parameter.name in OPTION_CHOICES:
-        return {"required": True, "choices": OPTION_CHOICES[parameter.name], "metavar": parameter.name.upper()}
-    if parameter.default is parameter.empty:
-        return {"required": True}
-    return {"action": "store_true"} if parameter.default is False else {"default": parameter.default}
-
-
 def _dimension(store: Store, path: str | None) -> DataFrame:
     return Table(store.spark, path, schemas.INSTRUMENTS).read() if path else instruments_of(store)
 
 
+def _live_rows(store: Store) -> DataFrame:
+    return enrichment.live_operations(store.landing().raw.read_or_empty(), instruments_of(store))
+
+
 def _raw_table(store: Store, path: str | None, as_text: bool) -> Table:
     return Table(store.spark, path, schemas.RAW_TEXT if as_text else schemas.RAW) if path else store.landing().raw
 

@@ -1,9 +1,12 @@
-"""Helpers for reading Parquet."""
+"""Helpers for reading files, at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 _BYTES_WORTH_A_TASK = 112 * 1024
 # A scan cannot be split within a row group. For JSON, which is far dearer to parse, the worst case is assumed.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -17,6 +20,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(columns).limit(0)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file under a folder once, and works a backlog off in batches that a shuffle can hold.
+
+    By itself, Spark would take any backlog in one batch, and skip files a week older than the newest it has seen.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reader.option("maxBytesPerTrigger", partitions * BATCH_BYTES_PER_PARTITION)
+
+
 def stored_bytes(scan: DataFrame) -> int:
     """The size of the files behind ``scan``, from the listing that Spark has already made."""
     return int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())

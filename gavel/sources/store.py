@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.session import scratch_path
@@ -24,6 +24,20 @@ class Landing:
     generation: int = 1
     as_text: bool = False
 
+    @classmethod
+    def newest(cls, spark: SparkSession, folder: str) -> "Landing":
+        """The newest generation in ``folder``, or a first, typed one."""
+        found = list(filter(None, map(_LANDING_NAME.fullmatch, files.names_in(spark, folder))))
+        if not found:
+            return cls(spark, folder)
+        generation, kind = found[-1].groups()
+        return cls(spark, folder, int(generation), kind == "text")
+
+    def check_current(self) -> None:
+        """Fail if a reset has superseded this generation, since nobody would read what lands in it."""
+        if Landing.newest(self.spark, self.folder).generation > self.generation:
+            raise RuntimeError(f"{self.path} was superseded by a reset.")
+
     @property
     def path(self) -> str:
         """The generation's folder, whose name tells its schema."""
@@ -87,13 +101,12 @@ class Store:
         return self.path(f"checkpoints/{job}")
 
     def landing(self) -> Landing:
-        """The current generation of the landing zone: the newest, or a first, typed one."""
-        folder = self.path("landing")
-        found = list(filter(None, map(_LANDING_NAME.fullmatch, files.names_in(self.spark, folder))))
-        if not found:
-            return Landing(self.spark, folder)
-        generation, kind = found[-1].groups()
-        return Landing(self.spark, folder, int(generation), kind == "text")
+        """The current generation of the landing zone."""
+        return Landing.newest(self.spark, self.path("landing"))
+
+    def arrivals(self) -> DataFrame:
+        """A stream with a batch whenever raw rows have landed, in this generation or a later one."""
+        return Table(self.spark, self.path("landing/*/raw"), schemas.schema(product=schemas.STRING)).stream()
 
     def open_landing(self, as_text: bool) -> Landing:
         """Drop the raw and dead-letter tables from the store, in one step, by opening an empty generation.

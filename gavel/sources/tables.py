@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from gavel.functions import clock
 from gavel.sources import files
-from gavel.sources.scans import no_rows
+from gavel.sources.scans import file_stream, no_rows
 
 _LOAD_FOLDER = "load="
 _DAY_FOLDER = "event_date="
@@ -44,9 +44,7 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which takes each present and future file once."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(self.schema)
         return reader.parquet(files.as_stream_source(self.spark, self.path))
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,4 +1,7 @@
-"""Turning at-least-once streams into streams that carry each message or trade once."""
+"""Turning at-least-once streams into streams that carry each message or trade once.
+
+State holds exact money, so that a job can go on from a typed landing to an all-string one.
+"""
 
 from collections.abc import Sequence
 
@@ -33,14 +36,13 @@ def new_trades(raw: DataFrame, watermark: str | None = None) -> DataFrame:
     Without a ``watermark`` no row is too late, and every key is remembered for good. With one, such as "3 days",
     older keys are forgotten and older rows dropped.
     """
-    valid = cleaning.valid_rows(raw)
-    timely = valid.withWatermark("event_time", watermark) if watermark else valid
-    return cleaning.with_exact_money(first_seen(timely, cleaning.TIME_FIRST_KEY))
+    valid = cleaning.valid_trades(raw)
+    return first_seen(valid.withWatermark("event_time", watermark) if watermark else valid, cleaning.TIME_FIRST_KEY)
 
 
 def new_trade_keys(raw: DataFrame) -> DataFrame:
     """Each valid business key of the stream ``raw`` once, however late or often it arrives."""
-    return cleaning.with_exact_money(first_seen(cleaning.valid_keys(raw), BUSINESS_KEY))
+    return first_seen(cleaning.with_exact_money(cleaning.valid_keys(raw)), BUSINESS_KEY)
 
 
 def unique_messages_table(store: Store) -> AppendOnlyTable:

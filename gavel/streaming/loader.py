@@ -11,25 +11,24 @@ from gavel.operators import delivery
 from gavel.operators import landing as decoding
 from gavel.session import cached, side_by_side
 from gavel.sources import files
+from gavel.sources.scans import file_stream
 from gavel.sources.store import Landing, Store
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
 from gavel.streaming.dedup import first_seen
 
-# File streams skip files a week older than the newest they have seen, and archives are often older than that.
-_ARCHIVE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
 
 def start_loader(
     messages: DataFrame, landing: Landing, every: str | None = None, job: str = "loader"
 ) -> StreamingQuery:
     """Append every delivery to the raw table if its ``payload`` fits the landing's schema, else to the dead letters.
 
-    Redeliveries are kept. While ``job`` is running, no second loader is started.
+    Redeliveries are kept. While ``job`` is running, no second loader is started. A reset by any process ends it.
     """
     decode = decoding.decode_all_string if landing.as_text else decoding.decode_typed
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        landing.check_current()
         load = runner.batch_load(batch_id, job)
         with cached(batch.withColumn("payload", F.expr("if(failed_fields IS NULL, NULL, payload)"))) as decoded:
             side_by_side(
@@ -53,7 +52,7 @@ def stop_loader(landing: Landing, job: str = "loader") -> None:
 def backfill_from_json_files(folder: str, landing: Landing) -> None:
     """Land the JSON-lines files in ``folder`` that no earlier backfill took; a broken line is a dead letter."""
     folder = files.qualified(landing.spark, folder)
-    lines = landing.spark.readStream.options(**_ARCHIVE_OPTIONS).text(folder).toDF("payload")
+    lines = file_stream(landing.spark).text(folder).toDF("payload")
     job = f"backfill-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     start_loader(lines, landing, job=job).awaitTermination()
 

@@ -20,6 +20,7 @@ def start_periodic_refresh(
     landing = store.landing()
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
+        landing.check_current()
         landing.raw.append(batch, runner.batch_load(batch_id, "trades"))
         audited_refresh(landing.raw, instruments, store)
 
@@ -33,13 +34,12 @@ def start_refresh_on_arrival(
 
     Once a full rebuild no longer fits into a period, ``touched_days_only`` gives the same tables for far less work.
     """
-    landing = store.landing()
-    landing.raw.create()
+    store.landing().raw.create()
 
     def refresh(_arrivals: DataFrame, _batch_id: int) -> None:
         if touched_days_only:
             audited_catch_up(instruments, store)
         else:
-            audited_refresh(landing.raw, instruments, store)
+            audited_refresh(store.landing().raw, instruments, store)
 
-    return runner.start(landing.raw.stream(), landing.checkpoint("refresh_on_arrival"), refresh, every)
+    return runner.start(store.arrivals(), store.checkpoint("refresh_on_arrival"), refresh, every)

@@ -36,6 +36,11 @@ def clean_trade(**changes) -> dict:
     return trade(customer_id=1, product_id=1) | changes
 
 
+def as_text(row: dict) -> dict:
+    """A row as the all-string landing holds it."""
+    return {name: None if value is None else str(value) for name, value in row.items()}
+
+
 def record(*without: str, **changes) -> dict:
     """A valid trade as a sender writes it."""
     values = ("1", "Ana Pérez", "M", "1", "Nvidia", 100.5, 2, 201, "Crédito", "2024-01-01 10:00:00")
@@ -138,7 +143,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         )
 
     def text_row() -> dict:
-        row = {name: value if value is None else str(value) for name, value in raw_row().items()}
+        row = as_text(raw_row())
         times = ["2025-03-16", " 2025-03-16T21:00:00-03:00", "2025-03-17T00:00:00.5Z", "2025", "10:00:00", "2025-02-30"]
         times += ["2025-3-1", "2025-03-16 10:00", "2025-03-16 24:00:00"]
         prices = ["12,50", "$3", "1.5e0", " .5", "5.", "1d", "1.0000000005", "1e18", ""]
@@ -216,7 +221,7 @@ def extreme_tables(seed: int) -> dict[str, list[dict]]:
     sent = [json.dumps(dict(zip(schemas.WIRE_KEYS.values(), row.values())), default=str) for row in raw[:100]]
     return {
         "raw_trades": raw[50:],
-        "raw_trades_text": [{name: str(value) for name, value in row.items()} for row in raw[:100]],
+        "raw_trades_text": [as_text(row) for row in raw[:100]],
         "batch_trades": clean[:100],
         "webhook_payloads": requests(*sent),
         "queue_messages": [message(number, payload, rng.choice(times)) for number, payload in enumerate(sent)],

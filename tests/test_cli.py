@@ -59,6 +59,13 @@ def test_live_tables(run, store, queue, table):
     assert "2024-01-01" in run("live", "--store", store.root, "--table", table, "--messages", queue)
 
 
+def test_dashboards_show_rows_that_no_rebuild_has_seen(run, store, queue):
+    run("land", "--store", store.root, "--messages", queue)
+    assert "402.0" in run("market", "--store", store.root, "--sector", "Semiconductores", "Hardware")
+    shown = run("operations", "--store", store.root, "--hour", 11, "--payment-method", "Credito")
+    assert "201.0" in shown and "402.0" not in shown
+
+
 def test_merge(run, store, queue):
     assert "inserted" in run("merge", "--store", store.root, "--messages", queue)
     assert "inserted" not in run("merge", "--store", store.root, "--messages", queue)

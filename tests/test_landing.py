@@ -9,7 +9,7 @@ from gavel import schemas
 from gavel.operators import landing as decoding
 from gavel.plans import recovery
 from gavel.queries import landing as queries
-from gavel.sources import dataset
+from gavel.sources import dataset, scans
 from gavel.sources.tables import Table
 from gavel.streaming import loader
 from tests import plain
@@ -97,6 +97,24 @@ def test_reset_stops_the_only_loader_and_lands_everything_as_text(store, queue):
     assert counts(store.landing()) == (2, 1, True)
 
 
+def test_a_loader_ends_when_another_process_has_reset_the_landing(store, queue):
+    superseded = store.landing()
+    store.open_landing(as_text=True)
+    with pytest.raises(Exception, match="superseded"):
+        loader.start_loader(queue, superseded).awaitTermination()
+    assert counts(superseded) == (0, 0, True)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "BATCH_BYTES_PER_PARTITION", 1)
+    for number in range(3):
+        deliver(tmp_path / "queue", [message(number, spelled())], schemas.QUEUE_MESSAGES)
+    backlog = Table(spark, str(tmp_path / "queue"), schemas.QUEUE_MESSAGES).stream()
+    running = loader.start_loader(backlog, store.landing())
+    running.awaitTermination()
+    assert running.lastProgress.batchId == 2 and counts(store.landing()) == (3, 0, False)
+
+
 def test_reset_query_lands_every_object(spark, awkward_dir):
     decoded = decoding.decode_all_string(dataset.read(spark, awkward_dir, "queue_messages"))
     assert_same_rows(queries.reset_landing_as_text(spark, awkward_dir), decoding.landed_rows(decoded))

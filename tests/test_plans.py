@@ -17,7 +17,7 @@ from gavel.sources.instruments import default_instruments
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
 from tests.compare import assert_same_rows, rows_of
-from tests.datasets import at, clean_trade, deliver, frame, record, requests, trade
+from tests.datasets import as_text, at, clean_trade, deliver, frame, record, requests, trade
 from tests.faults import failing_append, failing_rename
 
 
@@ -131,13 +131,12 @@ def test_the_feed_can_be_stopped_at_any_stage(spark, store, instruments, tmp_pat
     assert rows_of(store.product_mart.read().select("product", "n_events")) == [("Nvidia", 2)]
 
 
-@pytest.mark.parametrize("as_text", [False, True])
-def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as_text):
+@pytest.mark.parametrize("lands_text", [False, True])
+def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, lands_text):
     def land(*rows):
-        spelled = [{name: str(value) for name, value in row.items()} for row in rows]
-        raw.append(frame(spark, spelled if as_text else rows, raw.schema))
+        raw.append(frame(spark, [as_text(row) if lands_text else row for row in rows], raw.schema))
 
-    raw = store.open_landing(as_text).raw
+    raw = store.open_landing(lands_text).raw
     land(*(trade(event_time=at(f"2024-01-0{day} 23:59:59.999999"), price=float(day)) for day in (1, 2, 3, 4)))
     incremental.rebuild_touched_days(store, instruments)
     untouched = data_files(store.curated, "event_date=2024-01-02")
@@ -158,8 +157,7 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, as
 
 def test_many_touched_days_and_broken_clocks(spark, store, instruments):
     def land(*times):
-        rows = [{name: str(value) for name, value in trade(event_time=time).items()} for time in times]
-        raw.append(frame(spark, rows, raw.schema))
+        raw.append(frame(spark, [as_text(trade(event_time=time)) for time in times], raw.schema))
 
     raw = store.open_landing(as_text=True).raw
     land("2024-01-20")

@@ -18,7 +18,7 @@ from gavel.sources.tables import Table
 from gavel.streaming import activity, dedup, loader, market, minute_flow, refresh
 from gavel.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import at, deliver, frame, trade
+from tests.datasets import as_text, at, deliver, frame, trade
 from tests.faults import INTERRUPTION, failing_append
 
 
@@ -181,6 +181,22 @@ def test_refresh_on_arrival_runs_only_when_something_has_landed(spark, store, to
     assert logged(store) == [("OK", 2, 1), ("OK", 3, 2)]
 
 
+def test_jobs_go_on_from_a_typed_landing_to_an_all_string_one(spark, store):
+    def land(landing, *rows):
+        landing.raw.append(frame(spark, rows, landing.raw.schema))
+        refreshing.processAllAvailable()
+        market.start_leaderboard(landing.raw.stream(), store).awaitTermination()
+
+    refreshing = refresh.start_refresh_on_arrival(default_instruments(spark), store, "100 milliseconds")
+    try:
+        land(store.landing(), trade())
+        land(store.open_landing(as_text=True), as_text(trade()), as_text(trade(customer_id="2")))
+    finally:
+        refreshing.stop()
+    assert logged(store)[-1] == ("OK", 2, 2)
+    assert rows_of(market.leaderboard(store).select("n_events")) == [(2,)]
+
+
 def test_a_keyed_table_reads_back_no_further_than_its_last_snapshot(spark, tmp_path):
     columns = schemas.schema(name=schemas.STRING, n=schemas.LONG)
     table = KeyedTable(spark, str(tmp_path), columns, ["name"], batches_per_snapshot=3)

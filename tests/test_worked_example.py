@@ -11,7 +11,7 @@ from gavel.operators.dashboards import MarketFilters, OperationsFilters
 from gavel.session import materialize
 from gavel.sources.instruments import default_instruments
 from tests.compare import assert_same_rows, rows_of
-from tests.datasets import at, clean_trade, frame, trade
+from tests.datasets import as_text, at, clean_trade, frame, trade
 
 RAW_ROWS = [
     dict(zip(schemas.TRADE_COLUMNS, (*values, time and at(time))))
@@ -64,8 +64,7 @@ def test_curated_rows(curated):
 
 
 def test_landing_as_text_repeating_and_reordering_change_nothing(spark, curated):
-    as_text = [{name: None if value is None else str(value) for name, value in row.items()} for row in RAW_ROWS]
-    again = frame(spark, as_text[::-1] * 3, schemas.RAW_TEXT)
+    again = frame(spark, [as_text(row) for row in RAW_ROWS[::-1] * 3], schemas.RAW_TEXT)
     assert_same_rows(enrichment.curated_operations(again, default_instruments(spark), LOADED_AT), curated)
 
 
