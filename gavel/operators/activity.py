@@ -1,6 +1,6 @@
 """The auction's rhythm over the calendar. Trades are aggregated first, so the calendar bounds every window here."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import clock, money
@@ -10,6 +10,7 @@ from gavel.schemas import MONEY_TOTAL
 from gavel.session import materialize
 
 _MINUTES_PER_DAY = clock.DAY // clock.MINUTE
+_START = Window.unboundedPreceding
 
 
 def weekday_hour_activity(trades: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def gapless_minute_series(trades: DataFrame, trailing_minutes: int = 60) -> Data
     """Every minute of every day with a trade, with its totals, the trailing revenue and all revenue so far."""
     busy = materialize(totals(trades, derived("minute")))
     days = busy.groupBy(F.expr(clock.floor_to("minute", clock.DAY)).alias("day")).agg(*summed_totals())
-    earlier = F.sum("total_amount").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.sum("total_amount").over(Window.orderBy("day").rowsBetween(_START, -1))
     calendar = (
         days.select("day", F.zeroifnull(earlier).cast(MONEY_TOTAL).alias("opening"))
         .selectExpr("*", f"explode(sequence(0L, {_MINUTES_PER_DAY - 1})) AS elapsed")
@@ -64,12 +65,14 @@ def gapless_minute_series(trades: DataFrame, trailing_minutes: int = 60) -> Data
     )
     every_minute = calendar.join(busy, "minute", "left").fillna(0)
 
-    block = Window.partitionBy("block").orderBy("minute_number")
-    today_so_far = F.sum(F.when(F.col("in_own_block"), F.col("total_amount"))).over(block)
+    def revenue_until(minutes_ago: int, amount: str = "total_amount") -> Column:
+        so_far = Window.partitionBy("block").orderBy("minute_number").rangeBetween(_START, -minutes_ago)
+        return F.zeroifnull(F.sum(F.expr(amount)).over(so_far)).cast(MONEY_TOTAL)
+
     series = with_trailing_blocks(every_minute, trailing_minutes).withColumns(
         {
-            "trailing_amount": F.sum("total_amount").over(block.rangeBetween(1 - trailing_minutes, 0)),
-            "running_amount": F.col("opening") + today_so_far.cast(MONEY_TOTAL),
+            "trailing_amount": revenue_until(0) - revenue_until(trailing_minutes),
+            "running_amount": F.col("opening") + revenue_until(0, "if(in_own_block, total_amount, 0)"),
         }
     )
     return series.where("in_own_block").select(*busy.columns, "trailing_amount", "running_amount")

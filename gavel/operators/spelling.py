@@ -44,8 +44,8 @@ def unclassified_products(trades: DataFrame, instruments: DataFrame, max_edits:
     """Traded names that match no instrument, with their totals and the nearest listed name within ``max_edits``.
 
     Names are not compared with every instrument. Cut into one piece more than there are edits, a listed name keeps
-    a piece intact, and moved by at most ``max_edits``, in each of its misspellings; so an equi-join on pieces finds
-    every candidate (Li et al., "Pass-Join", 2011).
+    a piece intact in each of its misspellings, with no more edits on either side of it than there are pieces; so an
+    equi-join on pieces finds every candidate (Li et al., "Pass-Join", 2011).
     """
     listed = instruments.selectExpr("product AS listed", "upper(product) AS listed_name")
     pieces = listed.selectExpr(
@@ -57,7 +57,8 @@ def unclassified_products(trades: DataFrame, instruments: DataFrame, max_edits:
         unknown.join(listed, F.expr("name = listed_name"), "left_anti")
         .selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS longer_by")
         .selectExpr("*", "length(name) + longer_by AS listed_length", f"explode(sequence(0, {max_edits})) AS piece")
-        .selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS shift")
+        .selectExpr("*", "explode(sequence(-piece, piece)) AS shift")
+        .where(f"abs(longer_by + shift) <= {max_edits} - piece")
         .withColumn("text", F.expr(_piece("nullif(name, '')", max_edits, "shift")))
     )
 

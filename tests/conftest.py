@@ -15,10 +15,11 @@ from tests import datasets, sessions
 def spark(tmp_path_factory):
     """A session whose time zone is not UTC, so that any dependence on the zone shows."""
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8, 2]")
         .config(map=LAUNCH_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m")
+        .config("spark.stage.maxConsecutiveAttempts", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "1")

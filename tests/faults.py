@@ -1,10 +1,12 @@
-"""Interruptions at chosen points, to show that a job can be run again."""
+"""Interruptions and losses, to show that a job survives them or can be run again."""
 
 import itertools
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from gavel.sources import files
 from gavel.sources.tables import AppendOnlyTable
@@ -39,3 +41,25 @@ def failing_rename(after: int):
 
     with mock.patch.object(files, "rename", interrupted), pytest.raises(OSError, match=INTERRUPTION):
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession):
+    """Keep dropping all shuffle output and cached blocks, ever more rarely so that any job can finish."""
+    environment, done = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for count in itertools.count(10):
+            if done.wait(count / 20):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached_id, False)
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

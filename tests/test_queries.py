@@ -8,9 +8,19 @@ from gavel.schemas import BUSINESS_KEY
 from gavel.sources import dataset
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import at
+from tests.faults import losing_executors
 from tests.sessions import cluster_conditions, run_selected
 
 WITH_SQL = [name for name, function in QUERIES.items() if sql_of(function)]
+WITH_STORED_STEPS = [
+    "feed_to_marts",
+    "merge_new_trades",
+    "stream_live_operations",
+    "stream_customer_sessions",
+    "price_jumps",
+    "customer_name_history",
+    "customer_identity_clusters",
+]
 ORDERED_BY = {
     "top_products_by_revenue": "product",
     "top_volatile_products": "product",
@@ -42,6 +52,12 @@ def extreme_results(request, spark, extreme_dir):
     return run_selected(request, QUERIES, spark, extreme_dir)
 
 
+@pytest.fixture(scope="module")
+def recomputed_results(request, spark, awkward_dir):
+    with cluster_conditions(spark), losing_executors(spark):
+        return run_selected(request, QUERIES, spark, awkward_dir)
+
+
 def check(results, name, data_dir):
     result, expected = results[name].result(), run_sql(sql_of(QUERIES[name]), data_dir)
     assert_same_rows(result, expected)
@@ -68,6 +84,11 @@ def test_empty_tables(empty_results, empty_dir, name):
         assert empty_results[name].result().num_rows == (1 if name == "run_log_append" else 0)
 
 
+@pytest.mark.parametrize("name", WITH_STORED_STEPS)
+def test_lost_executors_change_no_result(recomputed_results, awkward_dir, name):
+    check(recomputed_results, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_extreme_values_stop_no_job(extreme_results, name):
     extreme_results[name].result()
