@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,9 +25,16 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def names_in(spark: SparkSession, folder: str, after: str = "") -> list[str]:
-    """What follows ``after`` in the names in ``folder`` that start with it, sorted; nothing for a missing folder."""
+    """What follows ``after`` in the names in ``folder`` that start with it, sorted; nothing for a missing folder.
+
+    The listing comes from the JVM as one text, because a stream's table has an entry for every batch that it ever ran.
+    """
     system, location = _locate(spark, folder)
-    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = [path.rpartition("/")[2] for path in listing.splitlines()]
     return sorted(name.removeprefix(after) for name in names if name.startswith(after))
 
 

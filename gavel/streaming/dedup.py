@@ -51,9 +51,20 @@ def unique_messages_table(store: Store) -> AppendOnlyTable:
 
 
 def start_message_dedup(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Store each fingerprint once, which removes the queue's redeliveries and the senders' retries alike."""
+    """Store each fingerprint once, which removes the queue's redeliveries and the senders' retries alike.
+
+    Payloads stay out of the state: a batch holds its deliveries, and beside them a bare row for each new fingerprint.
+    """
     append = runner.append_to(unique_messages_table(store))
-    return runner.start(first_seen(messages, ["fingerprint"]), store.checkpoint("unique_messages"), append, every)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        first = F.expr(f"min({cleaning.survivor_order(messages.columns)}) AS first")
+        fingerprints = batch.groupBy("fingerprint").agg(F.bool_or("is_new").alias("is_new"), first)
+        append(fingerprints.where("is_new").select("first.*"), batch_id)
+
+    new = first_seen(messages.select("fingerprint"), ["fingerprint"]).withColumn("is_new", F.lit(True))
+    marked = messages.unionByName(new, allowMissingColumns=True)
+    return runner.start(marked, store.checkpoint("unique_messages"), append_new, every)
 
 
 def unique_trades_table(store: Store) -> AppendOnlyTable:

@@ -1,5 +1,7 @@
 """Every named query against the SQL that stands beside it, on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from gavel.queries import cleaning, quality, refresh
@@ -11,6 +13,7 @@ from tests.datasets import at
 from tests.faults import losing_executors
 from tests.sessions import cluster_conditions, run_selected
 
+DOCUMENTATION = Path(__file__).parents[1] / "docs" / "queries.md"
 WITH_SQL = [name for name, function in QUERIES.items() if sql_of(function)]
 WITH_STORED_STEPS = [
     "feed_to_marts",
@@ -84,6 +87,12 @@ def test_empty_tables(empty_results, empty_dir, name):
         assert empty_results[name].result().num_rows == (1 if name == "run_log_append" else 0)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_documentation_is_current(empty_results, name):
+    purpose, columns = QUERIES[name].__doc__.replace("``", "`"), ", ".join(empty_results[name].result().schema.names)
+    assert f"| `{name}` | {purpose} | {columns} |" in DOCUMENTATION.read_text().splitlines()
+
+
 @pytest.mark.parametrize("name", WITH_STORED_STEPS)
 def test_lost_executors_change_no_result(recomputed_results, awkward_dir, name):
     check(recomputed_results, name, awkward_dir)
