@@ -40,6 +40,7 @@ OPTIONS = {
     "every": dict(help="keep running with this period, such as '1 minute'"),
     "touched_days_only": dict(help="rebuild only the days that new arrivals touch", action="store_true"),
     "table": dict(help="one of %(choices)s", choices=LIVE_TABLES, metavar="TABLE"),
+    "watermark": dict(help="bound the state by dropping rows later than this, such as '3 days'"),
     "statement": dict(help="SQL over quality, flow_monitor, duplicate_audit, integrated_sources and live_operations"),
     "product": dict(help="show only these products", nargs="+"),
     "sector": dict(help="show only these sectors", nargs="+"),
@@ -94,13 +95,17 @@ def merge(store: Store, messages: str | None = None) -> None:
     _show(incremental.merge_into_clean(store, cleaning.clean_trades(arrivals)).groupBy("change").count())
 
 
-def live(store: Store, table: str, messages: str | None = None, every: str | None = None) -> None:
+def live(
+    store: Store, table: str, messages: str | None = None, watermark: str | None = None, every: str | None = None
+) -> None:
     """Bring a live table up to date, from the store's raw table or from queue messages, and show it."""
     job = LIVE_TABLES[table]
     if job.from_queue and not messages:
         raise SystemExit(f"The table {table} is fed from the queue; pass --messages.")
+    if watermark and not job.takes_watermark:
+        raise SystemExit(f"The table {table} takes no watermark.")
     source = _message_table(store, messages) if job.from_queue else store.landing().raw
-    job.start(source.stream(), store, every=every).awaitTermination()
+    job.start(source.stream(), store, every=every, **({"watermark": watermark} if watermark else {})).awaitTermination()
     _show(job.read(store))
 
 

@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_down(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table, whose true size the planner knows."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them cached, with their size known to the planner, while outputs are made from them."""

@@ -10,6 +10,7 @@ from gavel.session import scratch_path
 from gavel.sources import files
 from gavel.sources.tables import AppendOnlyTable, DailyTable, Table
 
+_ALL_FILES = 2**31 - 1
 _LANDING_NAME = re.compile(r"(\d{4})-(typed|text)")
 # Readers filter on the first two columns; the others let a day that one product dominates be cut anywhere.
 _CURATED_ORDER = ("product", "payment_method", "event_time", "customer_id")
@@ -105,8 +106,9 @@ class Store:
         return Landing.newest(self.spark, self.path("landing"))
 
     def arrivals(self) -> DataFrame:
-        """A stream with a batch whenever raw rows have landed, in this generation or a later one."""
-        return Table(self.spark, self.path("landing/*/raw"), schemas.schema(product=schemas.STRING)).stream()
+        """A stream with one batch whenever raw rows have landed, however many, in this generation or a later one."""
+        every_generation = Table(self.spark, self.path("landing/*/raw"), schemas.schema(product=schemas.STRING))
+        return every_generation.stream(files_per_batch=_ALL_FILES)
 
     def open_landing(self, as_text: bool) -> Landing:
         """Drop the raw and dead-letter tables from the store, in one step, by opening an empty generation.

@@ -3,4 +3,7 @@
 Each ``start_*`` function takes a streaming DataFrame from any source and returns the running query. With
 ``every=None`` the query works off what is available and stops; with a period such as ``"1 minute"`` it runs until
 it is stopped. Started again on the same store, it resumes with nothing lost or counted twice.
+
+A job that removes repeats remembers every key for good, so that no row is too late. Given a ``watermark`` such as
+``"3 days"``, it forgets older keys and drops older rows instead, which bounds its state.
 """

@@ -21,7 +21,9 @@ def _sessions(store: Store) -> KeyedTable:
     return KeyedTable(store.spark, store.path("sessions"), columns, ["customer_id"])
 
 
-def start_sessions(raw: DataFrame, store: Store, gap_minutes: int = 30, every: str | None = None) -> StreamingQuery:
+def start_sessions(
+    raw: DataFrame, store: Store, gap_minutes: int = 30, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep each customer's sessions current: runs of trades with no pause of more than ``gap_minutes``."""
     pause = gap_minutes * clock.MINUTE
 
@@ -33,7 +35,7 @@ def start_sessions(raw: DataFrame, store: Store, gap_minutes: int = 30, every: s
         parts = spans.slot_spans(trades, ["customer_id"], "event_time", pause, *measures)
         _sessions(store).upsert(parts, batch_id, merge)
 
-    return runner.start(new_trade_keys(raw), store.checkpoint("sessions"), extend, every)
+    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("sessions"), extend, every)
 
 
 def sessions(store: Store) -> DataFrame:

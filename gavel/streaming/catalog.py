@@ -18,28 +18,29 @@ class LiveTable:
     start: Callable[..., StreamingQuery]
     read: Callable[[Store], DataFrame]
     from_queue: bool = False
+    takes_watermark: bool = True
 
 
-def _start_live_operations(raw: DataFrame, store: Store, every: str | None) -> StreamingQuery:
-    return dedup.start_live_operations(raw, instruments_of(store), store, every=every)
+def _start_live_operations(raw: DataFrame, store: Store, **options) -> StreamingQuery:
+    return dedup.start_live_operations(raw, instruments_of(store), store, **options)
+
+
+def _rows_of(table_of: Callable) -> Callable[[Store], DataFrame]:
+    return lambda store: table_of(store).read()
 
 
 LIVE_TABLES = {
-    "unique_trades": LiveTable(dedup.start_trade_dedup, lambda store: dedup.unique_trades_table(store).read()),
-    "live_operations": LiveTable(_start_live_operations, lambda store: dedup.live_table(store).read()),
-    "minute_flow": LiveTable(minute_flow.start_minute_flow, minute_flow.minute_flow),
+    "unique_trades": LiveTable(dedup.start_trade_dedup, _rows_of(dedup.unique_trades_table)),
+    "live_operations": LiveTable(_start_live_operations, _rows_of(dedup.live_table)),
+    "minute_flow": LiveTable(minute_flow.start_minute_flow, minute_flow.minute_flow, takes_watermark=False),
     "final_minute_flow": LiveTable(
-        minute_flow.start_final_minute_flow, lambda store: minute_flow.final_minutes_table(store).read()
+        minute_flow.start_final_minute_flow, _rows_of(minute_flow.final_minutes_table), takes_watermark=False
     ),
     "leaderboard": LiveTable(market.start_leaderboard, market.leaderboard),
-    "ticker": LiveTable(market.start_ticker, lambda store: market.ticker(store).read()),
+    "ticker": LiveTable(market.start_ticker, _rows_of(market.ticker), takes_watermark=False),
     "sliding_pulse": LiveTable(market.start_sliding_pulse, market.sliding_pulse),
     "sessions": LiveTable(activity.start_sessions, activity.sessions),
-    "stalls": LiveTable(activity.start_stall_alerts, activity.stalls, from_queue=True),
-    "unique_messages": LiveTable(
-        dedup.start_message_dedup, lambda store: dedup.unique_messages_table(store).read(), from_queue=True
-    ),
-    "late_messages": LiveTable(
-        loader.start_late_report, lambda store: loader.late_messages_table(store).read(), from_queue=True
-    ),
+    "stalls": LiveTable(activity.start_stall_alerts, activity.stalls, from_queue=True, takes_watermark=False),
+    "unique_messages": LiveTable(dedup.start_message_dedup, _rows_of(dedup.unique_messages_table), from_queue=True),
+    "late_messages": LiveTable(loader.start_late_report, _rows_of(loader.late_messages_table), from_queue=True),
 }

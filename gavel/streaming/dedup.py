@@ -11,38 +11,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
 from gavel.operators import cleaning, enrichment
-from gavel.schemas import BUSINESS_KEY
 from gavel.sources.store import Store
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
 
 
-def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_seen(stream: DataFrame, key: Sequence[str], watermark: str | None = None) -> DataFrame:
     """In update mode, one whole row per ``key``, in the micro-batch that first brings the key.
 
-    ``dropDuplicates`` would shuffle all copies of a key to one task. An aggregation folds them on the map side;
-    and a key is new exactly when the first and the last batch that brought it have the same timestamp.
+    A ``watermark`` applies to the key's first column, a time. ``dropDuplicates`` would shuffle all copies of a key to
+    one task. An aggregation folds them on the map side; and a key is new exactly when the first and the last batch
+    that brought it have the same timestamp.
     """
     others = [name for name in stream.columns if name not in key]
     is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    rows = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
+    timely = stream.withWatermark(key[0], watermark) if watermark else stream
+    rows = timely.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
     seen = rows.agg(is_new, F.expr(f"min({cleaning.survivor_order(others)}) AS first")) if others else rows.agg(is_new)
     return seen.where("is_new").selectExpr([name if name in key else f"first.{name}" for name in stream.columns])
 
 
 def new_trades(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One valid, normalized row per business key of the stream ``raw``.
+    """One valid, normalized row per business key of the stream ``raw``."""
+    return first_seen(cleaning.valid_trades(raw), cleaning.TIME_FIRST_KEY, watermark)
 
-    Without a ``watermark`` no row is too late, and every key is remembered for good. With one, such as "3 days",
-    older keys are forgotten and older rows dropped.
-    """
-    valid = cleaning.valid_trades(raw)
-    return first_seen(valid.withWatermark("event_time", watermark) if watermark else valid, cleaning.TIME_FIRST_KEY)
+
+def new_trade_keys(raw: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each valid business key of the stream ``raw`` once."""
+    return first_seen(cleaning.with_exact_money(cleaning.valid_keys(raw)), cleaning.TIME_FIRST_KEY, watermark)
 
 
-def new_trade_keys(raw: DataFrame) -> DataFrame:
-    """Each valid business key of the stream ``raw`` once, however late or often it arrives."""
-    return first_seen(cleaning.with_exact_money(cleaning.valid_keys(raw)), BUSINESS_KEY)
+def new_fingerprints(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each fingerprint of the stream ``messages`` once; a retry that comes after the ``watermark`` is new again."""
+    if not watermark:
+        return first_seen(messages.select("fingerprint"), ["fingerprint"])
+    timely = messages.select("fingerprint", "ingested_at").withWatermark("ingested_at", watermark)
+    return timely.dropDuplicatesWithinWatermark(["fingerprint"]).select("fingerprint")
 
 
 def unique_messages_table(store: Store) -> AppendOnlyTable:
@@ -50,7 +54,9 @@ def unique_messages_table(store: Store) -> AppendOnlyTable:
     return AppendOnlyTable(store.spark, store.path("unique_messages"), schemas.QUEUE_MESSAGES)
 
 
-def start_message_dedup(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_message_dedup(
+    messages: DataFrame, store: Store, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Store each fingerprint once, which removes the queue's redeliveries and the senders' retries alike.
 
     Payloads stay out of the state: a batch holds its deliveries, and beside them a bare row for each new fingerprint.
@@ -62,7 +68,7 @@ def start_message_dedup(messages: DataFrame, store: Store, every: str | None = N
         fingerprints = batch.groupBy("fingerprint").agg(F.bool_or("is_new").alias("is_new"), first)
         append(fingerprints.where("is_new").select("first.*"), batch_id)
 
-    new = first_seen(messages.select("fingerprint"), ["fingerprint"]).withColumn("is_new", F.lit(True))
+    new = new_fingerprints(messages, watermark).withColumn("is_new", F.lit(True))
     marked = messages.unionByName(new, allowMissingColumns=True)
     return runner.start(marked, store.checkpoint("unique_messages"), append_new, every)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
-from gavel.session import cached
+from gavel.session import written_down
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
 
@@ -50,19 +50,16 @@ class KeyedTable:
     def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of each key in ``updates`` by what ``combine`` makes of its stored and new rows together.
 
-        A batch that has been applied already changes nothing.
+        A batch that has been applied already changes nothing. Updates that are needed twice are written down first:
+        Spark would miss a cached batch on one side of the join and run its stateful steps again, and the size of the
+        files tells it whether their keys can be broadcast.
         """
         is_snapshot = batch_id % self._batches_per_snapshot == 0
         load = f"{runner.batch_load(batch_id)}-{'all' if is_snapshot else 'changes'}"
-
-        def revise(stored: DataFrame) -> None:
-            revised = combine(updates.union(stored.selectExpr(updates.columns)))
-            self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)
-
         if self._revisions.has_load(load):
             runner.discard(updates)
-        elif is_snapshot:
-            revise(self.read())
-        else:
-            with cached(updates):
-                revise(self.read(keys_of=updates))
+            return
+        new = updates if is_snapshot else written_down(updates)
+        stored = self.read(keys_of=None if is_snapshot else new)
+        revised = combine(stored.selectExpr(new.columns).union(new))
+        self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)

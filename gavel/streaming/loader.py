@@ -63,10 +63,14 @@ def late_messages_table(store: Store) -> AppendOnlyTable:
 
 
 def start_late_report(
-    messages: DataFrame, store: Store, max_lag_minutes: int = delivery.MAX_LAG_MINUTES, every: str | None = None
+    messages: DataFrame,
+    store: Store,
+    max_lag_minutes: int = delivery.MAX_LAG_MINUTES,
+    watermark: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Report each message that was published more than ``max_lag_minutes`` after its trade, once."""
-    late = first_seen(delivery.late_messages(messages, max_lag_minutes), ["message_id"])
+    late = first_seen(delivery.late_messages(messages, max_lag_minutes), ["ingested_at", "message_id"], watermark)
     return runner.start(late, store.checkpoint("late_messages"), runner.append_to(late_messages_table(store)), every)
 
 
@@ -74,5 +78,5 @@ def start_late_routing(
     messages: DataFrame, store: Store, max_lag_minutes: int = delivery.MAX_LAG_MINUTES, every: str | None = None
 ) -> list[StreamingQuery]:
     """Run the loader, which lands late messages like all others, and beside it the report of the late ones."""
-    report = start_late_report(messages, store, max_lag_minutes, every)
+    report = start_late_report(messages, store, max_lag_minutes, every=every)
     return [start_loader(messages, store.landing(), every), report]

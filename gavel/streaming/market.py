@@ -1,4 +1,4 @@
-"""Running figures for the market: the leaderboard, the ticker and the sliding pulse. No trade is too late for them."""
+"""Running figures for the market: the leaderboard, the ticker and the sliding pulse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ def _product_totals(store: Store) -> KeyedTable:
     return KeyedTable(store.spark, store.path("product_totals"), columns, ["product_id"])
 
 
-def start_leaderboard(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_leaderboard(
+    raw: DataFrame, store: Store, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep each asset's trades, revenue and latest trade time current."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def start_leaderboard(raw: DataFrame, store: Store, every: str | None = None) ->
         gained = totals(trades, "product_id", last_event_time=F.max("event_time"))
         _product_totals(store).upsert(gained, batch_id, combine)
 
-    return runner.start(new_trade_keys(raw), store.checkpoint("product_totals"), add, every)
+    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("product_totals"), add, every)
 
 
 def leaderboard(store: Store) -> DataFrame:
@@ -71,7 +73,9 @@ def _pulse_steps(store: Store) -> KeyedTable:
     return KeyedTable(store.spark, store.path("pulse_steps"), columns, ["step"])
 
 
-def start_sliding_pulse(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_sliding_pulse(
+    raw: DataFrame, store: Store, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep trades and revenue current per five-minute step. A trade is counted in one step, not in twelve periods."""
     step = F.expr(clock.floor_to("event_time", PULSE_STEP_MINUTES * clock.MINUTE)).alias("step")
 
@@ -81,7 +85,7 @@ def start_sliding_pulse(raw: DataFrame, store: Store, every: str | None = None)
     def add(trades: DataFrame, batch_id: int) -> None:
         _pulse_steps(store).upsert(totals(trades, step), batch_id, combine)
 
-    return runner.start(new_trade_keys(raw), store.checkpoint("pulse_steps"), add, every)
+    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("pulse_steps"), add, every)
 
 
 def sliding_pulse(store: Store, steps: int = 12) -> DataFrame:

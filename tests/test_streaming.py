@@ -12,13 +12,14 @@ from gavel.plans import refresh as rebuild
 from gavel.queries import refresh as refresh_queries
 from gavel.queries import streams
 from gavel.queries.base import as_doubles
-from gavel.sources import dataset
+from gavel.sources import dataset, scans
 from gavel.sources.instruments import default_instruments
 from gavel.sources.tables import Table
 from gavel.streaming import activity, dedup, loader, market, minute_flow, refresh
+from gavel.streaming.catalog import LIVE_TABLES
 from gavel.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import as_text, at, deliver, frame, trade
+from tests.datasets import as_text, at, deliver, frame, message, spelled, trade
 from tests.faults import INTERRUPTION, failing_append
 
 
@@ -154,6 +155,24 @@ def test_a_watermark_bounds_the_live_table_state(spark, store, run_with_a_stragg
     assert_same_rows(dedup.live_table(store).read().select("customer_id"), [(1,), (2,), (3,), (4,), (6,)])
 
 
+@pytest.mark.parametrize(("table", "counted"), [("leaderboard", 5), ("sessions", 5), ("sliding_pulse", 5 * 12)])
+def test_a_watermark_bounds_the_state_behind_running_totals(store, run_with_a_straggler, table, counted):
+    finished = run_with_a_straggler(lambda raw: LIVE_TABLES[table].start(raw, store, watermark="10 minutes"))
+    assert rows_of(LIVE_TABLES[table].read(store).selectExpr("sum(n_events)")) == [(counted,)]
+    assert finished.lastProgress.stateOperators[0].numRowsRemoved == 2
+
+
+@pytest.mark.parametrize(("table", "kept"), [("unique_messages", [1, 3, 4]), ("late_messages", [1, 2, 3, 4])])
+def test_a_watermark_bounds_how_long_a_message_is_remembered(spark, store, tmp_path, table, kept):
+    original, other = message(1, spelled(), at("11:00:00")), message(3, spelled(monto="7"), at("12:00:00"))
+    retries = message(2, spelled(), at("11:01:00")), message(4, spelled(), at("12:01:00"))
+    for rows in ([original], [original, retries[0], other], [original], [retries[1]]):
+        deliver(tmp_path / "queue", rows, schemas.QUEUE_MESSAGES)
+        queue = Table(spark, str(tmp_path / "queue"), schemas.QUEUE_MESSAGES).stream()
+        LIVE_TABLES[table].start(queue, store, watermark="10 minutes").awaitTermination()
+    assert_same_rows(LIVE_TABLES[table].read(store).select("message_id"), list(zip(kept)))
+
+
 def logged(store):
     return rows_of(store.run_log.read().orderBy("run_at").select("status", "source_rows", "target_rows"))
 
@@ -173,7 +192,8 @@ def test_periodic_refresh_outlives_a_failed_rebuild_and_a_stop(spark, store, tmp
 
 
 @pytest.mark.parametrize("touched_days_only", [False, True])
-def test_refresh_on_arrival_runs_only_when_something_has_landed(spark, store, touched_days_only):
+def test_refresh_on_arrival_runs_once_whenever_something_has_landed(spark, store, monkeypatch, touched_days_only):
+    monkeypatch.setattr(scans, "BATCH_BYTES_PER_PARTITION", 1)
     for rows in ([trade(), trade()], [], [trade(event_time=at("2000-01-01"))]):
         if rows:
             store.landing().raw.append(frame(spark, rows))
