@@ -1,6 +1,7 @@
 """Assets whose prices move together, judged by their daily returns."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from gavel.functions import money
 from gavel.operators import ordering
 from gavel.operators.enrichment import with_derived
+from gavel.schemas import DOUBLE, LONG, schema
 from gavel.session import materialize
 
 ASSETS_PER_BAND = 500
 
+_PAIRS = schema(product_a=LONG, product_b=LONG, n_days=LONG, correlation=DOUBLE)
+
 
 def daily_returns(trades: DataFrame) -> DataFrame:
     """The log of each asset's exact median price over that of the day before, where it traded on both."""
@@ -35,26 +39,34 @@ def return_correlation(trades: DataFrame, min_days: int = 5, assets_per_band: in
     returns = daily_returns(trades).withColumn("n_days", F.count("*").over(Window.partitionBy("product_id")))
     series = materialize(returns.where(F.col("n_days") >= min_days).drop("n_days"))
     bands = max(1, math.ceil(series.select("product_id").distinct().count() / assets_per_band))
-
-    def correlate(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        matrix = rows.pivot(index=["band", "product_id"], columns="event_date", values="log_return")
-        band, ids = (matrix.index.get_level_values(level).to_numpy() for level in (0, 1))
-        values = matrix.to_numpy()
-        found = []
-        for own_band, own_id, own in zip(band, ids, values):
-            shared = ~np.isnan(values + own)
-            partners = (band == sum(tile) - own_band) & (ids > own_id) & (shared.sum(axis=1) >= min_days)
-            x, y = (np.where(shared[partners], side, np.nan) for side in (own, values[partners]))
-            varies = (np.nanmax(x, axis=1) > np.nanmin(x, axis=1)) & (np.nanmax(y, axis=1) > np.nanmin(y, axis=1))
-            x, y = (side - np.nanmean(side, axis=1, keepdims=True) for side in (x, y))
-            scale = np.where(varies, np.sqrt(np.nansum(x * x, axis=1) * np.nansum(y * y, axis=1)), np.nan)
-            pearson = np.clip(np.nansum(x * y, axis=1) / scale, -1, 1)
-            found.append((np.full(len(x), own_id), ids[partners], shared[partners].sum(axis=1), pearson))
-        return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found)))))
-
     tiled = series.selectExpr(
         "*", f"pmod(xxhash64(product_id), {bands}) AS band", f"explode(sequence(0L, {bands - 1})) AS other"
     ).selectExpr("*", "least(band, other) AS tile_row", "greatest(band, other) AS tile_column")
-    return tiled.groupBy("tile_row", "tile_column").applyInPandas(
-        correlate, "product_a BIGINT, product_b BIGINT, n_days BIGINT, correlation DOUBLE"
-    )
+    return tiled.groupBy("tile_row", "tile_column").applyInPandas(_tile_correlator(min_days), _PAIRS)
+
+
+def _tile_correlator(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function for one tile. It is a closure, which travels by value, so executors do not need this package."""
+
+    def pearson(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Row by row, over the days that are not NaN, which are the same in both; NaN where either is constant."""
+        varies = (np.nanmax(x, axis=1) > np.nanmin(x, axis=1)) & (np.nanmax(y, axis=1) > np.nanmin(y, axis=1))
+        x, y = (side - np.nanmean(side, axis=1, keepdims=True) for side in (x, y))
+        scale = np.sqrt(np.nansum(x * x, axis=1) * np.nansum(y * y, axis=1))
+        return np.clip(np.nansum(x * y, axis=1) / np.where(varies, scale, np.nan), -1, 1)
+
+    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
+        matrix = tile.pivot(index=["product_id", "band", "other"], columns="event_date", values="log_return")
+        ids, bands, other_bands = (matrix.index.get_level_values(level).to_numpy() for level in matrix.index.names)
+        returns = matrix.to_numpy()
+
+        found = []
+        for own_id, other_band, own_returns in zip(ids, other_bands, returns):
+            both_traded = ~np.isnan(returns + own_returns)
+            n_days = both_traded.sum(axis=1)
+            is_partner = (bands == other_band) & (ids > own_id) & (n_days >= min_days)
+            x, y = (np.where(both_traded, side, np.nan)[is_partner] for side in (own_returns, returns))
+            found.append((np.full(len(x), own_id), ids[is_partner], n_days[is_partner], pearson(x, y)))
+        return pd.DataFrame({name: np.concatenate(parts) for name, parts in zip(_PAIRS.names, zip(*found))})
+
+    return correlate

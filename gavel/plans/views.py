@@ -4,10 +4,15 @@ A view made from a DataFrame keeps the file listing that it was made with. These
 Spark resolves again on every read; so they show rows that any process has appended since, and survive a rebuild.
 """
 
+from functools import partial
+
+from pyspark.sql import SparkSession
+
 from gavel import schemas
 from gavel.functions.sql import literal, select_list
 from gavel.operators import cleaning, enrichment, quality
 from gavel.schemas import BUSINESS_KEY, TRADE_COLUMNS
+from gavel.session import side_by_side
 from gavel.sources import files
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
@@ -26,7 +31,7 @@ def define_live_view(raw: Table, instruments: Table, name: str = "live_operation
         sectors AS (SELECT upper(product) AS listed_name, min(sector) AS sector FROM {_scan(instruments)} GROUP BY 1),
         enriched AS (SELECT {", ".join(enriched)} FROM clean LEFT JOIN sectors ON upper(product) = listed_name)
         SELECT {", ".join(schemas.LIVE.names)} FROM enriched"""
-    raw.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    _define(raw.spark, name, query)
 
 
 def define_views(raw: Table, store: Store) -> None:
@@ -43,9 +48,12 @@ def define_views(raw: Table, store: Store) -> None:
         "integrated_sources": f"""
             SELECT {", ".join(TRADE_COLUMNS)}, {literal(enrichment.REALTIME)} AS origin FROM {curated}""",
     }
-    for name, query in queries.items():
-        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    define_live_view(raw, store.instruments)
+    definitions = (partial(_define, store.spark, name, query) for name, query in queries.items())
+    side_by_side(store.spark, *definitions, partial(define_live_view, raw, store.instruments))
+
+
+def _define(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 
 
 def _scan(table: Table) -> str:

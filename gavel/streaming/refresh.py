@@ -15,16 +15,20 @@ def start_periodic_refresh(
 ) -> StreamingQuery:
     """Append each batch of raw ``trades`` to the raw table, then rebuild and log from everything landed so far.
 
-    A failed rebuild is logged and does not stop the next one.
+    A backlog is worked off without pauses before the schedule begins. A failed rebuild is logged and does not stop
+    the next one.
     """
     landing = store.landing()
+    checkpoint = landing.checkpoint("periodic_refresh")
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
         landing.check_current()
         landing.raw.append(batch, runner.batch_load(batch_id, "trades"))
         audited_refresh(landing.raw, instruments, store)
 
-    return runner.start(trades, landing.checkpoint("periodic_refresh"), land_and_refresh, every)
+    if every and not runner.running_query(store.spark, checkpoint):
+        runner.start(trades, checkpoint, land_and_refresh).awaitTermination()
+    return runner.start(trades, checkpoint, land_and_refresh, every)
 
 
 def start_refresh_on_arrival(

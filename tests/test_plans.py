@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -155,6 +156,35 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, la
     assert_same_tables(store, rebuilt)
 
 
+def rebuild_all(store, instruments):
+    refresh.refresh_curated(store.landing().raw.read(), instruments, store)
+
+
+@pytest.fixture(scope="module")
+def stale_and_fresh(spark, tmp_path_factory):
+    """A store whose tables lack the latest arrivals, and one with the tables that it should come to have."""
+    stale, fresh = (Store(spark, str(tmp_path_factory.mktemp(name))) for name in ("stale", "fresh"))
+    raw, instruments = stale.landing().raw, default_instruments(spark)
+    raw.append(frame(spark, [trade(), trade(customer_id="2"), trade(event_time=at("2024-01-02"))]))
+    incremental.rebuild_touched_days(stale, instruments)
+    raw.append(frame(spark, [trade(product="Apple"), trade(customer_id="3")]))
+    refresh.refresh_curated(raw.read(), instruments, fresh)
+    return stale, fresh
+
+
+@pytest.mark.parametrize(
+    ("rebuild", "step"),
+    [*((incremental.rebuild_touched_days, step) for step in range(14)), *((rebuild_all, step) for step in (1, 3))],
+)
+def test_catching_up_repairs_a_rebuild_that_died_at_any_step(store, instruments, stale_and_fresh, rebuild, step):
+    stale, fresh = stale_and_fresh
+    shutil.copytree(stale.root, store.root)
+    with failing_rename(after=step):
+        rebuild(store, instruments)
+    incremental.rebuild_touched_days(store, instruments)
+    assert_same_tables(store, fresh)
+
+
 def test_many_touched_days_and_broken_clocks(spark, store, instruments):
     def land(*times):
         raw.append(frame(spark, [as_text(trade(event_time=time)) for time in times], raw.schema))

@@ -1,10 +1,13 @@
 """The properties of plans on which the jobs rely at scale, and which no result would reveal."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from gavel.operators import cleaning, skew
 from gavel.plans import incremental
@@ -89,6 +92,22 @@ def test_python_only_splits_bodies_and_does_so_once(spark, awkward_dir):
         assert "Python" not in plan_of(QUERIES[name](spark, awkward_dir))
 
 
+def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch):
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def recording_dumps(serializer, command):
+        shipped.append(dumps(serializer, command))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording_dumps)
+    for name in ("payload_records", "product_return_correlation"):
+        QUERIES[name](spark, awkward_dir)
+    load_without_package = "import pickle, sys; sys.modules['gavel'] = None; pickle.load(sys.stdin.buffer)"
+    assert len(shipped) >= 2
+    for command in shipped:
+        subprocess.run([sys.executable, "-c", load_without_package], input=command, check=True)
+
+
 def test_the_dimension_is_broadcast_only_while_it_is_small(spark, awkward_dir, settings):
     assert "BroadcastHashJoin" in steps_of(base.trades_by_sector(spark, awkward_dir))
     settings({"spark.sql.autoBroadcastJoinThreshold": 10})

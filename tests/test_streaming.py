@@ -191,6 +191,18 @@ def test_periodic_refresh_outlives_a_failed_rebuild_and_a_stop(spark, store, tmp
     assert logged(store) == [("ERROR", None, None), ("OK", 3, 2), ("OK", 4, 3)]
 
 
+def test_periodic_refresh_works_a_backlog_off_without_waiting(spark, store, tmp_path):
+    for buyer in "12":
+        deliver(tmp_path / "inbox", [trade(customer_id=buyer)])
+    backlog = Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream(files_per_batch=1)
+    scheduled = refresh.start_periodic_refresh(backlog, default_instruments(spark), store)
+    try:
+        assert logged(store) == [("OK", 1, 1), ("OK", 2, 2)]
+        assert refresh.start_periodic_refresh(backlog, default_instruments(spark), store).runId == scheduled.runId
+    finally:
+        scheduled.stop()
+
+
 @pytest.mark.parametrize("touched_days_only", [False, True])
 def test_refresh_on_arrival_runs_once_whenever_something_has_landed(spark, store, monkeypatch, touched_days_only):
     monkeypatch.setattr(scans, "BATCH_BYTES_PER_PARTITION", 1)
