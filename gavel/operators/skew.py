@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 # Rows of fixed width, such as ids and numbers, are broadcast up to this count.
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 50_000
-MAX_SALTS = 10_000
-MAX_HOT_KEYS = 10_000
+MAX_SALTS = 200_000
 
 
 def join_summary(
@@ -32,13 +31,15 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` of any length, whose column ``size`` tells about how many rows match each key.
 
-    The rows of a hot key are spread over several salts, and its summary row is copied to each. Only the keys and
-    salt counts of the :data:`MAX_HOT_KEYS` hottest are broadcast; any other key joins on salt 0, so the result is
-    that of a plain join.
+    The rows of a hot key are spread over several salts, and its summary row is copied to each. A salt is meant for
+    ``rows_per_salt`` rows, or for one in :data:`MAX_SALTS` of all rows if that is more. So at most that many keys are
+    hot, and only their keys and salt counts are broadcast.
     """
-    salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS))
-    hot = summary.where(salts > 1).orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(*on, salts.alias("_salts"))
-    salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    all_rows = summary.agg(F.sum(size)).first()[0] or 0
+    salts = F.ceil(F.col(size) / max(rows_per_salt, all_rows / MAX_SALTS))
+    hot = summary.where(salts > 1).select(*on, salts.alias("_salts"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*hashable), F.col("_salts")))
     salted = rows.join(F.broadcast(hot), list(on), "left").withColumn("_salt", salt)
     copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(salts - 1, F.lit(0)))))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt", "_salts")
