@@ -7,9 +7,10 @@ of at most (2 - d) / d, which rules out most templates for a stretch, and bounds
 
 import re
 import tomllib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from importlib import resources
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,14 @@ class Template:
     text: str
 
 
+class _Passage(NamedTuple):
+    template: int
+    common: int
+    dice: float
+    first: int
+    end: int
+
+
 def common_templates() -> list[Template]:
     """The texts or standard headers of common licences, their one-line notices and their SPDX tags."""
     described = tomllib.loads(resources.files("gavel.llm").joinpath("data/licenses.toml").read_text(encoding="utf-8"))
@@ -116,9 +125,8 @@ class LicenseMatcher:
         passages = [[] for _ in range(len(texts))]
         for template, begin, end in zip(*self._candidates(hashes, offsets)):
             text = np.searchsorted(offsets, begin, "right") - 1
-            shift = begin - offsets[text]
-            for common, dice, first, last in self._passages(hashes[begin:end], template):
-                passages[text].append((-common * dice, shift + first, shift + last + 2, template, dice))
+            matching = self._passages(hashes[begin:end], template, begin - offsets[text])
+            passages[text] += _without_overlap(sorted(matching, key=lambda passage: -passage.dice))
         return pa.array([self._best_of(own) for own in passages], pa.list_(_FINDING))
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,11 +145,8 @@ class LicenseMatcher:
         enough = self.sizes[template] <= common * self.size_ratio
         return template[enough], begins[stretch[enough]], ends[stretch[enough]]
 
-    def _passages(self, stretch: np.ndarray, template: int) -> Iterator[tuple[int, float, int, int]]:
-        """From each place where the template's bigrams set in, the best passage if it matches.
-
-        A passage is given by its common bigrams, its Dice coefficient, and its first and last bigram.
-        """
+    def _passages(self, stretch: np.ndarray, template: int, shift: int) -> Iterator[_Passage]:
+        """From each place where the template's bigrams set in, the best passage if it matches."""
         sequence = self.sequences[template]
         shared = np.isin(stretch, sequence)
         order = np.argsort(stretch, kind="stable")
@@ -153,16 +158,22 @@ class LicenseMatcher:
             common = np.cumsum(new & shared[window])
             dice = 2 * common / (np.cumsum(new) + self.sizes[template])
             if dice[best := dice.argmax()] >= self.min_dice:
-                yield common[best], dice[best], first, first + best
-
-    def _best_of(self, passages: list[tuple]) -> list[tuple]:
-        taken, found = set(), {}
-        for _, first, end, template, dice in sorted(passages):
-            if taken.isdisjoint(range(first, end)):
-                taken.update(range(first, end))
-                wording = self.templates[template]
-                found.setdefault(wording.license, (wording.license, wording.family, dice, first, end))
-        return list(found.values())
+                yield _Passage(template, common[best], dice[best], shift + first, shift + first + best + 2)
+
+    def _best_of(self, passages: list[_Passage]) -> list[tuple]:
+        found = {}
+        for passage in _without_overlap(sorted(passages, key=lambda p: (-p.common * p.dice, p.first, p.template))):
+            wording = self.templates[passage.template]
+            found.setdefault(wording.license, (wording.family, passage.dice, passage.first, passage.end))
+        return [(name, *finding) for name, finding in found.items()]
+
+
+def _without_overlap(passages: Iterable[_Passage]) -> Iterator[_Passage]:
+    taken = set()
+    for passage in passages:
+        if taken.isdisjoint(range(passage.first, passage.end)):
+            taken.update(range(passage.first, passage.end))
+            yield passage
 
 
 def scan_licenses(
