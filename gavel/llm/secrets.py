@@ -1,8 +1,8 @@
 """Secret scans in SQL functions only: fixed patterns, and a battery of randomness tests for keys of unknown form.
 
 A candidate is a long run of key characters. Its encoding is the narrowest that spells it, and it is tested against
-being drawn uniformly from that encoding: chi-squared tests on its symbols and on their classes, a runs test on the
-classes, and the serial correlation of the symbols. Fisher's method makes one p-value of these.
+being drawn uniformly from that encoding: chi-squared tests on its symbols and on their classes, a test for too few runs
+of classes, and the serial correlation of the symbols. Fisher's method makes one p-value of these.
 
 Within a document, the weighted Benjamini-Hochberg procedure (Genovese et al., 2006) then discovers the candidates that
 are patterned, such as words, identifiers and paths, and the others are secrets. So real keys make up about
@@ -100,7 +100,7 @@ def randomness_tests(token: str) -> str:
     p_values = {
         "symbols": _chi_squared_tail(f"k / n * {squared_counts} - n", "k - 1"),
         "classes": _chi_squared_tail(class_fit, "size(shares) - 1"),
-        "runs": "2 * " + _normal_tail(f"abs({repeats} - (n - 1) * twice) / sqrt({repeats_variance})"),
+        "runs": _normal_tail(f"({repeats} - (n - 1) * twice) / sqrt({repeats_variance})"),
         "serial": "2 * " + _normal_tail(f"abs({covariance}) / ((k * k - 1) / 12 * sqrt(n - 1))"),
     }
     return let(
@@ -164,7 +164,7 @@ def scan_secrets(
     Offsets count code points from 0, and the end is excluded. A null or empty text has no secrets. No secret's value is
     copied into the result, and nothing is shuffled.
     """
-    scanned = _with_secrets(docs, text_column, false_discovery_rate)
+    scanned = _with_secrets(docs.select(id_column, text_column), text_column, false_discovery_rate)
     return scanned.select(scanned["row"][id_column].alias(id_column), "secrets")
 
 
