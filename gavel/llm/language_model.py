@@ -133,7 +133,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     """Per row: its id, ``n_tokens``, ``n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
     Tokens are the words and one end, so a null or empty text has one; known ones occurred in training. ``score`` is the
-    lattice's and gives the ``perplexity`` per token. ``base_score`` is that of word counts with additive smoothing.
+    lattice's and gives the ``log_perplexity`` per token. ``base_score`` is that of word counts with additive smoothing.
 
     Common words are looked up within the tasks. Only rare ones are joined to their counts, and none of those is a hot key.
     """
@@ -163,5 +163,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
         (F.col("n_common") + F.zeroifnull("n_rare") + int(model.n_texts > 0)).alias("n_known"),
         (F.col("common_logs") + F.zeroifnull("rare_logs") + log_ends + n_tokens * log_unseen).alias("base_score"),
         "score",
-        F.pow(10.0, -F.col("score") / n_tokens).alias("perplexity"),
+        (-F.col("score") / n_tokens).alias("log_perplexity"),
     )

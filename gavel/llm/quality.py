@@ -23,7 +23,7 @@ _MAX_ROUNDS = 500
 _SETTLED = 1e-9
 # What is believed of a rule before any vote, and the share of the corpus that the belief counts for.
 _BELIEVED_ACCURACY = {GOOD: 0.98, BAD: 0.4}
-_BELIEF_SHARE = 0.02
+_BELIEF_SHARE = 0.005
 _BELIEF_TEXTS = 10
 
 

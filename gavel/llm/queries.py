@@ -128,7 +128,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
-        "perplexity",
+        "log_perplexity",
     )
 
 
