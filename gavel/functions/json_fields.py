@@ -21,12 +21,24 @@ _NEXT_SCALAR = (
     rf'\G((?:"{_STRING_BODY}"|[^":]++|:(?!\s*+(?:"|{_NUMBER})))*+:\s*+)(?:"({_STRING_BODY})"|({_NUMBER}))'
 )
 _MARKED_SCALAR = f'$1"{_MARK}$2$3"'
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_UNLIMITED = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken', {_UNLIMITED})"
+# The parser's limit of 50,000 on the length of a key cannot be lifted, so it is shown only the start of such a key.
+_KEY_CHARACTERS = 12_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'"{_CHARACTER}{{{_KEY_CHARACTERS + 1},}}+"\s*+:'
+_NEXT_LONG_KEY = (
+    rf'\G((?:[^"]++|(?!{_LONG_KEY})"{_STRING_BODY}")*+"{_CHARACTER}{{{_KEY_CHARACTERS}}}+){_CHARACTER}++("\s*+:)'
+)
+
+
+def _parsable(json: str) -> str:
+    return f"if(octet_length({json}) > 50000, regexp_replace({json}, {literal(_NEXT_LONG_KEY)}, '$1$2'), {json})"
 
 
 def keys_of(json: str) -> str:
     """The keys of the object ``json``, those that hold null included."""
-    return f"map_keys(from_json({json}, 'MAP<STRING, STRING>'))"
+    return f"map_keys(from_json({_parsable(json)}, 'MAP<STRING, STRING>', map({_UNLIMITED})))"
 
 
 def field_passes(json: str, keys: Collection[str], verbatim: Collection[str] = ()) -> list[dict[str, str]]:
@@ -36,7 +48,7 @@ def field_passes(json: str, keys: Collection[str], verbatim: Collection[str] = (
     """
     layout = "STRUCT<" + ", ".join(f"`{key}`: STRING" for key in keys) + ">"
     seal = f"xxhash64({json})"
-    envelope = f"""concat('{{"items":[', {json}, '],"seal":', {seal}, '}}')"""
+    envelope = f"""concat('{{"items":[', {_parsable(json)}, '],"seal":', {seal}, '}}')"""
     opened = f"from_json({envelope}, 'items ARRAY<{layout}>, seal BIGINT, broken STRING', {_OPTIONS})"
     intact = f"_envelope.broken IS NULL AND _envelope.seal = {seal} AND size(_envelope.items) = 1"
 
@@ -46,7 +58,7 @@ def field_passes(json: str, keys: Collection[str], verbatim: Collection[str] = (
         unclear += [_opens_with(value, '{["'), is_one_of(value, _BOOLEANS)]
         if key in verbatim:
             unclear.append(f"contains({value}, '.') AND {matches(value, _NUMBER)}")
-    marked = f"regexp_replace({json}, {literal(_NEXT_SCALAR)}, {literal(_MARKED_SCALAR)})"
+    marked = f"regexp_replace({_parsable(json)}, {literal(_NEXT_SCALAR)}, {literal(_MARKED_SCALAR)})"
     return [
         {"_envelope": opened},
         {"_plain": f"if({intact}, get(_envelope.items, 0), NULL)"},
@@ -64,10 +76,5 @@ def is_nested(key: str) -> str:
     return "(" + _opens_with(f"_marked.`{key}`", "{[") + ") IS TRUE"
 
 
-def is_boolean(key: str) -> str:
-    """Whether the member is a boolean."""
-    return "(" + is_one_of(f"_marked.`{key}`", _BOOLEANS) + ") IS TRUE"
-
-
 def _opens_with(value: str, openings: str) -> str:
     return " OR ".join(f"startswith({value}, {literal(opening)})" for opening in openings)

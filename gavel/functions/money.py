@@ -18,10 +18,14 @@ def to_cents(value: str) -> str:
 
 
 def times(price: str, quantity: str) -> str:
-    """The exact product; null only for 10^10 units or more at a price of 10^9 or more."""
+    """The exact product; null only from 10^28 on, which no sum of money can hold.
+
+    Where both factors are too long to be multiplied at once, the whole and the fractional part of the price take turns.
+    """
+    units = f"try_cast({quantity} AS DECIMAL(19, 0))"
     few_units = f"{price} * try_cast({quantity} AS DECIMAL(10, 0))"
-    low_price = f"try_cast({price} AS DECIMAL(18, 9)) * try_cast({quantity} AS DECIMAL(19, 0))"
-    return as_total(f"coalesce({few_units}, {low_price})")
+    whole, fraction = f"try_cast({price} - {price} % 1 AS DECIMAL(18, 0))", f"try_cast({price} % 1 AS DECIMAL(9, 9))"
+    return as_total(f"coalesce({few_units}, {as_total(f'{whole} * {units}')} + {fraction} * {units})")
 
 
 def whole_sum(value: str) -> str:

@@ -8,45 +8,58 @@ from pyspark.sql import functions as F
 from gavel.functions import clock
 
 HOURS_PER_WEEK = 7 * 24
+BASELINE_HOURS = 3 * HOURS_PER_WEEK
 
 
-def hourly_flow_forecast(trades: DataFrame, cutoff: datetime, history_weeks: int = 3) -> DataFrame:
+def hourly_flow_forecast(trades: DataFrame, cutoff: datetime, memory_weeks: float = 8) -> DataFrame:
     """Forecast the 168 hours from ``cutoff`` for every sector that traded before it, beside a baseline and the truth.
 
     The model is the Poisson fit with one factor each for sector, weekday and hour of day, which has a closed form:
     the sector's weekly volume, times the weekday's share of the market, times the hour's share. Pooling the rhythm
-    over sectors and days keeps a single outage out of it. The baseline is the sector's flat hourly mean.
+    over sectors and days keeps a single outage out of it. Every earlier trade counts, but one that is ``memory_weeks``
+    old only half, and one from an unset clock hardly at all. The baseline is the flat mean of the last three weeks.
     """
-    since_cutoff = clock.micros_between(clock.instant(cutoff), "event_time")
     week_length = HOURS_PER_WEEK * clock.HOUR
+
+    def weight(days_ago: str) -> str:
+        return f"1 / (1 + pow(({days_ago} div 7) / {memory_weeks}D, 2))"
+
+    since_cutoff = clock.micros_between(clock.instant(cutoff), "event_time")
     placed = trades.selectExpr("sector", f"{since_cutoff} AS elapsed").where(F.col("elapsed") < week_length)
-    cells = placed.groupBy("sector", F.expr(f"pmod(elapsed, {week_length}) div {clock.HOUR} AS slot")).agg(
-        F.expr("count_if(elapsed < 0) AS trained"),
-        F.expr(f"count_if(elapsed BETWEEN {-history_weeks * week_length} AND -1) AS recent"),
+    aged = placed.withColumn("days_ago", F.expr(f"if(elapsed < 0, (-1 - elapsed) div {clock.DAY}, NULL)"))
+    cells = aged.groupBy("sector", F.expr(f"pmod(elapsed, {week_length}) div {clock.HOUR} AS slot")).agg(
+        F.expr(f"sum({weight('days_ago')}) AS learnt"),
+        F.expr("collect_set(days_ago) AS days"),
+        F.expr(f"count_if(elapsed BETWEEN {-BASELINE_HOURS * clock.HOUR} AND -1) AS recent"),
         F.expr("count_if(elapsed >= 0) AS actual"),
     )
     sectors = cells.groupBy("sector").agg(
-        F.expr("sum(trained) AS trained"),
-        F.expr(f"sum(recent) / {history_weeks} AS weekly"),
-        F.expr("map_from_entries(collect_list(struct(slot, struct(recent, actual)))) AS week"),
+        F.expr("sum(learnt) AS learnt"),
+        F.expr("array_distinct(flatten(collect_list(days))) AS days"),
+        F.expr(f"sum(recent) / {BASELINE_HOURS} AS baseline_events"),
+        F.expr("map_from_entries(collect_list(struct(slot, struct(learnt, actual)))) AS week"),
     )
+    market_days = "sort_array(array_distinct(flatten(collect_list(days) OVER ())))"
     hours = (
-        sectors.where("trained > 0")
+        sectors.where("learnt > 0")
+        .selectExpr("*", f"{market_days} AS market_days")
+        .selectExpr("*", f"7 * learnt / aggregate(market_days, 0D, (seen, day) -> seen + {weight('day')}) AS weekly")
         .selectExpr("*", f"explode(sequence(0L, {HOURS_PER_WEEK - 1})) AS slot")
         .selectExpr(
             "sector",
             "weekly",
+            "baseline_events",
             f"{clock.shifted(clock.instant(cutoff), f'slot * {clock.HOUR}')} AS hour_start",
-            "zeroifnull(try_element_at(week, slot).recent) AS recent",
+            "zeroifnull(try_element_at(week, slot).learnt) AS learnt",
             "zeroifnull(try_element_at(week, slot).actual) AS actual_events",
         )
     )
-    on_weekday = f"sum(recent) OVER (PARTITION BY {clock.weekday_name('hour_start')})"
-    at_hour = f"sum(recent) OVER (PARTITION BY {clock.hour_of_day('hour_start')})"
-    return hours.selectExpr("*", f"double({on_weekday}) * {at_hour} AS rhythm").selectExpr(
+    on_weekday = f"sum(learnt) OVER (PARTITION BY {clock.weekday_name('hour_start')})"
+    at_hour = f"sum(learnt) OVER (PARTITION BY {clock.hour_of_day('hour_start')})"
+    return hours.selectExpr("*", f"{on_weekday} * {at_hour} AS rhythm").selectExpr(
         "sector",
         "hour_start",
         "actual_events",
-        f"weekly / {HOURS_PER_WEEK} AS baseline_events",
+        "baseline_events",
         "zeroifnull(try_divide(weekly * rhythm, sum(rhythm) OVER (PARTITION BY sector))) AS forecast_events",
     )

@@ -1,17 +1,16 @@
 """From request bodies to messages: split into records, validate each, and fingerprint the valid ones."""
 
 import json
+import sys
 from datetime import datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from gavel.functions import casts, clock, json_fields
-from gavel.functions.sql import literal, look_up, select_list, select_once
-from gavel.operators.landing import with_json_fields
-from gavel.schemas import STRING, WIRE_KEYS
+from gavel.functions import casts, clock
+from gavel.functions.sql import literal, look_up, select_once
+from gavel.schemas import WIRE_KEYS
 
 DEFAULT_SOURCE = "auction_feed"
 
@@ -29,34 +28,48 @@ _MEASURE_KEYS = [WIRE_KEYS[name] for name in ("price", "quantity", "amount")]
 _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def canonical_records(body: Column) -> Column:
-    """The records of a request body as canonical JSON; null if the body is broken, or empty, zero or false.
+def _parsed_records(body: Column) -> Column:
+    """The records of a request body; null if the body is broken, or empty, zero or false.
 
-    Canonical means sorted keys at every depth, fixed spacing and the shortest spelling of each float. No built-in
-    function writes that, so this one step of the feed runs in Python, in Arrow batches.
+    Each is a list of its canonical JSON, the required keys that it lacks, and its three measures as text. Canonical means
+    sorted keys at every depth, fixed spacing and the shortest spelling of each float. No built-in function writes that,
+    so this one step of the feed runs in Python, in Arrow batches, and no record is parsed a second time to be validated.
     """
+    required, measures = tuple(WIRE_KEYS.values()), _MEASURE_KEYS
 
-    def split(bodies: pd.Series) -> pd.Series:
+    def split(bodies: pa.Array) -> pa.Array:
+        sys.set_int_max_str_digits(0)
         encode = json.JSONEncoder(sort_keys=True, ensure_ascii=False, check_circular=False).encode
+        spellings = {str: str, int: str, float: str, bool: lambda truth: str(int(truth))}
 
-        def records_of(text: str) -> list[bytes] | None:
+        def described(record) -> list[bytes]:
+            texts = [encode(record)]
+            if isinstance(record, dict):
+                texts.append(", ".join([key for key in required if key not in record]))
+                texts += [spellings.get(type(value), encode)(value) for value in map(record.get, measures)]
+            return [text.encode("utf-8", "backslashreplace") for text in texts]
+
+        def records_of(text: str | None) -> list[list[bytes]] | None:
             try:
-                value = json.loads(text)
-                records = map(encode, value if isinstance(value, list) else [value])
-                return [record.encode("utf-8", "backslashreplace") for record in records] if value else None
+                value = json.loads(text or "")
+                return list(map(described, value if isinstance(value, list) else [value])) if value else None
             except (ValueError, RecursionError):
                 return None
 
-        return pd.Series([records_of(text) if text else None for text in bodies], dtype=object)
+        return pa.array(map(records_of, bodies.to_pylist()), pa.list_(pa.list_(pa.string())))
+
+    return F.arrow_udf(split, "array<array<string>>")(body)
 
-    return F.pandas_udf(split, ArrayType(STRING))(body)
+
+def _split(payloads: DataFrame) -> DataFrame:
+    request = [name for name in payloads.columns if name != "body"]
+    records = payloads.select(*request, F.posexplode_outer(_parsed_records(F.col("body"))).alias("position", "parsed"))
+    return records.selectExpr(*request, "bigint(position) AS record_index", "get(parsed, 0) AS record", "parsed")
 
 
 def split_bodies(payloads: DataFrame) -> DataFrame:
     """Replace each ``body`` by its records, one level deep. A refused body leaves one row with a null ``record``."""
-    request = [name for name in payloads.columns if name != "body"]
-    records = F.posexplode_outer(canonical_records(F.col("body"))).alias("position", "record")
-    return payloads.select(*request, records).selectExpr(*request, "bigint(position) AS record_index", "record")
+    return _split(payloads).drop("parsed")
 
 
 def request_statuses(payloads: DataFrame) -> DataFrame:
@@ -76,32 +89,21 @@ def payload_records(payloads: DataFrame) -> DataFrame:
     return records.selectExpr("payload_id", "record_index", f"{json_type} AS json_type", "record")
 
 
-def validate(records: DataFrame) -> DataFrame:
-    """Add the ``reason`` to reject each record, the first that applies; null for a valid record or a refused body.
+def checked_records(payloads: DataFrame) -> DataFrame:
+    """:func:`split_bodies` with the ``reason`` to reject each record, the first that applies, or else null.
 
     A key that holds null is present. Booleans count as 1 and 0, and NaN is not below anything, so it passes.
     """
-    all_filled = " AND ".join(f"{json_fields.text(key)} IS NOT NULL" for key in WIRE_KEYS.values())
-    required = f"array({', '.join(map(literal, WIRE_KEYS.values()))})"
-    findings = {"_missing": f"if({all_filled}, array(), array_except({required}, {json_fields.keys_of('record')}))"}
-    for key in _MEASURE_KEYS:
-        value = json_fields.text(key)
-        findings[key] = f"if({json_fields.is_boolean(key)}, double({value} = 'true'), {casts.to_double(value)})"
+    measures = [f"{casts.to_double(f'get(parsed, {place})')} AS {key}" for place, key in enumerate(_MEASURE_KEYS, 2)]
     reason = f"""CASE
         WHEN record IS NULL THEN NULL
-        WHEN NOT {json_fields.IS_OBJECT} THEN {literal(NOT_AN_OBJECT)}
-        WHEN size(_missing) > 0 THEN concat({literal(MISSING_KEYS)}, array_join(_missing, ', '))
+        WHEN NOT startswith(record, '{{') THEN {literal(NOT_AN_OBJECT)}
+        WHEN get(parsed, 1) != '' THEN concat({literal(MISSING_KEYS)}, get(parsed, 1))
         WHEN {" OR ".join(f"{key} IS NULL" for key in _MEASURE_KEYS)} THEN {literal(NOT_NUMERIC)}
         WHEN least({", ".join(_MEASURE_KEYS)}) <= 0 THEN {literal(NOT_POSITIVE)}
     END"""
-    parsed = with_json_fields(records, "record")
-    examined = parsed.selectExpr(select_list(parsed.columns, findings))
-    return examined.selectExpr(select_once(records.columns, {"reason": reason}))
-
-
-def checked_records(payloads: DataFrame) -> DataFrame:
-    """Every record with its verdict, and one row per refused body: the input of the three outputs below."""
-    return validate(split_bodies(payloads))
+    records = _split(payloads)
+    return records.selectExpr("*", *measures).selectExpr(select_once(records.columns[:-1], {"reason": reason}))
 
 
 def messages(checked: DataFrame, source: str = DEFAULT_SOURCE, as_of: datetime | None = None) -> DataFrame:

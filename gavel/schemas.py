@@ -49,6 +49,7 @@ RAW = schema(
     payment_method=STRING,
     event_time=TIMESTAMP,
 )
+LANDED = schema(RAW, landed_at=TIMESTAMP)
 RAW_TEXT = schema(**dict.fromkeys(TRADE_COLUMNS, STRING))
 CLEAN = schema(
     customer_id=LONG,

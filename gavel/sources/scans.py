@@ -45,4 +45,6 @@ def spread(scan: DataFrame, size: int | None = None) -> DataFrame:
     size = stored_bytes(scan) if size is None else size
     splits = 1 + size // (_JSON_ROW_GROUP_BYTES if _JSON_COLUMNS.intersection(scan.columns) else _ROW_GROUP_BYTES)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return scan if tasks < 2 * splits else scan.repartition(tasks, F.expr("_metadata.row_index div 16"))
+    if tasks < 2 * splits:
+        return scan
+    return scan.repartition(tasks, F.col("_metadata.file_path"), F.expr("_metadata.row_index div 16"))

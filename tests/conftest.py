@@ -51,14 +51,20 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+def dataset_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return dataset_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -105,6 +105,8 @@ BROKEN_JSON = [
     *("", "  ", "oops", "{", "{'precio': 1}", '{"precio": 01}', '{"precio": tru}', '{"cliente": "a\\qb", "x": 1}'),
     *('{"cliente": "a\tb"}', "{precio: 1}", "{} {}", "{}, {}", '{}], "seal": 1}', '{"a": 1} x', "﻿{}"),
 ]
+# Members that are larger or deeper than JSON parsers allow by default.
+OUTSIZED_MEMBERS = [{"extra": "7" * 1001}, {"extra": "7" * 4301}, {"extra": "[" * 1001 + "]" * 1001}, {"k" * 50_001: "1"}]
 OTHER_JSON = ["{}", "[]", "null", "0", "-0.0", "false", '""', "7", "true", '"{}"', "NaN", "[{}]", "[[]]", " [null] "]
 
 
@@ -166,7 +168,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def logged_run(number: int, time: datetime) -> dict:
         process, status = pick(["etl_limpia"], ["other"], 0.2), pick(["OK"], ["ERROR"], 0.3)
-        return dict(job_id=str(number), process=process, status=status, run_at=time)
+        return dict(job_id=str(number), process=process, status=status, message=f"run {number}", run_at=time)
 
     def body() -> str | None:
         batch = "[" + ",".join(pick([payload()], OTHER_JSON) for _ in range(rng.randint(1, 5))) + "]"
@@ -194,6 +196,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number, time in enumerate(moment() for _ in range(60))
             if time < datetime(2025, 3, 25, 1)
         ],
+        "landed_trades": [row | {"landed_at": moment()} for row in raw],
     }
 
 
@@ -231,4 +234,5 @@ def extreme_tables(seed: int) -> dict[str, list[dict]]:
             dict(job_id=str(year), process="etl_limpia", status="OK", run_at=datetime(year, 1, 1))
             for year in (1970, 2030)
         ],
+        "landed_trades": [row | {"landed_at": rng.choice(times)} for row in raw],
     }

@@ -138,6 +138,15 @@ def test_later_trades_do_not_change_the_forecast(spark):
     assert_same_rows(predict(*earlier, ("busy", "2024-02-01"), ("new", "2024-02-02")), predict(*earlier))
 
 
+def test_old_trades_shape_the_forecast_but_not_the_baseline(spark):
+    times = {"old": "2023-12-01", "recent": "2024-01-30", "unset clock": "2000-01-01"}
+    trades = frame(spark, [dict(sector=name, event_time=at(time)) for name, time in times.items()], schemas.ENRICHED)
+    weeks = forecast.hourly_flow_forecast(trades, at("2024-02-01"), memory_weeks=4).groupBy("sector")
+    week = {name: rest for name, *rest in rows_of(weeks.sum("baseline_events", "forecast_events"))}
+    assert [week[name][0] for name in times] == pytest.approx([0, 168 / 504, 0])
+    assert week["unset clock"][1] < 0.001 < week["old"][1] == pytest.approx(week["recent"][1] / 5)
+
+
 def test_payment_predictions_beat_the_market_shares(spark, medium_dir, training, held_out):
     found = pandas_of(models.payment_method_prediction(spark, medium_dir))
     assert len(found) == held_out.payment_method.fillna("").isin(["", *METHODS]).sum()

@@ -107,6 +107,7 @@ def test_calendar_is_utc_on_both_sides_of_the_epoch(spark, expression, expected)
 
 def test_products_are_rounded_once(spark, either_mode):
     cases = [("1.00499996", 1), ("0.335", 3), ("999999999999999999.004999999", 9), ("0.004999999", 2**63 - 1)]
+    cases += [("2000000000", 10**10), ("1000000000.999999999", 2**63 - 1), ("999999999999999999.000000001", 10**10)]
     found = evaluate(spark, money.to_cents(money.times("price", "units")), cases, price=MONEY, units=LONG)
     assert_same_rows(found, [(Decimal(price), units, plain.cents(Fraction(price) * units)) for price, units in cases])
 

@@ -13,7 +13,7 @@ from gavel.queries import ingest as queries
 from gavel.queries import ingest_steps as steps
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
-from tests.datasets import BROKEN_JSON, ODD_TOKENS, at, frame, record, requests, spelled
+from tests.datasets import BROKEN_JSON, ODD_TOKENS, OUTSIZED_MEMBERS, at, frame, record, requests, spelled
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -106,6 +106,12 @@ def test_the_first_broken_rule_is_the_reason(spark):
     ]
 
 
+def test_outsized_members_cost_neither_their_record_nor_its_neighbour(spark):
+    records = [spelled(**members) for members in [*OUTSIZED_MEMBERS, {"cliente": "[" * 2000 + "]" * 2000}]]
+    summaries = ingest.request_summaries(checked(spark, *(f"[{text}, {spelled()}]" for text in records)))
+    assert rows_of(summaries.select("status", "published", "discarded")) == [(200, 2, 0)] * len(records)
+
+
 def test_request_summaries(spark):
     refused = [None, *BROKEN_JSON, "{}", "[]", "null", "0", "0.0", "false", '""', "[" * 100_000]
     accepted = ["7", json.dumps([record(), 3, "{}", None, [record()], record()])]
