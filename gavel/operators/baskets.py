@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.enrichment import derived
 from gavel.operators.skew import join_summary
-from gavel.session import materialize
+from gavel.session import materialize, written_down
 
 ITEMS_PER_SALT = 128
 
@@ -61,9 +61,13 @@ def _count_pairs(items: DataFrame, items_per_salt: int) -> DataFrame:
 
 def _add_largest_baskets(proposed: DataFrame, assets: DataFrame, items: DataFrame) -> DataFrame:
     """Complete the counts. What a pair lacks lies among the largest baskets of the asset whose largest begin first."""
+    proposed = pairs = written_down(proposed)
+    n_assets = assets.count()
     for side in "ab":
         about = assets.selectExpr(f"product_id AS product_{side}", f"baskets AS baskets_{side}", f"largest AS {side}")
-        proposed = proposed.join(about, f"product_{side}")
+        partners = pairs.groupBy(f"product_{side}").agg(F.count("*").alias("partners"))
+        summary = about.join(partners, f"product_{side}")
+        proposed = join_summary(proposed, summary, [f"product_{side}"], "partners", n_keys=n_assets).drop("partners")
     pair = ["product_a", "product_b", "baskets_a", "baskets_b", "proposals"]
     probes = proposed.selectExpr(
         *pair, "if(a[0] <= b[0], product_b, product_a) AS product_id", "inline(if(a[0] <= b[0], a, b))"

@@ -44,10 +44,8 @@ def matching(live: DataFrame, filters: MarketFilters | OperationsFilters | None)
 def revenue_ranking(live: DataFrame, filters: MarketFilters | None = None) -> DataFrame:
     """Products numbered by revenue, overall and within their sector; ties go to the smaller name."""
     products = totals(matching(live, filters), "product", "sector")
-    sliced = ordering.cut_into_slices(products, [F.desc("total_amount"), F.asc_nulls_last("product")])
-    overall = ordering.scan_slices(sliced, [], overall_rank=ordering.row_number())
-    ranked = ordering.scan_slices(overall, ["sector"], sector_rank=ordering.row_number())
-    return ranked.select(*products.columns, "overall_rank", "sector_rank")
+    by_revenue = [F.desc("total_amount"), F.asc_nulls_last("product")]
+    return ordering.number_overall_and_within(products, "sector", by_revenue, "overall_rank", "sector_rank")
 
 
 def price_volatility(live: DataFrame, filters: MarketFilters | None = None) -> DataFrame:

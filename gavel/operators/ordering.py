@@ -97,6 +97,23 @@ def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return scan_slices(cut_into_slices(rows, [*by, *order]), by, **scans).drop(_SLICE, _POSITION)
 
 
+def number_overall_and_within(
+    rows: DataFrame, group: str, order: Sequence[Column | str], overall: str, within: str
+) -> DataFrame:
+    """Number the rows in ``order`` from 1, both ``overall`` and ``within`` each ``group``, which holds no nulls."""
+    sliced = cut_into_slices(rows, order)
+    earlier_slices = Window.orderBy(_SLICE).rangeBetween(*_BEFORE)
+    offsets = sliced.groupBy(_SLICE, group).count().select(
+        _SLICE,
+        group,
+        F.zeroifnull(F.sum("count").over(earlier_slices)).alias(overall),
+        F.zeroifnull(F.sum("count").over(earlier_slices.partitionBy(group))).alias(within),
+    )
+    places = {overall: Window.partitionBy(_SLICE), within: Window.partitionBy(_SLICE, group)}
+    numbers = [(F.col(name) + F.row_number().over(own.orderBy(_POSITION))).alias(name) for name, own in places.items()]
+    return sliced.join(offsets, [_SLICE, group]).select(*rows.columns, *numbers)
+
+
 def with_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per distinct ``value`` of each group, for exact quantiles.
 

@@ -29,7 +29,7 @@ def top_volatile_products(
 
 def payment_share(payment_mart: DataFrame) -> DataFrame:
     """Each payment method's percentage of all revenue, largest first."""
-    revenue = payment_mart.agg(F.sum("total_amount")).scalar()
+    revenue = F.expr("sum(total_amount) OVER ()")
     shares = payment_mart.withColumn("revenue", revenue).selectExpr(
         "payment_method",
         "n_events",

@@ -9,7 +9,6 @@ from gavel.operators import activity, cleaning, dashboards, enrichment, marts, r
 from gavel.operators.dashboards import MarketFilters, OperationsFilters
 from gavel.queries import shared_sql as sql
 from gavel.queries.base import instruments, product_mart, query, raw, trade_keys, trades, trades_by_sector
-from gavel.session import materialize
 from gavel.sources import dataset
 
 # The filters with which two of the tiles open.
@@ -55,7 +54,7 @@ PRICE_VOLATILITY_SQL = f"{sql.WITH_TRADES} SELECT product, price_range, price_cv
 @query
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How is revenue split across payment methods?"""
-    return reports.payment_share(materialize(marts.payment_mart(trades(spark, data_dir))))
+    return reports.payment_share(marts.payment_mart(trades(spark, data_dir)))
 
 
 PAYMENT_SHARE_SQL = f"""{sql.WITH_TRADES}
