@@ -3,13 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.functions.clock import DAY_PARTS
-from gavel.operators import cleaning, dashboards, enrichment, quality, reports
+from gavel.operators import cleaning, dashboards, enrichment, quality, refreshes, reports
 from gavel.operators import landing as decoding
 from gavel.operators.ingest import DEFAULT_SOURCE
 from gavel.plans import compaction, incremental, recovery, views
@@ -20,7 +20,7 @@ from gavel.session import build_session
 from gavel.sources.instruments import instruments_of
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
-from gavel.streaming import loader
+from gavel.streaming import horizon, loader
 from gavel.streaming.catalog import LIVE_TABLES
 from gavel.streaming.ingest import start_ingest
 from gavel.streaming.refresh import REFRESH_PERIOD, start_refresh_on_arrival
@@ -38,20 +38,21 @@ OPTIONS = {
     "typed": dict(help="open a typed landing and not an all-string one", action="store_true"),
     "source": dict(help="label of the feed"),
     "every": dict(help="keep running with this period, such as '1 minute'"),
-    "touched_days_only": dict(help="rebuild only the days that new arrivals touch", action="store_true"),
+    "full": dict(help="rebuild every day, and not only those that new arrivals touch", action="store_true"),
+    "history": dict(help="Parquet table of clean trades from a batch load"),
+    "database": dict(help="database of the session's catalog"),
     "table": dict(help="one of %(choices)s", choices=LIVE_TABLES, metavar="TABLE"),
     "watermark": dict(help="bound the state by dropping rows later than this, such as '3 days'"),
-    "statement": dict(help="SQL over quality, flow_monitor, duplicate_audit, integrated_sources and live_operations"),
+    "statement": dict(help="SQL over the store's tables and views"),
     "product": dict(help="show only these products", nargs="+"),
     "sector": dict(help="show only these sectors", nargs="+"),
     "payment_method": dict(help="show only these payment methods", nargs="+"),
     "day_part": dict(help="show only these parts of the day", nargs="+", choices=DAY_PARTS),
     "hour": dict(help="show only these hours of the UTC day", nargs="+", type=int),
     "archive": dict(help="folder of JSON-lines files"),
-    "target": dict(help="where to put the new table"),
     "name": dict(help="name of the query", choices=QUERIES, metavar="NAME"),
     "data": dict(help="dataset folder, which holds <table>.parquet"),
-    "output": dict(help="write the result to this new Parquet table instead of showing it"),
+    "output": dict(help="write whole results to this new folder as Parquet, instead of showing their first rows"),
 }
 
 
@@ -76,11 +77,9 @@ def transform(store: Store, raw: str | None = None, raw_as_text: bool = False, i
     _show(run_transform(_raw_table(store, raw, raw_as_text), _dimension(store, instruments), store))
 
 
-def keep_fresh(
-    store: Store, instruments: str | None = None, every: str = REFRESH_PERIOD, touched_days_only: bool = False
-) -> None:
-    """Rerun the audited rebuild on a schedule while trades keep landing."""
-    start_refresh_on_arrival(_dimension(store, instruments), store, every, touched_days_only).awaitTermination()
+def keep_fresh(store: Store, instruments: str | None = None, every: str = REFRESH_PERIOD, full: bool = False) -> None:
+    """Rebuild the touched days under the audit, on a schedule, while trades keep landing."""
+    start_refresh_on_arrival(_dimension(store, instruments), store, every, not full).awaitTermination()
 
 
 def catch_up(store: Store, instruments: str | None = None) -> None:
@@ -96,7 +95,12 @@ def merge(store: Store, messages: str | None = None) -> None:
 
 
 def live(
-    store: Store, table: str, messages: str | None = None, watermark: str | None = None, every: str | None = None
+    store: Store,
+    table: str,
+    messages: str | None = None,
+    watermark: str | None = None,
+    every: str | None = None,
+    output: str | None = None,
 ) -> None:
     """Bring a live table up to date, from the store's raw table or from queue messages, and show it."""
     job = LIVE_TABLES[table]
@@ -104,33 +108,56 @@ def live(
         raise SystemExit(f"The table {table} is fed from the queue; pass --messages.")
     if watermark and not job.takes_watermark:
         raise SystemExit(f"The table {table} takes no watermark.")
-    source = _message_table(store, messages) if job.from_queue else store.landing().raw
-    job.start(source.stream(), store, every=every, **({"watermark": watermark} if watermark else {})).awaitTermination()
-    _show(job.read(store))
+    options = {"every": every} | ({"watermark": watermark} if watermark else {})
+    if job.from_queue:
+        job.start(_message_table(store, messages).stream(), store, **options).awaitTermination()
+    else:
+        job.follow_landing(store, **options)
+    _deliver(job.read(store), output)
+    print("Rows dropped as too late:", horizon.dropped_rows(store.spark, store.job(table)))
 
 
-def sql(store: Store, statement: str, raw: str | None = None, raw_as_text: bool = False) -> None:
-    """Run a SQL statement over the five views of a transformed store."""
-    views.define_views(_raw_table(store, raw, raw_as_text), store)
-    _show(store.spark.sql(statement))
+def attach_history(store: Store, history: str) -> None:
+    """Load batch history into the store, so that the integrated view covers it."""
+    views.attach_history(Table(store.spark, history, schemas.CLEAN).read(), store)
 
 
-def report(store: Store) -> None:
-    """Answer the business questions from the stored marts, and check that the flow is alive."""
-    products = store.product_mart.read()
-    _show(reports.top_products_by_revenue(products), "Products by revenue")
-    _show(reports.top_volatile_products(products), "Products by price range")
-    _show(reports.payment_share(store.payment_mart.read()), "Revenue by payment method")
-    _show(reports.revenue_pulse(store.minute_mart.read()), "The last hour")
-    _show(quality.flow_monitor(store.curated.read()), "Flow")
+def publish(store: Store, database: str) -> None:
+    """Put the five views of a transformed store into a database, for other sessions and dashboards."""
+    views.publish_views(store, database)
 
 
-def market(store: Store, product: list[str] | None = None, sector: list[str] | None = None) -> None:
+def sql(
+    store: Store, statement: str, raw: str | None = None, raw_as_text: bool = False, output: str | None = None
+) -> None:
+    """Run a SQL statement over raw, curated, the three marts, instruments, history, run_log and the five views."""
+    _deliver(views.ask(_raw_table(store, raw, raw_as_text), store, statement), output)
+
+
+def report(store: Store, output: str | None = None) -> None:
+    """Answer the business questions from the stored marts, and check that the flow is alive."""
+    products = store.product_mart.read()
+    answers = {
+        "Products by revenue": reports.top_products_by_revenue(products),
+        "Products by price range": reports.top_volatile_products(products),
+        "Revenue by payment method": reports.payment_share(store.payment_mart.read()),
+        "The last hour": reports.revenue_pulse(store.minute_mart.read()),
+        "Flow": quality.flow_monitor(store.curated.read()),
+    }
+    _deliver_all(answers, output)
+
+
+def market(
+    store: Store, product: list[str] | None = None, sector: list[str] | None = None, output: str | None = None
+) -> None:
     """Show the market dashboard, including the rows that landed after the last rebuild."""
     rows, filters = _live_rows(store), dashboards.MarketFilters(product, sector)
-    _show(dashboards.revenue_scorecard(rows, filters).orderBy("total_amount", ascending=False), "Revenue")
-    _show(dashboards.revenue_ranking(rows, filters).orderBy("overall_rank"), "Ranking")
-    _show(dashboards.price_volatility(rows, filters).orderBy("price_range", ascending=False), "Price volatility")
+    tiles = {
+        "Revenue": dashboards.revenue_scorecard(rows, filters).orderBy("total_amount", ascending=False),
+        "Ranking": dashboards.revenue_ranking(rows, filters).orderBy("overall_rank"),
+        "Price volatility": dashboards.price_volatility(rows, filters).orderBy("price_range", ascending=False),
+    }
+    _deliver_all(tiles, output)
 
 
 def operations(
@@ -138,20 +165,30 @@ def operations(
     payment_method: list[str] | None = None,
     day_part: list[str] | None = None,
     hour: list[int] | None = None,
+    output: str | None = None,
 ) -> None:
     """Show the operations dashboard, including the rows that landed after the last rebuild."""
     rows, filters = _live_rows(store), dashboards.OperationsFilters(payment_method, day_part, hour)
-    _show(dashboards.minute_series(rows, filters).orderBy("minute", ascending=False), "The latest minutes")
-    _show(dashboards.payment_mix(rows, filters).where("level = 'all'"), "Payment methods")
-    _show(dashboards.gender_mix(rows, filters).where("level = 'all'"), "Gender")
+    tiles = {
+        "Minutes": dashboards.minute_series(rows, filters).orderBy("minute", ascending=False),
+        "Payment methods": dashboards.payment_mix(rows, filters).where("level = 'all'"),
+        "Gender": dashboards.gender_mix(rows, filters).where("level = 'all'"),
+    }
+    _deliver_all(tiles, output)
+
+
+def incidents(store: Store, output: str | None = None) -> None:
+    """Show the periods in which refreshes failed or never ran, latest first."""
+    _deliver(refreshes.refresh_incidents(store.run_log.read_or_empty()).orderBy("last_ok_at", ascending=False), output)
 
 
 def diagnose(store: Store) -> None:
-    """Show how many rows landed and bounced, whether a reset is due, and the newest raw rows."""
+    """Show how many rows landed and bounced, whether a reset is due, the newest raw rows, and what may be expired."""
     landing = store.landing()
-    diagnosis = recovery.diagnose(landing.raw, landing.dead_letters)
+    diagnosis = recovery.diagnose(landing.raw, landing.dead_letters, landing.replayed)
     _show(diagnosis.counts, f"Landing {landing.path}")
     _show(diagnosis.newest_rows, "Newest raw rows")
+    print("Superseded folders:", *store.superseded() or ["none"], sep="\n")
 
 
 def reset(store: Store, messages: str | None = None, typed: bool = False, every: str | None = None) -> None:
@@ -170,18 +207,14 @@ def backfill(store: Store, archive: str) -> None:
     loader.backfill_from_json_files(archive, store.landing())
 
 
-def compact(store: Store, target: str) -> None:
-    """Copy the raw table into a new table with few files per day."""
-    _show(compaction.partition_report(compaction.compact_raw_table(store.landing().raw, target)).orderBy("event_date"))
+def compact(store: Store) -> None:
+    """Copy the raw table into few files per day, which batch jobs and views then read in place of the small ones."""
+    _show(compaction.partition_report(compaction.compact_landing(store)).orderBy("event_date"))
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query over a dataset folder."""
-    result = QUERIES[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _deliver(QUERIES[name](spark, data), output)
 
 
 def queries() -> None:
@@ -191,9 +224,9 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(feed, ingest, land, transform, keep_fresh, catch_up, merge, live),
-    *(report, market, operations, sql, query, queries),
-    *(diagnose, reset, replay, backfill, compact),
+    *(feed, ingest, land, transform, keep_fresh, catch_up, merge, live, attach_history),
+    *(report, market, operations, sql, publish, query, queries),
+    *(diagnose, incidents, reset, replay, backfill, compact),
 )
 
 
@@ -240,6 +273,19 @@ def _message_table(store: Store, path: str | None) -> Table:
     return Table(store.spark, path, schemas.QUEUE_MESSAGES) if path else store.messages
 
 
+def _deliver(rows: DataFrame, output: str | None, title: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows, title)
+
+
+def _deliver_all(results: Mapping[str, DataFrame], output: str | None) -> None:
+    """Show each result under its title, or write it to a folder that is named after the title."""
+    for title, rows in results.items():
+        _deliver(rows, output and f"{output}/{title.lower().replace(' ', '_')}", title)
+
+
 def _show(rows: DataFrame, title: str | None = None) -> None:
     if title:
         print(title)

@@ -18,7 +18,7 @@ def slot_spans(events: DataFrame, by: Sequence[str], time: str, max_pause: int,
     return slots.agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *measures).drop("slot")
 
 
-def merge_spans(spans: DataFrame, by: Sequence[str], max_pause: int, *measures: Column) -> DataFrame:
+def merge_spans(spans: DataFrame, by: Sequence[str], max_pause: int | Column, *measures: Column) -> DataFrame:
     """Join the spans of a group that overlap or lie at most ``max_pause`` apart, aggregating ``measures``."""
     in_order = Window.partitionBy(*by).orderBy("span_start", "span_end")
     reached = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

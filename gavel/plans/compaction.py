@@ -1,5 +1,8 @@
 """Rewriting the many small files of a streamed raw table into few files per day."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +10,11 @@ from gavel import schemas
 from gavel.functions import clock
 from gavel.operators import cleaning
 from gavel.operators.skew import MAX_BROADCAST_ROWS
-from gavel.session import materialize, scratch_path
+from gavel.plans import views
+from gavel.session import materialize, written_down
 from gavel.sources import files
 from gavel.sources.scans import stored_bytes
+from gavel.sources.store import Store
 from gavel.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -23,26 +28,43 @@ def compact_raw_table(source: Table, target_path: str, target_file_bytes: int =
     Rows without a time get a partition of their own. A busy day is dealt out to as many tasks as it needs files.
     The table appears at ``target_path`` only after its row count has been checked; ``source`` is left as it is.
     """
-    target = Table(source.spark, target_path, schemas.schema(source.schema, event_date=schemas.DATE))
+    return _compact([source.read()], target_path, target_file_bytes)
+
+
+def compact_landing(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> Table:
+    """Compact the store's raw table, whose readers and views then open the copy and only the loads that come later."""
+    raw = store.landing().raw
+    raw.create()
+    scans, bookmark = raw.parts()
+    compacted = _compact(scans, raw.new_base_path(), target_file_bytes)
+    raw.adopt(compacted.path, bookmark)
+    views.redefine_views(store)
+    return compacted
+
+
+def _compact(scans: Sequence[DataFrame], target_path: str, target_file_bytes: int) -> Table:
+    spark, rows = scans[0].sparkSession, reduce(DataFrame.union, scans)
+    target = Table(spark, target_path, schemas.schema(rows.schema, event_date=schemas.DATE))
     if target.exists():
         raise FileExistsError(f"{target_path} exists already.")
-    rows = source.read()
-    unchecked = Table(source.spark, target.path_aside("incoming"), target.schema)
-    _one_task_per_file(rows, target_file_bytes).write.parquet(unchecked.path, partitionBy="event_date")
+    unchecked = Table(spark, target.path_aside("incoming"), target.schema)
+    expected = rows.count()
+    _one_task_per_file(scans, target_file_bytes).write.parquet(unchecked.path, partitionBy="event_date" if expected else None)
 
-    written, expected = unchecked.read().count(), rows.count()
+    written = unchecked.read().count()
     if written != expected:
         raise RuntimeError(f"Compaction wrote {written} of {expected} rows to {unchecked.path}.")
-    files.rename(source.spark, unchecked.path, target.path)
+    files.rename(spark, unchecked.path, target.path)
     return target
 
 
-def _one_task_per_file(rows: DataFrame, target_file_bytes: int) -> DataFrame:
-    """``rows`` with their ``event_date``. A row's position picks among its day's files, so copies spread evenly."""
-    day = clock.utc_date(cleaning.type_rules(rows.schema).get("event_time", "event_time"))
-    dated = rows.selectExpr("*", f"{day} AS event_date", "xxhash64(_metadata.file_path, _metadata.row_index) AS draw")
+def _one_task_per_file(scans: Sequence[DataFrame], target_file_bytes: int) -> DataFrame:
+    """The rows with their ``event_date``. A row's position picks among its day's files, so copies spread evenly."""
+    day = clock.utc_date(cleaning.type_rules(scans[0].schema).get("event_time", "event_time"))
+    added = f"{day} AS event_date", "xxhash64(_metadata.file_path, _metadata.row_index) AS draw"
+    dated = reduce(DataFrame.union, (scan.selectExpr("*", *added) for scan in scans))
 
-    n_files = F.floor(F.count("*") * _bytes_per_row(rows, target_file_bytes) / target_file_bytes) + 1
+    n_files = F.floor(F.count("*") * _bytes_per_row(scans, target_file_bytes) / target_file_bytes) + 1
     days = dated.groupBy(F.col("event_date").alias("day")).agg(n_files.alias("n_files"))
     layout = materialize(days.withColumn("files_so_far", F.sum("n_files").over(Window.orderBy("day"))))
     n_days, all_files = layout.selectExpr("count(*)", "coalesce(sum(n_files), 1)").first()
@@ -51,16 +73,16 @@ def _one_task_per_file(rows: DataFrame, target_file_bytes: int) -> DataFrame:
 
     file_number = F.expr("int(files_so_far - 1 - pmod(draw, n_files))")
     dealt = dated.join(layout, F.expr("event_date <=> day")).repartitionById(all_files, file_number)
-    return dealt.select(*rows.columns, "event_date")
+    return dealt.select(*scans[0].columns, "event_date")
 
 
-def _bytes_per_row(rows: DataFrame, target_file_bytes: int) -> float:
+def _bytes_per_row(scans: Sequence[DataFrame], target_file_bytes: int) -> float:
     """What a row weighs in a large file. Small files compress too poorly to tell, so a trial file is written."""
-    if stored_bytes(rows) < target_file_bytes:
+    if sum(map(stored_bytes, scans)) < target_file_bytes:
         return 0.0
-    trial = Table(rows.sparkSession, scratch_path(rows.sparkSession, "trial-file"), rows.schema)
-    trial.replace(rows.sample(min(1.0, _ROWS_TO_WEIGH / max(rows.count(), 1)), seed=0).repartition(1))
-    return stored_bytes(trial.read()) / max(trial.read().count(), 1)
+    rows = reduce(DataFrame.union, scans)
+    trial = written_down(rows.sample(min(1.0, _ROWS_TO_WEIGH / max(rows.count(), 1)), seed=0).repartition(1))
+    return stored_bytes(trial) / max(trial.count(), 1)
 
 
 def partition_report(compacted: Table) -> DataFrame:

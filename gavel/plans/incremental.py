@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date without a full rebuild.
+"""Bringing stored tables up to date, in full or only where new rows have landed.
 
 The event time is part of the business key, so all copies of a trade fall on one day, and days are independent. And
 the survivor of all copies is the survivor among the new copies and the former survivor; so a day's stored rows stand
@@ -6,6 +6,8 @@ for all its earlier raw rows, and the work grows with the days touched, not with
 """
 
 import uuid
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,51 +15,61 @@ from gavel.functions.sql import literal
 from gavel.operators import cleaning, enrichment, integration, marts
 from gavel.schemas import TRADE_COLUMNS
 from gavel.session import materialize, side_by_side
-from gavel.sources import files
 from gavel.sources.scans import spread
-from gavel.sources.store import Store
+from gavel.sources.store import Landing, Store
+from gavel.sources.tables import Table, bookmark_of
+
+
+def rebuild_all_days(raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None) -> None:
+    """Replace the curated table from all of ``raw``, typed or all-string, and then the marts.
+
+    If ``raw`` is the store's own raw table, :func:`rebuild_touched_days` can go on from here. A load that lands during
+    the call may be read by both, which changes nothing.
+    """
+    landing = store.landing()
+    loads = landing.raw.loads()
+    rows = raw.read_for_parsing() if isinstance(raw, Table) else raw
+    store.curated.replace(enrichment.curated_operations(rows, instruments, as_of))
+    curated = store.curated.read()
+    side_by_side(
+        store.spark,
+        lambda: store.minute_mart.replace(marts.minute_mart(curated)),
+        lambda: _roll_up_marts(marts.daily_sums(curated), instruments, store),
+    )
+    if isinstance(raw, Table) and raw.path == landing.raw.path:
+        _record_progress(store, landing, bookmark_of(loads))
 
 
 def rebuild_touched_days(store: Store, instruments: DataFrame) -> list[str]:
-    """Rebuild the days on which a valid raw row has landed since the last call, and return those days.
+    """Rebuild the days on which a valid raw row has landed since the last rebuild of either kind, and return them.
 
     The other days of the curated table are neither written nor read: the marts that span all days are rolled up
-    from stored daily sums. The first call on a landing rebuilds everything. A changed dimension reaches the sectors
-    of untouched days only through a full refresh.
+    from stored daily sums. Everything is rebuilt if the tables do not stem from the current raw table, as after a
+    reset. A changed dimension reaches the sectors of untouched days only through a full refresh.
     """
-    landing = store.landing()
-    progress = landing.checkpoint("curated")
-    done, loads = set(files.names_in(store.spark, progress)), landing.raw.loads()
-    arrived = [load for load in loads if load not in done]
+    landing, progress = store.landing(), store.rebuilds.last()
+    if (progress.get("generation"), progress.get("curated")) != (landing.generation, store.curated.last_replacement()):
+        if not landing.raw.loads():
+            return []
+        rebuild_all_days(landing.raw, instruments, store)
+        return store.curated.days()
+
+    arrived = landing.raw.loads_after(progress["bookmark"])
     if not arrived:
         return []
-
-    if done and all(table.exists() for table in (store.curated, store.minute_mart, store.daily_sums)):
-        days = _rebuild_days_of(spread(landing.raw.read_loads(*arrived)), instruments, store)
-    else:
-        days = _rebuild_all_days(spread(landing.raw.read_loads(*loads)), instruments, store)
-    _roll_up_marts(instruments, store)
-    for load in arrived:
-        files.make_folder(store.spark, f"{progress}/{load}")
+    days = _rebuild_days_of(spread(landing.raw.read_loads(*arrived)), instruments, store)
+    _record_progress(store, landing, progress["bookmark"] | bookmark_of(arrived))
     return days
 
 
-def _rebuild_all_days(raw: DataFrame, instruments: DataFrame, store: Store) -> list[str]:
-    store.curated.replace(enrichment.curated_operations(raw, instruments))
-    curated = store.curated.read()
-    side_by_side(
-        store.spark,
-        lambda: store.minute_mart.replace(marts.minute_mart(curated)),
-        lambda: store.daily_sums.replace(marts.daily_sums(curated)),
-    )
-    return store.curated.days()
+def _record_progress(store: Store, landing: Landing, bookmark: Mapping[str, str]) -> None:
+    store.rebuilds.add(generation=landing.generation, curated=store.curated.last_replacement(), bookmark=bookmark)
 
 
 def _rebuild_days_of(arrivals: DataFrame, instruments: DataFrame, store: Store) -> list[str]:
     days = enrichment.days_of(cleaning.valid_keys(arrivals))
     if not days:
         return days
-    store.curated.finish_replacing_days()
     copies = store.curated.read_days(days).selectExpr(*TRADE_COLUMNS).union(cleaning.valid_trades(arrivals))
     store.curated.replace_days(enrichment.curate(cleaning.dedup_business_key(copies), instruments))
 
@@ -66,12 +78,13 @@ def _rebuild_days_of(arrivals: DataFrame, instruments: DataFrame, store: Store)
     side_by_side(
         store.spark,
         lambda: store.minute_mart.replace_days(marts.minute_mart(rebuilt)),
-        lambda: store.daily_sums.replace(marts.daily_sums(rebuilt).unionByName(other_days).hint("rebalance")),
+        lambda: _roll_up_marts(marts.daily_sums(rebuilt).unionByName(other_days).hint("rebalance"), instruments, store),
     )
     return days
 
 
-def _roll_up_marts(instruments: DataFrame, store: Store) -> None:
+def _roll_up_marts(daily_sums: DataFrame, instruments: DataFrame, store: Store) -> None:
+    store.daily_sums.replace(daily_sums)
     sums = store.daily_sums.read()
     side_by_side(
         store.spark,
@@ -84,10 +97,9 @@ def merge_into_clean(store: Store, trades: DataFrame) -> DataFrame:
     """Upsert clean ``trades`` into the store's clean table, and return that table with what this did to each row.
 
     A new key is inserted, and a stored row is updated if the incoming one outranks it. Only the days of ``trades``
-    are rewritten. A merge that was interrupted is either finished first or has left no trace, so it can be repeated.
+    are rewritten. A merge that was interrupted has left no trace, so it can be repeated.
     """
     table, merge_id = store.clean, literal(uuid.uuid4().hex)
-    table.finish_replacing_days()
     if table.exists():
         incoming = materialize(trades)
         merged = integration.merge_trades(table.read_days(enrichment.days_of(incoming)), incoming)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel.operators import landing as decoding
 from gavel.operators import quality
+from gavel.plans import views
 from gavel.schemas import TRADE_COLUMNS
 from gavel.sources.store import Landing, Store
 from gavel.sources.tables import Table
@@ -20,10 +21,15 @@ class Diagnosis(NamedTuple):
     newest_rows: DataFrame
 
 
-def diagnose(raw: Table, dead_letters: Table) -> Diagnosis:
-    """How many rows landed and bounced, whether a reset is due, and the newest rows. A missing table is empty."""
-    landed = raw.read_or_empty()
-    return Diagnosis(quality.landing_counts(landed, dead_letters.read_or_empty()), quality.latest_raw_records(landed))
+def diagnose(raw: Table, dead_letters: Table, replayed: Table | None = None) -> Diagnosis:
+    """How many rows landed and bounced, whether a reset is due, and the newest rows. A missing table is empty.
+
+    Dead letters that were recovered, according to the table ``replayed``, no longer count.
+    """
+    landed, bounced = raw.read_or_empty(), dead_letters.read_or_empty()
+    if replayed and replayed.exists():
+        bounced = bounced.join(replayed.read().where("failed_fields IS NULL"), "payload", "left_anti")
+    return Diagnosis(quality.landing_counts(landed, bounced), quality.latest_raw_records(landed))
 
 
 def replay_dead_letters(letters: DataFrame, landing: Landing) -> DataFrame:
@@ -50,6 +56,11 @@ def replay_dead_letters(letters: DataFrame, landing: Landing) -> DataFrame:
 
 
 def reset_landing(messages: DataFrame, store: Store, as_text: bool = True, every: str | None = None) -> StreamingQuery:
-    """Stop the loader, drop the raw and dead-letter tables, and land the stream ``messages`` again from its start."""
+    """Stop the loader, drop the raw and dead-letter tables, and land the stream ``messages`` again from its start.
+
+    The store's views, in this session and wherever they are published, turn to the new raw table.
+    """
     loader.stop_loader(store.landing())
-    return loader.start_loader(messages, store.open_landing(as_text), every)
+    landing = store.open_landing(as_text)
+    views.redefine_views(store)
+    return loader.start_loader(messages, landing, every)

@@ -6,11 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gavel.operators import enrichment, marts, quality
+from gavel.operators import quality
+from gavel.operators.refreshes import ERROR, NO_DATA, OK
 from gavel.plans import incremental, run_log, views
 from gavel.plans.run_log import Run
-from gavel.session import side_by_side
-from gavel.sources.scans import spread
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
 
@@ -21,45 +20,35 @@ NO_DATA_MESSAGE = "La tabla cruda no tiene filas; no hay nada que refrescar."
 log = logging.getLogger(__name__)
 
 
-def rebuild_marts(store: Store) -> None:
-    """Replace the three marts from the stored curated table."""
-    curated = store.curated.read()
-    side_by_side(
-        store.spark,
-        lambda: store.product_mart.replace(marts.product_mart(curated)),
-        lambda: store.payment_mart.replace(marts.payment_mart(curated)),
-        lambda: store.minute_mart.replace(marts.minute_mart(curated)),
-    )
+def refresh_curated(raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None) -> None:
+    """Replace the curated table from all of ``raw``, typed or all-string, and then the marts.
 
-
-def refresh_curated(raw: DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None) -> None:
-    """Replace the curated table from all of ``raw``, typed or all-string, and then the marts."""
-    store.curated.replace(enrichment.curated_operations(raw, instruments, as_of))
-    rebuild_marts(store)
+    After a refresh from the store's own raw table, given as a table, catching up rebuilds only the days touched since.
+    """
+    incremental.rebuild_all_days(raw, instruments, store, as_of)
 
 
 def audited_refresh(raw: Table, instruments: DataFrame, store: Store) -> Run:
     """Rebuild unless ``raw`` is empty, and log the outcome. A failed rebuild is logged and returned, not raised."""
-    return _audited(raw, store, lambda rows: refresh_curated(spread(rows), instruments, store))
+    return _audited(raw, store, lambda: refresh_curated(raw, instruments, store))
 
 
 def audited_catch_up(instruments: DataFrame, store: Store) -> Run:
     """Like :func:`audited_refresh` on the store's own raw table, rebuilding only the days that new arrivals touch."""
-    return _audited(store.landing().raw, store, lambda _: incremental.rebuild_touched_days(store, instruments))
+    return _audited(store.landing().raw, store, lambda: incremental.rebuild_touched_days(store, instruments))
 
 
-def _audited(raw: Table, store: Store, rebuild: Callable[[DataFrame], object]) -> Run:
+def _audited(raw: Table, store: Store, rebuild: Callable[[], object]) -> Run:
     try:
-        rows = raw.read()
-        source_rows = rows.count()
+        source_rows = raw.read().count()
         if source_rows:
-            rebuild(rows)
-            run = Run(run_log.OK, REFRESHED_MESSAGE, source_rows, store.curated.read().count())
+            rebuild()
+            run = Run(OK, REFRESHED_MESSAGE, source_rows, store.curated.read().count())
         else:
-            run = Run(run_log.NO_DATA, NO_DATA_MESSAGE, 0, 0)
+            run = Run(NO_DATA, NO_DATA_MESSAGE, 0, 0)
     except Exception as error:
         log.error("The refresh from %s failed: %s", raw.path, error)
-        run = Run(run_log.ERROR, str(error).strip() or type(error).__name__)
+        run = Run(ERROR, str(error).strip() or type(error).__name__)
     run_log.append_run(store.run_log, run)
     return run
 
@@ -75,7 +64,6 @@ def run_transform(raw: Table, instruments: DataFrame, store: Store) -> DataFrame
         return quality.quality_summary(landed, landed).limit(0)
     store.instruments.replace(instruments)
     run = audited_refresh(raw, store.instruments.read(), store)
-    if run.status == run_log.ERROR:
+    if run.status == ERROR:
         raise RuntimeError(f"Refresh {run.job_id} failed: {run.message}")
-    views.define_views(raw, store)
-    return store.spark.table("quality")
+    return views.ask_views(raw, store, "SELECT * FROM quality")

@@ -6,13 +6,11 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.operators.refreshes import OK
 from gavel.sources.tables import AppendOnlyTable
 
-# The name under which the refresh is logged, and its three outcomes.
+# The name under which the refresh is logged.
 REFRESH_PROCESS = "etl_limpia"
-OK = "OK"
-NO_DATA = "SIN_DATOS"
-ERROR = "ERROR"
 
 
 @dataclass(frozen=True)

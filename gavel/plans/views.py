@@ -1,43 +1,58 @@
 """The named views, for SQL users and dashboards.
 
 A view made from a DataFrame keeps the file listing that it was made with. These views are SQL text over paths, which
-Spark resolves again on every read; so they show rows that any process has appended since, and survive a rebuild.
+Spark resolves again on every read; so they show what any process has appended or rebuilt since. The three jobs that
+change where the rows lie, a reset, a compaction and attaching history, define them again.
 """
 
+import threading
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.functions.sql import literal, select_list
-from gavel.operators import cleaning, enrichment, quality
+from gavel.operators import cleaning, enrichment, integration, quality
 from gavel.schemas import BUSINESS_KEY, TRADE_COLUMNS
 from gavel.session import side_by_side
 from gavel.sources import files
 from gavel.sources.store import Store
 from gavel.sources.tables import Table
 
+# The session setting that tells over which store's own raw table its temporary views lie.
+_VIEWED_STORE = "gavel.views.store"
+# Temporary views are shared by the threads of a session.
+_naming = threading.RLock()
 
-def define_live_view(raw: Table, instruments: Table, name: str = "live_operations") -> None:
-    """Define ``name`` as the cleaned and enriched rows of ``raw``; no cleaned copy is stored."""
+
+def _live_operations(raw: Table, instruments: Table) -> str:
     labelled = select_list(TRADE_COLUMNS, cleaning.LABEL_RULES)
     exact = select_list(TRADE_COLUMNS, cleaning.exact_money_rules(raw.schema))
     enriched = select_list(TRADE_COLUMNS, enrichment.DERIVED_COLUMNS | enrichment.SECTOR_RULE)
-    query = f"""
-        WITH checkable AS (SELECT {", ".join(cleaning.checkable_columns(raw.schema))} FROM {_scan(raw)}),
+    return f"""
+        WITH checkable AS (SELECT {", ".join(cleaning.checkable_columns(raw.schema))} FROM {raw.as_sql()}),
         valid AS (SELECT {", ".join(labelled)} FROM checkable WHERE {cleaning.IS_VALID}),
         ranked AS (SELECT *, row_number() OVER {cleaning.copies_window()} AS copy_number FROM valid),
         clean AS (SELECT {", ".join(exact)} FROM ranked WHERE copy_number = 1),
-        sectors AS (SELECT upper(product) AS listed_name, min(sector) AS sector FROM {_scan(instruments)} GROUP BY 1),
+        sectors AS (SELECT upper(product) AS listed_name, min(sector) AS sector FROM {instruments.as_sql()} GROUP BY 1),
         enriched AS (SELECT {", ".join(enriched)} FROM clean LEFT JOIN sectors ON upper(product) = listed_name)
         SELECT {", ".join(schemas.LIVE.names)} FROM enriched"""
-    _define(raw.spark, name, query)
 
 
-def define_views(raw: Table, store: Store) -> None:
-    """Define ``quality``, ``flow_monitor``, ``duplicate_audit``, ``integrated_sources`` and ``live_operations``."""
-    landed, curated, key = _scan(raw), _scan(store.curated), ", ".join(BUSINESS_KEY)
-    queries = {
+def _integrated_sources(store: Store) -> str:
+    trade = ", ".join(TRADE_COLUMNS)
+    realtime = f"SELECT {trade}, {literal(enrichment.REALTIME)} AS origin FROM {store.curated.as_sql()}"
+    if not store.history.exists():
+        return realtime
+    both = f"{realtime} UNION ALL SELECT {trade}, {literal(integration.BATCH)} FROM {store.history.as_sql()}"
+    ranked = f"SELECT *, row_number() OVER {cleaning.copies_window(['origin'])} AS copy_number FROM ({both})"
+    return f"SELECT {trade}, origin FROM ({ranked}) WHERE copy_number = 1"
+
+
+def _five_views(raw: Table, store: Store) -> dict[str, str]:
+    landed, curated, key = raw.as_sql(), store.curated.as_sql(), ", ".join(BUSINESS_KEY)
+    return {
         "quality": f"""
             SELECT {", ".join(select_list(["raw_rows", "clean_rows"], quality.DISCARD_RULES))}
             FROM (SELECT count(*) AS raw_rows, (SELECT count(*) FROM {curated}) AS clean_rows FROM {landed})""",
@@ -45,16 +60,79 @@ def define_views(raw: Table, store: Store) -> None:
             SELECT {", ".join(select_list(["last_event_time"], quality.monitor_rules()))}
             FROM (SELECT max(event_time) AS last_event_time FROM {curated})""",
         "duplicate_audit": f"SELECT {key}, count(*) AS repetitions FROM {landed} GROUP BY ALL HAVING repetitions > 1",
-        "integrated_sources": f"""
-            SELECT {", ".join(TRADE_COLUMNS)}, {literal(enrichment.REALTIME)} AS origin FROM {curated}""",
+        "integrated_sources": _integrated_sources(store),
+        "live_operations": _live_operations(raw, store.instruments),
     }
-    definitions = (partial(_define, store.spark, name, query) for name, query in queries.items())
-    side_by_side(store.spark, *definitions, partial(define_live_view, raw, store.instruments))
 
 
-def _define(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+def _define(spark: SparkSession, queries: Mapping[str, str], database: str | None = None) -> None:
+    kind = f"VIEW `{database}`." if database else "TEMPORARY VIEW "
+    side_by_side(spark, *(partial(spark.sql, f"CREATE OR REPLACE {kind}{name} AS {text}") for name, text in queries.items()))
+
+
+def define_live_view(raw: Table, instruments: Table, name: str = "live_operations") -> None:
+    """Define ``name`` as the cleaned and enriched rows of ``raw``; no cleaned copy is stored."""
+    _define(raw.spark, {name: _live_operations(raw, instruments)})
+
+
+def define_views(raw: Table, store: Store) -> None:
+    """Define ``quality``, ``flow_monitor``, ``duplicate_audit``, ``integrated_sources`` and ``live_operations``."""
+    with _naming:
+        _define(store.spark, _five_views(raw, store))
+        is_own = raw.path == store.landing().raw.path
+        store.spark.conf.set(_VIEWED_STORE, files.qualified(store.spark, store.root) if is_own else "")
+
+
+def ask_views(raw: Table, store: Store, statement: str) -> DataFrame:
+    """Define the five views, and return the result of a SQL ``statement`` over them."""
+    with _naming:
+        define_views(raw, store)
+        return store.spark.sql(statement)
+
+
+def ask(raw: Table, store: Store, statement: str) -> DataFrame:
+    """The result of a SQL ``statement`` that names the store's tables and views, of which it may have only some yet."""
+    tables = {
+        "raw": raw,
+        "curated": store.curated,
+        "mart_product": store.product_mart,
+        "mart_payment_method": store.payment_mart,
+        "mart_minute_flow": store.minute_mart,
+        "instruments": store.instruments,
+        "history": store.history,
+        "run_log": store.run_log,
+    }
+    with _naming:
+        for name, table in tables.items():
+            table.read_or_empty().createOrReplaceTempView(name)
+        is_transformed = store.curated.exists() and store.instruments.exists() and raw.exists()
+        return ask_views(raw, store, statement) if is_transformed else store.spark.sql(statement)
+
+
+def publish_views(store: Store, database: str) -> None:
+    """Put the five views into ``database`` of the session's catalog, where they outlive the session."""
+    if not database.replace("_", "").isalnum():
+        raise ValueError(f"{database!r} is no name for a database.")
+    folder = files.qualified(store.spark, store.path(f"databases/{database}"))
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(folder)}")
+    files.make_folder(store.spark, folder)
+    _define(store.spark, _five_views(store.landing().raw, store), database)
+
+
+def redefine_views(store: Store) -> None:
+    """Define the store's views again wherever they are published, and in this session if it has them."""
+    for database in files.names_in(store.spark, store.path("databases")):
+        if store.spark.catalog.databaseExists(database):
+            publish_views(store, database)
+    with _naming:
+        if store.spark.conf.get(_VIEWED_STORE, "") == files.qualified(store.spark, store.root):
+            define_views(store.landing().raw, store)
+
 
+def attach_history(history: DataFrame, store: Store) -> None:
+    """Make ``history`` the store's batch history, every row as it is, which the integrated view then covers.
 
-def _scan(table: Table) -> str:
-    return "parquet.`" + files.qualified(table.spark, table.path).replace("`", "``") + "`"
+    It replaces any earlier history, and enters no other table.
+    """
+    store.history.replace(history)
+    redefine_views(store)

@@ -18,6 +18,7 @@ from gavel.queries import (
     quality,
     refresh,
     reports,
+    serving,
     streams,
 )
 
@@ -35,6 +36,6 @@ def sql_of(named_query: NamedQuery) -> str | None:
     return getattr(sys.modules[named_query.__module__], f"{named_query.__name__.upper()}_SQL", None)
 
 
-JOBS = queries_in(ingest, landing, cleaning, refresh, reports, quality, prices, customers, models, streams)
+JOBS = queries_in(ingest, landing, cleaning, refresh, serving, reports, quality, prices, customers, models, streams)
 STEPS = queries_in(ingest_steps, cleaning_steps)
 QUERIES = JOBS | STEPS

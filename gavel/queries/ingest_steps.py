@@ -25,7 +25,7 @@ def payload_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive the request bodies as a stream, and return the archive in which each is kept unchanged."""
     store, bodies = Store.scratch(spark), dataset.table(spark, data_dir, "webhook_payloads").stream()
     archive = AppendOnlyTable(spark, store.path("payloads"), schemas.PAYLOADS)
-    runner.start(bodies, store.checkpoint("payloads"), runner.append_to(archive)).awaitTermination()
+    runner.start(bodies, store.job("payloads"), runner.append_to(archive)).awaitTermination()
     return archive.read_or_empty()
 
 

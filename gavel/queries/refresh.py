@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from gavel.operators import cleaning, enrichment, marts
 from gavel.operators import landing as decoding
+from gavel.operators.refreshes import OK
 from gavel.plans import incremental, refresh, run_log
 from gavel.queries import shared_sql as sql
 from gavel.queries.base import deliveries, instruments, product_mart, query, trade_keys, trades
-from gavel.session import materialize
 from gavel.sources import dataset
 from gavel.sources.store import Store
-from gavel.sources.tables import Table
+from gavel.sources.tables import VersionedTable
 
 
-def _stored(table: Table, rows: DataFrame) -> DataFrame:
+def _stored(table: VersionedTable, rows: DataFrame) -> DataFrame:
     table.replace(rows)
     return table.read()
 
@@ -78,7 +78,7 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Store.scratch(spark).run_log
     log.append(dataset.read(spark, data_dir, "run_log"))
     counts = dataset.read(spark, data_dir, "raw_trades").count(), trade_keys(spark, data_dir).count()
-    run_log.append_run(log, run_log.Run(run_log.OK, "No table was written.", *counts, process="dry_run"))
+    run_log.append_run(log, run_log.Run(OK, "No table was written.", *counts, process="dry_run"))
     return log.read()
 
 
@@ -131,16 +131,7 @@ def merge_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_into_clean(store, cleaning.clean_trades(_arrivals(spark, data_dir)))
 
 
-_WITH_BEFORE_AND_AFTER = f"""{sql.WITH_DELIVERIES},
-    everything AS (
-        SELECT * REPLACE ({sql.utc("event_time")} AS event_time), false AS is_new FROM raw_trades
-        UNION ALL SELECT {sql.TRADE}, true FROM landed),
-    {sql.cleaning_of("everything")},
-    before AS (
-        FROM valid WHERE NOT is_new
-        QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY {sql.SURVIVOR_ORDER}) = 1)"""
-
-MERGE_NEW_TRADES_SQL = f"""{_WITH_BEFORE_AND_AFTER}
+MERGE_NEW_TRADES_SQL = f"""{sql.WITH_BEFORE_AND_AFTER}
     SELECT clean.* EXCLUDE (is_new) REPLACE ({sql.MONEY_AS_DOUBLES}), CASE
         WHEN former IS NULL THEN 'inserted'
         WHEN former IS DISTINCT FROM ({sql.SURVIVOR_ORDER}) THEN 'updated'
@@ -154,8 +145,8 @@ def rebuild_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     store, dimension = Store.scratch(spark), instruments(spark, data_dir)
     raw = store.landing().raw
     raw.append(dataset.read_for_parsing(spark, data_dir, "raw_trades"))
-    incremental.rebuild_touched_days(store, dimension)
-    before = materialize(store.curated.read().groupBy("event_date").count())
+    refresh.refresh_curated(raw, dimension, store)
+    before = store.curated.read().groupBy("event_date").count()
 
     raw.append(_arrivals(spark, data_dir))
     touched = incremental.rebuild_touched_days(store, dimension)
@@ -172,7 +163,7 @@ def rebuild_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-REBUILD_TOUCHED_DAYS_SQL = f"""{_WITH_BEFORE_AND_AFTER},
+REBUILD_TOUCHED_DAYS_SQL = f"""{sql.WITH_BEFORE_AND_AFTER},
     days AS (SELECT event_time::DATE AS event_date, {sql.TOTALS} FROM clean GROUP BY event_date)
     SELECT event_date, event_date IN (SELECT event_time::DATE FROM valid WHERE is_new) AS rebuilt,
         (SELECT count(*) FROM before WHERE event_time::DATE = event_date) AS rows_before,

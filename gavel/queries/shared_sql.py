@@ -150,6 +150,16 @@ WITH_TRADES = f"WITH {cleaning_of('raw_trades')}, {ENRICHMENT}"
 WITH_TEXT_TRADES = f"WITH {cleaning_of('raw_trades_text', timestamp('event_time'))}, {ENRICHMENT}"
 WITH_DELIVERIES = f"WITH {decoding_of('queue_messages')}"
 
+# The raw trades together with those that land from the queue, and the clean trades ``before`` that landing.
+WITH_BEFORE_AND_AFTER = f"""{WITH_DELIVERIES},
+    everything AS (
+        SELECT * REPLACE ({utc("event_time")} AS event_time), false AS is_new FROM raw_trades
+        UNION ALL SELECT {TRADE}, true FROM landed),
+    {cleaning_of("everything")},
+    before AS (
+        FROM valid WHERE NOT is_new
+        QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {SURVIVOR_ORDER}) = 1)"""
+
 WITH_INTEGRATED = f"""{WITH_TRADES},
     history AS (
         SELECT * REPLACE ({utc("event_time")} AS event_time) FROM batch_trades

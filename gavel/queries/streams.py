@@ -56,10 +56,12 @@ def stream_minute_flow_watermarked(spark: SparkSession, data_dir: str, lateness_
     return minute_flow.final_minutes_table(store).read_or_empty()
 
 
-# The watermark starts at the epoch and ends ten minutes before the newest trade.
+# The watermark starts at the epoch, and ends ten minutes before the latest minute that a quorum of rows has reached.
 STREAM_MINUTE_FLOW_WATERMARKED_SQL = f"""{MART_MINUTE_FLOW_SQL}
-    HAVING minute >= TIMESTAMP '1970-01-01'
-        AND minute + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM clean) - INTERVAL 10 MINUTE"""
+    HAVING minute >= TIMESTAMP '1970-01-01' AND minute + INTERVAL 10 MINUTE < (
+        SELECT max(date_trunc('minute', event_time))
+        FROM (SELECT event_time, count(*) OVER () AS n FROM valid WHERE event_time >= TIMESTAMP '1970-01-01'
+            QUALIFY n >= 3 AND row_number() OVER (ORDER BY event_time DESC) >= least(greatest(0.02 * n, 20), n / 2)))"""
 
 
 @query

@@ -1,12 +1,13 @@
 """The Spark session, the cluster's shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs faster or their output easier to read.
@@ -15,16 +16,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# For whoever starts the session, since they cannot be changed later: let jobs and streams reuse generated code.
+# These cannot be changed once a session has started: reuse generated code, and free checkpoints that nothing refers to.
 LAUNCH_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 def build_session(app_name: str = "gavel") -> SparkSession:
-    """The active session or a new one, with the recommended settings wherever the cluster has none."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """The active session or a new one, with the launch and the recommended settings wherever the cluster has none."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        SparkContext._ensure_initialized()
+        submitted = SparkConf()
+        unset = {key: value for key, value in LAUNCH_SETTINGS.items() if not submitted.contains(key)}
+        spark = SparkSession.builder.appName(app_name).config(map=unset).getOrCreate()
     set_defaults(spark, RECOMMENDED_SETTINGS | one_machine_settings(spark))
     return spark
 
@@ -38,11 +47,24 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those of ``settings`` that nobody has set."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those of ``settings`` that nobody has set, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """:func:`set_defaults` until the end of the block. A stream that is started in it keeps them."""
+    with _changing_settings:
+        applied = set_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,6 +109,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results; a failure is raised when all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

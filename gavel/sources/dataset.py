@@ -9,6 +9,7 @@ from gavel.sources.tables import Table
 SCHEMAS = {
     "raw_trades": schemas.RAW,
     "raw_trades_text": schemas.RAW_TEXT,
+    "landed_trades": schemas.LANDED,
     "batch_trades": schemas.CLEAN,
     "webhook_payloads": schemas.PAYLOADS,
     "queue_messages": schemas.QUEUE_MESSAGES,
@@ -30,7 +31,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of the input table ``name``, for a job that will parse each of them."""
-    return spread(read(spark, data_dir, name))
+    return table(spark, data_dir, name).read_for_parsing()
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Hadoop reaches."""
 
+import json
+import uuid
+from contextlib import closing
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
@@ -61,3 +66,63 @@ def as_stream_source(spark: SparkSession, path: str) -> str:
         return path
     folder, _, name = qualified(spark, path).rpartition("/")
     return f"{folder}/{{{name}}}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of the small file at ``path``."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole at the unused ``path``."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When the file at ``path`` was last changed, in seconds since the epoch."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
+def touch(spark: SparkSession, path: str, at: float) -> None:
+    """Set what :func:`modified_at` returns."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, int(at * 1000), -1)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Numbered JSON entries in a folder, of which the last one counts. Adding one is a single rename."""
+
+    spark: SparkSession
+    folder: str
+
+    def last_path(self) -> str | None:
+        """The file of the last entry, if there is one."""
+        names = self._names()
+        return f"{self.folder}/{names[-1]}" if names else None
+
+    def last(self) -> dict:
+        """The last entry, or an empty one."""
+        path = self.last_path()
+        return json.loads(read_text(self.spark, path)) if path else {}
+
+    def add(self, **entry) -> str:
+        """Make ``entry`` the last one, and return its file."""
+        return self.add_after(self.last_path(), **entry)
+
+    def add_after(self, last_path: str | None, /, **entry) -> str:
+        """Like :meth:`add`, but an ``OSError`` if somebody else has added an entry after ``last_path`` first."""
+        number = int(last_path.rpartition("/")[2].removesuffix(".json")) + 1 if last_path else 1
+        path = f"{self.folder}/{number:010d}.json"
+        write_text(self.spark, path, json.dumps(entry))
+        return path
+
+    def _names(self) -> list[str]:
+        return [name for name in names_in(self.spark, self.folder) if name.endswith(".json")]

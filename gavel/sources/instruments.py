@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.session import materialize
 from gavel.sources.store import Store
 
 # The companies traded in the auction, and the sector of each.
@@ -27,5 +26,5 @@ def default_instruments(spark: SparkSession) -> DataFrame:
 
 
 def instruments_of(store: Store) -> DataFrame:
-    """A copy of the store's dimension, which stays readable when a transform replaces it; or else the default one."""
-    return materialize(store.instruments.read()) if store.instruments.exists() else default_instruments(store.spark)
+    """The store's dimension, or else the default one."""
+    return store.instruments.read() if store.instruments.exists() else default_instruments(store.spark)

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel import schemas
 from gavel.session import scratch_path
 from gavel.sources import files
-from gavel.sources.tables import AppendOnlyTable, DailyTable, Table
+from gavel.sources.tables import AppendOnlyTable, CompactableTable, DailyTable, Table, VersionedTable
 
 _ALL_FILES = 2**31 - 1
 _LANDING_NAME = re.compile(r"(\d{4})-(typed|text)")
-# Readers filter on the first two columns; the others let a day that one product dominates be cut anywhere.
-_CURATED_ORDER = ("product", "payment_method", "event_time", "customer_id")
+_CURATED_ORDER = ("product", "payment_method", "event_time")
+
+
+@dataclass(frozen=True)
+class Job:
+    """A stream's Spark ``checkpoint``, and the folder of the ``records`` that have to outlive a lost checkpoint."""
+
+    checkpoint: str
+    records: str
 
 
 @dataclass(frozen=True)
@@ -45,9 +52,9 @@ class Landing:
         return f"{self.folder}/{self.generation:04d}-{'text' if self.as_text else 'typed'}"
 
     @property
-    def raw(self) -> AppendOnlyTable:
+    def raw(self) -> CompactableTable:
         """Every delivery that fitted, uncleaned."""
-        return AppendOnlyTable(self.spark, f"{self.path}/raw", schemas.RAW_TEXT if self.as_text else schemas.RAW)
+        return CompactableTable(self.spark, f"{self.path}/raw", schemas.RAW_TEXT if self.as_text else schemas.RAW)
 
     @property
     def dead_letters(self) -> AppendOnlyTable:
@@ -64,9 +71,9 @@ class Landing:
         """The dead letters that a replay could not repair."""
         return AppendOnlyTable(self.spark, f"{self.path}/quarantine", schemas.DEAD_LETTERS)
 
-    def checkpoint(self, job: str) -> str:
-        """Where ``job`` records its progress through this generation."""
-        return f"{self.path}/checkpoints/{job}"
+    def job(self, name: str) -> Job:
+        """Where the stream ``name`` records its progress through this generation."""
+        return Job(f"{self.path}/checkpoints/{name}", f"{self.path}/jobs/{name}")
 
 
 class Store:
@@ -78,15 +85,17 @@ class Store:
         self.messages = AppendOnlyTable(spark, self.path("messages"), schemas.MESSAGES)
         self.rejects = AppendOnlyTable(spark, self.path("rejects"), schemas.REJECTS)
         self.requests = AppendOnlyTable(spark, self.path("requests"), schemas.REQUESTS)
-        self.instruments = Table(spark, self.path("instruments"), schemas.INSTRUMENTS)
-        self.customers = Table(spark, self.path("customers"), schemas.CUSTOMERS)
+        self.instruments = VersionedTable(spark, self.path("instruments"), schemas.INSTRUMENTS)
+        self.customers = VersionedTable(spark, self.path("customers"), schemas.CUSTOMERS)
+        self.history = VersionedTable(spark, self.path("history"), schemas.CLEAN)
         self.clean = DailyTable(spark, self.path("clean"), schemas.MERGED)
         self.curated = DailyTable(spark, self.path("curated"), schemas.CURATED, cluster_by=_CURATED_ORDER)
-        self.product_mart = Table(spark, self.path("mart_product"), schemas.PRODUCT_MART)
-        self.payment_mart = Table(spark, self.path("mart_payment_method"), schemas.PAYMENT_MART)
+        self.product_mart = VersionedTable(spark, self.path("mart_product"), schemas.PRODUCT_MART)
+        self.payment_mart = VersionedTable(spark, self.path("mart_payment_method"), schemas.PAYMENT_MART)
         self.minute_mart = DailyTable(spark, self.path("mart_minute_flow"), schemas.MINUTE_MART, dated_by="minute")
-        self.daily_sums = Table(spark, self.path("daily_sums"), schemas.DAILY_SUMS)
+        self.daily_sums = VersionedTable(spark, self.path("daily_sums"), schemas.DAILY_SUMS)
         self.run_log = AppendOnlyTable(spark, self.path("run_log"), schemas.RUN_LOG)
+        self.rebuilds = files.Journal(spark, self.path("rebuilds"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -97,9 +106,16 @@ class Store:
         """The folder of the table ``name``."""
         return f"{self.root}/{name}"
 
-    def checkpoint(self, job: str) -> str:
-        """Where the stream ``job`` records its progress."""
-        return self.path(f"checkpoints/{job}")
+    def job(self, name: str) -> Job:
+        """Where the stream ``name`` records its progress."""
+        return Job(self.path(f"checkpoints/{name}"), self.path(f"jobs/{name}"))
+
+    def superseded(self) -> list[str]:
+        """The folders that no job will read again, which the owner may expire once running queries have ended."""
+        current = self.landing()
+        generations = (f"{current.folder}/{name}" for name in files.names_in(self.spark, current.folder))
+        tables = (table for table in vars(self).values() if isinstance(table, VersionedTable))
+        return [path for path in generations if path < current.path] + [path for t in tables for path in t.superseded()]
 
     def landing(self) -> Landing:
         """The current generation of the landing zone."""

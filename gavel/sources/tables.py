@@ -1,12 +1,13 @@
 """Parquet tables with a declared schema, and the ways in which the jobs write them.
 
-Rows are always written out of sight and then renamed into place, so a job that fails leaves the last good data
-readable. Nothing is deleted: what a write supersedes moves to a ``_retired`` folder beside the table.
+Rows are written out of sight and then published by one rename, so a job that fails leaves the last good data readable.
+Published files are never moved or deleted, so a reader is not disturbed by what is written while it runs.
 """
 
+import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel.functions import clock
+from gavel.functions.sql import is_one_of, literal
 from gavel.sources import files
-from gavel.sources.scans import file_stream, no_rows
+from gavel.sources.scans import file_stream, no_rows, spread
 
 _LOAD_FOLDER = "load="
+_WRITE_FOLDER = "write="
 _DAY_FOLDER = "event_date="
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_BATCH_NUMBER = re.compile(r"(?<=-)\d{10}$")
+
+
+def _unique_name() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+
+
+def _scan(spark: SparkSession, file_format: str, path: str) -> str:
+    return f"{file_format}.`{files.qualified(spark, path).replace('`', '``')}`"
+
+
+def _write_by_day(rows: DataFrame, path: str, dated_by: str, order: Sequence[str] = ()) -> list[str]:
+    """Partition by the UTC date of ``dated_by`` and return the days. A quiet day gets one file, a busy one many."""
+    dated = rows.withColumn("event_date", F.expr(clock.utc_date(dated_by))).hint("rebalance", "event_date")
+    dated.sortWithinPartitions("event_date", *order).write.parquet(path, partitionBy="event_date")
+    return [day for day in files.names_in(rows.sparkSession, path, after=_DAY_FOLDER) if day != _NO_DAY]
 
 
 @dataclass(frozen=True)
@@ -42,38 +61,33 @@ class Table:
         """Like :meth:`read`, with no rows for a missing table."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def read_for_parsing(self) -> DataFrame:
+        """Like :meth:`read`, for a job that will parse each row."""
+        return spread(self.read())
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which takes each present and future file once."""
         reader = file_stream(self.spark, files_per_batch).schema(self.schema)
         return reader.parquet(files.as_stream_source(self.spark, self.path))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._swap_in(self._write_aside(rows), self.path)
+    def as_sql(self) -> str:
+        """The table as a subquery. Spark resolves its paths anew on every read, so a view over it stays current."""
+        return f"(SELECT {', '.join(self.schema.names)} FROM {_scan(self.spark, 'parquet', self.path)})"
 
     def path_aside(self, purpose: str) -> str:
         """An unused path beside the table, in a folder named after ``purpose`` that Spark's readers skip."""
         parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
-        return f"{parent}/_{purpose}/{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
-
-    def _write_aside(self, rows: DataFrame) -> str:
-        staged = self.path_aside("incoming")
-        self._write(rows.selectExpr(self.schema.names).to(self.schema), staged)
-        return staged
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        return f"{parent}/_{purpose}/{name}-{_unique_name()}"
 
-    def _swap_in(self, staged: str, target: str) -> None:
-        if files.exists(self.spark, target):
-            files.rename(self.spark, target, self.path_aside("retired"))
-        files.rename(self.spark, staged, target)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(self.schema.names).to(self.schema)
 
-    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+    def _read_folders(self, names: Sequence[str], root: str | None = None) -> DataFrame:
         if not names:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names)).selectExpr(self.schema.names)
+        root = root or self.path
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in names)).selectExpr(self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -93,7 +107,9 @@ class AppendOnlyTable(Table):
         """Add ``rows``, unless a load named ``load`` is there already."""
         load = load or uuid.uuid4().hex
         if not self.has_load(load):
-            files.rename(self.spark, self._write_aside(rows), f"{self.path}/{_LOAD_FOLDER}{load}")
+            staged = self.path_aside("incoming")
+            self._conformed(rows).write.parquet(staged)
+            files.rename(self.spark, staged, f"{self.path}/{_LOAD_FOLDER}{load}")
 
     def has_load(self, load: str) -> bool:
         """Whether ``load`` has landed."""
@@ -103,17 +119,164 @@ class AppendOnlyTable(Table):
         """The sorted names of the loads that have landed."""
         return files.names_in(self.spark, self.path, after=_LOAD_FOLDER)
 
+    def loads_after(self, bookmark: Mapping[str, str]) -> list[str]:
+        """The loads that have landed since :func:`bookmark_of` gave ``bookmark``."""
+        return [load for load in self.loads() if load > bookmark.get(_BATCH_NUMBER.sub("", load), "")]
+
     def read_loads(self, *loads: str) -> DataFrame:
         """The rows of the named loads."""
         return self._read_folders([f"{_LOAD_FOLDER}{load}" for load in loads])
 
 
+def bookmark_of(loads: Iterable[str]) -> dict[str, str]:
+    """A short record of ``loads``: a stream's batches land in order, so its last one stands for them all."""
+    return {_BATCH_NUMBER.sub("", load): load for load in sorted(loads)}
+
+
+@dataclass(frozen=True)
+class CompactableTable(AppendOnlyTable):
+    """An append-only table that is read from a compacted copy of its early loads and from the later loads themselves.
+
+    Streams go on reading the loads, so a compaction does not make them see any row again.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows stored by now."""
+        base = self._compactions.last()
+        if not base:
+            return super().read()
+        return self._table_at(base).read().union(self.read_loads(*self.loads_after(base["bookmark"])))
+
+    def read_for_parsing(self) -> DataFrame:
+        """Like :meth:`read`, for a job that will parse each row."""
+        return self.read() if self._compactions.last() else super().read_for_parsing()
+
+    def as_sql(self) -> str:
+        """The table as a subquery, which stays right but gains nothing when the table is compacted again."""
+        base = self._compactions.last()
+        if not base:
+            return super().as_sql()
+        ends = base["bookmark"].items()
+        batches = [f"load BETWEEN {literal(series)} AND {literal(last)}" for series, last in ends if series != last]
+        compacted = " OR ".join([is_one_of("load", base["bookmark"].values()), *batches])
+        later = f"SELECT {', '.join(self.schema.names)} FROM {_scan(self.spark, 'parquet', self.path)}"
+        return f"({self._table_at(base).as_sql()} UNION ALL {later} WHERE NOT ({compacted}))"
+
+    def parts(self) -> tuple[list[DataFrame], dict[str, str]]:
+        """The scans that make up the table by now, and the bookmark of the loads that they hold."""
+        base = self._compactions.last()
+        later = self.loads_after(base.get("bookmark", {}))
+        scans = [self._table_at(base).read()] if base else []
+        return scans + ([self.read_loads(*later)] if later else []), base.get("bookmark", {}) | bookmark_of(later)
+
+    def new_base_path(self) -> str:
+        """An unused path for a compacted copy."""
+        return f"{self.path}_compacted/rows/{_unique_name()}"
+
+    def adopt(self, base_path: str, bookmark: Mapping[str, str]) -> None:
+        """From now on, read the copy at ``base_path`` in place of the loads up to ``bookmark``."""
+        self._compactions.add(base=base_path.rpartition("/")[2], bookmark=bookmark)
+
+    @property
+    def _compactions(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}_compacted/versions")
+
+    def _table_at(self, base: dict) -> Table:
+        return Table(self.spark, f"{self.path}_compacted/rows/{base['base']}", self.schema)
+
+
+@dataclass(frozen=True)
+class DailyLoads(Table):
+    """Named loads under the UTC day of the column ``dated_by``, so that reading a day lists no other."""
+
+    dated_by: str = "event_time"
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add ``rows`` on the days that lack ``load``, so that an interrupted call can be repeated."""
+        staged = self.path_aside("incoming")
+        for day in _write_by_day(self._conformed(rows), staged, self.dated_by, [self.dated_by]):
+            if load not in self._loads_on(day):
+                files.rename(self.spark, f"{staged}/{_DAY_FOLDER}{day}", f"{self.path}/{self._folder(day, load)}")
+
+    def read_before(self, load: str, days: Sequence[str]) -> DataFrame:
+        """The rows of ``days`` in the loads whose names sort before ``load``."""
+        return self._read_folders([self._folder(day, own) for day in days for own in self._loads_on(day) if own < load])
+
+    def _loads_on(self, day: str) -> list[str]:
+        return files.names_in(self.spark, f"{self.path}/{_DAY_FOLDER}{day}", after=_LOAD_FOLDER)
+
+    def _folder(self, day: str, load: str) -> str:
+        return f"{_DAY_FOLDER}{day}/{_LOAD_FOLDER}{load}"
+
+
 @dataclass(frozen=True)
-class DailyTable(Table):
-    """A table partitioned by ``event_date``, the UTC date of the column ``dated_by``.
+class VersionedTable(Table):
+    """A table that is replaced. Each write gets a folder in ``rows``, and the last of ``versions`` names those in use."""
+
+    def exists(self) -> bool:
+        """Whether a version has been published."""
+        return self._versions.last_path() is not None
+
+    def read(self) -> DataFrame:
+        """The rows of the current version, which stay readable when it is replaced. A missing table is an error."""
+        version = self._versions.last()
+        if not version:
+            raise FileNotFoundError(f"{self.path} has not been written yet.")
+        is_whole = all(folder.startswith(version["base"]) for folder in version["folders"])
+        return self._read_folders([version["base"]] if is_whole else version["folders"], self._rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        write = _WRITE_FOLDER + _unique_name()
+        self._versions.add(base=write, folders=self._write(self._conformed(rows), write))
+
+    def last_replacement(self) -> str | None:
+        """A name that changes whenever the whole table is replaced."""
+        return self._versions.last().get("base")
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current version."""
+        return [f"{self._rows}/{folder}" for folder in self._versions.last().get("folders", [])]
+
+    def superseded(self) -> list[str]:
+        """The writes that are older than the current version and no part of it, which the owner may expire."""
+        version = self._versions.last()
+        used = {folder.partition("/")[0] for folder in [version.get("base", ""), *version.get("folders", [])]}
+        newest = max(files.modified_at(self.spark, f"{self._rows}/{write}") for write in used) if version else 0
+        unused = (f"{self._rows}/{write}" for write in files.names_in(self.spark, self._rows) if write not in used)
+        return [path for path in unused if files.modified_at(self.spark, path) <= newest]
+
+    def as_sql(self) -> str:
+        """The current version as a subquery. It is looked up before the rows are listed, and then prunes them."""
+        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in self.schema)
+        return f"""(
+            WITH version AS (
+                SELECT from_json(max_by(value, _metadata.file_name), 'folders ARRAY<STRING>').folders AS folders
+                FROM {_scan(self.spark, "text", self._versions.folder)})
+            SELECT {columns} FROM {_scan(self.spark, "parquet", self._rows)}
+            WHERE array_contains((SELECT folders FROM version), {self._folder_of_row()}))"""
+
+    @property
+    def _versions(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/versions")
 
-    A quiet day gets one file, and a busy day as many as it needs. With ``cluster_by``, a day's rows are ordered
-    across its files, so that a reader who filters on those columns can skip most of them.
+    @property
+    def _rows(self) -> str:
+        return f"{self.path}/rows"
+
+    def _write(self, rows: DataFrame, write: str) -> list[str]:
+        rows.write.parquet(f"{self._rows}/{write}")
+        return [write]
+
+    def _folder_of_row(self) -> str:
+        return f"concat('{_WRITE_FOLDER}', write)"
+
+
+@dataclass(frozen=True)
+class DailyTable(VersionedTable):
+    """A versioned table partitioned by ``event_date``, the UTC date of the column ``dated_by``, which holds no null.
+
+    Each file is sorted by ``cluster_by``, so that a reader who filters on those columns can skip most of it.
     """
 
     dated_by: str = "event_time"
@@ -121,42 +284,31 @@ class DailyTable(Table):
 
     def days(self) -> list[str]:
         """The days that the table holds, as ISO text."""
-        return self._days_in(self.path)
+        return sorted(_by_day(self._versions.last().get("folders", [])))
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
         """The rows of the given days; the files of the others are not even listed."""
-        return self._read_folders([f"{_DAY_FOLDER}{day}" for day in sorted(set(days).intersection(self.days()))])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.finish_replacing_days()
-        super().replace(rows)
+        folders = _by_day(self._versions.last().get("folders", []))
+        return self._read_folders([folders[day] for day in sorted(folders.keys() & days)], self._rows)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, leaving the files of all other days alone."""
-        self.finish_replacing_days()
-        files.rename(self.spark, self._write_aside(rows), self._pending)
-        self.finish_replacing_days()
-
-    def finish_replacing_days(self) -> None:
-        """Swap in the days that are written in full but, after an interruption, are not all in place yet."""
-        if files.exists(self.spark, self._pending):
-            for day in self._days_in(self._pending):
-                self._swap_in(f"{self._pending}/{_DAY_FOLDER}{day}", f"{self.path}/{_DAY_FOLDER}{day}")
-            files.rename(self.spark, self._pending, self.path_aside("retired"))
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_pending"
-
-    def _days_in(self, folder: str) -> list[str]:
-        return [name for name in files.names_in(self.spark, folder, after=_DAY_FOLDER) if name != _NO_DAY]
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        order = ["event_date", *self.cluster_by]
-        dated = rows.withColumn("event_date", F.expr(clock.utc_date(self.dated_by)))
-        balanced = dated.repartitionByRange(*order) if self.cluster_by else dated.hint("rebalance", "event_date")
-        balanced.sortWithinPartitions(*order).write.parquet(path, partitionBy="event_date")
-        if not self._days_in(path):
+        """Replace the days that occur in ``rows``, all at once, leaving the files of all other days alone."""
+        write = _WRITE_FOLDER + _unique_name()
+        written, version = self._write(self._conformed(rows), write), self._versions.last()
+        folders = _by_day([*version.get("folders", []), *written])
+        self._versions.add(base=version.get("base", write), folders=list(folders.values()))
+
+    def _write(self, rows: DataFrame, write: str) -> list[str]:
+        path = f"{self._rows}/{write}"
+        days = _write_by_day(rows, path, self.dated_by, self.cluster_by)
+        if not days:
             # SQL views take their schema from a file, and a partitioned write of no rows leaves none.
             no_rows(self.spark, self.schema).drop("event_date").write.parquet(f"{path}/{_DAY_FOLDER}{_NO_DAY}")
+        return [f"{write}/{_DAY_FOLDER}{day}" for day in days]
+
+    def _folder_of_row(self) -> str:
+        return f"concat('{_WRITE_FOLDER}', write, '/{_DAY_FOLDER}', string(event_date))"
+
+
+def _by_day(folders: Iterable[str]) -> dict[str, str]:
+    return {folder.rpartition(_DAY_FOLDER)[2]: folder for folder in folders}

@@ -5,5 +5,6 @@ Each ``start_*`` function takes a streaming DataFrame from any source and return
 it is stopped. Started again on the same store, it resumes with nothing lost or counted twice.
 
 A job that removes repeats remembers every key for good, so that no row is too late. Given a ``watermark`` such as
-``"3 days"``, it forgets older keys and drops older rows instead, which bounds its state.
+``"3 days"``, it forgets older keys and drops and counts older rows instead, which bounds its state; see
+:mod:`gavel.streaming.horizon`. Such a job works its backlog off before the call returns.
 """

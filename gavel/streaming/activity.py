@@ -6,41 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel.functions import clock
 from gavel.operators import quality, spans
+from gavel.operators.enrichment import with_derived
 from gavel.operators.marts import summed_totals
-from gavel.schemas import LONG, MONEY_TOTAL, STRING, TIMESTAMP, schema
+from gavel.schemas import DATE, LONG, MONEY_TOTAL, STRING, TIMESTAMP, schema
 from gavel.sources.store import Store
 from gavel.streaming import runner
-from gavel.streaming.dedup import new_trade_keys
-from gavel.streaming.keyed_table import KeyedTable
+from gavel.streaming.dedup import start_on_new_trade_keys
+from gavel.streaming.keyed_table import DailyKeyedTable, KeyedTable
+
+SESSION_GAP_MINUTES = 30
 
 _SPAN = schema(span_start=TIMESTAMP, span_end=TIMESTAMP)
+_CUSTOMER_DAY = ["customer_id", "event_date"]
 
 
-def _sessions(store: Store) -> KeyedTable:
-    columns = schema(_SPAN, customer_id=LONG, n_events=LONG, total_amount=MONEY_TOTAL)
-    return KeyedTable(store.spark, store.path("sessions"), columns, ["customer_id"])
+def _session_parts(store: Store) -> DailyKeyedTable:
+    """Sessions cut at midnight, so that a trade can change only those of its own day."""
+    columns = schema(_SPAN, customer_id=LONG, event_date=DATE, n_events=LONG, total_amount=MONEY_TOTAL, max_pause=LONG)
+    return DailyKeyedTable(store.spark, store.path("sessions"), columns, _CUSTOMER_DAY, "span_start")
 
 
 def start_sessions(
-    raw: DataFrame, store: Store, gap_minutes: int = 30, watermark: str | None = None, every: str | None = None
+    raw: DataFrame,
+    store: Store,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+    watermark: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each customer's sessions current: runs of trades with no pause of more than ``gap_minutes``."""
     pause = gap_minutes * clock.MINUTE
 
     def merge(parts: DataFrame) -> DataFrame:
-        return spans.merge_spans(parts, ["customer_id"], pause, *summed_totals())
+        return spans.merge_spans(parts, _CUSTOMER_DAY, pause, *summed_totals()).withColumn("max_pause", F.lit(pause))
 
     def extend(trades: DataFrame, batch_id: int) -> None:
         measures = F.count("*").alias("n_events"), F.sum("amount").alias("total_amount")
-        parts = spans.slot_spans(trades, ["customer_id"], "event_time", pause, *measures)
-        _sessions(store).upsert(parts, batch_id, merge)
+        parts = spans.slot_spans(with_derived(trades, "event_date"), _CUSTOMER_DAY, "event_time", pause, *measures)
+        _session_parts(store).upsert(parts, batch_id, merge)
 
-    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("sessions"), extend, every)
+    return start_on_new_trade_keys(raw, store.job("sessions"), extend, watermark, every)
 
 
 def sessions(store: Store) -> DataFrame:
     """All sessions so far, open ones included, from their first trade to their last."""
-    return _sessions(store).read().selectExpr(
+    whole = spans.merge_spans(_session_parts(store).read(), ["customer_id"], F.col("max_pause"), *summed_totals())
+    return whole.selectExpr(
         "customer_id", "span_start AS session_start", "span_end AS session_end", "n_events", "total_amount"
     )
 
@@ -62,7 +72,7 @@ def start_stall_alerts(
     def extend(batch: DataFrame, batch_id: int) -> None:
         _feed_activity(store).upsert(spans.slot_spans(batch, ["source"], "ingested_at", pause), batch_id, merge)
 
-    return runner.start(messages.select("source", "ingested_at"), store.checkpoint("stalls"), extend, every)
+    return runner.start(messages.select("source", "ingested_at"), store.job("stalls"), extend, every)
 
 
 def stalls(store: Store) -> DataFrame:

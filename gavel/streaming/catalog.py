@@ -10,6 +10,8 @@ from gavel.sources.instruments import instruments_of
 from gavel.sources.store import Store
 from gavel.streaming import activity, dedup, loader, market, minute_flow
 
+RESET_CHECK_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -20,6 +22,19 @@ class LiveTable:
     from_queue: bool = False
     takes_watermark: bool = True
 
+    def follow_landing(self, store: Store, **options) -> None:
+        """Run the job on the store's raw table until it ends, and after each reset go on with the new raw table."""
+        while True:
+            landing = store.landing()
+            landing.raw.create()
+            running = self.start(landing.raw.stream(), store, **options)
+            while not running.awaitTermination(RESET_CHECK_SECONDS):
+                if store.landing() != landing:
+                    running.processAllAvailable()
+                    running.stop()
+            if store.landing() == landing:
+                return
+
 
 def _start_live_operations(raw: DataFrame, store: Store, **options) -> StreamingQuery:
     return dedup.start_live_operations(raw, instruments_of(store), store, **options)

@@ -1,52 +1,90 @@
 """Turning at-least-once streams into streams that carry each message or trade once.
 
-State holds exact money, so that a job can go on from a typed landing to an all-string one.
+State holds keys alone, and those with exact money, so that a job can go on from a typed landing to an all-string one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
 from gavel.operators import cleaning, enrichment
-from gavel.sources.store import Store
+from gavel.sources.store import Job, Store
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
+from gavel.streaming.horizon import Horizon
 
 
-def first_seen(stream: DataFrame, key: Sequence[str], watermark: str | None = None) -> DataFrame:
-    """In update mode, one whole row per ``key``, in the micro-batch that first brings the key.
+def _sightings(stream: DataFrame, *key: Column | str) -> DataFrame:
+    """In update mode, each key that a micro-batch brings, and whether it ``is_repeat`` of an earlier batch's.
 
-    A ``watermark`` applies to the key's first column, a time. ``dropDuplicates`` would shuffle all copies of a key to
-    one task. An aggregation folds them on the map side; and a key is new exactly when the first and the last batch
-    that brought it have the same timestamp.
+    ``dropDuplicates`` would shuffle all copies of a key to one task. An aggregation folds them on the map side; and a
+    key is new exactly when the first and the last batch that brought it have the same timestamp.
     """
-    others = [name for name in stream.columns if name not in key]
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    timely = stream.withWatermark(key[0], watermark) if watermark else stream
-    rows = timely.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
-    seen = rows.agg(is_new, F.expr(f"min({cleaning.survivor_order(others)}) AS first")) if others else rows.agg(is_new)
-    return seen.where("is_new").selectExpr([name if name in key else f"first.{name}" for name in stream.columns])
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*key).agg(F.expr("min(batch_time) < max(batch_time) AS is_repeat"))
 
 
-def new_trades(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One valid, normalized row per business key of the stream ``raw``."""
-    return first_seen(cleaning.valid_trades(raw), cleaning.TIME_FIRST_KEY, watermark)
+def _timed_sightings(horizon: Horizon, key: Sequence[str]) -> DataFrame:
+    """:func:`_sightings` that are forgotten once the horizon has passed them.
 
+    A key that does not hold the time is noted in two overlapping windows, of which any copy within reach shares one.
+    """
+    time = horizon.time
+    if time in key:
+        parts = [F.unix_micros(name).alias("micros") if name == time else name for name in key]
+        seen = _sightings(horizon.timed(), *parts, F.window(time, "1 minute"))
+        return seen.withColumn(time, F.timestamp_micros("micros"))
+    reach = horizon.lateness_micros
+    return _sightings(horizon.timed(), *key, F.window(time, f"{2 * reach} microseconds", f"{reach} microseconds"))
+
+
+def start_on_first_rows(
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    job: Job,
+    handle: runner.BatchHandler,
+    watermark: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand one whole row per ``key`` to ``handle``, in the micro-batch that first brings the key.
+
+    A batch holds its rows and, beside them, a bare row for each key that was seen before, which outranks them. Among
+    the rows of a new key the smallest wins, nulls last. A ``watermark`` applies to the column ``time``.
+    """
+    horizon = Horizon(rows, time, watermark, job) if watermark else None
+    seen = _timed_sightings(horizon, key) if horizon else _sightings(rows, *key)
+    latest = [F.col("window.end").alias(time)] if horizon and time not in key else []
+    marked = rows.unionByName(seen.where("is_repeat").select(*key, *latest, "is_repeat"), allowMissingColumns=True)
+    order = [F.asc_nulls_last(name) for name in ("is_repeat", *rows.columns) if name not in key]
+
+    def handle_first(batch: DataFrame, batch_id: int) -> None:
+        ranked = batch.withColumn("copy_number", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+        handle(ranked.where("copy_number = 1 AND is_repeat IS NULL").select(rows.columns), batch_id)
 
-def new_trade_keys(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each valid business key of the stream ``raw`` once."""
-    return first_seen(cleaning.with_exact_money(cleaning.valid_keys(raw)), cleaning.TIME_FIRST_KEY, watermark)
+    return horizon.start(marked, handle_first, every) if horizon else runner.start(marked, job, handle_first, every)
 
 
-def new_fingerprints(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each fingerprint of the stream ``messages`` once; a retry that comes after the ``watermark`` is new again."""
+def start_on_new_trades(
+    raw: DataFrame, job: Job, handle: runner.BatchHandler, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Hand one valid, normalized row per business key of the stream ``raw`` to ``handle``."""
+    trades = cleaning.valid_trades(raw)
+    return start_on_first_rows(trades, cleaning.TIME_FIRST_KEY, "event_time", job, handle, watermark, every)
+
+
+def start_on_new_trade_keys(
+    raw: DataFrame, job: Job, handle: runner.BatchHandler, watermark: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Hand each valid business key of the stream ``raw`` to ``handle`` once; no label is read."""
+    keys, key = cleaning.with_exact_money(cleaning.valid_keys(raw)), cleaning.TIME_FIRST_KEY
     if not watermark:
-        return first_seen(messages.select("fingerprint"), ["fingerprint"])
-    timely = messages.select("fingerprint", "ingested_at").withWatermark("ingested_at", watermark)
-    return timely.dropDuplicatesWithinWatermark(["fingerprint"]).select("fingerprint")
+        return runner.start(_sightings(keys, *key).where("NOT is_repeat").select(*key), job, handle, every)
+    horizon = Horizon(keys, "event_time", watermark, job)
+    return horizon.start(_timed_sightings(horizon, key).where("NOT is_repeat").select(*key), handle, every)
 
 
 def unique_messages_table(store: Store) -> AppendOnlyTable:
@@ -59,18 +97,10 @@ def start_message_dedup(
 ) -> StreamingQuery:
     """Store each fingerprint once, which removes the queue's redeliveries and the senders' retries alike.
 
-    Payloads stay out of the state: a batch holds its deliveries, and beside them a bare row for each new fingerprint.
+    Under a ``watermark``, a retry within that time is removed, and one after more than twice that time is new again.
     """
-    append = runner.append_to(unique_messages_table(store))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        first = F.expr(f"min({cleaning.survivor_order(messages.columns)}) AS first")
-        fingerprints = batch.groupBy("fingerprint").agg(F.bool_or("is_new").alias("is_new"), first)
-        append(fingerprints.where("is_new").select("first.*"), batch_id)
-
-    new = new_fingerprints(messages, watermark).withColumn("is_new", F.lit(True))
-    marked = messages.unionByName(new, allowMissingColumns=True)
-    return runner.start(marked, store.checkpoint("unique_messages"), append_new, every)
+    job, append = store.job("unique_messages"), runner.append_to(unique_messages_table(store))
+    return start_on_first_rows(messages, ["fingerprint"], "ingested_at", job, append, watermark, every)
 
 
 def unique_trades_table(store: Store) -> AppendOnlyTable:
@@ -83,7 +113,7 @@ def start_trade_dedup(
 ) -> StreamingQuery:
     """Store each trade once, for consumers that stream from that table and want to keep no state of their own."""
     append = runner.append_to(unique_trades_table(store))
-    return runner.start(new_trades(raw, watermark), store.checkpoint("unique_trades"), append, every)
+    return start_on_new_trades(raw, store.job("unique_trades"), append, watermark, every)
 
 
 def live_table(store: Store) -> AppendOnlyTable:
@@ -103,4 +133,4 @@ def start_live_operations(
     def enrich_and_append(trades: DataFrame, batch_id: int) -> None:
         append(enrichment.enrich(trades, instruments), batch_id)
 
-    return runner.start(new_trades(raw, watermark), store.checkpoint("live_operations"), enrich_and_append, every)
+    return start_on_new_trades(raw, store.job("live_operations"), enrich_and_append, watermark, every)

@@ -29,4 +29,4 @@ def start_ingest(
             )
 
     files.make_folder(store.spark, store.messages.path)
-    return runner.start(ingest.checked_records(payloads), store.checkpoint("ingest"), publish, every)
+    return runner.start(ingest.checked_records(payloads), store.job("ingest"), publish, every)

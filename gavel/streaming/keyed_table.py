@@ -1,4 +1,4 @@
-"""A stored table that a stream keeps current by key."""
+"""Stored tables that a stream keeps current by key."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavel import schemas
+from gavel.operators.enrichment import days_of
 from gavel.session import written_down
-from gavel.sources.tables import AppendOnlyTable
+from gavel.sources.tables import AppendOnlyTable, DailyLoads
 from gavel.streaming import runner
 
 BATCHES_PER_SNAPSHOT = 32
 
 
+def _with_keys_of(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(wanted, [rows[name].eqNullSafe(wanted[name]) for name in key], "left_semi")
+
+
+def _last_revisions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.withColumn("age", F.rank().over(Window.partitionBy(*key).orderBy(F.desc("revision")))).where("age = 1")
+
+
 class KeyedTable:
     """Each micro-batch appends a revision with the new rows of the keys that it touches; a key's last revision counts.
 
@@ -41,10 +50,9 @@ class KeyedTable:
         loads = [load for load in loads if load >= last_snapshot]
         rows = self._revisions.read_loads(*loads)
         if keys_of is not None:
-            rows = rows.join(keys_of, [rows[name].eqNullSafe(keys_of[name]) for name in self._key], "left_semi")
+            rows = _with_keys_of(rows, keys_of, self._key)
         if len(loads) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("revision")))
-            rows = rows.withColumn("age", age).where("age = 1")
+            rows = _last_revisions(rows, self._key)
         return rows.selectExpr(self._columns)
 
     def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -63,3 +71,27 @@ class KeyedTable:
         stored = self.read(keys_of=None if is_snapshot else new)
         revised = combine(stored.selectExpr(new.columns).union(new))
         self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)
+
+
+class DailyKeyedTable:
+    """Like :class:`KeyedTable`, for tables that grow with time: revisions lie under the day of the column ``dated_by``.
+
+    All rows of a key fall on one day. A batch opens only the days of its updates, and no batch rewrites the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], dated_by: str):
+        self._revisions = DailyLoads(spark, path, schemas.schema(schema, revision=schemas.LONG), dated_by)
+        self._columns = schema.names
+        self._key = list(key)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _last_revisions(self._revisions.read_or_empty(), self._key).selectExpr(self._columns)
+
+    def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """As :meth:`KeyedTable.upsert`. A batch that was applied to some of its days is applied to the others."""
+        load, new = runner.batch_load(batch_id), written_down(updates)
+        earlier = self._revisions.read_before(load, days_of(new.selectExpr(f"{self._revisions.dated_by} AS event_time")))
+        stored = _last_revisions(_with_keys_of(earlier, new, self._key), self._key)
+        revised = combine(stored.selectExpr(new.columns).union(new))
+        self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)

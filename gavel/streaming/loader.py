@@ -1,6 +1,7 @@
 """Landing messages in the raw table: from the queue, from archived files, and with a report of the late ones."""
 
 import hashlib
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gavel import schemas
 from gavel.operators import delivery
 from gavel.operators import landing as decoding
-from gavel.session import cached, side_by_side
+from gavel.session import side_by_side
 from gavel.sources import files
 from gavel.sources.scans import file_stream
 from gavel.sources.store import Landing, Store
 from gavel.sources.tables import AppendOnlyTable
 from gavel.streaming import runner
-from gavel.streaming.dedup import first_seen
+from gavel.streaming.dedup import start_on_first_rows
 
 
 def start_loader(
@@ -23,28 +24,34 @@ def start_loader(
 ) -> StreamingQuery:
     """Append every delivery to the raw table if its ``payload`` fits the landing's schema, else to the dead letters.
 
-    Redeliveries are kept. While ``job`` is running, no second loader is started. A reset by any process ends it.
+    Redeliveries are kept, and a table gets no load from a batch that has no row for it. While ``job`` is running, no
+    process starts a second loader. A reset by any process ends it.
     """
     decode = decoding.decode_all_string if landing.as_text else decoding.decode_typed
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landing.check_current()
         load = runner.batch_load(batch_id, job)
-        with cached(batch.withColumn("payload", F.expr("if(failed_fields IS NULL, NULL, payload)"))) as decoded:
-            side_by_side(
-                landing.spark,
+        decoded = batch.withColumn("payload", F.expr("if(failed_fields IS NULL, NULL, payload)")).persist()
+        try:
+            counts = decoded.selectExpr("count_if(failed_fields IS NULL)", "count(failed_fields)").first()
+            appends = (
                 lambda: landing.raw.append(decoding.landed_rows(decoded), load),
                 lambda: landing.dead_letters.append(decoding.dead_letters(decoded), load),
             )
+            side_by_side(landing.spark, *compress(appends, counts))
+        finally:
+            decoded.unpersist()
 
     landing.raw.create()
+    files.make_folder(landing.spark, landing.dead_letters.path)
     deliveries = messages.select([name for name in messages.columns if name in ("message_id", "payload")])
-    return runner.start(decode(deliveries), landing.checkpoint(job), land, every)
+    return runner.start(decode(deliveries), landing.job(job), land, every)
 
 
 def stop_loader(landing: Landing, job: str = "loader") -> None:
     """Stop this session's loader on ``landing``, if it is running."""
-    running = runner.running_query(landing.spark, landing.checkpoint(job))
+    running = runner.running_query(landing.spark, landing.job(job))
     if running:
         running.stop()
 
@@ -70,8 +77,9 @@ def start_late_report(
     every: str | None = None,
 ) -> StreamingQuery:
     """Report each message that was published more than ``max_lag_minutes`` after its trade, once."""
-    late = first_seen(delivery.late_messages(messages, max_lag_minutes), ["ingested_at", "message_id"], watermark)
-    return runner.start(late, store.checkpoint("late_messages"), runner.append_to(late_messages_table(store)), every)
+    late, append = delivery.late_messages(messages, max_lag_minutes), runner.append_to(late_messages_table(store))
+    key = ["ingested_at", "message_id"]
+    return start_on_first_rows(late, key, "ingested_at", store.job("late_messages"), append, watermark, every)
 
 
 def start_late_routing(

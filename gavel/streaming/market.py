@@ -10,7 +10,7 @@ from gavel.operators.marts import summed_totals, totals
 from gavel.schemas import LONG, MONEY, MONEY_TOTAL, TIMESTAMP, schema
 from gavel.sources.store import Store
 from gavel.streaming import runner
-from gavel.streaming.dedup import new_trade_keys
+from gavel.streaming.dedup import start_on_new_trade_keys
 from gavel.streaming.keyed_table import KeyedTable
 
 PULSE_STEP_MINUTES = 5
@@ -33,7 +33,7 @@ def start_leaderboard(
         gained = totals(trades, "product_id", last_event_time=F.max("event_time"))
         _product_totals(store).upsert(gained, batch_id, combine)
 
-    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("product_totals"), add, every)
+    return start_on_new_trade_keys(raw, store.job("leaderboard"), add, watermark, every)
 
 
 def leaderboard(store: Store) -> DataFrame:
@@ -65,7 +65,7 @@ def start_ticker(raw: DataFrame, store: Store, every: str | None = None) -> Stre
     quotes = cleaning.valid_trades(raw).selectExpr(
         "product_id", "event_time AS last_event_time", "price AS last_price", "price AS min_price", "price AS max_price"
     )
-    return runner.start(quotes, store.checkpoint("ticker"), update, every)
+    return runner.start(quotes, store.job("ticker"), update, every)
 
 
 def _pulse_steps(store: Store) -> KeyedTable:
@@ -85,7 +85,7 @@ def start_sliding_pulse(
     def add(trades: DataFrame, batch_id: int) -> None:
         _pulse_steps(store).upsert(totals(trades, step), batch_id, combine)
 
-    return runner.start(new_trade_keys(raw, watermark), store.checkpoint("pulse_steps"), add, every)
+    return start_on_new_trade_keys(raw, store.job("sliding_pulse"), add, watermark, every)
 
 
 def sliding_pulse(store: Store, steps: int = 12) -> DataFrame:

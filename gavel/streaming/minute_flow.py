@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
-from gavel.functions import clock
 from gavel.operators import cleaning, integration
-from gavel.operators.enrichment import days_of, derived, is_one_of_days, with_derived
+from gavel.operators.enrichment import days_of, derived
 from gavel.operators.marts import summed_totals, totals, with_avg_price
-from gavel.schemas import BUSINESS_KEY, DATE, LONG, MONEY, MONEY_TOTAL, STRING, TIMESTAMP, schema
+from gavel.schemas import BUSINESS_KEY, LONG, MONEY_TOTAL, STRING, TIMESTAMP, schema
 from gavel.session import cached
 from gavel.sources.store import Store
-from gavel.sources.tables import AppendOnlyTable
+from gavel.sources.tables import AppendOnlyTable, DailyLoads
 from gavel.streaming import runner
-from gavel.streaming.keyed_table import KeyedTable
+from gavel.streaming.horizon import Horizon
+from gavel.streaming.keyed_table import DailyKeyedTable
 
 
-def _survivors(store: Store) -> AppendOnlyTable:
-    """Each row that became the survivor of its key, with the product and price of the row that it displaced."""
-    columns = schema(schemas.CLEAN, event_date=DATE, former_product=STRING, former_price=MONEY)
-    return AppendOnlyTable(store.spark, store.path("minute_flow_survivors"), columns)
+def _survivors(store: Store) -> DailyLoads:
+    """Each row that became the survivor of its key."""
+    return DailyLoads(store.spark, store.path("minute_flow_survivors"), schemas.CLEAN)
 
 
-def _minute_sums(store: Store) -> KeyedTable:
+def _minute_sums(store: Store) -> DailyKeyedTable:
     columns = schema(minute=TIMESTAMP, product=STRING, n_events=LONG, total_amount=MONEY_TOTAL, price_sum=MONEY_TOTAL)
-    return KeyedTable(store.spark, store.path("minute_flow"), columns, ["minute", "product"])
+    return DailyKeyedTable(store.spark, store.path("minute_flow"), columns, ["minute", "product"], "minute")
 
 
 def _add_up(sums: DataFrame) -> DataFrame:
@@ -34,13 +33,13 @@ def _add_up(sums: DataFrame) -> DataFrame:
 
 def _corrections(new_survivors: DataFrame) -> DataFrame:
     """What new survivors add to their minutes, less what the rows that they displace had added."""
-    entries = """stack(2, product, 1L, amount, price, former_product, -1L, -amount, -former_price)
+    entries = """stack(2, product, 1L, amount, price, replaced.product, -1L, -amount, -replaced.price)
         AS (product, n_events, total_amount, price_sum)"""
     return _add_up(new_survivors.select(derived("minute"), F.expr(entries)).where("price_sum IS NOT NULL"))
 
 
 def start_minute_flow(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep a minute mart that always equals the batch one; a batch revises only the minutes that it changes.
+    """Keep a minute mart that always equals the batch one; a batch opens only its own days.
 
     No row is too late. A twin that outranks the known survivor of its key takes over that row's contribution.
     """
@@ -49,14 +48,12 @@ def start_minute_flow(raw: DataFrame, store: Store, every: str | None = None) ->
     def revise(batch: DataFrame, batch_id: int) -> None:
         load = runner.batch_load(batch_id)
         with cached(cleaning.clean_trades(batch)) as incoming:
-            same_days = survivors.read_or_empty().where(is_one_of_days("event_date", days_of(incoming)))
-            merged = integration.merge_trades(same_days.join(incoming, list(BUSINESS_KEY), "left_semi"), incoming)
-            changed = with_derived(merged.where("change != 'unchanged'"), "event_date")
-            former = "replaced.product AS former_product", "replaced.price AS former_price"
-            survivors.append(changed.selectExpr("*", *former), load)
-        _minute_sums(store).upsert(_corrections(survivors.read_loads(load)), batch_id, _add_up)
+            known = survivors.read_before(load, days_of(incoming)).join(incoming, list(BUSINESS_KEY), "left_semi")
+            with cached(integration.merge_trades(known, incoming).where("change != 'unchanged'")) as changed:
+                survivors.append(changed, load)
+                _minute_sums(store).upsert(_corrections(changed), batch_id, _add_up)
 
-    return runner.start(raw, store.checkpoint("minute_flow"), revise, every)
+    return runner.start(raw, store.job("minute_flow"), revise, every)
 
 
 def minute_flow(store: Store) -> DataFrame:
@@ -72,18 +69,17 @@ def final_minutes_table(store: Store) -> AppendOnlyTable:
 def start_final_minute_flow(
     raw: DataFrame, store: Store, lateness_minutes: int = 10, every: str | None = None
 ) -> StreamingQuery:
-    """Append each minute's totals once, when trades ``lateness_minutes`` newer have been seen, and then forget it.
+    """Append each minute's totals once, when the feed has moved ``lateness_minutes`` past it, and then forget it.
 
-    Rows that come later still are left to the next full rebuild. So are rows stamped more than that far in the
-    future, since one fast clock would otherwise close every open minute. Among the rest, the usual survivor counts.
+    Rows that come later still are counted as dropped and left to the next full rebuild. No minute closes before the
+    backlog is worked off, and fast clocks close none. Among the timely rows of a trade, the usual survivor counts.
     """
-    horizon = clock.shifted("current_timestamp()", lateness_minutes * clock.MINUTE)
-    plausible = cleaning.valid_trades(raw).where(f"event_time <= {horizon}")
-    timely = plausible.withWatermark("event_time", f"{lateness_minutes} minutes")
+    job = store.job("final_minute_flow")
+    horizon = Horizon(cleaning.valid_trades(raw), "event_time", f"{lateness_minutes} minutes", job)
     key = [F.unix_micros(name) if name == "event_time" else name for name in cleaning.TIME_FIRST_KEY]
     survivor = F.expr(f"min({cleaning.survivor_order()}) AS survivor")
-    trades = timely.groupBy(*key, F.window("event_time", "1 minute")).agg(survivor)
+    trades = horizon.timed().groupBy(*key, F.window("event_time", "1 minute")).agg(survivor)
     priced = trades.select("window", "amount", "survivor.product", "survivor.price")
     minutes = totals(priced, "window", "product", price_sum=F.sum("price")).withColumn("minute", F.col("window.start"))
-    append = runner.append_to(final_minutes_table(store))
-    return runner.start(with_avg_price(minutes), store.checkpoint("final_minute_flow"), append, every, "append")
+    closed = with_avg_price(minutes).drop("window")
+    return horizon.start(closed, runner.append_to(final_minutes_table(store)), every, "append")

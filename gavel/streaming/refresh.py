@@ -19,24 +19,24 @@ def start_periodic_refresh(
     the next one.
     """
     landing = store.landing()
-    checkpoint = landing.checkpoint("periodic_refresh")
+    job = landing.job("periodic_refresh")
 
     def land_and_refresh(batch: DataFrame, batch_id: int) -> None:
         landing.check_current()
         landing.raw.append(batch, runner.batch_load(batch_id, "trades"))
         audited_refresh(landing.raw, instruments, store)
 
-    if every and not runner.running_query(store.spark, checkpoint):
-        runner.start(trades, checkpoint, land_and_refresh).awaitTermination()
-    return runner.start(trades, checkpoint, land_and_refresh, every)
+    if every and not runner.running_query(store.spark, job):
+        runner.start(trades, job, land_and_refresh).awaitTermination()
+    return runner.start(trades, job, land_and_refresh, every)
 
 
 def start_refresh_on_arrival(
-    instruments: DataFrame, store: Store, every: str | None = REFRESH_PERIOD, touched_days_only: bool = False
+    instruments: DataFrame, store: Store, every: str | None = REFRESH_PERIOD, touched_days_only: bool = True
 ) -> StreamingQuery:
     """Rebuild and log whenever a loader, a backfill or a replay has appended to the raw table since the last period.
 
-    Once a full rebuild no longer fits into a period, ``touched_days_only`` gives the same tables for far less work.
+    Rebuilding ``touched_days_only`` gives the same tables as a full rebuild, for far less work.
     """
     store.landing().raw.create()
 
@@ -46,4 +46,4 @@ def start_refresh_on_arrival(
         else:
             audited_refresh(store.landing().raw, instruments, store)
 
-    return runner.start(store.arrivals(), store.checkpoint("refresh_on_arrival"), refresh, every)
+    return runner.start(store.arrivals(), store.job("refresh_on_arrival"), refresh, every)

@@ -1,13 +1,16 @@
 """Starting and finding streaming queries. A job is identified by its checkpoint."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gavel.session import one_machine_settings, set_defaults
+from gavel.session import one_machine_settings, temporary_defaults
 from gavel.sources import files
+from gavel.sources.store import Job
 from gavel.sources.tables import AppendOnlyTable
+from gavel.streaming.lease import Lease
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -18,30 +21,58 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 
-def running_query(spark: SparkSession, checkpoint: str) -> StreamingQuery | None:
-    """This session's active query on ``checkpoint``, if there is one."""
-    name = files.qualified(spark, checkpoint)
+def running_query(spark: SparkSession, job: Job) -> StreamingQuery | None:
+    """This session's active query of ``job``, if there is one."""
+    name = files.qualified(spark, job.checkpoint)
     return next((query for query in spark.streams.active if query.name == name), None)
 
 
 def start(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None = None, output_mode: str = "update"
+    stream: DataFrame, job: Job, handle: BatchHandler, every: str | None = None, output_mode: str = "update"
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``stream`` to ``handle``; if the job is running already, return that query instead.
+    """Hand each micro-batch of ``stream`` to ``handle``. If the job is running already, return that query instead, or
+    fail if it runs in another session.
 
     After a failure the last batch is handed over again under the same id, so ``handle`` must be idempotent.
     """
     spark = stream.sparkSession
-    running = running_query(spark, checkpoint)
+    running = running_query(spark, job)
     if running:
         return running
-    set_defaults(spark, STATE_SETTINGS | one_machine_settings(spark))
-    writer = stream.writeStream.queryName(files.qualified(spark, checkpoint)).outputMode(output_mode)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+    identities = files.Journal(spark, f"{job.records}/query")
+    known = identities.last().get("id")
+    if known and known != _query_id(spark, job):
+        raise RuntimeError(
+            f"{job.checkpoint} is lost or was replaced. Its batch numbers would start again, and their rows be taken "
+            "for stored ones. Restore the checkpoint, or start afresh by a reset or in a new store."
+        )
+    lease = Lease.take(spark, f"{job.records}/lease")
+
+    def handle_as_owner(batch: DataFrame, batch_id: int) -> None:
+        lease.check_held()
+        if not known and not identities.last_path():
+            identities.add(id=_query_id(spark, job))
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.queryName(files.qualified(spark, job.checkpoint)).outputMode(output_mode)
+    try:
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with temporary_defaults(spark, STATE_SETTINGS | one_machine_settings(spark)):
+            query = writer.option("checkpointLocation", job.checkpoint).foreachBatch(handle_as_owner).start()
+    except Exception:
+        lease.release()
+        raise
+    lease.hold_during(query)
+    return query
+
+
+def _query_id(spark: SparkSession, job: Job) -> str | None:
+    path = f"{job.checkpoint}/metadata"
+    return json.loads(files.read_text(spark, path))["id"] if files.exists(spark, path) else None
 
 
 def batch_load(batch_id: int, job: str = "batch") -> str:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gavel.sources import files
-from gavel.sources.tables import AppendOnlyTable
+from gavel.sources.tables import AppendOnlyTable, DailyLoads
 
 INTERRUPTION = "made-up interruption"
 
@@ -17,15 +17,19 @@ INTERRUPTION = "made-up interruption"
 @contextmanager
 def failing_append(path: str, after_writing: bool = False):
     """Expect the block to fail, because appending to the table at ``path`` does, before or after the rows land."""
-    append = AppendOnlyTable.append
 
-    def interrupted(table, *arguments, **options):
-        if table.path != path or after_writing:
-            append(table, *arguments, **options)
-        if table.path == path:
-            raise OSError(INTERRUPTION)
+    def interrupting(kind: type):
+        append = kind.append
+
+        def interrupted(table, *arguments, **options):
+            if table.path != path or after_writing:
+                append(table, *arguments, **options)
+            if table.path == path:
+                raise OSError(INTERRUPTION)
+
+        return mock.patch.object(kind, "append", interrupted)
 
-    with mock.patch.object(AppendOnlyTable, "append", interrupted), pytest.raises(Exception, match=INTERRUPTION):
+    with interrupting(AppendOnlyTable), interrupting(DailyLoads), pytest.raises(Exception, match=INTERRUPTION):
         yield
 
 

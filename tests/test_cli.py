@@ -8,7 +8,7 @@ from gavel import cli, schemas
 from gavel.session import RECOMMENDED_SETTINGS
 from gavel.streaming.catalog import LIVE_TABLES
 from tests.compare import assert_same_rows
-from tests.datasets import at, deliver, message, record, requests, spelled
+from tests.datasets import at, clean_trade, deliver, message, record, requests, spelled
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_feed_diagnose_repair_and_report(run, store, tmp_path):
     shown = run("report", "--store", store.root)
     assert all(text in shown for text in ("Semiconductores", "Hardware", "Software / Cloud", "ALERTA"))
     assert "Meta" in run("sql", "--store", store.root, "--statement", "SELECT product FROM live_operations")
-    assert "2023-12-31" in run("compact", "--store", store.root, "--target", tmp_path / "compacted")
+    assert "2023-12-31" in run("compact", "--store", store.root)
 
     run("reset", "--store", store.root)
     assert "false" in run("diagnose", "--store", store.root)
@@ -66,6 +66,24 @@ def test_dashboards_show_rows_that_no_rebuild_has_seen(run, store, queue):
     assert "201.0" in shown and "402.0" not in shown
 
 
+def test_sql_names_every_table_and_writes_whole_results(spark, run, store, queue, tmp_path):
+    deliver(tmp_path / "history", [clean_trade(customer_id=number) for number in range(2, 152)], schemas.CLEAN)
+    run("land", "--store", store.root, "--messages", queue)
+    run("transform", "--store", store.root)
+    run("attach-history", "--store", store.root, "--history", tmp_path / "history")
+    run("publish", "--store", store.root, "--database", "auction")
+    assert spark.newSession().table("auction.integrated_sources").count() == 152
+
+    sizes = dict(raw=4, curated=2, mart_product=1, mart_payment_method=1, mart_minute_flow=2, instruments=9, run_log=1)
+    statement = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {name}" for name in [*sizes, "integrated_sources"])
+    run("sql", "--store", store.root, "--statement", statement, "--output", tmp_path / "answer")
+    answer = spark.read.parquet(str(tmp_path / "answer")).groupBy("name").count()
+    assert_same_rows(answer, [*sizes.items(), ("integrated_sources", 152)])
+    run("report", "--store", store.root, "--output", tmp_path / "report")
+    assert spark.read.parquet(str(tmp_path / "report" / "products_by_revenue")).count() == 1
+    assert "minutes_stale" in run("incidents", "--store", store.root)
+
+
 def test_merge(run, store, queue):
     assert "inserted" in run("merge", "--store", store.root, "--messages", queue)
     assert "inserted" not in run("merge", "--store", store.root, "--messages", queue)

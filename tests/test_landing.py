@@ -2,19 +2,22 @@
 
 import json
 import os
+import shutil
 
 import pytest
 
 from gavel import schemas
 from gavel.operators import landing as decoding
-from gavel.plans import recovery
+from gavel.plans import recovery, refresh, views
 from gavel.queries import landing as queries
 from gavel.sources import dataset, scans
+from gavel.sources.instruments import default_instruments
+from gavel.sources.store import Store
 from gavel.sources.tables import Table
-from gavel.streaming import loader
+from gavel.streaming import lease, loader, runner
 from tests import plain
-from tests.compare import assert_same_rows
-from tests.datasets import BROKEN_JSON, ODD_TOKENS, OTHER_JSON, at, deliver, frame, message, spelled
+from tests.compare import assert_same_rows, rows_of
+from tests.datasets import BROKEN_JSON, ODD_TOKENS, OTHER_JSON, OUTSIZED_MEMBERS, at, deliver, frame, message, spelled
 from tests.faults import failing_append
 
 PAYLOADS = [
@@ -22,6 +25,9 @@ PAYLOADS = [
     *('{"note": ["a:", ":1.5"], "cliente": [], "precio": 1, ' + spelled(cliente=token)[1:] for token in ODD_TOKENS),
     spelled(cliente="1.50", nota=json.dumps('"a": 1, ' * 50_000)),
     '\n{"cli\\u0065nte" :\t1.0e0 , "PRECIO": "x"} ',
+    *(spelled(**members) for members in OUTSIZED_MEMBERS),
+    spelled(cliente='"' + "n" * 60_000 + '"', producto="1.50", **{'\\"ñ' * 30_000: '{"' + "k" * 60_000 + '": 1}'}),
+    spelled(**{"k" * 60_000 + "\\q": "1"}),
     *BROKEN_JSON,
     *OTHER_JSON,
 ]
@@ -68,7 +74,7 @@ def queue(spark, tmp_path):
 
 
 def counts(landing):
-    return tuple(recovery.diagnose(landing.raw, landing.dead_letters).counts.first())
+    return tuple(recovery.diagnose(landing.raw, landing.dead_letters, landing.replayed).counts.first())
 
 
 def test_loader_resumes_after_failing_between_its_two_tables(store, queue, tmp_path):
@@ -105,6 +111,73 @@ def test_a_loader_ends_when_another_process_has_reset_the_landing(store, queue):
     assert counts(superseded) == (0, 0, True)
 
 
+def test_views_turn_to_the_new_raw_table_after_a_reset(spark, store, queue):
+    sizes = "SELECT raw_rows, (SELECT count(*) FROM {0}live_operations) FROM {0}quality"
+    loader.start_loader(queue, store.landing()).awaitTermination()
+    store.landing().raw.append(decoding.landed_rows(decoding.decode_typed(messages(spark, [spelled(monto="5")] * 5))))
+    refresh.run_transform(store.landing().raw, default_instruments(spark), store)
+    views.publish_views(store, "after_reset")
+    assert rows_of(spark.sql(sizes.format(""))) == [(7, 2)]
+
+    recovery.reset_landing(queue, store).awaitTermination()
+    assert rows_of(spark.sql(sizes.format(""))) == [(3, 1)]
+    store.landing().raw.append(decoding.landed_rows(decoding.decode_all_string(messages(spark, [spelled(monto="9")]))))
+    assert rows_of(spark.sql(sizes.format(""))) == [(4, 2)]
+    assert rows_of(spark.newSession().sql(sizes.format("after_reset."))) == [(4, 2)]
+
+
+def test_a_replay_that_recovers_every_letter_makes_a_reset_needless(store, queue):
+    landing = store.landing()
+    loader.start_loader(queue, landing).awaitTermination()
+    assert counts(landing) == (2, 1, True)
+    recovery.replay_dead_letters(landing.dead_letters.read(), landing)
+    assert counts(landing) == (3, 0, False)
+
+
+def start_elsewhere(spark, store, tmp_path):
+    other = spark.newSession()
+    queue = Table(other, str(tmp_path / "queue"), schemas.QUEUE_MESSAGES).stream()
+    return loader.start_loader(queue, Store(other, store.root).landing())
+
+
+def test_no_other_session_starts_a_second_loader(spark, store, queue, tmp_path):
+    running = loader.start_loader(queue, store.landing(), every="100 milliseconds")
+    try:
+        with pytest.raises(RuntimeError, match="running already"):
+            start_elsewhere(spark, store, tmp_path)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert counts(store.landing()) == (2, 1, True)
+
+
+def test_the_lease_of_a_crashed_loader_runs_out(spark, store, queue, tmp_path, monkeypatch):
+    abandoned = lease.Lease.take(spark, f"{store.landing().job('loader').records}/lease")
+    monkeypatch.setattr(lease, "LEASE_SECONDS", 0.01)
+    start_elsewhere(spark, store, tmp_path).awaitTermination()
+    assert counts(store.landing()) == (2, 1, True)
+    with pytest.raises(RuntimeError, match="taken over"):
+        abandoned.check_held()
+
+
+def test_a_lost_checkpoint_stops_the_loader_instead_of_hiding_rows(store, queue):
+    loader.start_loader(queue, store.landing()).awaitTermination()
+    shutil.rmtree(store.landing().job("loader").checkpoint)
+    with pytest.raises(RuntimeError, match="is lost"):
+        loader.start_loader(queue, store.landing())
+
+
+def test_a_batch_without_dead_letters_leaves_no_load_of_them(spark, store, tmp_path):
+    deliver(tmp_path / "queue", [message(1, spelled())], schemas.QUEUE_MESSAGES)
+    start_elsewhere(spark, store, tmp_path).awaitTermination()
+    assert store.landing().dead_letters.loads() == [] and store.landing().dead_letters.read().isEmpty()
+
+
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, queue):
+    loader.start_loader(queue, store.landing()).awaitTermination()
+    assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(scans, "BATCH_BYTES_PER_PARTITION", 1)
     for number in range(3):

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.operators import cleaning, enrichment, integration, quality
-from gavel.plans import compaction, incremental, refresh
+from gavel.plans import compaction, incremental, refresh, views
 from gavel.plans.feed import feed_to_marts
 from gavel.sources import dataset
 from gavel.sources.instruments import default_instruments
 from gavel.sources.store import Store
-from gavel.sources.tables import Table
+from gavel.sources.tables import Table, VersionedTable
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import as_text, at, clean_trade, deliver, frame, record, requests, trade
 from tests.faults import failing_append, failing_rename
@@ -28,7 +28,8 @@ def instruments(spark):
 
 
 def data_files(table, folder=""):
-    return sorted(Path(table.path, folder).rglob("*.parquet"))
+    roots = table.folders() if isinstance(table, VersionedTable) else [table.path]
+    return sorted(path for root in roots for path in Path(root).rglob("*.parquet") if folder in str(path))
 
 
 def assert_same_tables(store, other):
@@ -81,6 +82,60 @@ def test_a_rebuild_that_fails_halfway_leaves_the_last_good_table(spark, store, i
     assert store.curated.read().count() == 1
 
 
+def test_a_reader_outlives_refreshes_and_is_told_what_they_supersede(spark, store, instruments):
+    raw = store.landing().raw
+    raw.append(frame(spark, [trade()]))
+    refresh.refresh_curated(raw, instruments, store)
+    earlier, first_write = [store.curated.read(), store.product_mart.read()], Path(store.curated.folders()[0]).parent
+    assert store.superseded() == []
+
+    raw.append(frame(spark, [trade(customer_id="2", product="Apple")]))
+    incremental.rebuild_touched_days(store, instruments)
+    refresh.refresh_curated(raw, instruments, store)
+    assert [len(rows.collect()) for rows in earlier] == [1, 1]
+    assert str(first_write) in store.superseded()
+    for folder in store.superseded():
+        shutil.rmtree(folder)
+    assert [table.read().count() for table in (store.curated, store.product_mart, store.minute_mart)] == [2, 2, 2]
+
+
+def test_one_new_row_after_a_full_refresh_rewrites_one_day(spark, store, instruments):
+    raw = store.landing().raw
+    raw.append(frame(spark, [trade(event_time=at(f"2024-01-0{day}")) for day in (1, 2, 3)]))
+    refresh.run_transform(raw, instruments, store)
+    before = set(data_files(store.curated))
+    raw.append(frame(spark, [trade(event_time=at("2024-01-02 12:00:00"))]))
+    assert incremental.rebuild_touched_days(store, instruments) == ["2024-01-02"]
+    assert {path.parent.name for path in before ^ set(data_files(store.curated))} == {"event_date=2024-01-02"}
+    assert rows_of(spark.table("quality")) == [(4, 4, 0, 0)]
+
+
+def test_catching_up_starts_over_after_a_refresh_from_elsewhere(spark, store, instruments):
+    store.landing().raw.append(frame(spark, [trade()]))
+    incremental.rebuild_touched_days(store, instruments)
+    refresh.refresh_curated(frame(spark, [trade(event_time=at("2001-01-01"))]), instruments, store)
+    assert incremental.rebuild_touched_days(store, instruments) == store.curated.days() == ["2024-01-01"]
+
+
+def test_attached_history_stays_in_the_integrated_view_alone(spark, store, instruments):
+    def integrated(session, name):
+        return sorted(rows_of(session.table(name).select("customer_id", "origin")))
+
+    raw = store.landing().raw
+    raw.append(frame(spark, [trade(), trade(customer_id="2")]))
+    refresh.run_transform(raw, instruments, store)
+    views.publish_views(store, "with_history")
+    for _ in range(2):
+        views.attach_history(frame(spark, [clean_trade(), clean_trade(customer_id=7)] * 2, schemas.CLEAN), store)
+    raw.append(frame(spark, [trade(customer_id="3")]))
+    incremental.rebuild_touched_days(store, instruments)
+
+    expected = [(1, "BATCH"), (2, "REALTIME"), (3, "REALTIME"), (7, "BATCH")]
+    assert integrated(spark, "integrated_sources") == expected
+    assert integrated(spark.newSession(), "with_history.integrated_sources") == expected
+    assert raw.read().count() == store.curated.read().count() == 3
+
+
 def test_transform_writes_nothing_while_raw_is_empty(store, instruments):
     assert refresh.run_transform(store.landing().raw, instruments, store).collect() == []
     assert not Path(store.root).exists()
@@ -157,7 +212,7 @@ def test_only_touched_days_are_rewritten(spark, store, instruments, tmp_path, la
 
 
 def rebuild_all(store, instruments):
-    refresh.refresh_curated(store.landing().raw.read(), instruments, store)
+    refresh.refresh_curated(store.landing().raw, instruments, store)
 
 
 @pytest.fixture(scope="module")
@@ -172,15 +227,15 @@ def stale_and_fresh(spark, tmp_path_factory):
     return stale, fresh
 
 
-@pytest.mark.parametrize(
-    ("rebuild", "step"),
-    [*((incremental.rebuild_touched_days, step) for step in range(14)), *((rebuild_all, step) for step in (1, 3))],
-)
+@pytest.mark.parametrize("rebuild", [incremental.rebuild_touched_days, rebuild_all])
+@pytest.mark.parametrize("step", range(6))
 def test_catching_up_repairs_a_rebuild_that_died_at_any_step(store, instruments, stale_and_fresh, rebuild, step):
     stale, fresh = stale_and_fresh
     shutil.copytree(stale.root, store.root)
     with failing_rename(after=step):
         rebuild(store, instruments)
+    tables = store.curated, store.product_mart, store.payment_mart, store.minute_mart
+    assert not any(table.read().isEmpty() for table in tables)
     incremental.rebuild_touched_days(store, instruments)
     assert_same_tables(store, fresh)
 
@@ -217,10 +272,9 @@ def test_merging_twice_changes_nothing(store, incoming):
     assert data_files(store.clean, "event_date=2024-02-01") == untouched
 
 
-@pytest.mark.parametrize("step", range(4))
-def test_a_merge_that_dies_at_any_step_loses_nothing(store, incoming, step):
+def test_a_merge_that_dies_at_its_only_rename_loses_nothing(store, incoming):
     expected = cleaning.dedup_business_key(store.clean.read().select(incoming.columns).union(incoming)).toArrow()
-    with failing_rename(after=step):
+    with failing_rename(after=0):
         incremental.merge_into_clean(store, incoming)
     assert_same_rows(incremental.merge_into_clean(store, incoming).drop("change"), expected)
 
@@ -228,7 +282,7 @@ def test_a_merge_that_dies_at_any_step_loses_nothing(store, incoming, step):
 @pytest.mark.parametrize("name", ["raw_trades", "raw_trades_text"])
 def test_compaction_keeps_every_row_in_one_file_per_day(spark, awkward_dir, tmp_path, name):
     source = Table(spark, str(tmp_path / "small_files"), dataset.SCHEMAS[name])
-    source.replace(dataset.read(spark, awkward_dir, name).repartition(12))
+    dataset.read(spark, awkward_dir, name).repartition(12).write.parquet(source.path)
     compacted = compaction.compact_raw_table(source, str(tmp_path / "compacted"))
     assert_same_rows(compacted.read().drop("event_date"), source.read())
     files = dict(rows_of(compaction.partition_report(compacted).select("event_date", "n_files")))
@@ -237,6 +291,30 @@ def test_compaction_keeps_every_row_in_one_file_per_day(spark, awkward_dir, tmp_
         compaction.compact_raw_table(source, compacted.path)
 
 
+def test_the_store_reads_its_compacted_raw_table_and_the_later_loads(spark, store, instruments):
+    def land(*numbers):
+        for number in numbers:
+            raw.append(frame(spark, [trade(customer_id=str(number))]).coalesce(1), f"loader-{number:010d}")
+
+    def files_behind_the_view():
+        return spark.sql(f"SELECT DISTINCT input_file_name() FROM {raw.as_sql()}").count()
+
+    raw = store.landing().raw
+    land(0, 1, 2)
+    raw.append(frame(spark, [trade()]).coalesce(1))
+    refresh.run_transform(raw, instruments, store)
+    before = spark.table("live_operations").toArrow()
+    assert files_behind_the_view() == 4
+    compaction.compact_landing(store)
+    assert files_behind_the_view() == len(raw.read().inputFiles()) == 1
+    assert_same_rows(spark.table("live_operations"), before)
+
+    land(3)
+    assert files_behind_the_view() == 2 and spark.table("live_operations").count() == 4
+    compaction.compact_landing(store)
+    assert files_behind_the_view() == 1 and rows_of(refresh.run_transform(raw, instruments, store)) == [(5, 4, 1, 20)]
+
+
 def test_compaction_splits_a_busy_day_into_files_of_about_the_target_size(spark, tmp_path):
     rng, target = random.Random(3), 100_000
     deliver(tmp_path / "raw", [trade(customer_name=rng.randbytes(50).hex()) for _ in range(5000)])

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql.functions import spark_partition_id
 
 from gavel.operators import cleaning, skew
 from gavel.plans import incremental
@@ -61,7 +62,7 @@ def test_catching_up_reads_neither_old_loads_nor_untouched_days(spark, store):
     raw, instruments = store.landing().raw, default_instruments(spark)
     raw.append(frame(spark, [trade(), trade(event_time=at("2024-01-02"))]))
     incremental.rebuild_touched_days(store, instruments)
-    for folder in (raw.path, f"{store.curated.path}/event_date=2024-01-02"):
+    for folder in (raw.path, store.curated.folders()[1]):
         for path in Path(folder).rglob("*.parquet"):
             path.write_text("made-up bytes that no job could read")
 
@@ -128,11 +129,22 @@ def test_only_a_scan_with_too_few_splits_is_spread(raw):
     assert len(sizes) == 8 and sum(sizes.values()) == raw.count()
 
 
+def test_small_files_are_spread_too(spark, raw, tmp_path):
+    raw.write.option("maxRecordsPerFile", 12).parquet(str(tmp_path / "small"))
+    assert spread(spark.read.parquet(str(tmp_path / "small")), size=10**6).groupBy(spark_partition_id()).count().count() == 8
+
+
+def test_the_payment_share_writes_nothing(spark, awkward_dir):
+    before = set(files.names_in(spark, shared_folder(spark)))
+    QUERIES["payment_share"](spark, awkward_dir).collect()
+    assert set(files.names_in(spark, shared_folder(spark))) <= before
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = shared_folder(spark)
     before = files.names_in(spark, folder)
-    assert materialize(spark.range(3)).count() == 3
-    assert len(files.names_in(spark, folder)) == len(before) + 1
+    rows = materialize(spark.range(3))
+    assert len(set(files.names_in(spark, folder)) - set(before)) == 1 and rows.count() == 3
     assert spark.conf.get("spark.checkpoint.dir", "") in folder and scratch_path(spark, "table").startswith(folder)
 
 

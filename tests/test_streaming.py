@@ -1,5 +1,9 @@
 """Streaming jobs over several instalments, with late rows, repeats across instalments, stops and a replayed batch."""
 
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -14,8 +18,9 @@ from gavel.queries import streams
 from gavel.queries.base import as_doubles
 from gavel.sources import dataset, scans
 from gavel.sources.instruments import default_instruments
+from gavel.sources.store import Store
 from gavel.sources.tables import Table
-from gavel.streaming import activity, dedup, loader, market, minute_flow, refresh
+from gavel.streaming import activity, catalog, dedup, horizon, loader, market, minute_flow, refresh
 from gavel.streaming.catalog import LIVE_TABLES
 from gavel.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -132,7 +137,7 @@ def run_with_a_straggler(spark, tmp_path):
             [(1, "10:00:10"), (1, "10:00:10"), (2, "10:00:40"), *first_extras],
             [(1, "10:00:10"), (3, "10:30:00")],
             [(4, "10:31:00")],
-            [(5, "10:00:20"), (6, "11:00:00")],
+            [(5, "10:00:20"), *[(6, "11:00:00")] * 3],
         ]
         for rows in instalments:
             deliver(tmp_path / "inbox", [trade(customer_id=str(buyer), event_time=at(time)) for buyer, time in rows])
@@ -143,16 +148,56 @@ def run_with_a_straggler(spark, tmp_path):
     return run
 
 
-def test_final_minutes_leave_out_stragglers_and_ignore_a_fast_clock(store, run_with_a_straggler):
-    finished = run_with_a_straggler(lambda raw: minute_flow.start_final_minute_flow(raw, store), (9, "2999-01-01"))
+@pytest.mark.parametrize("fast_clock", ["2024-01-02 10:00:00", "2999-01-01"])
+def test_final_minutes_leave_out_stragglers_and_ignore_a_fast_clock(spark, store, run_with_a_straggler, fast_clock):
+    finished = run_with_a_straggler(lambda raw: minute_flow.start_final_minute_flow(raw, store), (9, fast_clock))
     closed = minute_flow.final_minutes_table(store).read().select("minute", "n_events")
     assert_same_rows(closed, [(at("10:00:00"), 2), (at("10:30:00"), 1), (at("10:31:00"), 1)])
     assert [operator.numRowsRemoved for operator in finished.lastProgress.stateOperators] == [2, 2]
+    assert horizon.dropped_rows(spark, store.job("final_minute_flow")) == 1
+
+
+@pytest.mark.parametrize(("table", "options"), [("final_minute_flow", {}), ("leaderboard", {"watermark": "10 minutes"})])
+def test_a_shuffled_backlog_gives_the_same_in_one_batch_and_in_eight(spark, awkward_dir, tmp_path, table, options):
+    rows = pq.read_table(Path(awkward_dir, "raw_trades.parquet")).to_pylist()
+    for first in range(8):
+        deliver(tmp_path / "inbox", rows[first::8])
+    results = []
+    for files_per_batch in (8, 1):
+        store = Store(spark, str(tmp_path / str(files_per_batch)))
+        backlog = Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream(files_per_batch)
+        LIVE_TABLES[table].start(backlog, store, **options).awaitTermination()
+        results.append(LIVE_TABLES[table].read(store))
+    assert not results[0].isEmpty()
+    assert_same_rows(*results)
+
+
+def test_a_running_job_closes_minutes_as_the_feed_moves_on(spark, store, tmp_path):
+    def minute_of_trades(minute, *further):
+        start = at("10:00:00") + timedelta(minutes=minute)
+        deliver(tmp_path / "inbox", [*(trade(event_time=start + timedelta(seconds=s)) for s in range(5)), *further])
+
+    minute_of_trades(0)
+    raw = Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream()
+    running = minute_flow.start_final_minute_flow(raw, store, every="100 milliseconds")
+    try:
+        for minute in (20, 40):
+            minute_of_trades(minute, trade(event_time=at("2024-01-02 10:00:00")))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    closed = minute_flow.final_minutes_table(store).read().select("minute", "n_events")
+    assert_same_rows(closed, [(at("10:00:00"), 5), (at("10:20:00"), 5)])
+    assert horizon.dropped_rows(spark, store.job("final_minute_flow")) == 0
 
 
 def test_a_watermark_bounds_the_live_table_state(spark, store, run_with_a_straggler):
-    run_with_a_straggler(lambda raw: dedup.start_live_operations(raw, default_instruments(spark), store, "10 minutes"))
-    assert_same_rows(dedup.live_table(store).read().select("customer_id"), [(1,), (2,), (3,), (4,), (6,)])
+    def start(raw):
+        return dedup.start_live_operations(raw, default_instruments(spark), store, "10 minutes")
+
+    run_with_a_straggler(start, (9, "2024-01-02 10:00:00"))
+    assert_same_rows(dedup.live_table(store).read().select("customer_id"), [(1,), (2,), (3,), (4,), (6,), (9,)])
+    assert horizon.dropped_rows(spark, store.job("live_operations")) == 1
 
 
 @pytest.mark.parametrize(("table", "counted"), [("leaderboard", 5), ("sessions", 5), ("sliding_pulse", 5 * 12)])
@@ -162,11 +207,61 @@ def test_a_watermark_bounds_the_state_behind_running_totals(store, run_with_a_st
     assert finished.lastProgress.stateOperators[0].numRowsRemoved == 2
 
 
+def test_no_label_enters_the_state(spark, store, tmp_path, capsys):
+    deliver(tmp_path / "inbox", [trade()])
+    running = dedup.start_trade_dedup(Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream(), store)
+    running.awaitTermination()
+    running.explain()
+    stateful = re.findall(r"(?:StateStore|Aggregate).*", capsys.readouterr().out)
+    assert stateful and not re.search(r"customer_name|product#|payment_method", "".join(stateful))
+
+
+@pytest.mark.parametrize("table", ["minute_flow", "sessions"])
+def test_a_batch_opens_only_the_days_that_it_can_change(spark, store, tmp_path, table):
+    def run(*rows):
+        deliver(tmp_path / "inbox", rows)
+        LIVE_TABLES[table].start(Table(spark, str(tmp_path / "inbox"), schemas.RAW).stream(), store).awaitTermination()
+
+    run(*(trade(event_time=at(f"2024-01-{day:02d} 10:00:00")) for day in range(1, 29)))
+    stored = Path(store.root).glob("*/event_date=*/*/*.parquet")
+    other_days = {path: path.read_bytes() for path in stored if "event_date=2024-01-05" not in path.parts}
+    assert len(other_days) >= 27
+    for path in other_days:
+        path.write_text("made-up bytes that no job could read")
+    run(trade(event_time=at("2024-01-05 10:00:00")), trade(event_time=at("2024-01-05 10:00:30")))
+    for path, content in other_days.items():
+        path.write_bytes(content)
+    assert_same_rows(LIVE_TABLES[table].read(store).select("n_events"), [(1,)] * 27 + [(2,)])
+
+
+def test_a_live_table_follows_a_reset(spark, store, monkeypatch):
+    def wait_for(n_events):
+        deadline = time.monotonic() + 120
+        while dedup.unique_trades_table(store).read_or_empty().count() != n_events:
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.3)
+
+    monkeypatch.setattr(catalog, "RESET_CHECK_SECONDS", 0.2)
+    store.landing().raw.append(frame(spark, [trade()]))
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(LIVE_TABLES["unique_trades"].follow_landing, store, every="100 milliseconds")
+        try:
+            wait_for(1)
+            raw = store.open_landing(as_text=True).raw
+            raw.append(frame(spark, [as_text(trade()), as_text(trade(customer_id="2"))], raw.schema))
+            wait_for(2)
+        finally:
+            for running in spark.streams.active:
+                running.processAllAvailable()
+                running.stop()
+    following.result()
+
+
 @pytest.mark.parametrize(("table", "kept"), [("unique_messages", [1, 3, 4]), ("late_messages", [1, 2, 3, 4])])
 def test_a_watermark_bounds_how_long_a_message_is_remembered(spark, store, tmp_path, table, kept):
-    original, other = message(1, spelled(), at("11:00:00")), message(3, spelled(monto="7"), at("12:00:00"))
+    original, others = message(1, spelled(), at("11:00:00")), [message(3, spelled(monto="7"), at("12:00:00"))] * 4
     retries = message(2, spelled(), at("11:01:00")), message(4, spelled(), at("12:01:00"))
-    for rows in ([original], [original, retries[0], other], [original], [retries[1]]):
+    for rows in ([original], [original, retries[0], *others], [original], [retries[1]]):
         deliver(tmp_path / "queue", rows, schemas.QUEUE_MESSAGES)
         queue = Table(spark, str(tmp_path / "queue"), schemas.QUEUE_MESSAGES).stream()
         LIVE_TABLES[table].start(queue, store, watermark="10 minutes").awaitTermination()
