@@ -25,9 +25,9 @@ from gavel.llm.words import Words, per_text, slices, valid_text
 from gavel.session import written_down
 
 SMOOTHING = 0.5
-MAX_COMMON_WORDS = 500_000
-MAX_COMMON_WORD_BYTES = 64
+MAX_COMMON_BYTES = 16 * 1024 * 1024
 
+_BYTES_PER_ENTRY = 20
 _COUNTING_BYTES = 8 * 1024 * 1024
 _PARTIAL_SCORE = pa.struct(
     [
@@ -92,14 +92,14 @@ def train(
     texts = docs.select(valid_text(F.col(text_column)).alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     word_counts, n_texts = written_down(counted), docs.count()
-    fits = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
     level = F.floor(4 * F.log2("n"))
-    levels = word_counts.groupBy(level).agg(F.count("*"), F.sum("n")).collect()
-    lowest, room = 2**31, MAX_COMMON_WORDS
-    for value, n_distinct, _ in sorted(levels, reverse=True):
-        room -= n_distinct
+    n_bytes = F.sum(F.octet_length("word") + _BYTES_PER_ENTRY)
+    levels = word_counts.groupBy(level).agg(F.count("*"), F.sum("n"), n_bytes).collect()
+    lowest, room = 2**31, MAX_COMMON_BYTES
+    for value, *_, size in sorted(levels, reverse=True):
+        room -= size
         lowest = value if room >= 0 else lowest
-    common = word_counts.where(fits & (level >= lowest)).toArrow().combine_chunks()
+    common = word_counts.where(level >= lowest).toArrow().combine_chunks()
     adapted = pieces
     for _ in range(rounds):
         adapted = pieces.reestimated(_expected_uses(word_counts, adapted, n_texts), prior_uses)
@@ -135,7 +135,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     Tokens are the words and one end, so a null or empty text has one; known ones occurred in training. ``score`` is the
     lattice's and gives the ``log_perplexity`` per token. ``base_score`` is that of word counts with additive smoothing.
 
-    Common words are looked up within the tasks. Only rare ones are joined to their counts, and none of those is a hot key.
+    Common words are looked up within the tasks. Only rare ones are shuffled and joined to their counts.
     """
     pieces, common = model.pieces, model.common
 

@@ -2,7 +2,8 @@
 
 The lattice of a word has a node between any two of its bytes, and an edge wherever a piece spells the bytes between two
 nodes. Every single byte is a piece, so every word has a path. All words of a batch advance through their lattices in
-step, in log space.
+step, in log space. A run of thousands of bytes without a space is cut every ``MAX_LATTICE_BYTES``, where no piece may
+cross, so that all of it is scored in bounded steps and memory.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,10 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from gavel.llm.arrays import owners_of, utf8_bytes, wrapped
-from gavel.llm.words import slices
+from gavel.llm.arrays import owners_of, ranges, run_starts, utf8_bytes, wrapped
 
-_SLICE_BYTES = 1024 * 1024
+MAX_LATTICE_BYTES = 4096
+
+_SLICE_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -54,33 +56,27 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log of the summed probabilities of all segmentations of each word, with the space before it."""
-        found = [np.zeros(0)]
-        for part in slices(words, _SLICE_BYTES):
-            ending, offsets = self._lattice(part)
-            found.append(_forward(self._edge_weights(ending), offsets)[offsets[1:] - 1])
-        return np.concatenate(found)
+        found = np.zeros(len(words))
+        for owners, data, offsets in _stretches(words):
+            np.add.at(found, owners, _forward(self._edge_weights(self._lattice(data, offsets)), offsets)[offsets[1:] - 1])
+        return found
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the segmentations of ``words``, which occur ``counts`` times."""
-        uses, done = np.zeros(len(self.log_probabilities)), 0
-        for part in slices(words, _SLICE_BYTES):
-            ending, offsets = self._lattice(part)
+        uses = np.zeros(len(self.log_probabilities))
+        for owners, data, offsets in _stretches(words):
+            ending = self._lattice(data, offsets)
             weights = self._edge_weights(ending)
             forward = _forward(weights, offsets)
             starting = np.stack([np.roll(row, -length) for length, row in enumerate(weights, 1)])
             backward = _forward(starting[:, ::-1], offsets[-1] - offsets[::-1])[::-1]
-            onward = backward + (np.log(counts[done : done + len(part)]) - forward[offsets[1:] - 1])[owners_of(offsets)]
+            onward = backward + (np.log(counts[owners]) - forward[offsets[1:] - 1])[owners_of(offsets)]
             row, end = np.nonzero(weights > -np.inf)
-            uses += np.bincount(ending[row, end], np.exp(forward[end - row - 1] + weights[row, end] + onward[end]), len(uses))
-            done += len(part)
+            np.add.at(uses, ending[row, end], np.exp(forward[end - row - 1] + weights[row, end] + onward[end]))
         return uses
 
-    def _lattice(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """In row n - 1, the trie node of the n bytes before each lattice node, or 0; and the offsets of the words' nodes.
-
-        Each word gets a space before it and a line break after it, whose position is the word's last node.
-        """
-        data, offsets = utf8_bytes(wrapped(words, " ", "\n"))
+    def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """In row n - 1, the trie node of the n bytes before each lattice node, or 0."""
         is_last = np.zeros(len(data), bool)
         is_last[offsets[1:] - 1] = True
         at = np.flatnonzero(~is_last)
@@ -92,12 +88,24 @@ class PieceModel:
             rows[-1][at] = nodes
             onward = (nodes > 0) & ~is_last[at]
             at, nodes = at[onward], nodes[onward]
-        return np.stack(rows), offsets
+        return np.stack(rows)
 
     def _edge_weights(self, ending: np.ndarray) -> np.ndarray:
         return np.concatenate([[-np.inf], self.log_probabilities[1:]])[ending]
 
 
+def _stretches(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A slice at a time, the word of each lattice and the lattices' bytes, each with a spare one for its last node."""
+    data, offsets = utf8_bytes(wrapped(words, " ", ""))
+    n_lattices = -(-np.diff(offsets) // MAX_LATTICE_BYTES)
+    owners = np.repeat(np.arange(len(words)), n_lattices)
+    starts = offsets[owners] + MAX_LATTICE_BYTES * ranges(np.zeros_like(n_lattices), n_lattices)
+    cuts, bounds = [*np.flatnonzero(run_starts(starts // _SLICE_BYTES)), len(starts)], np.append(starts, len(data))
+    for first, last in zip(cuts, cuts[1:]):
+        own = bounds[first : last + 1] - bounds[first]
+        yield owners[first:last], np.insert(data[bounds[first] : bounds[last]], own[1:], 0), own + np.arange(len(own))
+
+
 def _log_shares(masses: np.ndarray) -> np.ndarray:
     return np.log(masses / masses.sum(), out=np.full(len(masses), -np.inf), where=masses > 0)
 

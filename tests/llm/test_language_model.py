@@ -41,6 +41,11 @@ def test_expected_uses_weigh_every_segmentation():
     assert sorted(uses[uses > 0]) == pytest.approx(sorted(expected.values()))
 
 
+def test_every_byte_of_a_very_long_word_is_scored():
+    found = PieceModel.of(WEIGHTS).log_likelihoods(pa.array(["z", "z" * 999_999, "z"]))
+    assert found / -math.log(sum(ALL_WEIGHTS.values())) == pytest.approx([2, 1_000_000, 2])
+
+
 def test_a_text_is_its_words_and_an_end(spark):
     docs = documents(spark, ["ABab\n z", None])
     found = language_model.score_texts(docs, language_model.train(docs, PieceModel.of(WEIGHTS), rounds=0))
@@ -51,7 +56,7 @@ def test_a_text_is_its_words_and_an_end(spark):
 
 @pytest.mark.parametrize("n_training", [0, 30])
 def test_rare_words_are_joined_to_their_counts(spark, like_a_cluster, monkeypatch, n_training):
-    monkeypatch.setattr(language_model, "MAX_COMMON_WORDS", 20)
+    monkeypatch.setattr(language_model, "MAX_COMMON_BYTES", 2000)
     texts = ODD_TEXTS + [prose(random.Random(seed), 200) for seed in range(40)]
     model = language_model.train(documents(spark, texts[:n_training]), PieceModel.of(WEIGHTS), rounds=1)
     found = language_model.score_texts(documents(spark, texts, ids=[7] * len(texts)), model)
