@@ -1,14 +1,15 @@
 """URL filters: host and path rules, and a logistic regression for the URLs that no rule covers."""
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ GRAM_SIZES = range(3, 6)
 BUCKETS = 2**17
 
 _HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
+_USUAL_HOSTS = (("", "com"), ("www.", "org"), ("m.", "net"), ("blog.", "com"))
+_USUAL_PATHS = ("/", "/en/index.html", "/de/", "/fr/", "/es/")
 _EPOCHS = 400
 _MOMENTUM = 0.95
 _STEP_SIZE = 2.0
@@ -99,10 +102,16 @@ class UrlModel:
 def starter_labels(spark: SparkSession) -> DataFrame:
     """A small table of invented URLs (url, blocked) on reserved domains, for users who have no labels of their own yet.
 
-    It blocks gambling, pills, adult sites, advertising, piracy and fraud.
+    It blocks gambling, pills, adult sites, advertising, piracy and fraud. Every site appears under the same usual
+    subdomains, endings and paths, so that a model learns nothing from those.
     """
-    with resources.files("gavel.llm").joinpath("data/labelled_urls.csv").open("rb") as table:
-        return spark.createDataFrame(csv.read_csv(table))
+    listed = resources.files("gavel.llm").joinpath("data/labelled_urls.csv").read_text(encoding="utf-8")
+    rows = [
+        {"url": f"https://{prefix}{entry['site']}.example.{ending}{path}", "blocked": entry["blocked"] == "1"}
+        for entry in csv.DictReader(listed.splitlines())
+        for (prefix, ending), path in product(_USUAL_HOSTS, [entry["path"], *_USUAL_PATHS])
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, max_bytes: int = 1024 * 1024) -> UrlModel:
