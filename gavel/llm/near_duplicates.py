@@ -71,10 +71,12 @@ def _grouped(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str
     folded = sketches.where("size > 0").groupBy("digest", "size", "signature")
     distinct = written_down(folded.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
     groups = _link(texts, distinct.selectExpr("doc.key", "*"), minhash)
-    firsts = distinct.join(groups, F.col("doc") == F.col("node"), "left")
-    roots = firsts.selectExpr("digest", "copies", "coalesce(root, doc) AS root")
-    joined = join_summary(sketches.drop("signature"), roots, ["digest"], "copies", "left", n_keys=distinct.count())
-    return joined.selectExpr("doc", "size", "coalesce(root, doc) AS root")
+    placed = distinct.join(groups, F.col("doc") == F.col("node"), "left").where("copies > 1 OR root IS NOT NULL")
+    roots = written_down(placed.selectExpr("digest", "copies", "coalesce(root, doc) AS root"))
+    rows = sketches.drop("signature")
+    joined = join_summary(rows.where("size > 0"), roots, ["digest"], "copies", "left")
+    everything = joined.unionByName(rows.where("size = 0"), allowMissingColumns=True)
+    return everything.selectExpr("doc", "size", "coalesce(root, doc) AS root")
 
 
 def _link(texts: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
