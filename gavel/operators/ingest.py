@@ -31,9 +31,9 @@ _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean",
 def _parsed_records(body: Column) -> Column:
     """The records of a request body; null if the body is broken, or empty, zero or false.
 
-    Each is a list of its canonical JSON, the required keys that it lacks, and its three measures as text. Canonical means
-    sorted keys at every depth, fixed spacing and the shortest spelling of each float. No built-in function writes that,
-    so this one step of the feed runs in Python, in Arrow batches, and no record is parsed a second time to be validated.
+    Each is a list of its canonical JSON, the required keys that it lacks, and its three measures as text. Canonical
+    means sorted keys at every depth, fixed spacing and the shortest spelling of each float. No built-in function writes
+    that, so this one step of the feed runs in Python, in Arrow batches, and validating needs no second parse.
     """
     required, measures = tuple(WIRE_KEYS.values()), _MEASURE_KEYS
 

@@ -34,7 +34,8 @@ def refresh_incidents(log: DataFrame, max_gap_minutes: int = MAX_REFRESH_GAP_MIN
         F.expr(f"count_if(status = {literal(NO_DATA)}) AS n_no_data"),
         F.expr(f"min_by(message, if({failed}, struct(-unix_micros(run_at), job_id), NULL)) AS last_error"),
     )
-    closed = counted.withColumn("next_ok_at", F.lead("last_ok_at").over(Window.partitionBy("process").orderBy("last_ok_at")))
+    in_time = Window.partitionBy("process").orderBy("last_ok_at")
+    closed = counted.withColumn("next_ok_at", F.lead("last_ok_at").over(in_time))
     too_long = f"{clock.micros_between('last_ok_at', 'next_ok_at')} > {max_gap_minutes * clock.MINUTE}"
     stale = f"{clock.minutes_between('last_ok_at', 'next_ok_at')} AS minutes_stale"
     incidents = closed.where(f"n_errors > 0 OR {too_long}")
@@ -42,7 +43,7 @@ def refresh_incidents(log: DataFrame, max_gap_minutes: int = MAX_REFRESH_GAP_MIN
 
 
 def revenue_restatements(landed: DataFrame, refreshes: DataFrame) -> DataFrame:
-    """Per hour: its revenue, the first of ``refreshes`` after its end, what that one missed, and the first to miss nothing.
+    """Per hour: its revenue, the first of ``refreshes`` after its end, what it missed, and the first to miss none.
 
     ``landed`` holds raw rows with their ``landed_at``, and a trade is known from its first valid row on. Only the hours
     and the refreshes are put in one order, never the trades.
@@ -53,7 +54,8 @@ def revenue_restatements(landed: DataFrame, refreshes: DataFrame) -> DataFrame:
     hours = totals(trades, "hour_start", complete_at=F.max("known_at"))
 
     hour_end = clock.shifted("hour_start", clock.HOUR)
-    moments = hours.selectExpr("hour_start", "n_events", f"explode(array({hour_end}, greatest({hour_end}, complete_at))) AS at")
+    ended_and_complete = f"explode(array({hour_end}, greatest({hour_end}, complete_at))) AS at"
+    moments = hours.selectExpr("hour_start", "n_events", ended_and_complete)
     timeline = moments.unionByName(refreshes.selectExpr("run_at AS at", "run_at"), allowMissingColumns=True)
     served = timeline.withColumn("next_run", F.min("run_at").over(Window.orderBy(F.desc("at")))).where("run_at IS NULL")
     runs = served.groupBy("hour_start").agg(
@@ -63,6 +65,9 @@ def revenue_restatements(landed: DataFrame, refreshes: DataFrame) -> DataFrame:
     )
     judged = join_summary(trades, written_down(runs), ["hour_start"], "size")
     is_late = F.col("known_at") > F.col("published_at")
-    late = {"late_events": F.sum(is_late.cast("long")), "late_amount": F.sum(F.when(is_late, F.col("amount")).when(~is_late, 0))}
+    late = {
+        "late_events": F.sum(is_late.cast("long")),
+        "late_amount": F.sum(F.when(is_late, F.col("amount")).when(~is_late, 0)),
+    }
     restated = totals(judged, "hour_start", "published_at", "settled_at", **late)
     return restated.select("hour_start", "n_events", "total_amount", "published_at", *late, "settled_at")

@@ -49,7 +49,9 @@ def _compact(scans: Sequence[DataFrame], target_path: str, target_file_bytes: in
         raise FileExistsError(f"{target_path} exists already.")
     unchecked = Table(spark, target.path_aside("incoming"), target.schema)
     expected = rows.count()
-    _one_task_per_file(scans, target_file_bytes).write.parquet(unchecked.path, partitionBy="event_date" if expected else None)
+    # SQL views take their schema from a file, and a partitioned write of no rows leaves none.
+    partitions = "event_date" if expected else None
+    _one_task_per_file(scans, target_file_bytes).write.parquet(unchecked.path, partitionBy=partitions)
 
     written = unchecked.read().count()
     if written != expected:

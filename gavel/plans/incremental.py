@@ -20,7 +20,9 @@ from gavel.sources.store import Landing, Store
 from gavel.sources.tables import Table, bookmark_of
 
 
-def rebuild_all_days(raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None) -> None:
+def rebuild_all_days(
+    raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None
+) -> None:
     """Replace the curated table from all of ``raw``, typed or all-string, and then the marts.
 
     If ``raw`` is the store's own raw table, :func:`rebuild_touched_days` can go on from here. A load that lands during

@@ -20,7 +20,9 @@ NO_DATA_MESSAGE = "La tabla cruda no tiene filas; no hay nada que refrescar."
 log = logging.getLogger(__name__)
 
 
-def refresh_curated(raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None) -> None:
+def refresh_curated(
+    raw: Table | DataFrame, instruments: DataFrame, store: Store, as_of: datetime | None = None
+) -> None:
     """Replace the curated table from all of ``raw``, typed or all-string, and then the marts.
 
     After a refresh from the store's own raw table, given as a table, catching up rebuilds only the days touched since.

@@ -67,7 +67,8 @@ def _five_views(raw: Table, store: Store) -> dict[str, str]:
 
 def _define(spark: SparkSession, queries: Mapping[str, str], database: str | None = None) -> None:
     kind = f"VIEW `{database}`." if database else "TEMPORARY VIEW "
-    side_by_side(spark, *(partial(spark.sql, f"CREATE OR REPLACE {kind}{name} AS {text}") for name, text in queries.items()))
+    statements = (f"CREATE OR REPLACE {kind}{name} AS {text}" for name, text in queries.items())
+    side_by_side(spark, *(partial(spark.sql, statement) for statement in statements))
 
 
 def define_live_view(raw: Table, instruments: Table, name: str = "live_operations") -> None:

@@ -26,6 +26,7 @@ _READING = schemas.schema(
     integrated_rows=LONG,
     live_rows=LONG,
 )
+_COUNTED = dict(duplicate_keys="duplicate_audit", integrated_rows="integrated_sources", live_rows="live_operations")
 
 # An analyst's question to a store, in Spark SQL: how did each product's day compare with the marts, and did runs fail?
 PRODUCT_DAYS = f"""
@@ -59,8 +60,7 @@ def publish_views(spark: SparkSession, data_dir: str, database: str = "gavel_scr
         return readings.read_or_empty()
 
     def read(stage: str) -> None:
-        counted = {"duplicate_keys": "duplicate_audit", "integrated_rows": "integrated_sources", "live_rows": "live_operations"}
-        counts = ", ".join(f"(SELECT count(*) FROM {database}.{view}) AS {name}" for name, view in counted.items())
+        counts = ", ".join(f"(SELECT count(*) FROM {database}.{view}) AS {name}" for name, view in _COUNTED.items())
         newest = f"(SELECT last_event_time FROM {database}.flow_monitor) AS last_event_time"
         readings.append(reader.sql(f"SELECT {literal(stage)} AS stage, *, {newest}, {counts} FROM {database}.quality"))
 
@@ -74,12 +74,13 @@ def publish_views(spark: SparkSession, data_dir: str, database: str = "gavel_scr
 
 
 PUBLISH_VIEWS_SQL = f"""{sql.WITH_BEFORE_AND_AFTER},
-    stages(stage, landed, refreshed) AS (VALUES ('published', false, false), ('landed', true, false), ('refreshed', true, true))
+    stages(stage, landed, refreshed) AS (
+        VALUES ('published', false, false), ('landed', true, false), ('refreshed', true, true))
     SELECT stage, (SELECT count(*) FROM everything WHERE landed OR NOT is_new) AS raw_rows,
         (SELECT count(DISTINCT ({sql.KEY})) FROM valid WHERE refreshed OR NOT is_new) AS clean_rows,
         (SELECT max(event_time) FROM valid WHERE refreshed OR NOT is_new) AS last_event_time,
-        (SELECT count(*) FROM (SELECT 1 FROM everything WHERE landed OR NOT is_new GROUP BY {sql.KEY} HAVING count(*) > 1))
-            AS duplicate_keys,
+        (SELECT count(*) FROM (SELECT 1 FROM everything WHERE landed OR NOT is_new
+            GROUP BY {sql.KEY} HAVING count(*) > 1)) AS duplicate_keys,
         (SELECT count(DISTINCT ({sql.KEY})) FROM valid WHERE refreshed OR NOT is_new) AS integrated_rows,
         (SELECT count(DISTINCT ({sql.KEY})) FROM valid WHERE landed OR NOT is_new) AS live_rows
     FROM stages WHERE EXISTS (FROM raw_trades)"""
@@ -138,7 +139,8 @@ REFRESH_INCIDENTS_SQL = f"""
     openings AS (
         SELECT DISTINCT process, run_at AS last_ok_at FROM log WHERE status = 'OK' UNION SELECT process, NULL FROM log),
     periods AS (
-        SELECT *, lead(last_ok_at) OVER (PARTITION BY process ORDER BY last_ok_at NULLS FIRST) AS next_ok_at FROM openings)
+        SELECT *, lead(last_ok_at) OVER (PARTITION BY process ORDER BY last_ok_at NULLS FIRST) AS next_ok_at
+        FROM openings)
     SELECT periods.*, date_sub('minute', last_ok_at, next_ok_at) AS minutes_stale,
         count(*) FILTER (status = 'ERROR') AS n_errors, count(*) FILTER (status = 'SIN_DATOS') AS n_no_data,
         first(message ORDER BY run_at DESC, job_id) FILTER (status = 'ERROR') AS last_error

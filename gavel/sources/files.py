@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -90,10 +91,10 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return system.getFileStatus(location).getModificationTime() / 1000
 
 
-def touch(spark: SparkSession, path: str, at: float) -> None:
-    """Set what :func:`modified_at` returns."""
+def toucher(spark: SparkSession, path: str) -> Callable[[float], None]:
+    """A function that sets what :func:`modified_at` returns, even after the session has stopped."""
     system, location = _locate(spark, path)
-    system.setTimes(location, int(at * 1000), -1)
+    return lambda at: system.setTimes(location, int(at * 1000), -1)
 
 
 @dataclass(frozen=True)

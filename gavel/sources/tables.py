@@ -211,7 +211,7 @@ class DailyLoads(Table):
 
 @dataclass(frozen=True)
 class VersionedTable(Table):
-    """A table that is replaced. Each write gets a folder in ``rows``, and the last of ``versions`` names those in use."""
+    """A table that is replaced. Writes get folders in ``rows``; the last of ``versions`` names those in use."""
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -248,12 +248,12 @@ class VersionedTable(Table):
 
     def as_sql(self) -> str:
         """The current version as a subquery. It is looked up before the rows are listed, and then prunes them."""
-        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in self.schema)
+        columns = (f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in self.schema)
         return f"""(
             WITH version AS (
                 SELECT from_json(max_by(value, _metadata.file_name), 'folders ARRAY<STRING>').folders AS folders
                 FROM {_scan(self.spark, "text", self._versions.folder)})
-            SELECT {columns} FROM {_scan(self.spark, "parquet", self._rows)}
+            SELECT {", ".join(columns)} FROM {_scan(self.spark, "parquet", self._rows)}
             WHERE array_contains((SELECT folders FROM version), {self._folder_of_row()}))"""
 
     @property

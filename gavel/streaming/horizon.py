@@ -1,10 +1,10 @@
 """A watermark that neither a backlog nor a fast clock can push past timely rows.
 
 Spark's own watermark follows the newest time in any row. One sender whose clock is a day ahead would make a day of
-trades late, and so would the first batch of a backlog that is not in order. So here the rows' own watermark never moves.
-The job notes how many rows of each minute arrive, and feeds itself a second stream of cutoffs, which trail the latest
-minute that a quorum of the arrivals has reached. Spark takes the larger watermark of the two, and expires state by it.
-No cutoff is issued until the backlog has been worked off.
+trades late, and so would the first batch of a backlog that is not in order. So here the rows' own watermark never
+moves. The job notes how many rows of each minute arrive, and feeds itself a second stream of cutoffs, which trail the
+latest minute that a quorum of the arrivals has reached. Spark takes the larger watermark of the two, and expires state
+by it. No cutoff is issued until the backlog has been worked off.
 """
 
 import json
@@ -83,8 +83,8 @@ class Horizon:
             with cached(batch):
                 minutes = batch.select(F.col("arrived_minute").alias("minute")).dropna()
                 if not minutes.isEmpty():
-                    counted = minutes.groupBy("minute").agg(F.count("*").alias("n_rows"))
-                    self._arrivals.append(counted.withColumn("is_late", F.col("minute") < cutoff), runner.batch_load(batch_id))
+                    counted = minutes.groupBy("minute", (F.col("minute") < cutoff).alias("is_late"))
+                    self._arrivals.append(counted.agg(F.count("*").alias("n_rows")), runner.batch_load(batch_id))
                 own = batch.where("is_result").select(results.columns)
                 handle(own.where(F.col(self.time) >= cutoff) if self.time in own.columns else own, batch_id)
 

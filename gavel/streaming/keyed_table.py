@@ -91,7 +91,8 @@ class DailyKeyedTable:
     def upsert(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """As :meth:`KeyedTable.upsert`. A batch that was applied to some of its days is applied to the others."""
         load, new = runner.batch_load(batch_id), written_down(updates)
-        earlier = self._revisions.read_before(load, days_of(new.selectExpr(f"{self._revisions.dated_by} AS event_time")))
+        days = days_of(new.selectExpr(f"{self._revisions.dated_by} AS event_time"))
+        earlier = self._revisions.read_before(load, days)
         stored = _last_revisions(_with_keys_of(earlier, new, self._key), self._key)
         revised = combine(stored.selectExpr(new.columns).union(new))
         self._revisions.append(revised.withColumn("revision", F.lit(batch_id)), load)

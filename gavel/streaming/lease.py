@@ -4,6 +4,7 @@ import atexit
 import json
 import threading
 import time
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ class Lease:
 
     claims: files.Journal
     claim: str
+    touch: Callable[[float], None]
 
     @classmethod
     def take(cls, spark: SparkSession, folder: str) -> "Lease":
@@ -33,7 +35,8 @@ class Lease:
             holder = json.loads(files.read_text(spark, last))["holder"]
             if holder != session:
                 raise RuntimeError(f"The job is running already in {holder}, which holds the lease {last}.")
-        return cls(claims, claims.add_after(last, holder=session))
+        claim = claims.add_after(last, holder=session)
+        return cls(claims, claim, files.toucher(spark, claim))
 
     def check_held(self) -> None:
         """Fail if the lease ran out, as in a long pause, and another process has taken the job over."""
@@ -42,7 +45,7 @@ class Lease:
 
     def release(self) -> None:
         """Let the next process start at once."""
-        files.touch(self.claims.spark, self.claim, 0)
+        self.touch(0)
 
     def hold_during(self, query: StreamingQuery) -> None:
         """Renew the lease in the background, and release it when ``query`` or the process ends."""
@@ -51,7 +54,7 @@ class Lease:
             try:
                 with suppress(StreamingQueryException):
                     while not query.awaitTermination(LEASE_SECONDS / 4):
-                        files.touch(self.claims.spark, self.claim, time.time())
+                        self.touch(time.time())
             finally:
                 self.release()
                 atexit.unregister(self.release)

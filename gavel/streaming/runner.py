@@ -34,10 +34,10 @@ def running_query(spark: SparkSession, job: Job) -> StreamingQuery | None:
 def start(
     stream: DataFrame, job: Job, handle: BatchHandler, every: str | None = None, output_mode: str = "update"
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``stream`` to ``handle``. If the job is running already, return that query instead, or
-    fail if it runs in another session.
+    """Hand each micro-batch of ``stream`` to ``handle``; if the job is running already, return that query instead.
 
-    After a failure the last batch is handed over again under the same id, so ``handle`` must be idempotent.
+    It is an error if the job runs in another session, or has lost its checkpoint. After a failure the last batch is
+    handed over again under the same id, so ``handle`` must be idempotent.
     """
     spark = stream.sparkSession
     running = running_query(spark, job)

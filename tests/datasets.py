@@ -106,7 +106,10 @@ BROKEN_JSON = [
     *('{"cliente": "a\tb"}', "{precio: 1}", "{} {}", "{}, {}", '{}], "seal": 1}', '{"a": 1} x', "﻿{}"),
 ]
 # Members that are larger or deeper than JSON parsers allow by default.
-OUTSIZED_MEMBERS = [{"extra": "7" * 1001}, {"extra": "7" * 4301}, {"extra": "[" * 1001 + "]" * 1001}, {"k" * 50_001: "1"}]
+OUTSIZED_MEMBERS = [
+    *({"extra": token} for token in ("7" * 1001, "7" * 4301, "[" * 1001 + "]" * 1001)),
+    {"k" * 50_001: "1"},
+]
 OTHER_JSON = ["{}", "[]", "null", "0", "-0.0", "false", '""', "7", "true", '"{}"', "NaN", "[{}]", "[[]]", " [null] "]
 
 

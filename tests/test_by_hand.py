@@ -156,7 +156,10 @@ def test_growth_needs_a_trade_on_the_day_before(ask):
 
 def test_a_name_that_returns_starts_a_new_version(ask):
     names = [(10, "Ana"), (11, " ANA "), (12, "Zoe"), (12, "Eva"), (13, ""), (14, "ana")]
-    rows = [trade(event_time=at(f"{hour}:00:00"), customer_name=name, amount=1.0 + i) for i, (hour, name) in enumerate(names)]
+    rows = [
+        trade(event_time=at(f"{hour}:00:00"), customer_name=name, amount=1.0 + number)
+        for number, (hour, name) in enumerate(names)
+    ]
     assert_same_rows(
         ask("customer_name_history", raw_trades=rows),
         [
@@ -169,7 +172,8 @@ def test_a_name_that_returns_starts_a_new_version(ask):
 
 def test_nulls_agree_between_history_and_the_feed(ask):
     rows = [trade(product=None), trade(customer_id="2"), trade(customer_id="3")]
-    history = [clean_trade(product=None)] * 2 + [clean_trade(customer_id=2, product="NVIDIA"), clean_trade(event_time=None)]
+    history = [clean_trade(product=None)] * 2
+    history += [clean_trade(customer_id=2, product="NVIDIA"), clean_trade(event_time=None)]
     expected = [(MONDAY, 0, 1, 1, 1), (None, 1, 0, 0, 0)]
     assert_same_rows(ask("source_reconciliation", raw_trades=rows, batch_trades=history), expected)
 
@@ -193,10 +197,12 @@ def test_an_hour_settles_with_the_refresh_that_knows_its_last_trade(ask):
     def landed(time, **changes):
         return trade(**changes) | {"landed_at": at(time)}
 
-    rows = [landed("11:00:00"), landed("13:00:00"), landed("10:00:00", amount=7.0, gender="X"), landed("11:00:01", amount=7.0)]
+    rows = [landed("11:00:00"), landed("13:00:00"), landed("10:00:00", amount=7.0, gender="X")]
+    rows += [landed("11:00:01", amount=7.0)]
     rows += [landed("23:00:00", event_time=at("09:00:00")), landed("10:00:00", event_time=at("11:00:00"))]
+    log = [run("11:00:00"), run("11:15:00", "ERROR"), run("11:30:00")]
     assert_same_rows(
-        ask("revenue_restatements", landed_trades=rows, run_log=[run("11:00:00"), run("11:15:00", "ERROR"), run("11:30:00")]),
+        ask("revenue_restatements", landed_trades=rows, run_log=log),
         [
             (at("09:00:00"), 1, 201.0, at("11:00:00"), 1, 201.0, None),
             (at("10:00:00"), 2, 208.0, at("11:00:00"), 1, 7.0, at("11:30:00")),

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
-from pyspark.sql.functions import spark_partition_id
 
 from gavel.operators import cleaning, skew
 from gavel.plans import incremental
@@ -131,7 +130,8 @@ def test_only_a_scan_with_too_few_splits_is_spread(raw):
 
 def test_small_files_are_spread_too(spark, raw, tmp_path):
     raw.write.option("maxRecordsPerFile", 12).parquet(str(tmp_path / "small"))
-    assert spread(spark.read.parquet(str(tmp_path / "small")), size=10**6).groupBy(spark_partition_id()).count().count() == 8
+    dealt = spread(spark.read.parquet(str(tmp_path / "small")), size=10**6)
+    assert len(set(rows_of(dealt.selectExpr("spark_partition_id()")))) == 8
 
 
 def test_the_payment_share_writes_nothing(spark, awkward_dir):

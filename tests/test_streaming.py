@@ -157,7 +157,9 @@ def test_final_minutes_leave_out_stragglers_and_ignore_a_fast_clock(spark, store
     assert horizon.dropped_rows(spark, store.job("final_minute_flow")) == 1
 
 
-@pytest.mark.parametrize(("table", "options"), [("final_minute_flow", {}), ("leaderboard", {"watermark": "10 minutes"})])
+@pytest.mark.parametrize(
+    ("table", "options"), [("final_minute_flow", {}), ("leaderboard", {"watermark": "10 minutes"})]
+)
 def test_a_shuffled_backlog_gives_the_same_in_one_batch_and_in_eight(spark, awkward_dir, tmp_path, table, options):
     rows = pq.read_table(Path(awkward_dir, "raw_trades.parquet")).to_pylist()
     for first in range(8):
