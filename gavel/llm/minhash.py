@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gavel.llm.arrays import gram_hashes, offsets_of, scramble, sorted_distinct, utf8_bytes
+from gavel.llm.arrays import gram_hashes, offsets_of, ranges, row_sums, run_starts, scramble, sorted_distinct, utf8_bytes
 from gavel.llm.words import Words
 
 BATCH = 32
 VALUE = np.dtype(np.uint16)
 SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
-SHINGLES = pa.list_(pa.int64())
+PROFILE = pa.struct([("signature", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 # Bands are as long as they can be while a pair at the threshold still agrees on one in four.
 _BAND_AGREEMENT = 0.25
@@ -50,6 +50,11 @@ class MinHash:
         """The signature values in a band."""
         return min(max(int(math.log(_BAND_AGREEMENT, self.threshold)), 1), _MAX_BAND_SIZE)
 
+    @property
+    def band_bytes(self) -> int:
+        """The length of a band in a stored signature."""
+        return self.band_size * VALUE.itemsize
+
     @property
     def n_bands(self) -> int:
         """As many bands as the miss probability needs."""
@@ -73,25 +78,17 @@ class MinHash:
         terms = {n: [math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)] for n in looks}
         return {n: sum(mass < negligible for mass in accumulate(terms[n])) for n in looks}
 
-    def shingles(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's distinct shingles as sorted 64-bit hashes; fewer words than a shingle has make one."""
-        sets = self._sets(texts)
-        offsets = offsets_of([len(own) for own in sets]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets))
-
     def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """Of each text's set: its size, a 128-bit digest and its signature."""
+        """Of each text's set of shingles: its size, a 128-bit digest and its signature."""
         sets = self._sets(texts)
-        sizes = np.array([len(own) for own in sets])
-        values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
-        lowest, permuted = np.zeros((self.n_values, len(sets)), np.uint64), np.empty_like(values)
-        keys = np.random.default_rng(self.seed).integers(2**32, size=(self.n_values, 2), dtype=np.uint32)
-        for row, (mask, factor) in zip(lowest, keys):
-            np.multiply(np.bitwise_xor(values, mask, out=permuted), factor | 1, out=permuted)
-            row[sizes > 0] = np.minimum.reduceat(permuted, starts)
-        signatures = [row.tobytes() for row in scramble(lowest).astype(VALUE).T]
         digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
-        return pa.StructArray.from_arrays([sizes, digests, signatures], type=SKETCH)
+        return pa.StructArray.from_arrays([list(map(len, sets)), digests, self._signatures(sets)], type=SKETCH)
+
+    def profiles(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's signature and its whole set, as sorted 64-bit hashes."""
+        sets = self._sets(texts)
+        shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
+        return pa.StructArray.from_arrays([self._signatures(sets), shingles], type=PROFILE)
 
     def as_matrix(self, signatures: pa.Array) -> np.ndarray:
         """Stored signatures, one in each row."""
@@ -106,26 +103,26 @@ class MinHash:
             alive, matches = alive[matches >= fewest], matches[matches >= fewest]
         return alive
 
-    def first_common_band(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """For pairs of signatures that agree on some band, the first such."""
-        equal = (one == other)[:, : self.n_bands * self.band_size]
-        return equal.reshape(len(one), self.n_bands, self.band_size).all(axis=2).argmax(axis=1)
-
-    def may_be_similar(self, one: pa.Array, other: pa.Array) -> pa.Array:
-        """Whether each pair of stored signatures survives the pruning."""
-        rows, passed = np.arange(len(one)), np.zeros(len(one), bool)
-        passed[self.survivors(self.as_matrix(pa.concat_arrays([one, other])), rows, rows + len(one))] = True
-        return pa.array(passed)
-
-    def are_similar(self, one: pa.Array, other: pa.Array) -> pa.Array:
-        """Whether each pair of whole shingle sets reaches the threshold."""
-        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(one, other))
-        verdicts = [self.reaches(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs]
-        return pa.array(verdicts, pa.bool_())
+    def verified(
+        self, signatures: pa.ChunkedArray, shingles: pa.ChunkedArray, one: np.ndarray, other: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows, sorted by ``one``, that survive the pruning and then prove similar on their whole sets."""
+        alive = self.survivors(self.as_matrix(signatures.combine_chunks()), one, other)
+        one, other, sets = one[alive], other[alive], shingles.combine_chunks()
+        values, offsets = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
+        sizes, common = np.diff(offsets), np.zeros(len(one), np.int64)
+        cuts = [*np.flatnonzero(run_starts(one)), len(one)]
+        for first, last in zip(cuts, cuts[1:]):
+            own, partners = values[offsets[one[first]] : offsets[one[first] + 1]], other[first:last]
+            theirs = values[ranges(offsets[partners], sizes[partners])]
+            found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+            common[first:last] = row_sums(found, offsets_of(sizes[partners]))
+        similar = self.reaches(common, sizes[one], sizes[other])
+        return one[similar], other[similar]
 
     def reaches(self, common, one_size, other_size):
         """Whether sets of these sizes with so much in common are similar; for numbers, arrays or columns."""
-        return 100 * common >= self.percent * (one_size + other_size - common)
+        return (100 + self.percent) * common >= self.percent * (one_size + other_size)
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.between_spaces(texts)
@@ -137,3 +134,13 @@ class MinHash:
             else scramble(gram_hashes(hashes[start:end], max(end - start, 1))).view(np.int64)
             for start, end in zip(words.offsets, words.offsets[1:])
         ]
+
+    def _signatures(self, sets: list[np.ndarray]) -> list[bytes]:
+        sizes = np.array([len(own) for own in sets])
+        values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
+        lowest, permuted = np.zeros((self.n_values, len(sets)), np.uint64), np.empty_like(values)
+        keys = np.random.default_rng(self.seed).integers(2**32, size=(self.n_values, 2), dtype=np.uint32)
+        for row, (mask, factor) in zip(lowest, keys):
+            np.multiply(np.bitwise_xor(values, mask, out=permuted), factor | 1, out=permuted)
+            row[sizes > 0] = np.minimum.reduceat(permuted, starts)
+        return [row.tobytes() for row in scramble(lowest).astype(VALUE).T]

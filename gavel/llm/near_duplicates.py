@@ -3,26 +3,30 @@
 Only connectivity is wanted, so the pairs of a bucket are never listed:
 
 1. Documents with equal shingle sets are folded into one.
-2. Every member of a bucket is compared with the bucket's pivot, which connects most of any group of copies.
-3. Buckets that still span several groups are cut into tiles, which compare every pair across groups that exact bounds
-   leave possible. So no link that matters is lost, however large the bucket is.
-"""
+2. Each bucket has a pivot, and the buckets of one pivot are its neighbourhood. Every member is compared with the pivot,
+   which connects most of any group of copies.
+3. Where a neighbourhood still spans several groups, the members outside its largest group are compared with all others,
+   unless an exact bound rules them out. So no link that matters is lost, however large a bucket is.
 
-from collections.abc import Callable
+Comparisons run in tiles of bounded size, from which one link for each two groups comes out.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gavel.llm.minhash import SHINGLES, SKETCH, VALUE, MinHash
+from gavel.llm.minhash import PROFILE, SKETCH, MinHash
 from gavel.llm.tables import filter_by_keys
 from gavel.llm.words import per_text
 from gavel.operators.graph import connected_components
 from gavel.operators.skew import join_summary
-from gavel.session import side_by_side, written_down
+from gavel.session import written_down
 
-TILE_SIDE = 256
+# Each side of a tile holds about this many shingles. A document counts for some more, which bounds their number too.
+TILE_SHINGLES = 1_000_000
+DOCUMENT_WEIGHT = 2_000
 
 
 def near_duplicate_groups(
@@ -81,107 +85,85 @@ def _grouped(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str
 
 def _link(texts: DataFrame, distinct: DataFrame, minhash: MinHash) -> DataFrame:
     """The distinct sets that are not first in their group, as ``node`` and ``root``."""
-    members = written_down(_bucket_members(distinct, minhash))
-    candidates = written_down(members.select("key").distinct())
-    wanted = filter_by_keys(texts, candidates, {"key": F.col("doc.key")}, "semi").dropDuplicates(["doc"])
-    sets = written_down(
-        wanted.select("doc.key", "doc", per_text(minhash.shingles, F.col("text"), SHINGLES).alias("shingles"))
-    )
+    members = written_down(_neighbourhoods(distinct, minhash))
+    n_members = members.count()
+    wanted = filter_by_keys(texts, members, {"key": F.col("doc.key")}, "semi").dropDuplicates(["doc"])
+    profiled = wanted.select("doc", per_text(minhash.profiles, F.col("text"), PROFILE).alias("profile"))
+    profiles = written_down(profiled.select("doc.key", "doc", "profile.*"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        links = _passing(written_down(pairs), sets, "shingles", minhash.are_similar)
-        return written_down(links.select("one_doc", "other_doc"))
+    around_pivots = members.selectExpr("*", "key AS group", "key = pivot AS is_probe", "size AS reach")
+    groups = connected_components(_compare(around_pivots, n_members, profiles, minhash))
 
-    spokes = written_down(members.where("key != pivot").selectExpr("pivot AS one", "key AS other").distinct())
-    likely = _passing(spokes, distinct.select("key", "signature"), "signature", minhash.may_be_similar)
-    groups = connected_components(confirmed(likely.select("one", "other")))
-
-    labels = groups.selectExpr("node.key", "root.key AS group")
-    others = members.where("key != pivot AND n > 2").join(labels, "key", "left")
-    undecided = written_down(_in_mixed_buckets(others.withColumn("group", F.coalesce("group", "key"))))
+    others = members.where("key != pivot").join(groups.selectExpr("node.key", "root.key AS group"), "key", "left")
+    undecided = written_down(_undecided(others.withColumn("group", F.coalesce("group", "key")), n_members))
     if undecided.isEmpty():
         return groups
-    possible = written_down(_within_reach(undecided, sets, minhash))
-    tiled = _in_mixed_buckets(possible, "reach").join(distinct.select("key", "signature"), "key")
-    bridges = confirmed(_tile_survivors(tiled, minhash))
+    possible = written_down(_within_reach(undecided, profiles, minhash))
+    bridges = written_down(_compare(possible, n_members, profiles, minhash))
     return groups if bridges.isEmpty() else connected_components(groups.union(bridges))
 
 
-def _bucket_members(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each bucket of ``n`` > 1. Its ``pivot`` is the one with most copies, which tends to be central."""
-    width = minhash.band_size * VALUE.itemsize
+def _neighbourhoods(distinct: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``pivot`` with the members of its buckets. It is the member with most copies, which tends to be central."""
     bands = distinct.select("*", F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1))).alias("band"))
-    placed = bands.withColumn("bucket", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"))
+    values = F.col("signature").substr(F.col("band") * minhash.band_bytes + 1, F.lit(minhash.band_bytes))
+    placed = bands.withColumn("bucket", F.xxhash64("band", values))
     standing = "shiftleft(least(copies, 65535), 47) | shiftrightunsigned(key, 17)"
     buckets = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.expr(f"max_by(key, {standing}) AS pivot"))
     shared = written_down(buckets.where("n > 1"))
-    return join_summary(placed.select("bucket", "band", "key", "size"), shared, ["bucket"], "n")
-
+    members = join_summary(placed.select("bucket", "key", "size"), shared, ["bucket"], "n")
+    return members.select("pivot", "key", "size").distinct()
 
-def _passing(pairs: DataFrame, table: DataFrame, column: str, test: Callable[..., pa.Array]) -> DataFrame:
-    """The pairs of keys (one, other) whose values of ``column`` pass ``test``, with both rows of ``table``.
 
-    A key is salted by its partner, and its row is copied once for each salt in use, so a pivot's pairs are spread out.
-    """
-    salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = pairs.selectExpr("one", "other", f"pmod(other, {salts}) AS one_salt", f"pmod(one, {salts}) AS other_salt")
-    needed = rows.selectExpr("stack(2, one, one_salt, other, other_salt) AS (key, salt)").distinct().join(table, "key")
-    for side in ("one", "other"):
-        renamed = needed.toDF(side, *(f"{side}_{name}" for name in needed.columns[1:]))
-        rows = rows.join(renamed, [side, f"{side}_salt"])
-
-    def passes(one: pa.Array, other: pa.Array) -> pa.Array:
-        return test(one, other)
-
-    return rows.where(F.arrow_udf(passes, "boolean")(f"one_{column}", f"other_{column}"))
-
-
-def _in_mixed_buckets(members: DataFrame, *carried: str) -> DataFrame:
-    """The members of buckets that span several groups, with the bucket's ``major`` group and who is outside of it."""
-    parts = members.groupBy("bucket", "group").agg(F.count("*").alias("part"), F.min("size").alias("smallest"))
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("sum(part) AS n"),
-        F.expr("sum(part) - max(part) AS n_outside"),
-        F.expr("max(struct(part, group)).group AS major"),
-        F.expr("min(smallest) AS smallest"),
+def _undecided(members: DataFrame, n_members: int) -> DataFrame:
+    """The members of neighbourhoods that span several groups; those outside the largest group are the probes."""
+    parts = members.groupBy("pivot", "group").agg(F.count("*").alias("part"), F.min("size").alias("smallest"))
+    neighbourhoods = parts.groupBy("pivot").agg(
+        F.expr("sum(part) AS n"), F.expr("max(struct(part, group)) AS largest"), F.expr("min(smallest) AS smallest")
     )
-    mixed = written_down(buckets.where("n_outside > 0"))
-    return join_summary(members.select("bucket", "band", "key", "size", "group", *carried), mixed, ["bucket"], "n")
+    mixed = join_summary(members, neighbourhoods.where("n > largest.part"), ["pivot"], "n", n_keys=n_members)
+    return mixed.selectExpr("pivot", "key", "size", "group", "smallest", "group != largest.group AS is_probe")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that could have a link in their bucket, with ``reach``, the most that they can share with anyone.
+def _within_reach(members: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could have a link in their neighbourhood, with ``reach``, the most that they can share.
 
-    Shingles that no other member has cannot be shared. That rules out, in linear time, the many documents that meet in a
-    bucket only through boilerplate, and copies that were edited too heavily.
+    Shingles that no other member has cannot be shared. That rules out, in linear time, the many documents that meet
+    only through boilerplate, and copies that were edited too heavily.
     """
-    shingles = sets.join(members, "key", "semi").select("key", F.explode("shingles").alias("shingle"))
-    owned = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("owners")).where("owners = 1")
-    private = owned.groupBy("key").agg(F.count("*").alias("private"))
+    shingles = profiles.join(members, "key", "semi").select("key", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("key").alias("key"), F.count("*").alias("owners"))
+    private = owners.where("owners = 1").groupBy("key").agg(F.count("*").alias("private"))
     bounded = members.join(private, "key", "left").withColumn("reach", F.expr("size - zeroifnull(private)"))
     return bounded.where(minhash.reaches(F.col("reach"), F.col("size"), F.greatest("smallest", "reach")))
 
 
-def _tile_survivors(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs across groups that survive the bounds and the pruning, each from the first bucket that they share.
-
-    A bucket's tiles have the members outside its major group as their rows, and all members as their columns.
-    """
-    n_rows, n_columns = f"ceil(n_outside / {TILE_SIDE})", f"ceil(n / {TILE_SIDE})"
-    as_column = f"i -> struct(i AS tile_row, pmod(key, {n_columns}) AS tile_column, false AS is_row)"
-    as_row = f"j -> struct(pmod(key, {n_rows}) AS tile_row, j AS tile_column, true AS is_row)"
-    places = f"""concat(transform(sequence(0, {n_rows} - 1), {as_column}),
-                        if(group = major, array(), transform(sequence(0, {n_columns} - 1), {as_row})))"""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        key, group, size, reach, is_row = (tile[name].to_numpy() for name in ("key", "group", "size", "reach", "is_row"))
-        one, other = (side.ravel() for side in np.meshgrid(np.flatnonzero(is_row), np.flatnonzero(~is_row)))
-        once = (group[other] == tile["major"][0].as_py()) | (group[one] < group[other])
+def _compare(members: DataFrame, n_members: int, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between the probes of each neighbourhood, the rows of its tiles, and all its members, the columns."""
+    weight = f"(size + {DOCUMENT_WEIGHT}) / {TILE_SHINGLES}"
+    layouts = members.groupBy("pivot").agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE is_probe)) AS n_rows"),
+        F.expr(f"ceil(sum({weight})) AS n_columns"),
+    )
+    laid_out = join_summary(members, layouts.where("n > 1 AND n_rows > 0"), ["pivot"], "n", n_keys=n_members)
+    as_column = "i -> struct(i AS tile_row, pmod(key, n_columns) AS tile_column, false AS is_row)"
+    as_row = "j -> struct(pmod(key, n_rows) AS tile_row, j AS tile_column, true AS is_row)"
+    places = f"""concat(transform(sequence(0, n_rows - 1), {as_column}),
+                        if(is_probe, transform(sequence(0, n_columns - 1), {as_row}), array()))"""
+    tiles = laid_out.join(profiles, "key").selectExpr("*", f"inline({places})")
+
+    def links_in(tile: pa.Table) -> pa.Table:
+        names = "group", "size", "reach", "is_probe", "is_row"
+        group, size, reach, is_probe, is_row = (tile[name].to_numpy() for name in names)
+        other, one = (side.ravel() for side in np.meshgrid(np.flatnonzero(~is_row), np.flatnonzero(is_row)))
+        once = ~is_probe[other] | (group[one] < group[other])
         possible = once & minhash.reaches(np.minimum(reach[one], reach[other]), size[one], size[other])
-        one, other, signatures = one[possible], other[possible], minhash.as_matrix(tile["signature"].combine_chunks())
-        alive = minhash.survivors(signatures, one, other)
-        here = minhash.first_common_band(signatures[one[alive]], signatures[other[alive]]) == tile["band"][0].as_py()
-        return pa.table({"one": key[one[alive[here]]], "other": key[other[alive[here]]]})
-
-    tiles = members.selectExpr("*", f"inline({places})").groupBy("bucket", "tile_row", "tile_column")
-    return tiles.applyInArrow(compare, "one long, other long")
+        one, other = minhash.verified(tile["signature"], tile["shingles"], one[possible], other[possible])
+        labels = np.unique(group, return_inverse=True)[1]
+        firsts = np.unique(labels[one] * len(labels) + labels[other], return_index=True)[1]
+        return pa.table({"one": tile["doc"].take(one[firsts]), "other": tile["doc"].take(other[firsts])})
+
+    doc = profiles.schema["doc"].dataType
+    links = StructType().add("one", doc).add("other", doc)
+    return tiles.groupBy("pivot", "tile_row", "tile_column").applyInArrow(links_in, links)

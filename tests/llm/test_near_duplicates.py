@@ -43,7 +43,7 @@ def test_the_threshold_is_exact_and_odd_texts_have_their_groups(spark):
 
 
 def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 16 * near_duplicates.DOCUMENT_WEIGHT)
     rng = random.Random(5)
     original, boilerplate, chain = prose(rng, 120), prose(rng, 80), [prose(rng, 100)]
     for _ in range(25):
