@@ -24,6 +24,7 @@ _EPOCHS = 200
 _MOMENTUM = 0.9
 _STEP_SIZES = {"embeddings": 5.0, "output": 0.5, "bias": 0.2}
 _MIN_STANDARD_ERRORS = 2.0
+_MIN_EVIDENCE = 0.5
 _LABEL_SMOOTHING = 0.02
 
 
@@ -144,7 +145,7 @@ def _evidence(parts: list[pa.Array], labels: list[np.ndarray]) -> tuple[np.ndarr
     both = counts[:, seen].sum(axis=0)
     surprise = np.abs(counts[1, seen] - both * shares[1]) / np.sqrt(both * shares.prod() + 1)
     evidence = np.abs(np.log(rates[1] / rates[0])) * (1 - _MIN_STANDARD_ERRORS / np.maximum(surprise, 1e-9))
-    return seen[evidence > 0], evidence[evidence > 0]
+    return seen[evidence > _MIN_EVIDENCE], evidence[evidence > _MIN_EVIDENCE]
 
 
 def train(
