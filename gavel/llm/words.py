@@ -1,5 +1,6 @@
 """A batch of texts as arrays of word codes, so that whatever depends on a word's spelling is done once per word."""
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -67,9 +68,14 @@ class Words:
 
 
 def _letters_and_digits(words: pa.Array) -> pa.ListArray:
-    folded = pc.utf8_lower(pc.utf8_normalize(words, "NFKC"))
-    spaced = pc.replace_substring_regex(folded, f"({_UNSPACED})|{_BETWEEN_WORDS}", r" \1 ")
-    return pc.ascii_split_whitespace(spaced)
+    """The dearer steps are taken only for the few words that need them."""
+    words = pc.ascii_trim(words, string.punctuation)
+    foreign = pc.invert(pc.string_is_ascii(words))
+    words = pc.replace_with_mask(words, foreign, pc.utf8_lower(pc.utf8_normalize(words.filter(foreign), "NFKC")))
+    breaks = f"({_UNSPACED})|{_BETWEEN_WORDS}"
+    broken = pc.match_substring_regex(words, breaks)
+    spaced = pc.replace_substring_regex(words.filter(broken), breaks, r" \1 ")
+    return pc.ascii_split_whitespace(pc.replace_with_mask(words, broken, spaced))
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
