@@ -1,15 +1,18 @@
-"""From raw documents to a training mix: drop toxic ones, near copies and benchmark leaks, mask secrets, mix the sources.
+"""From raw documents to a training mix: drop toxic ones, near copies and benchmark leaks, mask secrets, and mix.
 
 Each stage is a function of (spark, docs, sf_dir), where the folder ``sf_dir`` holds ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns of ``docs``. A null or empty text passes every filter unless the
 toxicity model rejects texts without words, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm import decontamination, mixing, near_duplicates, queries, secrets, toxicity
-from gavel.session import written_down
+from gavel.session import build_session, written_down
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +50,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the dataset's documents. Each stage's result is stored in the shared folder and read again."""
+    """The training mix of the dataset's documents. Each stage's result is stored in the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = written_down(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training mix of the dataset that ``arguments`` name."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="dataset folder, which holds <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the mix, as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

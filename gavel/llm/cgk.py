@@ -57,13 +57,13 @@ class WalkFamily:
         n_windows, length = windows.shape
         padded = np.pad(windows, ((0, 0), (0, length + 1))).ravel()
         for first in range(0, len(self.coins), _WALKS_AT_ONCE):
-            coins, places, keys = (part[first : first + _WALKS_AT_ONCE] for part in (self.coins, self.places, self.salts))
+            walks = slice(first, first + _WALKS_AT_ONCE)
+            coins, places, keys = self.coins[walks], self.places[walks], self.salts[walks, :, None]
             at = np.tile(np.arange(n_windows) * (2 * length + 1), (len(coins), 1))
             embedded = np.empty((2 * length, len(coins), n_windows), np.uint64)
             for written, coin in zip(embedded, coins.T):
                 written[:] = padded[at]
                 at += (written * coin[:, None] >> _TOP_BIT).view(np.int64)
-            keys = keys[:, :, None]
             for place in np.moveaxis(places, 2, 0):
                 keys = extend_hashes(keys, embedded[place, np.arange(len(coins))[:, None]])
             yield keys.reshape(-1, n_windows)

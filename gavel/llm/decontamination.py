@@ -1,8 +1,8 @@
 """Benchmark decontamination: the documents that hold a benchmark item, up to a share of edited words.
 
-Items are indexed by the keys of their CGK embeddings. Windows of an item's size slide over every document, a window that
-shares a key with an item makes a candidate, and the exact edit distance to the whole item decides. Case, punctuation
-and spacing play no part.
+Items are indexed by the keys of their CGK embeddings. Windows of an item's size slide over every document, a window
+that shares a key with an item makes a candidate, and the exact edit distance to the whole item decides. Case,
+punctuation and spacing play no part.
 
 Item sizes are rounded down to a few window sizes. A long item is indexed in pieces, since one of them must have no more
 than its share of the edits. Windows with too few of the items' word pairs and triples to be within reach of any
@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.arrays import extend_hashes, gram_hashes, offsets_of, ranges, run_starts, scramble, sorted_distinct
@@ -28,6 +28,8 @@ from gavel.session import written_down
 
 WINDOW_SIZES = (1, 2, 3, 4, 5, 7, 10, 12, 15, 20, 25, 30, 40, 50)
 MAX_PIECE_WORDS = 59
+# An index is about a hundred times the size of its items, and every task holds one.
+BLOCK_BYTES = 512 * 1024
 
 _GRAM_SIZES = (2, 3)
 _GRAM_SLOTS = np.uint64(2**20)
@@ -70,8 +72,8 @@ class _WindowIndex:
         keys = np.concatenate(list(family.keys(symbols[starts[:, None] + np.arange(size)]))).ravel()
         order = np.argsort(keys)
         firsts = np.flatnonzero(run_starts(keys[order]))
-        offsets, pieces = np.append(firsts, len(keys)), starts[order % len(starts)]
-        return cls(size, edits, family, pd.Index(keys[order[firsts]]), offsets.astype(np.int32), pieces.astype(np.int32))
+        offsets, pieces = np.append(firsts, len(keys)).astype(np.int32), starts[order % len(starts)].astype(np.int32)
+        return cls(size, edits, family, pd.Index(keys[order[firsts]]), offsets, pieces)
 
     def worth_embedding(self, known: dict[int, np.ndarray], n_words: int) -> np.ndarray:
         """The starts of the windows that keep enough n-grams of the pieces; an edit destroys at most n."""
@@ -85,7 +87,7 @@ class _WindowIndex:
         return np.flatnonzero(enough)
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows at ``starts`` that share a key with a piece, and those pieces. Equal windows are embedded once."""
+        """The windows at ``starts`` that share a key with a piece, and those pieces. Equal ones are embedded once."""
         windows = symbols[starts[:, None] + np.arange(self.size)]
         contents = reduce(extend_hashes, windows.T)
         order = np.argsort(contents)
@@ -157,7 +159,8 @@ class BenchmarkIndex:
             starts = starts[starts < len(symbols)]
             for first in range(0, len(starts), _WINDOWS_AT_ONCE):
                 at, pieces = index.collisions(padded, starts[first : first + _WINDOWS_AT_ONCE])
-                texts, items = np.searchsorted(offsets, at, "right") - 1, np.searchsorted(self.offsets, pieces, "right") - 1
+                texts = np.searchsorted(offsets, at, "right") - 1
+                items = np.searchsorted(self.offsets, pieces, "right") - 1
                 begins = (at - offsets[texts]) - (pieces - self.offsets[items])
                 for text, item, begin in zip(texts.tolist(), items.tolist(), begins.tolist()):
                     candidates[text, item].append(begin)
@@ -168,11 +171,32 @@ def _gram_slots(symbols: np.ndarray, n: int) -> np.ndarray:
     return (scramble(gram_hashes(symbols, n)) & (_GRAM_SLOTS - np.uint64(1))).view(np.int64)
 
 
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct texts of ``benchmark``, each with its hash as its ``item``, in parts of about ``block_bytes``."""
+    texts = benchmark.where("text != ''").select(F.xxhash64("text").alias("item"), "text").distinct()
+    n_blocks = max(math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
+    return [texts.where(F.pmod("item", F.lit(n_blocks)) == block) for block in range(n_blocks)]
+
+
+def _matches_in(text: Column, block: DataFrame, tolerance: Tolerance) -> Column:
+    """The matches of ``text`` among the items of one block, which are named by their hashes."""
+    items = block.select("item", valid_text(F.col("text")).alias("text")).toArrow().sort_by("item")
+    index, hashes = BenchmarkIndex.build(items["text"].combine_chunks(), tolerance), items["item"].combine_chunks()
+
+    def named_matches(texts: pa.Array) -> pa.Array:
+        found = index.matches(texts)
+        item, *passage = found.values.flatten()
+        named = pa.StructArray.from_arrays([hashes.take(item), *passage], type=_MATCH)
+        return pa.ListArray.from_arrays(found.offsets, named)
+
+    return per_text(named_matches, text, pa.list_(_MATCH))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_bytes: int = 512 * 1024,
+    block_bytes: int = BLOCK_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -183,27 +207,10 @@ def find_leaks(
     match nothing, on either side, and a repeated benchmark row counts once. The benchmark is indexed about
     ``block_bytes`` at a time, each block in one pass over the documents that shuffles no text.
     """
-    items = benchmark.select("item_id", valid_text(F.col("text")).alias("text")).where("text != ''").distinct()
-    items = items.withColumn("item_hash", F.xxhash64("text"))
-    distinct = items.select("item_hash", "text").distinct()
-    n_blocks = max(math.ceil((distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
     identity = F.col(id_column), F.xxhash64(text_column).alias("text_hash")
-
-    def search(block: int) -> DataFrame:
-        own = distinct.where(F.pmod("item_hash", F.lit(n_blocks)) == block).toArrow().sort_by("item_hash")
-        index, hashes = BenchmarkIndex.build(own["text"].combine_chunks(), tolerance), own["item_hash"].combine_chunks()
-
-        def named_matches(texts: pa.Array) -> pa.Array:
-            found = index.matches(texts)
-            item, *passage = found.values.flatten()
-            named = pa.StructArray.from_arrays([hashes.take(item), *passage], type=_MATCH)
-            return pa.ListArray.from_arrays(found.offsets, named)
-
-        matches = per_text(named_matches, F.col(text_column), pa.list_(_MATCH))
-        return written_down(docs.select(*identity, F.inline(matches)))
-
-    found = reduce(DataFrame.union, map(search, range(n_blocks)))
-    named = found.join(written_down(items.selectExpr("item_hash AS item", "item_id")), "item")
+    searches = (_matches_in(F.col(text_column), block, tolerance) for block in _blocks(benchmark, block_bytes))
+    found = reduce(DataFrame.union, (written_down(docs.select(*identity, F.inline(matches))) for matches in searches))
+    named = found.join(benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct(), "item")
     return named.select(id_column, "text_hash", "item_id", *_MATCH.names[1:])
 
 
@@ -211,10 +218,14 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
+    block_bytes: int = BLOCK_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, tolerance, id_column=id_column, text_column=text_column)
+    """The rows of ``docs`` in which :func:`find_leaks` finds nothing. With one block, this is a plain filter."""
+    first, *further = _blocks(benchmark, block_bytes)
+    if not further:
+        return docs.where(F.size(_matches_in(F.col(text_column), first, tolerance)) == 0)
+    leaks = find_leaks(docs, benchmark, tolerance, block_bytes, id_column, text_column)
     leaky = written_down(leaks.select(id_column, "text_hash").distinct())
     return filter_by_keys(docs, leaky, {id_column: F.col(id_column), "text_hash": F.xxhash64(text_column)}, "anti")

@@ -1,8 +1,8 @@
 """Language-model scores: the marginal probability of a text under a subword lattice, and a word-unigram baseline.
 
-The pieces and their scores come from an existing SentencePiece file. The vocabulary is never changed, but its scores can
-be adapted to the corpus by expectation-maximisation. No piece crosses a word boundary, so a text's probability is the
-product of its words' lattices and its end, and all learning runs on the table of word counts.
+The pieces and their scores come from an existing SentencePiece file. The vocabulary is never changed, but its scores
+can be adapted to the corpus by expectation-maximisation. No piece crosses a word boundary, so a text's probability is
+the product of its words' lattices and its end, and all learning runs on the table of word counts.
 
 Words are runs between ASCII white space, with A-Z in lower case.
 """
@@ -43,8 +43,8 @@ _PARTIAL_SCORE = pa.struct(
 def load_pieces(path: str) -> PieceModel:
     """The pieces of a SentencePiece file, weighted by its scores.
 
-    A unigram model's scores are log probabilities. A BPE model's are whole numbers that only rank its pieces, which then
-    follow Zipf's law.
+    A unigram model's scores are log probabilities. A BPE model's are whole numbers that only rank its pieces, which
+    then follow Zipf's law.
     """
     processor = SentencePieceProcessor(model_file=path)
     ids = range(processor.get_piece_size())
@@ -129,7 +129,9 @@ def _expected_uses(word_counts: DataFrame, pieces: PieceModel, n_texts: int) ->
     return uses
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per row: its id, ``n_tokens``, ``n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
     Tokens are the words and one end, so a null or empty text has one; known ones occurred in training. ``score`` is the
@@ -150,10 +152,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
         sums = words.lengths - np.diff(rare_offsets), row_sums(logs[words.codes], words.offsets), lattice / math.log(10)
         return pa.StructArray.from_arrays([words.lengths, *sums, rare], _PARTIAL_SCORE.names)
 
-    scored = docs.select(F.col(id_column).alias("id"), per_text(partial_scores, F.col(text_column), _PARTIAL_SCORE).alias("s"))
-    partial = written_down(scored.select(F.monotonically_increasing_id().alias("row"), "id", "s.*"))
+    scores = per_text(partial_scores, F.col(text_column), _PARTIAL_SCORE)
+    scored = docs.select(F.col(id_column).alias("id"), scores.alias("scores"))
+    partial = written_down(scored.select(F.monotonically_increasing_id().alias("row"), "id", "scores.*"))
     rare = partial.select("row", F.explode("rare_words").alias("word")).join(model.word_counts, "word")
-    rare_sums = rare.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(n / {SMOOTHING}D + 1)) AS rare_logs"))
+    rare_logs = F.sum(F.log10(F.col("n") / SMOOTHING + 1))
+    rare_sums = rare.groupBy("row").agg(F.count("*").alias("n_rare"), rare_logs.alias("rare_logs"))
     log_unseen = math.log10(SMOOTHING / (model.n_tokens + SMOOTHING * (model.n_distinct_tokens + 1)))
     log_ends = math.log10(model.n_texts / SMOOTHING + 1)
     n_tokens = F.col("n_words") + 1

@@ -58,7 +58,8 @@ class PieceModel:
         """The log of the summed probabilities of all segmentations of each word, with the space before it."""
         found = np.zeros(len(words))
         for owners, data, offsets in _stretches(words):
-            np.add.at(found, owners, _forward(self._edge_weights(self._lattice(data, offsets)), offsets)[offsets[1:] - 1])
+            forward = _forward(self._edge_weights(self._lattice(data, offsets)), offsets)
+            np.add.at(found, owners, forward[offsets[1:] - 1])
         return found
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:

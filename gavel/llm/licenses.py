@@ -1,8 +1,9 @@
 """Licence scans: passages whose word bigrams have a high Dice coefficient with those of a licence template.
 
 A notice is usually a small part of a document, so passages are compared, not whole texts. A stretch is a run of bigrams
-that some template has, with short gaps for names and years. Sets with a Dice coefficient of d differ in size by a factor
-of at most (2 - d) / d, which rules out most templates for a stretch, and bounds the passages tried for the others.
+that some template has, with short gaps for names and years. Sets with a Dice coefficient of d differ in size by a
+factor of at most (2 - d) / d, which rules out most templates for a stretch, and bounds the passages tried for the
+others.
 """
 
 import re
@@ -72,7 +73,8 @@ def common_templates() -> list[Template]:
         called = dict.fromkeys([*names, *(re.sub(" License$", "", name) for name in names)])
         notices = [f"Licensed under {terms}{name}" for name in called for terms in ("", "the terms of ")]
         tags = [f"SPDX-License-Identifier: {identifier}"] if names else []
-        templates += [Template(identifier, entry["family"], text) for text in (*entry.get("texts", []), *notices, *tags)]
+        wordings = *entry.get("texts", []), *notices, *tags
+        templates += [Template(identifier, entry["family"], text) for text in wordings]
     return templates
 
 
@@ -183,10 +185,11 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per row: its id and its ``licenses`` as (license, family, dice, first_word, end_word), counted in normalized words.
+    """Per row: its id and its ``licenses`` as (license, family, dice, first_word, end_word).
 
-    The licence with most evidence comes first; ties go to the earlier passage and then the earlier template. A null or
-    empty text has none. The default templates are :func:`common_templates`. Nothing is shuffled.
+    Positions count normalized words. The licence with most evidence comes first; ties go to the earlier passage and
+    then the earlier template. A null or empty text has none. The default templates are :func:`common_templates`.
+    Nothing is shuffled.
     """
     matcher = LicenseMatcher.build(common_templates() if templates is None else templates, min_dice)
     return docs.select(id_column, per_text(matcher.findings, F.col(text_column), pa.list_(_FINDING)).alias("licenses"))

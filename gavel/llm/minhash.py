@@ -67,11 +67,12 @@ class MinHash:
 
     @cached_property
     def fewest_matches(self) -> dict[int, int]:
-        """By the number of values compared, the matches below which a pair is pruned (Satuluri and Parthasarathy, 2012).
+        """By the number of values compared, the matches below which a pair is pruned.
 
-        After m matches of n, a uniform prior gives the similarity the posterior Beta(m + 1, n - m + 1), whose mass
-        above the threshold t is P(Binomial(n + 1, t) <= m). A pair at the threshold shows so few matches at most
-        1 / (1 - t) times as often, which fixes how little mass may be given up at each look.
+        This follows Satuluri and Parthasarathy (2012). After m matches of n, a uniform prior gives the similarity the
+        posterior Beta(m + 1, n - m + 1), whose mass above the threshold t is P(Binomial(n + 1, t) <= m). A pair at the
+        threshold shows so few matches at most 1 / (1 - t) times as often, which fixes how little mass may be given up
+        at each look.
         """
         t, looks = Fraction(self.percent, 100), range(BATCH, self.n_values + 1, BATCH)
         negligible = self.miss_probability / 2 * (1 - t) / len(looks)

@@ -64,7 +64,7 @@ def plan_mix(
     """Per row: its id, its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
 
     A source misses its target by at most half of the document at its threshold. Null is a source like any other, a null
-    text has size 0, and a source without words is left out. Rows equal in id and length share a hash, and so their fate.
+    text has size 0, and a source without words is left out. Rows equal in id and text share a hash, and so their fate.
     """
     sized = _sized(docs, recipe, id_column, text_column, source_column)
     planned = _with_copies(sized, _quotas(sized, recipe))
@@ -74,7 +74,7 @@ def plan_mix(
 def mix(
     docs: DataFrame, recipe: Recipe, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
 ) -> DataFrame:
-    """Each row as often as :func:`plan_mix` says, with the ``epoch`` of the copy in place of any column of that name."""
+    """Each row as often as :func:`plan_mix` says, with the ``epoch`` of the copy in place of any such column."""
     quotas = _quotas(_sized(docs, recipe, id_column, text_column, source_column), recipe)
     keyed = docs.select(F.struct("*").alias("row"), *_keys(recipe, id_column, text_column, source_column))
     taken = _with_copies(keyed, quotas).where("copies > 0")
@@ -83,7 +83,7 @@ def mix(
 
 
 def _keys(recipe: Recipe, id_column: str, text_column: str, source_column: str) -> tuple[Column, Column]:
-    draw = F.xxhash64(F.lit(recipe.seed), id_column, F.octet_length(text_column))
+    draw = F.xxhash64(F.lit(recipe.seed), id_column, text_column)
     source_key = F.xxhash64(source_column, F.isnull(source_column))
     return source_key.alias("source_key"), F.shiftrightunsigned(draw, 64 - HASH_BITS).alias("draw")
 
@@ -111,7 +111,8 @@ def _quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
     sources = written_down(weighted)
     target = F.least("most", F.col("weight") * _words_per_weight(sources, recipe.scale))
-    targets = sources.withColumn("target", target).selectExpr("*", "zeroifnull(floor(try_divide(target, source_size))) AS epochs")
+    epochs = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size"))))
+    targets = sources.withColumns({"target": target, "epochs": epochs})
     budgets = targets.selectExpr("source_key", "n_docs", "target - epochs * source_size AS budget")
     quotas = targets.join(_thresholds(sized, budgets, sources.count()), "source_key")
     return written_down(quotas.select("source_key", "n_docs", "source_size", "target", "epochs", "threshold"))

@@ -35,8 +35,8 @@ def near_duplicate_groups(
     """Per row: its id, ``n_shingles``, the smallest id that links reach (``component_id``), and if that is its own.
 
     Words are runs between ASCII white space, with A-Z in lower case. A null or wordless text has no shingles and no
-    links, and a text shorter than a shingle is one. Each row is judged by its own text, also where ids repeat; a null id
-    is the smallest of its group only if the group has no other.
+    links, and a text shorter than a shingle is one. Each row is judged by its own text, also where ids repeat; a null
+    id is the smallest of its group only if the group has no other.
     """
     grouped = _grouped(docs, minhash, id_column, text_column)
     return grouped.select(
@@ -51,7 +51,8 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that with the smallest id; a repeated row stays once."""
-    verdicts = _grouped(docs, minhash, id_column, text_column).groupBy("doc.id", "doc.key", F.expr("doc = root AS kept"))
+    grouped = _grouped(docs, minhash, id_column, text_column)
+    verdicts = grouped.groupBy("doc.id", "doc.key", F.expr("doc = root AS kept"))
     affected = written_down(verdicts.count().where("NOT kept OR count > 1"))
     on = {"id": F.col(id_column), "key": _row_key(id_column, text_column)}
     untouched, repeated = filter_by_keys(docs, affected, on, "anti"), affected.where("kept")

@@ -45,7 +45,8 @@ RULES = (
     Rule("capitals", "n_capitals > 0.5 * n_letters", "n_capitals < 0.2 * n_letters"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_lines >= 3 AND n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_passages", "n_repeat_words > 0.3 * n_words", "n_words >= 20 AND n_repeat_words < 0.1 * n_words"),
-    Rule("vocabulary", "n_distinct_words < pow(n_words, 0.7)", "n_words >= 20 AND n_distinct_words > pow(n_words, 0.8)"),
+    Rule("stutter", "n_stutters > 0.2 * n_words", "n_words >= 20 AND n_stutters < 0.1 * n_words"),
+    Rule("vocabulary", "n_distinct < pow(n_words, 0.7)", "n_words >= 20 AND n_distinct > pow(n_words, 0.8)"),
 )
 
 
@@ -66,8 +67,9 @@ def _repeat_words(tokens: str) -> str:
 def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: its id and the counts on which rules vote, all 0 for a null or empty text.
 
-    Words are runs between ASCII white space, and lines count if they hold a word. ``n_dup_lines`` equal an earlier line,
-    and ``n_repeat_words`` lie in a window of eight words that occurs twice or more.
+    Words are runs between ASCII white space, and lines count if they hold a word. ``n_dup_lines`` equal an earlier
+    line, and ``n_repeat_words`` lie in a window of eight words that occurs twice or more. ``n_stutters`` equal the word
+    before them.
     """
 
     def n_characters(kind: str, of: str) -> str:
@@ -80,7 +82,8 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeat_words("tokens"),
         "n_lines": "size(lines)",
-        "n_distinct_words": "size(array_distinct(tokens))",
+        "n_distinct": "size(array_distinct(tokens))",
+        "n_stutters": "size(filter(tokens, (token, i) -> token = get(tokens, i - 1)))",
         "n_letters": "length(whole) - length(not_lower) + " + n_characters(r"\p{L}\p{M}", "not_lower"),
         "n_capitals": n_characters(r"\p{Lu}", "not_lower"),
         "n_punctuation": n_characters(r"\p{Punct}", "not_lower"),
@@ -154,8 +157,9 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: the columns of :func:`measure`, the rules' ``objections``, the ``quality`` posterior and ``kept``.
 
-    The model learns from every row, repeated ones as often as they occur. Only the counts of the vote patterns reach the
-    driver, of which there are at most three to the power of the number of rules. A null text counts as an empty one.
+    The model learns from every row, repeated ones as often as they occur. Only the counts of the vote patterns reach
+    the driver, of which there are at most three to the power of the number of rules. A null text counts as an empty
+    one.
     """
     votes = [f"CASE WHEN {rule.bad} THEN {BAD} WHEN {rule.good} THEN {GOOD} ELSE {ABSTAIN} END" for rule in rules]
     voted = written_down(measure(docs, id_column, text_column)).selectExpr("*", f"array({', '.join(votes)}) AS votes")
@@ -166,5 +170,6 @@ def judge_quality(
         vote = F.col("votes")[place]
         log_odds += F.lit([model.evidence(place, value) for value in (BAD, ABSTAIN, GOOD)])[vote - BAD]
         objections.append(F.when(vote == BAD, rule.name))
-    judged = voted.withColumns({"objections": F.array_compact(F.array(*objections)), "quality": 1 / (1 + F.exp(-log_odds))})
+    posterior = 1 / (1 + F.exp(-log_odds))
+    judged = voted.withColumns({"objections": F.array_compact(F.array(*objections)), "quality": posterior})
     return judged.withColumn("kept", F.col("quality") >= min_probability).drop("votes")

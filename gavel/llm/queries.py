@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of (spark, data_dir).
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``. Tokenizer files are read from
-``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``. Tokenizer files are read
+from ``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -9,7 +9,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import decontamination, language_model, licenses, mixing, near_duplicates, quality, secrets, toxicity, urls
+from gavel.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    toxicity,
+    urls,
+)
 from gavel.llm.expressions import is_held_out
 from gavel.llm.minhash import MinHash
 from gavel.llm.token_counts import BytePairVocabulary, count_tokens
@@ -103,7 +113,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     kinds = [pattern.kind for pattern in secrets.PATTERNS]
     return secrets.scan_secrets(read(spark, data_dir, "documents")).select(

@@ -33,8 +33,9 @@ class Pattern:
 
 
 # Assignments to telling names, access key ids, and long hexadecimal numbers.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Pattern("assign", _ASSIGNMENT, group=2, min_length=8),
     Pattern("access", r"AKIA[A-Z0-9]{12,}"),
     Pattern("hex", r"[0-9a-f]{32,}"),
 )

@@ -1,7 +1,6 @@
 """Steps on whole tables that several operators share."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,8 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], h
 
 def first_of_each_label(rows: DataFrame, order: Column, count: int) -> DataFrame:
     """The first ``count`` rows whose ``label`` is 0, and as many whose label is 1."""
-    return reduce(DataFrame.union, (rows.where(F.col("label") == label).orderBy(order).limit(count) for label in (0, 1)))
+    zeros, ones = (rows.where(F.col("label") == label).orderBy(order).limit(count) for label in (0, 1))
+    return zeros.union(ones)
 
 
 def training_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:

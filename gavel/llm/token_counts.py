@@ -29,7 +29,7 @@ _NO_MERGE = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class BytePairVocabulary:
-    """The symbol of each byte; by rank, each pair of symbols and what it merges into; and a pattern of the added tokens."""
+    """The symbol of each byte; by rank, each pair and what it merges into; and a pattern of the added tokens."""
 
     byte_symbols: np.ndarray
     pairs: pd.Index

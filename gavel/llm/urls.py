@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.sql import literal
 from gavel.llm.arrays import character_grams
-from gavel.llm.expressions import ascii_lower, let
+from gavel.llm.expressions import ascii_lower
 from gavel.llm.tables import training_sample
 from gavel.llm.words import per_text
 
@@ -51,7 +51,7 @@ def path_of(url: str) -> str:
 
 
 def _features(addresses: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, buckets and values of a sparse matrix. Host and path have buckets of their own, and unit length each."""
+    """The rows, buckets and values of a sparse matrix. Host and path each have unit length and own buckets."""
     rows, buckets, values = [], [], []
     parts = pc.extract_regex(pc.ascii_lower(addresses), r"(?s)^(?P<host>[^/]*)(?P<path>.*)$").flatten()
     for place, part in enumerate(parts):
@@ -103,14 +103,15 @@ def starter_labels(spark: SparkSession) -> DataFrame:
     """A small table of invented URLs (url, blocked) on reserved domains, for users who have no labels of their own yet.
 
     It blocks gambling, pills, adult sites, advertising, piracy and fraud. Every site appears under the same usual
-    subdomains, endings and paths, so that a model learns nothing from those.
+    subdomains, endings and paths, so that a model learns nothing from those, and also as a folder of a shared host.
     """
     listed = resources.files("gavel.llm").joinpath("data/labelled_urls.csv").read_text(encoding="utf-8")
-    rows = [
-        {"url": f"https://{prefix}{entry['site']}.example.{ending}{path}", "blocked": entry["blocked"] == "1"}
-        for entry in csv.DictReader(listed.splitlines())
-        for (prefix, ending), path in product(_USUAL_HOSTS, [entry["path"], *_USUAL_PATHS])
-    ]
+    rows = []
+    for entry, (prefix, ending) in product(csv.DictReader(listed.splitlines()), _USUAL_HOSTS):
+        site, is_blocked = entry["site"], entry["blocked"] == "1"
+        own = [f"{site}.example.{ending}{path}" for path in (entry["path"], *_USUAL_PATHS)]
+        hosted = [f"example.{ending}{folder}{site}{entry['path']}" for folder in ("/", "/en/")]
+        rows += [{"url": f"https://{prefix}{address}", "blocked": is_blocked} for address in own + hosted]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -136,7 +137,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> str:
     table = f"map({', '.join(f'{literal(host)}, array({", ".join(own)})' for host, own in by_host.items())})"
     depth = max(host.count(".") for host in by_host) + 1
     of_suffixes = f"transform(sequence(1, {depth}), n -> try_element_at({table}, substring_index(host, '.', -n)))"
-    return let("array_max(filter(flatten(fitting), r -> startswith(path, r.prefix)))", fitting=f"array_compact({of_suffixes})")
+    return f"array_max(filter(flatten(array_compact({of_suffixes})), r -> startswith(path, r.prefix)))"
 
 
 def judge_urls(
@@ -155,6 +156,7 @@ def judge_urls(
     """
     url = f"`{url_column}`"
     parts = pages.selectExpr(f"`{id_column}`", f"{host_of(url)} AS host", f"{path_of(url)} AS path")
-    judged = parts.withColumns({"best": F.expr(_longest_rule(rules)), "block_score": model.score(F.concat("host", "path"))})
+    score = model.score(F.concat("host", "path")).alias("block_score")
+    judged = parts.select("*", F.expr(_longest_rule(rules)).alias("best"), score)
     verdict = F.coalesce("best.verdict", F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))
-    return judged.select(id_column, "host", "path", F.col("best.name").alias("rule"), verdict.alias("verdict"), "block_score")
+    return judged.select(*parts.columns, F.col("best.name").alias("rule"), verdict.alias("verdict"), "block_score")

@@ -85,7 +85,7 @@ def word_scores(training, texts):
     size = counts.total()
     mass = size + 0.5 * (len(counts) + 1)
     counted = ([counts[token] for token in [*lower_words(text), None]] for text in texts)
-    return [(len(own), sum(c > 0 for c in own), size, sum(math.log10((c + 0.5) / mass) for c in own)) for own in counted]
+    return [(len(own), sum(map(bool, own)), size, sum(math.log10((c + 0.5) / mass) for c in own)) for own in counted]
 
 
 def segmentations(word, pieces):
@@ -101,7 +101,7 @@ def mix_targets(sizes, weights, scale, max_epochs):
     while True:
         left = {source: weight for source, weight in weights.items() if source not in targets}
         level = (budget - sum(targets.values())) / (sum(left.values()) or 1)
-        over = {source: max_epochs * sizes[source] for source in left if left[source] * level > max_epochs * sizes[source]}
+        over = {name: max_epochs * sizes[name] for name in left if left[name] * level > max_epochs * sizes[name]}
         if not over:
             return targets | {source: weight * level for source, weight in left.items()}
         targets |= over

@@ -25,8 +25,8 @@ def test_unseen_misspellings_share_the_vectors_of_their_word():
     rng, insults = random.Random(1), ["blockhead", "nincompoop", "scoundrel"]
     texts = [f"{prose(rng, 50)} {rng.choice(insults) if number % 4 == 0 else ''}" for number in range(400)]
     model = toxicity.fit(pa.array(texts), (np.arange(400) % 4 == 0).astype(int))
-    context = prose(rng, 15)
-    disguised = model.probabilities(pa.array([f"{context} {word}" for word in ("BLOCKHED!", "nincomp00p", "skoundrels")]))
+    context, misspelt = prose(rng, 15), ["BLOCKHED!", "nincomp00p", "skoundrels"]
+    disguised = model.probabilities(pa.array([f"{context} {word}" for word in misspelt]))
     assert disguised.min() > toxicity.THRESHOLD and model.probabilities(pa.array([context, ""])).max() < 0.3
 
 
@@ -46,8 +46,9 @@ def test_without_both_labels_no_text_is_toxic(spark):
 
 
 def test_rules_of_odd_urls(spark):
-    addresses = [None, "", "x.net/en/", "://", "http://x.net", "http://x.net?q=/", "HTTP://X.Example.NET/en/a?b#c", "a://net/"]
-    addresses += ["http://notexample.net/en/", "http://example.net/EN/", "http://x.net:80/", "http://É.org/fr/\nb://c.net/"]
+    addresses = [None, "", "x.net/en/", "://", "http://x.net", "http://x.net?q=/", "HTTP://X.Example.NET/en/a?b#c"]
+    addresses += ["http://notexample.net/en/", "http://example.net/EN/", "http://x.net:80/"]
+    addresses += ["a://net/", "http://É.org/fr/\nb://c.net/"]
     addresses += ["http://internet/", "http://a.b.example.com/de/#x", "http://.org/fr/", "http://tie.test/a"]
     rules = [*queries.URL_RULES, urls.UrlRule(urls.BLOCK, "tie.test", "/a"), urls.UrlRule(urls.ALLOW, "tie.test", "/a")]
     pages = documents(spark, addresses).toDF("page_id", "url")
@@ -60,8 +61,8 @@ def test_the_url_model_carries_over_to_unseen_addresses(spark):
     blocked = ["grand-casino-bonus.example.com/en/9", "buy-cheap-pills.example.org/", "tube.example.com/xxx-free-spins"]
     allowed = ["town-library.example.com/en/9", "history-museum.example.net/collections", "docs.example.org/tutorial"]
     pages = documents(spark, [f"https://{address}" for address in blocked + allowed]).toDF("page_id", "url")
-    verdicts = urls.judge_urls(pages, urls.train(urls.starter_labels(spark))).orderBy("page_id").select("rule", "verdict")
-    assert rows_of(verdicts) == [(None, urls.BLOCK)] * 3 + [(None, urls.ALLOW)] * 3
+    verdicts = urls.judge_urls(pages, urls.train(urls.starter_labels(spark))).orderBy("page_id")
+    assert rows_of(verdicts.select("rule", "verdict")) == [(None, urls.BLOCK)] * 3 + [(None, urls.ALLOW)] * 3
 
 
 def test_rules_of_the_pages(spark, medium_dir):

@@ -19,14 +19,18 @@ def test_the_closest_passage_has_the_least_distance():
     for _ in range(200):
         pattern, text = rng.integers(3, size=rng.integers(1, 9)), rng.integers(3, size=rng.integers(0, 25))
         edits, start, end = cgk.closest_passage(pattern, text)
-        assert edits == plain.edit_distance_to_passage(pattern, text) == plain.edit_distance_to_passage(pattern, text[start:end])
+        assert edits == plain.edit_distance_to_passage(pattern, text)
+        assert edits == plain.edit_distance_to_passage(pattern, text[start:end])
 
 
 @pytest.mark.parametrize("n_words", [5, 9, 15, 29, 45, 59, 60, 250])
 def test_passages_at_the_edit_limit_reach_the_recall(n_words):
     rng = random.Random(n_words)
     items = [prose(rng, n_words) for _ in range(100)]
-    texts = [f"{prose(rng, rng.randrange(30))} {edited(rng, item, n_words // 5)} {prose(rng, rng.randrange(3))}" for item in items * 3]
+    texts = [
+        f"{prose(rng, rng.randrange(30))} {edited(rng, item, n_words // 5)} {prose(rng, rng.randrange(3))}"
+        for item in items * 3
+    ]
     found = BenchmarkIndex.build(pa.array(items)).matches(pa.array(texts)).to_pylist()
     assert sum(map(len, found)) >= 0.98 * len(texts)
     for number, (text, matches) in enumerate(zip(texts[:40], found)):
@@ -37,23 +41,27 @@ def test_passages_at_the_edit_limit_reach_the_recall(n_words):
 def test_a_passage_beyond_the_limit_is_no_leak():
     words = prose(random.Random(2), 20).split()
     texts = [" ".join(["changed"] * n + words[n:]) for n in (4, 5)] + [" ".join(words[:10]), " ".join(words[10:])]
-    assert BenchmarkIndex.build(pa.array([" ".join(words)])).matches(pa.array(texts)).value_lengths().to_pylist() == [1, 0, 0, 0]
+    index = BenchmarkIndex.build(pa.array([" ".join(words)]))
+    assert index.matches(pa.array(texts)).value_lengths().to_pylist() == [1, 0, 0, 0]
 
 
 def test_case_punctuation_and_blocks_change_nothing(spark):
     question, other = "What is the capital of Côte d'Ivoire, and why?", "请问世界上最高的山是哪一座"
     items = benchmark(spark, [question, question, other, "Yes", "", None])
-    texts = [f"Quiz:{question.upper()}!! {question}", f"你好{other}", "Yes", "what is the\xa0capital\nof côte d ivoire and", None]
+    texts = [f"Quiz:{question.upper()}!! {question}", f"你好{other}", "Yes"]
+    texts += ["what is the\xa0capital\nof côte d ivoire and", None]
     expected = [(0, 0, 0, 1, 11), (0, 1, 0, 1, 11), (1, 2, 0, 2, 15), (3, 0, 1, 0, 9), (3, 1, 1, 0, 9)]
     for block_bytes in (10_000, 40):
         leaks = find_leaks(documents(spark, texts), items.union(items), block_bytes=block_bytes)
         assert_same_rows(leaks.select("doc_id", "item_id", "edits", "first_word", "end_word"), expected)
 
 
-def test_rows_that_share_an_id_are_judged_apart(spark):
+@pytest.mark.parametrize("block_bytes", [10_000, 40])
+def test_rows_that_share_an_id_are_judged_apart(spark, block_bytes):
     item = prose(random.Random(3), 12)
     docs = documents(spark, [item, "clean"] * 2, ids=[1, 1, None, None])
-    assert_same_rows(drop_contaminated(docs, benchmark(spark, [item])), [(1, "clean"), (None, "clean")])
+    kept = drop_contaminated(docs, benchmark(spark, [item]), block_bytes=block_bytes)
+    assert_same_rows(kept, [(1, "clean"), (None, "clean")])
     assert drop_contaminated(docs, benchmark(spark, []), Tolerance(edit_percent=0)).count() == 4
 
 

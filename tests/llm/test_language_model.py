@@ -61,13 +61,16 @@ def test_rare_words_are_joined_to_their_counts(spark, like_a_cluster, monkeypatc
     model = language_model.train(documents(spark, texts[:n_training]), PieceModel.of(WEIGHTS), rounds=1)
     found = language_model.score_texts(documents(spark, texts, ids=[7] * len(texts)), model)
     rows = found.selectExpr("n_tokens", "n_known", str(model.n_tokens), "round(base_score, 6)")
-    assert_same_rows(rows, [(*counts, round(score, 6)) for *counts, score in plain.word_scores(texts[:n_training], texts)])
+    expected = plain.word_scores(texts[:n_training], texts)
+    assert_same_rows(rows, [(*counts, round(score, 6)) for *counts, score in expected])
 
 
 def test_adapting_the_scores_helps_on_held_out_texts(spark, small_dir, tokenizer_dir):
-    docs, pieces = queries.read(spark, small_dir, "documents"), language_model.load_pieces(f"{tokenizer_dir}/piece_bpe_32k.model")
+    docs = queries.read(spark, small_dir, "documents")
+    pieces = language_model.load_pieces(f"{tokenizer_dir}/piece_bpe_32k.model")
     models = (language_model.train(docs.where("doc_id < 150"), pieces, rounds) for rounds in (0, 2))
-    given, adapted = (language_model.score_texts(docs.where("doc_id >= 150"), model).toPandas().score.sum() for model in models)
+    held_out = docs.where("doc_id >= 150")
+    given, adapted = (language_model.score_texts(held_out, model).toPandas().score.sum() for model in models)
     assert 0.85 * given < adapted < 0
 
 

@@ -40,7 +40,8 @@ def test_notices(scan, text, expected):
 
 def test_a_full_text_with_its_holder_filled_in(scan):
     text = next(template.text for template in common_templates() if template.license == "BSD-3-Clause")
-    assert scan(text.replace("the copyright holder", "Example Widgets of Nowhere, Inc.").replace("HOLDERS", "OWNERS")) == [["BSD-3-Clause"]]
+    filled = text.replace("the copyright holder", "Example Widgets of Nowhere, Inc.").replace("HOLDERS", "OWNERS")
+    assert scan(filled) == [["BSD-3-Clause"]]
 
 
 def test_no_notice_spans_two_texts(scan):
@@ -53,13 +54,17 @@ def test_pruning_finds_the_best_of_all_passages():
 
     rng = random.Random(2)
     templates = [Template(str(length), "made up", prose(rng, length)) for length in (6, 12, 25, 40)]
-    texts = [f"{prose(rng, 5)} {edited(rng, rng.choice(templates).text, rng.randrange(5))} {prose(rng, 5)}" for _ in range(60)]
+    texts = [
+        f"{prose(rng, 5)} {edited(rng, rng.choice(templates).text, rng.randrange(5))} {prose(rng, 5)}"
+        for _ in range(60)
+    ]
     found = LicenseMatcher.build(templates, 0.8).findings(pa.array(texts)).to_pylist()
     for words, own in zip(map(str.split, texts), found):
         passages = [bigrams(words[start:end]) for end in range(len(words) + 1) for start in range(end)]
         wanted = {template.license: bigrams(template.text.split()) for template in templates}
-        best = {name: max(2 * len(part & whole) / (len(part) + len(whole)) for part in passages) for name, whole in wanted.items()}
-        assert {match["license"]: match["dice"] for match in own} == {name: dice for name, dice in best.items() if dice >= 0.8}
+        best = {name: max(2 * len(a & b) / (len(a) + len(b)) for a in passages) for name, b in wanted.items()}
+        expected = {name: dice for name, dice in best.items() if dice >= 0.8}
+        assert {match["license"]: match["dice"] for match in own} == expected
 
 
 def test_the_notices_of_the_corpus(spark, medium_dir, corpus):

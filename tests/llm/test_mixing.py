@@ -16,7 +16,8 @@ def check_plan(plan, weights, scale, max_epochs):
     sources = dict(list(plan.groupby(plan.source.fillna("no source"))))
     targets = plain.mix_targets({name: own["size"].sum() for name, own in sources.items()}, weights, scale, max_epochs)
     for name, own in sources.items():
-        assert set(own.source_size) == {own["size"].sum()} and list(own.target) == pytest.approx([targets[name]] * len(own))
+        assert set(own.source_size) == {own["size"].sum()}
+        assert list(own.target) == pytest.approx([targets[name]] * len(own))
         assert abs((own["size"] * own.copies).sum() - targets[name]) <= own["size"].max() / 2 + 1e-6
         assert own.copies.max() - own.copies.min() <= 1 and own.copies.max() <= max_epochs
 

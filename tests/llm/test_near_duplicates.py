@@ -26,7 +26,8 @@ def test_bands_and_pruning_keep_within_the_miss_probability(minhash):
 @pytest.mark.parametrize(("common", "surviving"), [(80, 1.0), (50, 0.0)])
 def test_signatures_estimate_the_similarity_and_prune_by_it(common, surviving):
     minhash, own = MinHash(shingle_words=1), (100 - common) // 2
-    texts = [" ".join(f"{pair}-{word}" for word in range(first, first + common + own)) for first in (0, own) for pair in range(500)]
+    sides = range(common + own), range(own, 100)
+    texts = [" ".join(f"{pair}-{word}" for word in side) for side in sides for pair in range(500)]
     signatures = minhash.as_matrix(minhash.sketches(pa.array(texts)).field("signature"))
     agreement = (signatures[:500] == signatures[500:]).mean(axis=1)
     assert agreement.mean() == pytest.approx(common / 100, abs=0.005)
@@ -36,7 +37,8 @@ def test_signatures_estimate_the_similarity_and_prune_by_it(common, surviving):
 
 def test_the_threshold_is_exact_and_odd_texts_have_their_groups(spark):
     words = [f"w{number}" for number in range(104)]
-    texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), "A b", "a\tB ", "b a", "É", "é", *ODD_TEXTS * 2]
+    texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
+    texts += ["A b", "a\tB ", "b a", "É", "é", *ODD_TEXTS * 2]
     expected = plain.duplicate_groups(list(enumerate(texts)), 5)
     assert [row[2] for row in expected[:8]] == [0, 0, 2, 3, 3, 5, 6, 7]
     assert_same_rows(near_duplicates.near_duplicate_groups(documents(spark, texts)), expected)
@@ -56,7 +58,8 @@ def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, like_a_cluster, m
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    docs = documents(spark, ["a", "A", "a", "b", "c", "c", "d", "d", None, None], ids=[2, 1, None, 2, 3, 3, None, None, 4, 5])
+    texts = ["a", "A", "a", "b", "c", "c", "d", "d", None, None]
+    docs = documents(spark, texts, ids=[2, 1, None, 2, 3, 3, None, None, 4, 5])
     with losing_executors(spark):
         kept = near_duplicates.drop_near_duplicates(docs).toArrow()
     assert_same_rows(kept, [(1, "A"), (2, "b"), (3, "c"), (None, "d"), (4, None), (5, None)])

@@ -1,4 +1,4 @@
-"""Every operator and pipeline stage on nulls, empty and very long texts, repeated rows, clashing columns and no rows."""
+"""Every operator and stage on nulls, empty and very long texts, repeated rows, clashing columns and no rows."""
 
 import os
 import random
@@ -13,7 +13,18 @@ from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gavel.llm import decontamination, language_model, licenses, mixing, near_duplicates, quality, queries, secrets, toxicity, urls
+from gavel.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    queries,
+    secrets,
+    toxicity,
+    urls,
+)
 from gavel.llm.lattice import PieceModel
 from gavel.llm.token_counts import BytePairVocabulary, count_tokens
 from tests.compare import assert_same_rows
@@ -34,18 +45,31 @@ def byte_pairs():
     return BytePairVocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def toxicity_scores(docs):
+    return toxicity.score_toxicity(docs, toxicity.train(docs, docs.selectExpr("doc_id", "doc_id AS toxic")))
+
+
+def language_model_scores(docs):
+    return language_model.score_texts(docs, language_model.train(docs, PieceModel.of({b"a": 1}), rounds=1))
+
+
+def uncontaminated(docs):
+    return decontamination.drop_contaminated(docs, benchmark(docs.sparkSession, [None, "b c d e f"]), block_bytes=5)
+
+
 REPORTS = {
     "licenses": licenses.scan_licenses,
-    "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train(docs, docs.selectExpr("doc_id", "doc_id AS toxic"))),
+    "toxicity": toxicity_scores,
     "urls": lambda docs: urls.judge_urls(docs, url_model(), queries.URL_RULES, id_column="doc_id", url_column="text"),
     "mixing": lambda docs: mixing.plan_mix(docs, queries.MIX),
     "token_counts": lambda docs: count_tokens(docs, byte_pairs()),
     "secrets": secrets.scan_secrets,
-    "language_model": lambda docs: language_model.score_texts(docs, language_model.train(docs, PieceModel.of({b"a": 1}), 1)),
+    "language_model": language_model_scores,
     "near_duplicates": near_duplicates.near_duplicate_groups,
     "quality": quality.judge_quality,
-    "decontamination": lambda docs: decontamination.drop_contaminated(docs, benchmark(docs.sparkSession, [None, "b c d e f"])),
+    "decontamination": uncontaminated,
 }
+WITHOUT_PYTHON = ["mixing", "secrets", "quality"]
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -60,7 +84,8 @@ def docs(request, spark):
 
 @pytest.fixture(scope="module")
 def reports(request, spark, docs):
-    return run_selected(request, {name: lambda *_, report=report: report(docs) for name, report in REPORTS.items()}, spark, "")
+    bound = {name: lambda *_, report=report: report(docs) for name, report in REPORTS.items()}
+    return run_selected(request, bound, spark, "")
 
 
 @pytest.fixture(scope="module")
@@ -110,14 +135,14 @@ def shipped(monkeypatch):
     return commands
 
 
-@pytest.mark.parametrize("name", ["mixing", "secrets", "quality"])
+@pytest.mark.parametrize("name", WITHOUT_PYTHON)
 def test_three_operators_run_no_python_on_executors(spark, small_dir, shipped, name):
     assert REPORTS[name](queries.read(spark, small_dir, "documents")).count() and not shipped
 
 
 def test_executors_do_not_need_the_package(spark, small_dir, shipped):
-    for name in ("licenses", "urls", "token_counts", "toxicity", "language_model", "near_duplicates", "decontamination"):
+    for name in REPORTS.keys() - WITHOUT_PYTHON:
         REPORTS[name](queries.read(spark, small_dir, "documents"))
-    load = f"import pickle, sys; sys.modules['gavel'] = None; [pickle.load(sys.stdin.buffer) for _ in range({len(shipped)})]"
+    load = "import pickle, sys; sys.modules['gavel'] = None" + "; pickle.load(sys.stdin.buffer)" * len(shipped)
     assert len(shipped) >= 7
     subprocess.run([sys.executable, "-c", load], input=b"".join(shipped), check=True)

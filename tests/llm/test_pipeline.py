@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from gavel.llm.__main__ import main
+from gavel.session import RECOMMENDED_SETTINGS
 from tests.faults import losing_executors
 from tests.llm.texts import edited, prose
 
@@ -18,7 +20,7 @@ def test_each_stage_takes_effect_even_while_executors_are_lost(spark, tmp_path):
     texts = [*clean, f"{prose(rng, 200)} api_key = 'made-up-key-123'", *toxic, *planted]
     ids, count = range(len(texts)), len(texts)
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "lang": ["en"] * count, "source": ["web"] * count, "n_chars": [0] * count},
+        "documents": dict(doc_id=ids, text=texts, lang=["en"] * count, source=["web"] * count, n_chars=[0] * count),
         "labels": {"doc_id": ids, "toxic": pa.array([int(text in toxic) for text in texts], pa.int32())},
         "benchmark": {"item_id": [1], "text": [item]},
     }
@@ -30,3 +32,9 @@ def test_each_stage_takes_effect_even_while_executors_are_lost(spark, tmp_path):
     kept = mixed[mixed.epoch == 1].sort_values("doc_id")
     assert list(kept.text) == [*clean, texts[150].replace("made-up-key-123", "[SECRET]")]
     assert list(kept.n_chars) == list(kept.text.str.len()) and abs(len(mixed) - 1.5 * len(kept)) <= 1
+
+
+def test_a_report_from_the_command_line(spark, settings, small_dir, tmp_path):
+    settings({key: spark.conf.get(key) for key in RECOMMENDED_SETTINGS})
+    main(["license_scan", "--data", small_dir, "--output", str(tmp_path / "report")])
+    assert pq.read_table(tmp_path / "report").num_rows == pq.read_table(f"{small_dir}/documents.parquet").num_rows

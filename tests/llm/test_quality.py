@@ -16,7 +16,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 def test_counts_of_odd_and_repetitive_texts(spark):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "a " * 8, "a\r\na\n \n \na", *("".join(rng.choices(["a ", "a ", "a\n", "#é\t"], k=n)) for n in range(150))]
+    texts = [*ODD_TEXTS, "a " * 8, "a\r\na\n \n \na"]
+    texts += ["".join(rng.choices(["a ", "a ", "a\n", "#é\t"], k=n)) for n in range(150)]
     expected = [(key, *plain.quality_counts(text)) for key, text in enumerate(texts)]
     assert_same_rows(quality.measure(documents(spark, texts)).select("doc_id", *COUNTS), expected)
 
@@ -24,7 +25,9 @@ def test_counts_of_odd_and_repetitive_texts(spark):
 def test_accuracies_are_recovered_from_votes_alone():
     rng, accuracy = random.Random(2), {GOOD: [0.98, 0.95, 0.9, 0.99, 0.6], BAD: [0.9, 0.6, 0.8, 0.5, 0.4]}
     truths = rng.choices([GOOD, BAD], [0.7, 0.3], k=20_000)
-    votes = [tuple(rng.choices([truth, -truth, ABSTAIN], [p, 1 - p, 0.3])[0] for p in accuracy[truth]) for truth in truths]
+    votes = [
+        tuple(rng.choices([truth, -truth, ABSTAIN], [p, 1 - p, 0.3])[0] for p in accuracy[truth]) for truth in truths
+    ]
     model = quality.LabelModel.fit(Counter(votes), 5)
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     assert all(model.accuracy[truth] == pytest.approx(accuracy[truth], abs=0.07) for truth in (GOOD, BAD))

@@ -20,8 +20,10 @@ def library_counts(tokenizer_dir):
 
 def test_odd_and_random_texts(tokenizer_dir, library_counts):
     rng = random.Random(1)
-    pieces = [*"aaab  \n\t\x1c\x85\xa0.=0'é日🙂", "'s", "'LL", "the", "<|endoftext|>", "<|endof", "\u1c89", "\U00010940"]
-    texts = [text or "" for text in ODD_TEXTS] + ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000)]
+    pieces = [*"aaab  \n\t\x1c\x85\xa0.=0'é日🙂", "'s", "'LL", "the", "<|endoftext|>", "<|endof"]
+    pieces += ["\u1c89", "\U00010940"]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(3000)]
     texts += [character * length for character in "a=0 \n" for length in range(70)]
     texts += [f"a{chr(code)}'s {chr(code)}1" for code in range(0, 0x33500, 7) if not 0xD800 <= code < 0xE000]
     vocabulary = BytePairVocabulary.load(f"{tokenizer_dir}/byte_bpe_50k.json")
@@ -35,4 +37,5 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
 
 def test_the_counts_of_the_corpus(spark, medium_dir, corpus, library_counts):
     counted = zip(corpus.doc_id, corpus.text, library_counts(corpus.text))
-    assert_same_rows(queries.token_counts(spark, medium_dir), [(key, len(text.encode()), n, n > 512) for key, text, n in counted])
+    expected = [(key, len(text.encode()), n, n > 512) for key, text, n in counted]
+    assert_same_rows(queries.token_counts(spark, medium_dir), expected)
