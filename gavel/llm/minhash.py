@@ -10,7 +10,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gavel.llm.arrays import gram_hashes, offsets_of, ranges, row_sums, run_starts, scramble, sorted_distinct, utf8_bytes
+from gavel.llm.arrays import (
+    gram_hashes,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_starts,
+    scramble,
+    sorted_distinct,
+    utf8_bytes,
+)
 from gavel.llm.words import Words
 
 BATCH = 32

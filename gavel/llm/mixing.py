@@ -61,7 +61,7 @@ class Recipe:
 def plan_mix(
     docs: DataFrame, recipe: Recipe, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
 ) -> DataFrame:
-    """Per row: its id, its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+    """Per row: its id, its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     A source misses its target by at most half of the document at its threshold. Null is a source like any other, a null
     text has size 0, and a source without words is left out. Rows equal in id and text share a hash, and so their fate.

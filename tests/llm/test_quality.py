@@ -31,7 +31,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     model = quality.LabelModel.fit(Counter(votes), 5)
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     assert all(model.accuracy[truth] == pytest.approx(accuracy[truth], abs=0.07) for truth in (GOOD, BAD))
-    assert model.posterior([GOOD, GOOD, ABSTAIN, GOOD, BAD]) > 0.9 > 0.1 > model.posterior([BAD, BAD, ABSTAIN, GOOD, GOOD])
+    assert model.posterior([GOOD, GOOD, ABSTAIN, GOOD, BAD]) > 0.9
+    assert model.posterior([BAD, BAD, ABSTAIN, GOOD, GOOD]) < 0.1
 
 
 def test_a_corpus_without_junk_is_kept_whole(spark):
