@@ -166,7 +166,9 @@ def train(
     present = marks.join(docs.select(F.col(id_column).alias("id")).distinct(), "id", "semi")
     chosen = first_of_each_label(present, F.xxhash64("id"), max_rows // 2)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return fit(*training_sample(texts.join(F.broadcast(chosen), "id"), max_rows, max_bytes))
+    model = fit(*training_sample(texts.join(F.broadcast(chosen), "id"), max_rows, max_bytes))
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(

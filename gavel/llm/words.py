@@ -96,6 +96,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column, returns: pa.
     """The column that ``compute`` makes from slices of ``text``, with one value for each text."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], returns), *(compute(part).cast(returns) for part in slices(texts))])
+        results = [compute(part).cast(returns) for part in slices(texts)]
+        # Workers outlive their task, and Arrow would keep its working memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([pa.array([], returns), *results])
 
     return F.arrow_udf(in_slices, from_arrow_type(returns))(valid_text(text))
