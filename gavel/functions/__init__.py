@@ -2,4 +2,5 @@
 
 Each builder takes SQL expressions, usually column names, and returns one. The rules are text so that a single
 definition serves both the DataFrame operators and the SQL views, which Spark resolves anew on every read.
+Only :mod:`gavel.functions.canonical_json` is plain Python.
 """

@@ -1,7 +1,5 @@
 """From request bodies to messages: split into records, validate each, and fingerprint the valid ones."""
 
-import json
-import sys
 from datetime import datetime
 
 import pyarrow as pa
@@ -9,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import casts, clock
+from gavel.functions.canonical_json import parse, write
 from gavel.functions.sql import literal, look_up, select_once
 from gavel.schemas import WIRE_KEYS
 
@@ -31,30 +30,28 @@ _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean",
 def _parsed_records(body: Column) -> Column:
     """The records of a request body; null if the body is broken, or empty, zero or false.
 
-    Each is a list of its canonical JSON, the required keys that it lacks, and its three measures as text. Canonical
-    means sorted keys at every depth, fixed spacing and the shortest spelling of each float. No built-in function writes
-    that, so this one step of the feed runs in Python, in Arrow batches, and validating needs no second parse.
+    Each is a list of its canonical JSON, the required keys that it lacks, and its three measures as text. No built-in
+    function writes canonical JSON, so this one step of the feed runs in Python, in Arrow batches, and validating needs
+    no second parse.
     """
     required, measures = tuple(WIRE_KEYS.values()), _MEASURE_KEYS
 
     def split(bodies: pa.Array) -> pa.Array:
-        sys.set_int_max_str_digits(0)
-        encode = json.JSONEncoder(sort_keys=True, ensure_ascii=False, check_circular=False).encode
         spellings = {str: str, int: str, float: str, bool: lambda truth: str(int(truth))}
 
         def described(record) -> list[bytes]:
-            texts = [encode(record)]
+            texts = [write(record)]
             if isinstance(record, dict):
                 texts.append(", ".join([key for key in required if key not in record]))
-                texts += [spellings.get(type(value), encode)(value) for value in map(record.get, measures)]
+                texts += [spellings.get(type(value), write)(value) for value in map(record.get, measures)]
             return [text.encode("utf-8", "backslashreplace") for text in texts]
 
         def records_of(text: str | None) -> list[list[bytes]] | None:
             try:
-                value = json.loads(text or "")
-                return list(map(described, value if isinstance(value, list) else [value])) if value else None
-            except (ValueError, RecursionError):
+                value = parse(text or "")
+            except ValueError:
                 return None
+            return list(map(described, value if isinstance(value, list) else [value])) if value else None
 
         return pa.array(map(records_of, bodies.to_pylist()), pa.list_(pa.list_(pa.string())))
 

@@ -107,7 +107,9 @@ def test_the_first_broken_rule_is_the_reason(spark):
 
 
 def test_outsized_members_cost_neither_their_record_nor_its_neighbour(spark):
-    records = [spelled(**members) for members in [*OUTSIZED_MEMBERS, {"cliente": "[" * 2000 + "]" * 2000}]]
+    deep = '[{"a": ' * 20_000 + "7" * 5000 + "}]" * 20_000
+    assert rows_of(checked(spark, f"[{deep}]").select("record")) == [(deep,)]
+    records = [spelled(**members) for members in [*OUTSIZED_MEMBERS, {"cliente": deep}]]
     summaries = ingest.request_summaries(checked(spark, *(f"[{text}, {spelled()}]" for text in records)))
     assert rows_of(summaries.select("status", "published", "discarded")) == [(200, 2, 0)] * len(records)
 
