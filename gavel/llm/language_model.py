@@ -61,7 +61,7 @@ def load_pieces(path: str) -> PieceModel:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The piece model, and the training corpus as ``word_counts`` (word, n), of which the commonest are at hand."""
+    """The piece model, and the training corpus as ``word_counts`` (word, n), of which ``common`` words are scored."""
 
     pieces: PieceModel
     word_counts: DataFrame
@@ -99,10 +99,11 @@ def train(
     for value, *_, size in sorted(levels, reverse=True):
         room -= size
         lowest = value if room >= 0 else lowest
-    common = word_counts.where(level >= lowest).toArrow().combine_chunks()
     adapted = pieces
     for _ in range(rounds):
         adapted = pieces.reestimated(_expected_uses(word_counts, adapted, n_texts), prior_uses)
+    likelihood = per_text(lambda words: pa.array(adapted.log_likelihoods(words)), F.col("word"), pa.float64())
+    common = word_counts.where(level >= lowest).withColumn("log_likelihood", likelihood).toArrow().combine_chunks()
     n_distinct_words, n_words = (sum(row[column] for row in levels) for column in (1, 2))
     return LanguageModel(adapted, word_counts, common, n_texts, n_words, n_distinct_words)
 
@@ -143,9 +144,12 @@ def score_texts(
 
     def partial_scores(texts: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
-        counts = common["n"].take(pc.index_in(words.vocabulary, common["word"])).fill_null(0).to_numpy()
-        logs = np.where(counts > 0, np.log10(counts / SMOOTHING + 1), 0)
-        lattice = row_sums(pieces.log_likelihoods(words.vocabulary)[words.codes], words.offsets) + pieces.log_end
+        listed = pc.index_in(words.vocabulary, common["word"])
+        counts = common["n"].take(listed).fill_null(0).to_numpy()
+        likelihoods = common["log_likelihood"].take(listed).to_numpy().copy()
+        likelihoods[counts == 0] = pieces.log_likelihoods(words.vocabulary.filter(listed.is_null()))
+        logs = np.log10(counts / SMOOTHING + 1)
+        lattice = row_sums(likelihoods[words.codes], words.offsets) + pieces.log_end
         is_rare = (counts == 0)[words.codes]
         rare_offsets = offsets_of(is_rare)[words.offsets]
         rare = pa.ListArray.from_arrays(rare_offsets.astype(np.int32), words.vocabulary.take(words.codes[is_rare]))
