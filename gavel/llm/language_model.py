@@ -116,7 +116,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _expected_uses(word_counts: DataFrame, pieces: PieceModel, n_texts: int) -> np.ndarray:
-    """The expected uses of each piece in the whole corpus; the driver gets one number per piece."""
+    """The expected uses of each piece in the whole corpus; one number per piece is collected."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(len(pieces.log_probabilities))

@@ -157,9 +157,8 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: the columns of :func:`measure`, the rules' ``objections``, the ``quality`` posterior and ``kept``.
 
-    The model learns from every row, repeated ones as often as they occur. Only the counts of the vote patterns reach
-    the driver, of which there are at most three to the power of the number of rules. A null text counts as an empty
-    one.
+    The model learns from every row, repeated ones as often as they occur. Only the counts of the vote patterns are
+    collected, at most three to the power of the number of rules. A null text counts as an empty one.
     """
     votes = [f"CASE WHEN {rule.bad} THEN {BAD} WHEN {rule.good} THEN {GOOD} ELSE {ABSTAIN} END" for rule in rules]
     voted = written_down(measure(docs, id_column, text_column)).selectExpr("*", f"array({', '.join(votes)}) AS votes")

@@ -45,6 +45,13 @@ def test_a_passage_beyond_the_limit_is_no_leak():
     assert index.matches(pa.array(texts)).value_lengths().to_pylist() == [1, 0, 0, 0]
 
 
+def test_an_item_at_the_end_of_a_very_long_text_is_found():
+    rng = random.Random(4)
+    item = prose(rng, 25)
+    (found,) = BenchmarkIndex.build(pa.array([item])).matches(pa.array([f"{prose(rng, 500_000)} {item}"])).to_pylist()
+    assert [(match["edits"], match["first_word"]) for match in found] == [(0, 500_000)]
+
+
 def test_case_punctuation_and_blocks_change_nothing(spark):
     question, other = "What is the capital of Côte d'Ivoire, and why?", "请问世界上最高的山是哪一座"
     items = benchmark(spark, [question, question, other, "Yes", "", None])

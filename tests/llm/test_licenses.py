@@ -44,6 +44,10 @@ def test_a_full_text_with_its_holder_filled_in(scan):
     assert scan(filled) == [["BSD-3-Clause"]]
 
 
+def test_a_notice_at_the_end_of_a_very_long_text_is_found(scan):
+    assert scan(f"{prose(random.Random(3), 500_000)} SPDX-License-Identifier: ISC") == [["ISC"]]
+
+
 def test_no_notice_spans_two_texts(scan):
     assert scan("All rights", "reserved") == [[], []]
 
