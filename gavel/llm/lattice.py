@@ -1,21 +1,22 @@
 """A unigram model over an existing subword vocabulary, summed over all segmentations of a word (Kudo, 2018).
 
 The lattice of a word has a node between any two of its bytes, and an edge wherever a piece spells the bytes between two
-nodes. Every single byte is a piece, so every word has a path. All words of a batch advance through their lattices in
-step, in log space. A run of thousands of bytes without a space is cut every ``MAX_LATTICE_BYTES``, where no piece may
-cross, so that all of it is scored in bounded steps and memory.
+nodes. Every single byte is a piece, so every word has a path. The words of a batch advance through their lattices in
+step, in log space. A very long word would hold the others up, so its edges are followed one by one, to the same result.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from math import exp, log1p
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from gavel.llm.arrays import owners_of, ranges, run_starts, utf8_bytes, wrapped
+from gavel.llm.arrays import offsets_of, owners_of, ranges, run_starts, utf8_bytes, wrapped
 
-MAX_LATTICE_BYTES = 4096
+IN_STEP_BYTES = 512
+EDGE_SLICE_BYTES = 16 * 1024
 
 _SLICE_BYTES = 256 * 1024
 
@@ -56,16 +57,20 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log of the summed probabilities of all segmentations of each word, with the space before it."""
-        found = np.zeros(len(words))
-        for owners, data, offsets in _stretches(words):
-            forward = _forward(self._edge_weights(self._lattice(data, offsets)), offsets)
-            np.add.at(found, owners, forward[offsets[1:] - 1])
+        found, spelled = np.zeros(len(words)), utf8_bytes(wrapped(words, " ", ""))
+        for owners, data, offsets in _short_words(*spelled):
+            found[owners] = _forward(self._edge_weights(self._lattice(data, offsets)), offsets)[offsets[1:] - 1]
+        for owner, data in _long_words(*spelled):
+            found[owner] = self._forward_alone(data)[-1]
         return found
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the segmentations of ``words``, which occur ``counts`` times."""
-        uses = np.zeros(len(self.log_probabilities))
-        for owners, data, offsets in _stretches(words):
+        uses, spelled = np.zeros(len(self.log_probabilities)), utf8_bytes(wrapped(words, " ", ""))
+        for owner, data in _long_words(*spelled):
+            for pieces, shares in self._edge_shares(data):
+                np.add.at(uses, pieces, counts[owner] * shares)
+        for owners, data, offsets in _short_words(*spelled):
             ending = self._lattice(data, offsets)
             weights = self._edge_weights(ending)
             forward = _forward(weights, offsets)
@@ -92,19 +97,61 @@ class PieceModel:
         return np.stack(rows)
 
     def _edge_weights(self, ending: np.ndarray) -> np.ndarray:
-        return np.concatenate([[-np.inf], self.log_probabilities[1:]])[ending]
+        weights = self.log_probabilities[ending]
+        weights[ending == 0] = -np.inf
+        return weights
+
+    def _edges(self, word: np.ndarray, first: int) -> np.ndarray:
+        """The starts, ends and pieces of the edges that leave a slice of the nodes from ``first`` on, by start."""
+        starts = np.arange(first, min(first + EDGE_SLICE_BYTES, len(word)))
+        ends, nodes, found = starts, np.zeros(len(starts), np.int64), []
+        while len(starts):
+            nodes, ends = self.steps.get_indexer(256 * nodes + word[ends]) + 1, ends + 1
+            found.append(np.stack([starts, ends, nodes])[:, self._edge_weights(nodes) > -np.inf])
+            onward = (nodes > 0) & (ends < len(word))
+            starts, ends, nodes = starts[onward], ends[onward], nodes[onward]
+        edges = np.hstack(found)
+        return edges[:, np.argsort(edges[0], kind="stable")]
+
+    def _forward_alone(self, word: np.ndarray) -> np.ndarray:
+        """:func:`_forward` for the bytes of one word, of whose lattice only a slice is held at a time."""
+        forward = np.append(0, np.full(len(word), -np.inf))
+        for first in range(0, len(word), EDGE_SLICE_BYTES):
+            starts, ends, pieces = self._edges(word, first)
+            _follow(forward, starts, ends, self.log_probabilities[pieces])
+        return forward
+
+    def _edge_shares(self, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A slice at a time, the piece of each edge of one word and the probability that a segmentation takes it."""
+        forward, backward = self._forward_alone(word), np.append(np.full(len(word), -np.inf), 0)
+        for first in reversed(range(0, len(word), EDGE_SLICE_BYTES)):
+            starts, ends, pieces = self._edges(word, first)[:, ::-1]
+            weights = self.log_probabilities[pieces]
+            _follow(backward, ends, starts, weights)
+            yield pieces, np.exp(forward[starts] + weights + backward[ends] - forward[-1])
+
+
+def _short_words(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A slice at a time, the words that go in step and their bytes, each with a spare one for its last node."""
+    short = np.flatnonzero(np.diff(offsets) <= IN_STEP_BYTES)
+    n_nodes = np.diff(offsets)[short] + 1
+    cuts = [*np.flatnonzero(run_starts(offsets_of(n_nodes)[:-1] // _SLICE_BYTES)), len(short)]
+    for first, last in zip(cuts, cuts[1:]):
+        owners, lengths = short[first:last], n_nodes[first:last]
+        yield owners, data.take(ranges(offsets[owners], lengths), mode="clip"), offsets_of(lengths)
 
 
-def _stretches(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A slice at a time, the word of each lattice and the lattices' bytes, each with a spare one for its last node."""
-    data, offsets = utf8_bytes(wrapped(words, " ", ""))
-    n_lattices = -(-np.diff(offsets) // MAX_LATTICE_BYTES)
-    owners = np.repeat(np.arange(len(words)), n_lattices)
-    starts = offsets[owners] + MAX_LATTICE_BYTES * ranges(np.zeros_like(n_lattices), n_lattices)
-    cuts, bounds = [*np.flatnonzero(run_starts(starts // _SLICE_BYTES)), len(starts)], np.append(starts, len(data))
-    for first, last in zip(cuts, cuts[1:]):
-        own = bounds[first : last + 1] - bounds[first]
-        yield owners[first:last], np.insert(data[bounds[first] : bounds[last]], own[1:], 0), own + np.arange(len(own))
+def _long_words(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for owner in np.flatnonzero(np.diff(offsets) > IN_STEP_BYTES):
+        yield owner, data[offsets[owner] : offsets[owner + 1]]
+
+
+def _follow(reached: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
+    """Edge by edge, add the paths through it to the log weight with which its target is ``reached``."""
+    nodes = memoryview(reached)
+    for source, target, weight in zip(sources.tolist(), targets.tolist(), weights.tolist()):
+        new, old = nodes[source] + weight, nodes[target]
+        nodes[target] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
 
 
 def _log_shares(masses: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gavel.llm import language_model, queries
+from gavel.llm import language_model, lattice, queries
 from gavel.llm.lattice import PieceModel
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -25,12 +25,18 @@ def paths_of(word):
     return [(pieces, math.prod(ALL_WEIGHTS[piece] / mass for piece in pieces)) for pieces in cuts]
 
 
-def test_the_forward_recursion_sums_over_all_segmentations():
+@pytest.fixture(params=[lattice.IN_STEP_BYTES, 5, 0], ids=["in step", "some alone", "all alone"])
+def each_way(request, monkeypatch):
+    monkeypatch.setattr(lattice, "IN_STEP_BYTES", request.param)
+    monkeypatch.setattr(lattice, "EDGE_SLICE_BYTES", 2)
+
+
+def test_the_forward_recursion_sums_over_all_segmentations(each_way):
     expected = [math.log(sum(weight for _, weight in paths_of(word))) for word in WORDS]
     assert PieceModel.of(WEIGHTS).log_likelihoods(pa.array(WORDS)) == pytest.approx(expected)
 
 
-def test_expected_uses_weigh_every_segmentation():
+def test_expected_uses_weigh_every_segmentation(each_way):
     expected, counts = Counter(), np.arange(1, len(WORDS) + 1)
     for word, count in zip(WORDS, counts):
         whole = sum(weight for _, weight in paths_of(word))
@@ -46,6 +52,18 @@ def test_every_byte_of_a_very_long_word_is_scored():
     assert found / -math.log(sum(ALL_WEIGHTS.values())) == pytest.approx([2, 1_000_000, 2])
 
 
+def test_pieces_cross_every_point_of_a_very_long_word():
+    n, model = 50_000, PieceModel.of(WEIGHTS)
+    space, single, double = (ALL_WEIGHTS[piece] / sum(ALL_WEIGHTS.values()) for piece in (b" ", b"b", b"bb"))
+    # The weight of n letters obeys w(n) = single * w(n - 1) + double * w(n - 2), so it follows the larger root.
+    gap = math.sqrt(single**2 + 4 * double)
+    expected = math.log(space / gap) + (n + 1) * math.log((single + gap) / 2)
+    assert model.log_likelihoods(pa.array(["b" * n])) == pytest.approx([expected], abs=1e-5)
+    uses = model.expected_uses(pa.array(["b" * n]), np.array([3]))
+    spaces, singles, doubles = sorted(uses[uses > 0])
+    assert (spaces, singles + 2 * doubles) == pytest.approx((3, 3 * n))
+
+
 def test_a_text_is_its_words_and_an_end(spark):
     docs = documents(spark, ["ABab\n z", None])
     found = language_model.score_texts(docs, language_model.train(docs, PieceModel.of(WEIGHTS), rounds=0))
