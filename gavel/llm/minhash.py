@@ -30,6 +30,7 @@ PROFILE = pa.struct([("signature", pa.binary()), ("shingles", pa.list_(pa.int64(
 # Bands are as long as they can be while a pair at the threshold still agrees on one in four.
 _BAND_AGREEMENT = 0.25
 _MAX_BAND_SIZE = 16
+_FIRST_TRIES = 4
 
 
 @dataclass(frozen=True)
@@ -105,35 +106,47 @@ class MinHash:
         return utf8_bytes(signatures)[0].view(VALUE).reshape(-1, self.n_values)
 
     def survivors(self, signatures: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Which pairs of rows may reach the threshold; a pair is compared batch by batch only until it is pruned."""
+        """Which pairs of rows may reach the threshold, by ``one`` and then with the likeliest first.
+
+        A pair is compared batch by batch only until it is pruned.
+        """
         alive, matches = np.arange(len(one)), np.zeros(len(one), np.int64)
         for compared, fewest in self.fewest_matches.items():
             batch = signatures[:, compared - BATCH : compared]
             matches += (batch[one[alive]] == batch[other[alive]]).sum(axis=1)
             alive, matches = alive[matches >= fewest], matches[matches >= fewest]
-        return alive
-
-    def verified(
-        self, signatures: pa.ChunkedArray, shingles: pa.ChunkedArray, one: np.ndarray, other: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows, sorted by ``one``, that survive the pruning and then prove similar on their whole sets."""
-        alive = self.survivors(self.as_matrix(signatures.combine_chunks()), one, other)
-        one, other, sets = one[alive], other[alive], shingles.combine_chunks()
+        return alive[np.lexsort((-matches, one[alive]))]
+
+    def spanning_links(self, profiles: pa.Table, groups: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The fewest pairs of rows of ``profiles`` that connect their ``groups`` as all the similar pairs would.
+
+        A pair that survives the pruning is verified on its whole sets, unless its rows have been connected meanwhile.
+        Each row tries its likeliest partners first, so among close copies most pairs are never looked at.
+        """
+        alive = self.survivors(self.as_matrix(profiles["signature"].combine_chunks()), one, other)
+        one, other, sets = one[alive], other[alive], profiles["shingles"].combine_chunks()
         values, offsets = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
-        sizes, common = np.diff(offsets), np.zeros(len(one), np.int64)
-        cuts = [*np.flatnonzero(run_starts(one)), len(one)]
+        groups, links, cuts = groups.copy(), [], [*np.flatnonzero(run_starts(one)), len(one)]
         for first, last in zip(cuts, cuts[1:]):
-            own, partners = values[offsets[one[first]] : offsets[one[first] + 1]], other[first:last]
-            theirs = values[ranges(offsets[partners], sizes[partners])]
-            found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            common[first:last] = row_sums(found, offsets_of(sizes[partners]))
-        similar = self.reaches(common, sizes[one], sizes[other])
-        return one[similar], other[similar]
+            row, waiting, at_once = one[first], other[first:last], _FIRST_TRIES
+            while len(waiting := waiting[groups[waiting] != groups[row]]):
+                tried, waiting, at_once = waiting[:at_once], waiting[at_once:], 4 * at_once
+                for partner in tried[self._similar(values, offsets, row, tried)]:
+                    if groups[partner] != groups[row]:
+                        groups[groups == groups[partner]] = groups[row]
+                        links.append((row, partner))
+        return np.array(links, np.int64).reshape(-1, 2)
 
     def reaches(self, common, one_size, other_size):
         """Whether sets of these sizes with so much in common are similar; for numbers, arrays or columns."""
         return (100 + self.percent) * common >= self.percent * (one_size + other_size)
 
+    def _similar(self, values: np.ndarray, offsets: np.ndarray, row: int, partners: np.ndarray) -> np.ndarray:
+        own, sizes = values[offsets[row] : offsets[row + 1]], offsets[partners + 1] - offsets[partners]
+        theirs = values[ranges(offsets[partners], sizes)]
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        return self.reaches(row_sums(found, offsets_of(sizes)), len(own), sizes)
+
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.between_spaces(texts)
         hashes, n = words.hashes(), self.shingle_words

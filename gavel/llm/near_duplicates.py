@@ -8,7 +8,7 @@ Only connectivity is wanted, so the pairs of a bucket are never listed:
 3. Where a neighbourhood still spans several groups, the members outside its largest group are compared with all others,
    unless an exact bound rules them out. So no link that matters is lost, however large a bucket is.
 
-Comparisons run in tiles of bounded size, from which one link for each two groups comes out.
+Comparisons run in tiles of bounded size. Each gives only a spanning forest, so fewer links than it has documents.
 """
 
 import numpy as np
@@ -160,10 +160,8 @@ def _compare(members: DataFrame, n_members: int, profiles: DataFrame, minhash: M
         other, one = (side.ravel() for side in np.meshgrid(np.flatnonzero(~is_row), np.flatnonzero(is_row)))
         once = ~is_probe[other] | (group[one] < group[other])
         possible = once & minhash.reaches(np.minimum(reach[one], reach[other]), size[one], size[other])
-        one, other = minhash.verified(tile["signature"], tile["shingles"], one[possible], other[possible])
-        labels = np.unique(group, return_inverse=True)[1]
-        firsts = np.unique(labels[one] * len(labels) + labels[other], return_index=True)[1]
-        return pa.table({"one": tile["doc"].take(one[firsts]), "other": tile["doc"].take(other[firsts])})
+        one, other = minhash.spanning_links(tile, group, one[possible], other[possible]).T
+        return pa.table({"one": tile["doc"].take(one), "other": tile["doc"].take(other)})
 
     doc = profiles.schema["doc"].dataType
     links = StructType().add("one", doc).add("other", doc)

@@ -35,6 +35,16 @@ def test_signatures_estimate_the_similarity_and_prune_by_it(common, surviving):
     assert len(minhash.survivors(signatures, np.arange(500), np.arange(500, 1000))) == 500 * surviving
 
 
+def test_clouds_of_copies_are_spanned_with_no_link_to_spare():
+    rng, minhash = random.Random(6), MinHash()
+    texts = [edited(rng, original, 1) for original in (prose(rng, 200), prose(rng, 200)) for _ in range(50)]
+    profiles, pairs = pa.Table.from_struct_array(minhash.profiles(pa.array(texts))), np.triu_indices(100, 1)
+    links = minhash.spanning_links(profiles, np.arange(100), *pairs)
+    assert sorted(links.tolist()) == [[first, first + n] for first in (0, 50) for n in range(1, 50)]
+    assert (minhash.spanning_links(profiles, np.arange(100) // 25, *pairs) // 25).tolist() == [[0, 1], [2, 3]]
+    assert len(minhash.spanning_links(profiles, np.arange(100) // 50, *pairs)) == 0
+
+
 def test_the_threshold_is_exact_and_odd_texts_have_their_groups(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
