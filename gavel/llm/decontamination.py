@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.arrays import extend_hashes, gram_hashes, offsets_of, ranges, run_starts, scramble, sorted_distinct
 from gavel.llm.cgk import WalkFamily, closest_passage
-from gavel.llm.tables import filter_by_keys
+from gavel.llm.membership import filter_by_keys
 from gavel.llm.words import Words, per_text, valid_text
 from gavel.session import written_down
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gavel.llm.membership import filter_by_keys
 from gavel.llm.minhash import PROFILE, SKETCH, MinHash
-from gavel.llm.tables import filter_by_keys
 from gavel.llm.words import per_text
 from gavel.operators.graph import connected_components
 from gavel.operators.skew import join_summary

@@ -1,6 +1,4 @@
-"""Steps on whole tables that several operators share."""
-
-from collections.abc import Mapping
+"""Bounded samples of labelled rows, from which the classifiers learn."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.words import valid_text
-from gavel.operators import skew
 from gavel.session import written_down
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
-    """The ``semi`` or ``anti`` join of ``rows`` to the stored table ``keys``, of whose columns ``on`` gives the rules.
-
-    Few keys are broadcast, so that no text is shuffled; that is why they are counted first.
-    """
-    listed = keys.select(F.struct(*on).alias("listed"))
-    if keys.count() <= skew.MAX_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, F.struct(*(rule.alias(name) for name, rule in on.items())) == listed["listed"], how)
-
-
 def first_of_each_label(rows: DataFrame, order: Column, count: int) -> DataFrame:
     """The first ``count`` rows whose ``label`` is 0, and as many whose label is 1."""
     zeros, ones = (rows.where(F.col("label") == label).orderBy(order).limit(count) for label in (0, 1))
