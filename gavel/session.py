@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ LAUNCH_SETTINGS = {
 }
 
 _changing_settings = threading.Lock()
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 
 
 def build_session(app_name: str = "gavel") -> SparkSession:
@@ -93,9 +95,34 @@ def written_down(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as a Parquet table, whose true size the planner knows."""
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _own_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def milestones() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a :func:`written_down` for results that supersede all tables that this thread wrote down in the block.
+
+    Once such a result is stored, those scratch tables are removed, so nothing may read them again. Tables from before
+    the block are never touched, and a write that fails removes nothing.
+    """
+    made: list[str] = []
+
+    def milestone(rows: DataFrame) -> DataFrame:
+        stored, spark = written_down(rows), rows.sparkSession
+        while len(made) > 1:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        return stored
+
+    outer = _own_tables.set(made)
+    try:
+        yield milestone
+    finally:
+        _own_tables.reset(outer)
+        _own_tables.get([]).extend(made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them cached, with their size known to the planner, while outputs are made from them."""

@@ -3,8 +3,10 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gavel import session
+from gavel.sources import files
 
 
 def stand_in(master: str, settings: dict[str, str]) -> mock.Mock:
@@ -36,6 +38,31 @@ def test_shuffle_partitions_are_only_set_on_one_machine_and_if_nobody_chose(mast
     assert spark.conf.get("spark.sql.shuffle.partitions") == expected
 
 
+def is_stored(table) -> bool:
+    return files.exists(table.sparkSession, table.inputFiles()[0])
+
+
+def test_a_milestone_frees_the_tables_of_its_own_block_only(spark):
+    earlier = session.written_down(spark.range(3))
+    with session.milestones() as milestone:
+        first = session.written_down(earlier)
+        with session.milestones() as inner_milestone:
+            second = inner_milestone(first)
+        assert is_stored(first)
+        (of_another_thread,) = session.side_by_side(spark, lambda: session.written_down(earlier))
+        last = milestone(first.union(second))
+    assert list(map(is_stored, (earlier, of_another_thread, first, second))) == [True, True, False, False]
+    assert last.count() == 6
+
+
+def test_a_milestone_that_fails_frees_nothing(spark):
+    with session.milestones() as milestone:
+        first = milestone(spark.range(3))
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            milestone(first.selectExpr("1 / id AS inverse"))
+    assert first.count() == 3
+
+
 def test_all_actions_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
