@@ -4,6 +4,7 @@ The distinct pre-tokens lie in one ragged array of symbols. In each round every
 lowest rank, and those with no pair left drop out with their number of symbols. No token list is ever built.
 """
 
+import base64
 import json
 from dataclasses import dataclass
 from pathlib import Path
@@ -42,14 +43,29 @@ class BytePairVocabulary:
         described = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_level(described):
             raise ValueError(f"{path} does not describe a plain byte-level BPE tokenizer.")
-        symbols = described["model"]["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"]]
-        added = sorted((token["content"] for token in described["added_tokens"]), key=len, reverse=True)
+        added = [token["content"] for token in described["added_tokens"]]
+        return cls._of(described["model"]["vocab"], _byte_characters(), merges, added)
+
+    @classmethod
+    def load_ranks(cls, path: str) -> "BytePairVocabulary":
+        """Read a ``tiktoken`` rank file that goes with :data:`PRE_TOKEN`. It has no added tokens.
+
+        Such a file lists no pairs: any two tokens that spell a third merge into it, at that one's rank.
+        """
+        entries = map(bytes.split, Path(path).read_bytes().splitlines())
+        symbols = {base64.b64decode(token): int(rank) for token, rank in entries}
+        cuts = ((token[:at], token[at:]) for token in sorted(symbols, key=symbols.get) for at in range(1, len(token)))
+        merges = [(left, right) for left, right in cuts if left in symbols and right in symbols]
+        return cls._of(symbols, [bytes([byte]) for byte in range(256)], merges, [])
+
+    @classmethod
+    def _of(cls, symbols: dict, single_bytes: list, merges: list, added: list[str]) -> "BytePairVocabulary":
         return cls(
-            np.array([symbols[character] for character in _byte_characters()]),
+            np.array([symbols[byte] for byte in single_bytes]),
             pd.Index([symbols[left] << 32 | symbols[right] for left, right in merges], dtype=np.int64),
             np.array([symbols[left + right] for left, right in merges], np.int64),
-            "|".join(map(regex.escape, added)) or "(?!)",
+            "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)",
         )
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -1,13 +1,16 @@
 """Token counts against the tokenizer's own library."""
 
+import base64
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from gavel.llm import queries
-from gavel.llm.token_counts import BytePairVocabulary
+from gavel.llm.token_counts import PRE_TOKEN, BytePairVocabulary
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS
 
@@ -30,6 +33,19 @@ def test_odd_and_random_texts(tokenizer_dir, library_counts):
     assert vocabulary.count(pa.array(texts)).tolist() == library_counts(texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_rank_files(tokenizer_dir, corpus, name):
+    path, rng = Path(tokenizer_dir, f"{name}.tiktoken"), random.Random(2)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, path.read_text().splitlines())}
+    tokens = [token.decode(errors="replace") for token in ranks]
+    texts = [*corpus.text, *tokens, *(text or "" for text in ODD_TEXTS), "<|endoftext|>"]
+    texts += ["".join(rng.choices(tokens, k=3)) * rng.randint(1, 4) for _ in range(5000)]
+    texts += [character * length for character in "a=0 \n" for length in range(70)]
+    library = tiktoken.Encoding(name, pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    expected = [len(library.encode_ordinary(text)) for text in texts]
+    assert BytePairVocabulary.load_ranks(str(path)).count(pa.array(texts)).tolist() == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         BytePairVocabulary.load(f"{tokenizer_dir}/word_bpe_49k.json")
