@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm import decontamination, mixing, near_duplicates, queries, secrets, toxicity
-from gavel.session import build_session, written_down
+from gavel.session import build_session, milestones
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the dataset's documents. Each stage's result is stored in the shared folder."""
+    """The training mix of the dataset's documents.
+
+    Each stage's result is stored in the shared folder until the next one's is, so at most two are there at a time.
+    """
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_down(stage(spark, docs, sf_dir))
+    with milestones() as milestone:
+        for _, stage in STAGES:
+            docs = milestone(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -22,7 +22,7 @@ from gavel.llm.minhash import PROFILE, SKETCH, MinHash
 from gavel.llm.words import per_text
 from gavel.operators.graph import connected_components
 from gavel.operators.skew import join_summary
-from gavel.session import written_down
+from gavel.session import milestones, written_down
 
 # Each side of a tile holds about this many shingles. A document counts for some more, which bounds their number too.
 TILE_SHINGLES = 1_000_000
@@ -74,10 +74,11 @@ def _grouped(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str
     sketched = texts.select("doc", per_text(minhash.sketches, F.col("text"), SKETCH).alias("sketch"))
     sketches = written_down(sketched.select("doc", "sketch.*"))
     folded = sketches.where("size > 0").groupBy("digest", "size", "signature")
-    distinct = written_down(folded.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
-    groups = _link(texts, distinct.selectExpr("doc.key", "*"), minhash)
-    placed = distinct.join(groups, F.col("doc") == F.col("node"), "left").where("copies > 1 OR root IS NOT NULL")
-    roots = written_down(placed.selectExpr("digest", "copies", "coalesce(root, doc) AS root"))
+    with milestones() as milestone:
+        distinct = written_down(folded.agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
+        groups = _link(texts, distinct.selectExpr("doc.key", "*"), minhash)
+        placed = distinct.join(groups, F.col("doc") == F.col("node"), "left").where("copies > 1 OR root IS NOT NULL")
+        roots = milestone(placed.selectExpr("digest", "copies", "coalesce(root, doc) AS root"))
     rows = sketches.drop("signature")
     joined = join_summary(rows.where("size > 0"), roots, ["digest"], "copies", "left")
     everything = joined.unionByName(rows.where("size = 0"), allowMissingColumns=True)

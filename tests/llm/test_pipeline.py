@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from gavel.llm.__main__ import main
-from gavel.session import RECOMMENDED_SETTINGS
+from gavel.session import RECOMMENDED_SETTINGS, shared_folder
+from gavel.sources import files
 from tests.faults import losing_executors
 from tests.llm.texts import edited, prose
 
@@ -27,8 +28,10 @@ def test_each_stage_takes_effect_even_while_executors_are_lost(spark, tmp_path):
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
 
+    n_scratch_tables = len(files.names_in(spark, shared_folder(spark), "table-"))
     with losing_executors(spark):
         mixed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert len(files.names_in(spark, shared_folder(spark), "table-")) == n_scratch_tables + 1
     kept = mixed[mixed.epoch == 1].sort_values("doc_id")
     assert list(kept.text) == [*clean, texts[150].replace("made-up-key-123", "[SECRET]")]
     assert list(kept.n_chars) == list(kept.text.str.len()) and abs(len(mixed) - 1.5 * len(kept)) <= 1
