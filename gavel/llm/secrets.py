@@ -24,7 +24,10 @@ FALSE_DISCOVERY_RATE = 0.01
 
 @dataclass(frozen=True)
 class Pattern:
-    """The ``group`` that ends a match of ``regex`` is a span of this ``kind``, if it has ``min_length`` characters."""
+    """A whole match of ``regex`` is a span of this ``kind``, if its value has ``min_length`` characters.
+
+    The value is the ``group`` that ends the match, and the only part that has to be hidden.
+    """
 
     kind: str
     regex: str
@@ -61,9 +64,9 @@ _SPAN = "struct<start: int, place: int, end: int, kind: string, value: string>"
 def _spans(text: str, pattern: Pattern, place: int) -> str:
     """The leftmost matches of ``pattern`` that do not overlap, whose offsets follow from the gaps between them."""
     regex, value = literal(pattern.regex), f"regexp_extract(m, {literal(pattern.regex)}, {pattern.group})"
-    span = let(f"struct(ends[i + 1] - length(v), {place}, ends[i + 1], '{pattern.kind}', v)", v=value)
+    span = f"struct(ends[i + 1] - length(m), {place}, ends[i + 1], '{pattern.kind}', {value})"
     located = let(
-        f"filter(transform(found, (m, i) -> CAST({span} AS {_SPAN})), s -> s.end - s.start >= {pattern.min_length})",
+        f"filter(transform(found, (m, i) -> CAST({span} AS {_SPAN})), s -> length(s.value) >= {pattern.min_length})",
         gaps=f"split({text}, {regex})",
         ends=running("transform(found, (m, i) -> length(gaps[i]) + length(m))", "so_far + x"),
     )
@@ -141,10 +144,7 @@ def _with_secrets(docs: DataFrame, text_column: str, false_discovery_rate: float
     """Each whole ``row`` with its ``secrets``. A random span is left out where a span before it covers it."""
     fixed = [_spans("text", pattern, place) for place, pattern in enumerate(PATTERNS)]
     news = f"filter(ordered, (s, i) -> s.kind != '{CANDIDATE.kind}' OR s.end > covered[i])"
-    listed = let(
-        f"transform({news}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))",
-        covered=running("ordered.end", "greatest(so_far, x)"),
-    )
+    listed = let(news, covered=running("ordered.end", "greatest(so_far, x)"))
     return (
         docs.select(F.struct("*").alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
         .selectExpr("*", f"{_spans('text', CANDIDATE, len(PATTERNS))} AS candidates")
@@ -162,11 +162,12 @@ def scan_secrets(
 ) -> DataFrame:
     """Per row: its id and the ``secrets`` of its whole text as (kind, start, end), by start and then by kind as listed.
 
-    Offsets count code points from 0, and the end is excluded. A null or empty text has no secrets. No secret's value is
-    copied into the result, and nothing is shuffled.
+    Offsets count code points from 0, and the end is excluded. An assignment starts at its name. A null or empty text
+    has no secrets. No secret's value is copied into the result, and nothing is shuffled.
     """
     scanned = _with_secrets(docs.select(id_column, text_column), text_column, false_discovery_rate)
-    return scanned.select(scanned["row"][id_column].alias(id_column), "secrets")
+    spans = F.expr("transform(secrets, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))")
+    return scanned.select(scanned["row"][id_column].alias(id_column), spans.alias("secrets"))
 
 
 def redact_secrets(
@@ -175,10 +176,13 @@ def redact_secrets(
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row of ``docs``, with one ``mask`` in place of each secret or run of overlapping ones; null stays null."""
-    text = f"row.`{text_column}`"
-    up_to_mask = f"concat(substring({text}, masked[i] + 1, s.start - masked[i]), {literal(mask)})"
-    masks = f"array_join(transform(secrets, (s, i) -> if(s.start >= masked[i], {up_to_mask}, '')), '')"
+    """Every row of ``docs``, with one ``mask`` in place of each secret or run of overlapping ones; null stays null.
+
+    An assignment keeps its name and loses its value.
+    """
+    text, value_start = f"row.`{text_column}`", "s.end - length(s.value)"
+    up_to_mask = f"concat(substring({text}, masked[i] + 1, {value_start} - masked[i]), {literal(mask)})"
+    masks = f"array_join(transform(secrets, (s, i) -> if({value_start} >= masked[i], {up_to_mask}, '')), '')"
     redacted = let(
         f"concat({masks}, substring({text}, element_at(masked, -1) + 1))",
         masked=running("secrets.end", "greatest(so_far, x)"),

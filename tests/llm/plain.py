@@ -61,7 +61,7 @@ def edit_distance_to_passage(pattern, text):
 
 def secret_spans(text):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, (pattern, group, shortest)) in enumerate(_SECRETS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
