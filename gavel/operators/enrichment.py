@@ -15,6 +15,9 @@ from gavel.operators.cleaning import clean_trades
 UNCLASSIFIED = "Sin clasificar"
 REALTIME = "REALTIME"
 AMOUNT_TOLERANCE = Decimal("0.5")
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+
+_BYTES_PER_LISTING = 64
 
 DERIVED_COLUMNS = {
     "event_date": clock.utc_date("event_time"),
@@ -62,6 +65,12 @@ def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     return joined.selectExpr(select_list(rows.columns, SECTOR_RULE))
 
 
+def fits_a_broadcast(instruments: DataFrame) -> bool:
+    """Whether the dimension is small enough for every executor to hold."""
+    size = instruments.selectExpr(f"sum({_BYTES_PER_LISTING} + octet_length(concat_ws('', product, sector)))")
+    return (size.first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def with_amount_consistency(trades: DataFrame, tolerance: Decimal = AMOUNT_TOLERANCE) -> DataFrame:
     """Flag whether ``amount`` is within ``tolerance`` of ``computed_amount``, inclusive. No row is dropped."""
     within = F.expr("abs(amount - computed_amount)") <= F.lit(tolerance)
@@ -89,6 +98,11 @@ def curate(trades: DataFrame, instruments: DataFrame, as_of: datetime | None = N
     return with_lineage(checked, as_of=as_of).selectExpr(schemas.CURATED.names)
 
 
-def curated_operations(raw: DataFrame, instruments: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The rows of the curated table for ``raw``, typed or all-string."""
-    return curate(clean_trades(raw), instruments, as_of)
+def curated_operations(
+    raw: DataFrame, instruments: DataFrame, as_of: datetime | None = None, in_time_ranges: bool = False
+) -> DataFrame:
+    """The rows of the curated table for ``raw``, typed or all-string.
+
+    With ``in_time_ranges``, each partition holds one stretch of time, and the dimension is broadcast to keep it so.
+    """
+    return curate(clean_trades(raw, in_time_ranges), F.broadcast(instruments) if in_time_ranges else instruments, as_of)

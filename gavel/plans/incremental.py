@@ -31,7 +31,8 @@ def rebuild_all_days(
     landing = store.landing()
     loads = landing.raw.loads()
     rows = raw.read_for_parsing() if isinstance(raw, Table) else raw
-    store.curated.replace(enrichment.curated_operations(rows, instruments, as_of))
+    in_time_ranges = enrichment.fits_a_broadcast(instruments)
+    store.curated.replace(enrichment.curated_operations(rows, instruments, as_of, in_time_ranges), in_time_ranges)
     curated = store.curated.read()
     side_by_side(
         store.spark,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel import schemas
 from gavel.functions.sql import literal, select_list
 from gavel.operators import cleaning, enrichment, integration, quality
-from gavel.schemas import BUSINESS_KEY, TRADE_COLUMNS
+from gavel.schemas import ATTRIBUTES, BUSINESS_KEY, TRADE_COLUMNS
 from gavel.session import side_by_side
 from gavel.sources import files
 from gavel.sources.store import Store
@@ -27,14 +27,18 @@ _naming = threading.RLock()
 
 
 def _live_operations(raw: Table, instruments: Table) -> str:
+    """An aggregate picks the survivors. Unlike a window, Spark drops it for a reader who needs only keys or counts."""
+    key = ", ".join(cleaning.TIME_FIRST_KEY)
     labelled = select_list(TRADE_COLUMNS, cleaning.LABEL_RULES)
+    unpacked = select_list(TRADE_COLUMNS, {name: f"survivor.{name}" for name in ATTRIBUTES})
     exact = select_list(TRADE_COLUMNS, cleaning.exact_money_rules(raw.schema))
     enriched = select_list(TRADE_COLUMNS, enrichment.DERIVED_COLUMNS | enrichment.SECTOR_RULE)
     return f"""
         WITH checkable AS (SELECT {", ".join(cleaning.checkable_columns(raw.schema))} FROM {raw.as_sql()}),
         valid AS (SELECT {", ".join(labelled)} FROM checkable WHERE {cleaning.IS_VALID}),
-        ranked AS (SELECT *, row_number() OVER {cleaning.copies_window()} AS copy_number FROM valid),
-        clean AS (SELECT {", ".join(exact)} FROM ranked WHERE copy_number = 1),
+        grouped AS (SELECT {key}, min({cleaning.survivor_order()}) AS survivor FROM valid GROUP BY {key}),
+        survivors AS (SELECT {", ".join(unpacked)} FROM grouped),
+        clean AS (SELECT {", ".join(exact)} FROM survivors),
         sectors AS (SELECT upper(product) AS listed_name, min(sector) AS sector FROM {instruments.as_sql()} GROUP BY 1),
         enriched AS (SELECT {", ".join(enriched)} FROM clean LEFT JOIN sectors ON upper(product) = listed_name)
         SELECT {", ".join(schemas.LIVE.names)} FROM enriched"""

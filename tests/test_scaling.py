@@ -8,16 +8,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import DataFrameWriter
 
-from gavel.operators import cleaning, skew
-from gavel.plans import incremental
+from gavel.operators import cleaning, enrichment, skew
+from gavel.plans import incremental, views
 from gavel.queries import base
 from gavel.queries.catalog import QUERIES
 from gavel.session import materialize, scratch_path, shared_folder
 from gavel.sources import dataset, files
 from gavel.sources.instruments import default_instruments
 from gavel.sources.scans import spread
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.datasets import at, frame, trade
 from tests.explain import plan_of, steps_of
 
@@ -31,12 +32,57 @@ def detail(rows, name):
     return re.search(rf"^{name}: (.*)$", plan_of(rows), re.MULTILINE).group(1)
 
 
+def shuffled_columns(rows):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*$", plan_of(rows), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_cleaning_drops_copies_before_its_only_shuffle(raw):
     steps = steps_of(cleaning.clean_trades(raw))
     assert steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+def test_a_rebuild_shuffles_trades_once_and_writes_few_files(spark, store, raw, monkeypatch):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        if "customer_name" in writer._df.columns:
+            shuffles.extend(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    incremental.rebuild_all_days(raw, default_instruments(spark), store)
+    assert sum("customer_name" in columns for columns in shuffles) == 1
+    assert len(store.curated.read().inputFiles()) == len(store.curated.days())
+
+
+@pytest.mark.parametrize(("copies", "broadcast_bytes"), [(1, 10**6), (1000, 10**6), (1, 0)])
+def test_a_rebuild_stores_the_same_rows_however_they_are_dealt(spark, store, monkeypatch, copies, broadcast_bytes):
+    monkeypatch.setattr(cleaning, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(cleaning, "_ROWS_PER_DRAW", 1)
+    monkeypatch.setattr(enrichment, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    variants = [
+        trade(customer_id=spelling, event_time=at(f"2024-01-0{1 + n % 5}"), amount=amount, payment_method=method)
+        for n in range(100)
+        for amount in (10.0, 20.0)
+        for spelling, method in [(f"{n}", None), (f"0{n}", " efectivo"), (f"{n}", "DÉBITO")]
+    ]
+    rows, instruments, now = frame(spark, variants + [trade()] * copies), default_instruments(spark), at("2025-04-01")
+    incremental.rebuild_all_days(rows, instruments, store, now)
+    assert_same_rows(store.curated.read(), enrichment.curated_operations(rows, instruments, now))
+    assert len(store.curated.read().inputFiles()) <= len(store.curated.days()) + rows.count() // 100
+
+    steps = steps_of(cleaning.clean_trades(rows, in_time_ranges=True))
+    assert (steps[steps.index("Exchange") - 1] == "WindowGroupLimit") == (copies > 100)
+
+
+def test_counting_the_live_view_shuffles_only_keys(spark, awkward_dir):
+    views.define_live_view(*(dataset.table(spark, awkward_dir, name) for name in ("raw_trades", "instruments")))
+    shuffles = shuffled_columns(spark.sql("SELECT count(*) FROM live_operations"))
+    assert shuffles == [set(cleaning.TIME_FIRST_KEY), {"count"}]
+
+
 def test_each_value_is_converted_once(raw):
     conditions = re.findall(r"^Condition : .*$", plan_of(cleaning.valid_rows(raw)), re.MULTILINE)
     assert conditions and not any("RLIKE" in condition for condition in conditions)
